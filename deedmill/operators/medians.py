@@ -6,15 +6,17 @@ the middle ones. For hot groups such a range is narrowed by quantile sketches, w
 bounded, until few values are left inside it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmill.operators.joins import as_lookup, join_on
+from deedmill.operators.joins import as_lookup, join_lookup, join_on
 
-# The most distinct values that one group may bring to the final aggregate.
-GROUP_LIMIT = 250_000
+# The session option that sets above how many rows a group counts as hot, and its default.
+GROUP_OPTION = "spark.deedmill.groupRows"
+GROUP_ROWS = 100_000
 
 _STEPS = 1_000
 # One pass leaves no more than this many of its steps inside the range.
@@ -45,34 +47,61 @@ def _narrow(rows: DataFrame, keys: Sequence[str], name: str, ranges: DataFrame)
     )
 
 
-def clamp_hot_groups(
-    rows: DataFrame, keys: Sequence[str], names: Sequence[str], group_limit: int = GROUP_LIMIT
-) -> DataFrame:
-    """Clamp double columns so that groups keep their medians but have few distinct values."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > group_limit)
-    largest = hot.agg(F.max("count")).first()[0]
-    if largest is None:
-        return rows
-    unbounded = as_lookup(hot.selectExpr(*keys, "double('-inf') AS low", "double('inf') AS high"))
-    clamped = rows
-    for name in names:
-        ranges, n_inside = unbounded, largest
-        while n_inside > group_limit:
-            ranges = as_lookup(_narrow(rows, keys, name, ranges))
-            n_inside = n_inside * _STEPS_KEPT // _STEPS
-        value = F.when(F.isnotnull(name), F.least(F.greatest(name, "low"), "high"))
-        clamped = join_on(clamped, ranges, keys, "left").withColumn(name, value).drop("low", "high")
-    return clamped
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The keys of the groups above the limit, and the passes that narrow the largest enough."""
+    limit = int(rows.sparkSession.conf.get(GROUP_OPTION, str(GROUP_ROWS)))
+    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    n_inside, passes = hot.agg(F.max("count")).first()[0] or 0, 0
+    while n_inside > limit:
+        n_inside, passes = n_inside * _STEPS_KEPT // _STEPS, passes + 1
+    return hot.select(*keys), passes
+
+
+def _clamp(rows: DataFrame, name: str, hot: DataFrame, passes: int) -> DataFrame:
+    """Clamp a column so that the ``hot`` groups keep their medians but have few distinct values."""
+    keys = hot.columns
+    ranges = hot.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    for _ in range(passes):
+        ranges = as_lookup(_narrow(rows, keys, name, ranges))
+    value = F.when(F.isnotnull(name), F.least(F.greatest(name, "low"), "high"))
+    return join_on(rows, ranges, keys, "left").withColumn(name, value).drop("low", "high")
 
 
 def aggregate_with_medians(
-    rows: DataFrame,
-    keys: Sequence[str],
-    medians: Mapping[str, Column],
-    *aggregates: Column,
-    group_limit: int = GROUP_LIMIT,
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column
 ) -> DataFrame:
     """Group ``rows``, giving the ``aggregates`` and the exact median of each named expression."""
-    values = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
-    clamped = clamp_hot_groups(values, keys, list(medians), group_limit)
-    return clamped.groupBy(*keys).agg(*aggregates, *[F.median(name).alias(name) for name in medians])
+    hot, passes = _hot_groups(rows, keys)
+    rows = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
+    if passes:
+        hot = as_lookup(hot)
+        for name in medians:
+            rows = _clamp(rows, name, hot, passes)
+    return rows.groupBy(*keys).agg(*aggregates, *[F.median(name).alias(name) for name in medians])
+
+
+def with_group_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each row its ``group_size`` and its group's exact medians of the named expressions.
+
+    An expression may use the medians before it. Groups within the limit need one shuffle for all
+    of them. Hot groups stay spread out, and their medians are aggregated and joined back.
+    """
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        for name, value in medians.items():
+            ordinary = ordinary.withColumn(name, F.median(value).over(group))
+        return ordinary.withColumn("group_size", F.count("*").over(group))
+
+    hot, passes = _hot_groups(rows, keys)
+    if not passes:
+        return by_window(rows)
+    hot = as_lookup(hot)
+    busy = join_on(rows, hot, keys, "left_semi")
+    for name, value in medians.items():
+        clamped = _clamp(busy.select(*keys, value.cast("double").alias(name)), name, hot, passes)
+        middle = clamped.groupBy(*keys).agg(F.median(name).alias(name), F.count("*").alias("group_size"))
+        busy = join_lookup(busy.drop("group_size"), middle, keys)
+    return by_window(join_on(rows, hot, keys, "left_anti")).unionByName(busy)

@@ -9,8 +9,9 @@ from deedmill.functions.months import span_name
 from deedmill.lake import Lake
 from deedmill.operators.documents import document_status, parse_documents
 from deedmill.operators.fetches import ITEMS_PER_PART, assign_parts, fetch_documents, ready_pages
-from deedmill.operators.joins import join_lookup
+from deedmill.operators.joins import join_on
 from deedmill.schemas import FETCH, REGION_MONTH
+from deedmill.session import together
 from deedmill.sources.raw_zone import document_folder
 from deedmill.workspace import checkpoint
 
@@ -34,19 +35,20 @@ def collect(
     have none, keep their earlier document and are recorded as ``uncollected``.
     """
     load = span_name(months)
-    listed = regions.select("lawd_cd").distinct()
     asked = requests.where(F.col("deal_ymd").isin(*months))
-    parts = checkpoint(
-        assign_parts(ready_pages(join_lookup(asked, listed, ["lawd_cd"], "left_semi")), items_per_part)
-    )
-    first_parts, further_parts = parts.where("part = 0"), parts.where("part > 0")
-    if not further_parts.isEmpty():
-        lake.zone.put_continuations(fetch_documents(further_parts, asked))
-    lake.zone.put(fetch_documents(first_parts, asked))
-
+    listed = join_on(asked, regions, ["lawd_cd"], "left_semi")
+    parts = checkpoint(assign_parts(ready_pages(listed), items_per_part))
     landed = parts.where("page_no = 1").select(*FETCH)
     outcome = region_months(regions, months).join(landed, REGION_MONTH, "left")
-    lake.record("uncollected", load, outcome.where("fetch_id IS NULL").select(*REGION_MONTH))
+
+    def land() -> None:
+        further_parts = parts.where("part > 0")
+        if not further_parts.isEmpty():
+            lake.zone.put_continuations(fetch_documents(further_parts, asked))
+        lake.zone.put(fetch_documents(parts.where("part = 0"), asked))
+
+    uncollected = outcome.where("fetch_id IS NULL").select(*REGION_MONTH)
+    together(lake.spark, land, lambda: lake.record("uncollected", load, uncollected))
     return outcome
 
 

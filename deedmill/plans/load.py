@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.lake import Lake
-from deedmill.operators.cleaning import screen
+from deedmill.operators.cleaning import accepted, dated_within_month, screen
 from deedmill.operators.documents import UNREADABLE, document_items, parse_documents
 from deedmill.schemas import CURATED_COLUMNS, REGION_MONTH
-from deedmill.workspace import cached
+from deedmill.session import together
+from deedmill.sources.partitioned import PartitionedTable
+from deedmill.workspace import cached, checkpoint
 
 AUDIT_COUNTS = [
     "n_documents",
@@ -25,11 +27,19 @@ AUDIT_COUNTS = [
 ]
 
 
-def quarantine(lake: Lake, load: str, screened: DataFrame) -> DataFrame:
-    """Record the rejected items with their raw fields and reason, and return the accepted ones."""
+def quarantine(lake: Lake, load: str, screened: DataFrame) -> None:
+    """Record the screened items that were rejected, with their raw fields and the reason."""
     typed = [column for column in CURATED_COLUMNS if column != "deal_date"]
     lake.record("quarantine", load, screened.where("reason IS NOT NULL").drop(*typed))
-    return screened.where("reason IS NULL").drop("reason")
+
+
+def split_items(lake: Lake, load: str, items: DataFrame, target: PartitionedTable) -> None:
+    """Write every text item either to the quarantine or, cleaned, over ``target``."""
+    together(
+        lake.spark,
+        lambda: quarantine(lake, load, screen(items)),
+        lambda: target.overwrite(accepted(items)),
+    )
 
 
 def _audit(parsed: DataFrame, screened: DataFrame, trades: DataFrame) -> DataFrame:
@@ -69,12 +79,16 @@ def load_documents(
     as ``unreadable``. After the write, one row per month is appended to the ``audit`` table.
     """
     with cached(parse_documents(documents.select(*REGION_MONTH, "body"))) as parsed:
-        screened = screen(document_items(parsed))
-        accepted = quarantine(lake, load, screened)
         unreadable = parsed.where(F.col("shape") == UNREADABLE)
         lake.record("unreadable", load, unreadable.select(*REGION_MONTH))
-        with cached(accepted.groupBy("deal_ymd", *CURATED_COLUMNS).count()) as trades:
-            write(trades.select(*CURATED_COLUMNS))
-            stamp = {"load": F.lit(load), "loaded_at": F.current_timestamp()}
-            audit = _audit(parsed, screened, trades).withColumns(stamp)
-            audit.write.parquet(f"{lake.records}/audit", mode="append")
+        screened = screen(document_items(parsed))
+        copies = screened.where(dated_within_month()).groupBy("deal_ymd", *CURATED_COLUMNS).count()
+        with cached(copies) as trades:
+            audit, *_ = together(
+                lake.spark,
+                lambda: checkpoint(_audit(parsed, screened, trades)),
+                lambda: quarantine(lake, load, screened),
+                lambda: write(trades.select(*CURATED_COLUMNS)),
+            )
+    stamped = audit.withColumns({"load": F.lit(load), "loaded_at": F.current_timestamp()})
+    stamped.write.parquet(f"{lake.records}/audit", mode="append")

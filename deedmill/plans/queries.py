@@ -4,7 +4,7 @@ These are trial runs: they show what a job would do without touching a live lake
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from deedmill.lake import Lake
 from deedmill.operators import cleaning
 from deedmill.operators.versions import latest_uploads, newest_snapshots
 from deedmill.plans import collect, load, merge, refresh, reload, summary
-from deedmill.schemas import REGION_MONTH, TRADE_COLUMNS
+from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
+from deedmill.session import together
 from deedmill.sources.inputs import read_input
 from deedmill.sources.partitioned import PartitionedTable
 
@@ -30,6 +31,15 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _history_and(
+    spark: SparkSession, data_dir: str, batch: Callable[..., DataFrame], *arguments: str
+) -> list:
+    """A lake with history and a batch to load into it, prepared side by side."""
+    return together(
+        spark, lambda: lake_with_history(spark, data_dir), lambda: batch(spark, data_dir, *arguments)
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     uploads = read_input(spark, data_dir, "raw_documents")
     return latest_uploads(uploads if month is None else uploads.where(F.col("deal_ymd") == month))
@@ -54,8 +64,8 @@ def _refusal_logged() -> Iterator[None]:
 
 def monthly_refresh(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The curated table after collecting one month over its earlier documents and reloading it."""
-    lake = lake_with_history(spark, data_dir)
-    lake.zone.put(_documents(spark, data_dir, month))
+    lake, documents = _history_and(spark, data_dir, _documents, month)
+    lake.zone.put(documents)
     with _refusal_logged():
         refresh.refresh_month(lake, month, *_requests_and_regions(spark, data_dir))
     return lake.trades.read()
@@ -102,16 +112,16 @@ def curate_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH)
 
 def restate_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The curated table after replacing one month by its latest raw documents."""
-    lake = lake_with_history(spark, data_dir)
+    lake, documents = _history_and(spark, data_dir, _documents, month)
     with _refusal_logged():
-        reload.restate(lake, month, _documents(spark, data_dir, month))
+        reload.restate(lake, month, documents)
     return lake.trades.read()
 
 
 def restate_region_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after replacing each region-month that has a sound document."""
-    lake = lake_with_history(spark, data_dir)
-    reload.restate_regions(lake, _documents(spark, data_dir))
+    lake, documents = _history_and(spark, data_dir, _documents)
+    reload.restate_regions(lake, documents)
     return lake.trades.read()
 
 
@@ -132,25 +142,24 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are set aside, with the reason, when the others are written to a table."""
     lake = Lake.scratch(spark)
-    screened = cleaning.screen(read_input(spark, data_dir, "raw_items"))
-    lake.trades.overwrite(load.quarantine(lake, "items", screened))
+    target = lake.table("accepted_items", CURATED, MONTH_COLUMNS)
+    load.split_items(lake, "items", read_input(spark, data_dir, "raw_items"), target)
     columns = ["item_id", *REGION_MONTH, *cleaning.DATE_PARTS, "deal_date", "reason"]
     return lake.recorded("quarantine").select(*columns)
 
 
 def overwrite_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after an unscreened batch replaced every month that its rows name."""
-    lake = lake_with_history(spark, data_dir)
-    lake.trades.replace(cleaning.distinct_trades(cleaning.clean(_newest_items(spark, data_dir))))
+    lake, items = _history_and(spark, data_dir, _newest_items)
+    lake.trades.replace(cleaning.distinct_trades(cleaning.clean(items)))
     return lake.trades.read()
 
 
 def append_new_trades(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The curated table after the same batch was delivered and appended more than once."""
-    lake = lake_with_history(spark, data_dir)
-    batch = cleaning.accepted(_newest_items(spark, data_dir))
+    lake, items = _history_and(spark, data_dir, _newest_items)
     for _ in range(deliveries):
-        merge.append_new(lake.trades, batch)
+        merge.append_new(lake.trades, cleaning.accepted(items))
     return lake.trades.read()
 
 

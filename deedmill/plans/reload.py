@@ -18,7 +18,8 @@ from deedmill.operators.documents import (
 )
 from deedmill.operators.joins import as_lookup, join_on
 from deedmill.plans.load import load_documents, quarantine
-from deedmill.schemas import MONTH_COLUMNS, REGION_MONTH
+from deedmill.schemas import REGION_MONTH
+from deedmill.session import together
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.workspace import cached
 
@@ -76,21 +77,24 @@ def restate_regions(lake: Lake, documents: DataFrame, load: str = "regions") ->
     with cached(parse_documents(documents.select(*REGION_MONTH, "body"))) as parsed:
         status = document_status(parsed)
         unsound = (F.col("shape") == UNREADABLE) | F.col("is_short")
-        lake.record("skipped", load, status.where(unsound))
+        sound = as_lookup(status.where(~unsound).select(*REGION_MONTH))
 
-        digits = F.when(F.col("deal_ymd").rlike(r"\A[0-9]{6}\z"), F.col("deal_ymd"))
-        year, month = digits.substr(1, 4).cast("int"), digits.substr(5, 2).cast("int")
-        sound = as_lookup(
-            status.where(~unsound).select(*REGION_MONTH, year.alias("year"), month.alias("month"))
-        )
         screened = screen(document_items(join_on(parsed, sound, REGION_MONTH, "left_semi")))
         foreign = F.when(~F.col("sgg_code").eqNullSafe(F.col("lawd_cd")), "other_region")
-        fresh = quarantine(lake, load, screened.withColumn("reason", F.coalesce("reason", foreign)))
-
-        replaced = sound.where("year IS NOT NULL").withColumnRenamed("lawd_cd", "sgg_code")
+        screened = screened.withColumn("reason", F.coalesce("reason", foreign))
+        replaced = sound.where(F.col("deal_ymd").rlike(r"\A[0-9]{6}\z")).selectExpr(
+            "try_cast(left(deal_ymd, 4) AS int) AS year",
+            "try_cast(right(deal_ymd, 2) AS int) AS month",
+            "lawd_cd AS sgg_code",
+        )
 
         def exchange(stored: DataFrame) -> DataFrame:
-            kept = join_on(stored, replaced, [*MONTH_COLUMNS, "sgg_code"], "left_anti")
-            return kept.unionByName(distinct_trades(fresh))
-
-        lake.trades.rewrite(lake.trades.partitions_of(replaced), exchange)
+            kept = join_on(stored, replaced, replaced.columns, "left_anti")
+            return kept.unionByName(distinct_trades(screened.where("reason IS NULL")))
+
+        together(
+            lake.spark,
+            lambda: lake.trades.rewrite(lake.trades.partitions_of(replaced), exchange),
+            lambda: quarantine(lake, load, screened),
+            lambda: lake.record("skipped", load, status.where(unsound)),
+        )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.deals import measurable, size_class, unit_price
-from deedmill.operators.joins import join_lookup, join_on
-from deedmill.operators.medians import aggregate_with_medians
+from deedmill.operators.joins import join_on
+from deedmill.operators.medians import with_group_medians
 from deedmill.schemas import COMPLEX, DISTRICT, TRADE_COLUMNS
 
 SERIES = [*COMPLEX, "size_class"]
@@ -97,44 +97,40 @@ def comparables(trades: DataFrame, days: int = 90, size_margin: int = 5) -> Data
     """Each distinct deal against the district's deals of similar size in the days before it.
 
     Deals are never paired. They are summed per district, size class and day; each such cell is
-    offered to the neighbouring size classes, and a window sums the offers over the days.
+    offered to the district's neighbouring size classes, and a window sums the offers over time.
     """
-    deals = trades.where(measurable(*DISTRICT)).select(*TRADE_COLUMNS).distinct()
-    placed = deals.withColumns({"size_class": size_class(), "day": F.unix_date("deal_date")})
-    cell = [*DISTRICT, "size_class", "day"]
-    recent = Window.partitionBy(*DISTRICT, "size_class").orderBy("day").rangeBetween(-days, -1)
-    cells = (
-        placed.groupBy(*cell)
-        .agg(F.count("*").alias("n"), F.sum(unit_price()).alias("prices"))
+    deals = trades.where(measurable(*DISTRICT)).select(*TRADE_COLUMNS)
+    placed = deals.distinct().withColumns({"size_class": size_class(), "day": F.unix_date("deal_date")})
+    sizes = [*DISTRICT, "size_class"]
+    neighbours = (
+        deals.select(*DISTRICT, size_class().alias("wanted"))
+        .distinct()
         .withColumn("shift", F.explode(F.sequence(F.lit(-size_margin), F.lit(size_margin))))
-        .withColumn("size_class", F.try_add("size_class", "shift"))
-        .select(
-            *cell,
-            "shift",
-            F.coalesce(F.sum("n").over(recent), F.lit(0)).alias("n_comparables"),
-            (F.sum("prices").over(recent) / F.sum("n").over(recent)).alias("comparable_price"),
-        )
-        .where("shift = 0")
+        .select(*DISTRICT, "wanted", F.try_add("wanted", "shift").alias("size_class"))
+    )
+    cells = placed.groupBy(*sizes, "day").agg(F.count("*").alias("n"), F.sum(unit_price()).alias("prices"))
+    recent = Window.partitionBy(*DISTRICT, "wanted").orderBy("day").rangeBetween(-days, -1)
+    summed = (
+        join_on(cells, neighbours, sizes)
+        .withColumns({"n": F.sum("n").over(recent), "prices": F.sum("prices").over(recent)})
+        .where("size_class = wanted")
+    )
+    return (
+        join_on(placed, summed, [*sizes, "day"])
+        .selectExpr(*TRADE_COLUMNS, "coalesce(n, 0) AS n_comparables", "prices / n AS comparable_price")
+        .withColumn("price_ratio", unit_price() / F.col("comparable_price"))
     )
-    ratio = (unit_price() / F.col("comparable_price")).alias("price_ratio")
-    return join_on(placed, cells, cell).select(*TRADE_COLUMNS, "n_comparables", "comparable_price", ratio)
 
 
 def outliers(trades: DataFrame) -> DataFrame:
     """The deals priced far from the median of their complex and year, by a robust z-score."""
-    group = [*COMPLEX, "year"]
-    deals = trades.where(measurable(*COMPLEX)).select(
-        *TRADE_COLUMNS, F.year("deal_date").alias("year"), unit_price().alias("price")
-    )
-    centres = aggregate_with_medians(
-        deals, group, {"group_median": F.col("price")}, F.count("*").alias("n_deals")
-    )
-    centred = join_lookup(deals, centres.where(F.col("n_deals") >= _MIN_GROUP), group)
-    distance = F.col("price") - F.col("group_median")
-    spreads = aggregate_with_medians(centred, [*group, "group_median"], {"spread": F.abs(distance)})
+    deals = trades.where(measurable(*COMPLEX)).withColumn("year", F.year("deal_date"))
+    distance = unit_price() - F.col("group_median")
+    medians = {"group_median": unit_price(), "spread": F.abs(distance)}
     score = F.try_divide(_SCORE_SCALE * distance, "spread").alias("score")
     return (
-        join_lookup(deals, spreads.where(F.col("spread") >= _MIN_SPREAD), group)
+        with_group_medians(deals, [*COMPLEX, "year"], medians)
+        .where((F.col("group_size") >= _MIN_GROUP) & (F.col("spread") >= _MIN_SPREAD))
         .select(*TRADE_COLUMNS, "group_median", score)
         .where(F.abs("score") > _SCORE_LIMIT)
     )

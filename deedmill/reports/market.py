@@ -14,7 +14,7 @@ from deedmill.functions.deals import (
     province,
     unit_price,
 )
-from deedmill.operators.joins import join_lookup
+from deedmill.operators.joins import join_on
 from deedmill.operators.medians import aggregate_with_medians
 from deedmill.schemas import COMPLEX, DISTRICT, MONTH_COLUMNS
 
@@ -71,7 +71,7 @@ def district_prices(trades: DataFrame) -> DataFrame:
         F.avg(unit_price()).alias("unit_price_avg"),
     )
     regions = deals.groupBy("sgg_code", "year").agg(F.avg(unit_price()).alias("region_avg"))
-    return join_lookup(districts, regions, ["sgg_code", "year"]).selectExpr(
+    return join_on(districts, regions, ["sgg_code", "year"]).selectExpr(
         *districts.columns, "unit_price_avg / region_avg AS region_ratio"
     )
 

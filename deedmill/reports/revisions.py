@@ -115,22 +115,31 @@ def settling_curve(items: DataFrame, days: int = 120) -> DataFrame:
         .count()
         .select(
             "deal_ymd",
-            F.when(month_end.isNotNull(), F.least(day_no, F.lit(days + 1))).alias("first_day"),
+            F.when(month_end.isNotNull(), F.least(day_no, F.lit(days + 1))).alias("day_no"),
             earlier.isNull().alias("is_first"),
             (F.col("count") - F.coalesce(earlier, F.lit(0))).alias("growth"),
         )
-        .where("first_day IS NOT NULL")
-        .groupBy("deal_ymd", "first_day")
+        .where("day_no IS NOT NULL")
+        .groupBy("deal_ymd", "day_no")
         .agg(F.count_if("is_first").alias("regions"), F.sum("growth").alias("growth"))
     )
+    every_day = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_no")
+    idle = changes.select("deal_ymd").distinct().select("deal_ymd", every_day)
+    month = Window.partitionBy("deal_ymd")
+    so_far = month.orderBy("day_no")
     return (
-        changes.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        .groupBy("deal_ymd", "day_no")
-        .agg(
-            F.expr("sum(if(first_day <= day_no, regions, 0)) AS n_regions"),
-            F.expr("sum(if(first_day <= day_no, growth, 0)) AS n_items"),
-            F.expr("sum(if(first_day <= day_no, growth, 0)) / sum(growth) AS share"),
+        changes.unionByName(idle, allowMissingColumns=True)
+        .select(
+            "deal_ymd",
+            "day_no",
+            F.isnull("growth").alias("on_curve"),
+            F.sum("regions").over(so_far).alias("n_regions"),
+            F.sum("growth").over(so_far).alias("n_items"),
+            (F.sum("growth").over(so_far) / F.sum("growth").over(month)).alias("share"),
         )
+        .where("on_curve")
+        .drop("on_curve")
+        .fillna(0)
     )
 
 

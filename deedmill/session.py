@@ -1,8 +1,11 @@
 """A Spark session tuned for the feed. The library also runs in any session of the caller's."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -12,12 +15,17 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and writing many partitions cost much per byte; keep small shuffles on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Bodies run to megabytes, so the usual 4,096 rows per batch would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The raw zone is many small files; pack more of them into one task.
     "spark.sql.files.openCostInBytes": "256k",
     # Of two JSON members with one name, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A load runs dozens of stages, and each streaming batch runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,3 +51,13 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results.
+
+    All steps run to their end; then the error of the first that failed, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -16,6 +16,7 @@ from deedmill.functions.parsing import whole_number
 from deedmill.operators.joins import join_lookup
 from deedmill.operators.versions import UPLOAD_ORDER, latest_versions
 from deedmill.schemas import FETCH, REGION_MONTH
+from deedmill.session import session_options
 from deedmill.sources.folders import Folder
 from deedmill.sources.partitioned import NULL_PARTITION, PartitionedTable
 from deedmill.sources.text_files import write_files
@@ -32,6 +33,7 @@ _FILES = """
     deal_ymd string, lawd_cd string
 """
 _LEDGER = "upload_id bigint, deal_ymd string, lawd_cd string, landed_at timestamp, batch_month int"
+_DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
 # Spark does not list empty files, so an empty body is stored as one byte that UTF-8 never uses.
 _EMPTY_BODY = b"\xff"
 
@@ -108,7 +110,11 @@ class RawZone:
         paths = [self.folder.path(name) for name in names if self.folder.has(name)]
         reader = self.spark.read.schema(schema)
         if paths:
-            files = reader.load(paths, format="binaryFile", basePath=self.folder.path(dataset))
+            # List all folders in one job. By default each month gets a job with a task per region.
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            listing = {f"{_DISCOVERY}.threshold": "1", f"{_DISCOVERY}.parallelism": cores}
+            with session_options(self.spark, listing):
+                files = reader.load(paths, "binaryFile", basePath=self.folder.path(dataset))
         else:
             files = reader.parquet()
         body = F.when(F.col("content") == _EMPTY_BODY, "").otherwise(F.col("content").cast("string"))
