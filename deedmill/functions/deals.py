@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The service's words for a sale without and with a broker.
+DIRECT_DEAL = "직거래"
+BROKERED_DEAL = "중개거래"
+
 
 def known(*columns: str) -> Column:
     """None of the columns is null."""
@@ -14,6 +18,11 @@ def has_amount() -> Column:
     return F.col("deal_amount") > 0
 
 
+def usable_amount() -> Column:
+    """The amount if it is above zero, else null."""
+    return F.when(has_amount(), F.col("deal_amount"))
+
+
 def has_area() -> Column:
     """The floor area is finite and above zero. Spark sorts NaN above infinity."""
     return (F.col("exclusive_area") > 0) & (F.col("exclusive_area") < float("inf"))
@@ -44,6 +53,11 @@ def contract_month() -> list[Column]:
     return [F.year("deal_date").alias("year"), F.month("deal_date").alias("month")]
 
 
+def is_misfiled() -> Column:
+    """``year`` and ``month`` are not those of the contract date, or not null along with it."""
+    return F.expr("NOT (year <=> year(deal_date) AND month <=> month(deal_date))")
+
+
 def is_cancelled() -> Column:
     """The service marks a cancelled item with the letter O."""
     return F.trim("cdealtype").eqNullSafe("O")

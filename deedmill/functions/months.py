@@ -1,12 +1,15 @@
 """Month keys (``YYYYMM``) and UTC dates, independent of the session's time zone."""
 
 import datetime
+import itertools
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedmill.functions.parsing import whole_number
+
 _MONTH_KEY = "[0-9]{4}(0[1-9]|1[0-2])"
 _SECONDS_PER_DAY = 86_400
 
@@ -17,8 +20,23 @@ def utc_date(moment: Column | str) -> Column:
 
 
 def month_key(day: Column | str) -> Column:
-    """The month of a date as ``YYYYMM``."""
-    return F.date_format(day, "yyyyMM")
+    """The month of a date as ``YYYYMM``, by arithmetic, which is faster than ``date_format``."""
+    return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
+
+
+def batch_month() -> Column:
+    """``deal_ymd`` as a number, to partition logs by. Keys that are none share the null folder."""
+    return whole_number(F.col("deal_ymd")).alias("batch_month")
+
+
+def in_months(months: Iterable[tuple[int, int]]) -> Column:
+    """``year`` and ``month`` are one of the pairs, in a form that prunes folders and row groups."""
+    years = itertools.groupby(sorted(months), key=lambda pair: pair[0])
+    terms = [
+        f"year = {year:d} AND month IN ({', '.join(f'{month:d}' for _, month in pairs)})"
+        for year, pairs in years
+    ]
+    return F.expr(" OR ".join(terms) or "false")
 
 
 def previous_month_key(moment: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
+_AMOUNT = r"\A[\s,]*[+-]?[0-9,]+[\s,]*\z"
 _YEAR = r"\A\s*\+?0*[1-9][0-9]{3}\s*\z"
 _DECIMAL = r"(?i)\A\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*\z"
 _SHORT_DATE = r"\A *[0-9]{2}\.[0-9]{2}\.[0-9]{2} *\z"
@@ -25,7 +26,7 @@ def whole_number(value: Column) -> Column:
 
 def amount(value: Column) -> Column:
     """A whole number that may be written with commas, such as ``41,250``."""
-    return whole_number(F.replace(value, F.lit(",")))
+    return F.when(value.rlike(_AMOUNT), F.replace(value, F.lit(",")).try_cast("int"))
 
 
 def decimal(value: Column) -> Column:
@@ -35,10 +36,9 @@ def decimal(value: Column) -> Column:
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The day that three whole numbers name, if it exists in the years 1000 to 9999."""
+    parts = F.when(year.rlike(_YEAR), year.try_cast("int")), whole_number(month), whole_number(day)
     midnight = [F.lit(0)] * 3
-    four_digits = F.when(year.rlike(_YEAR), year.try_cast("int"))
-    moment = F.try_make_timestamp_ntz(four_digits, whole_number(month), whole_number(day), *midnight)
-    return moment.cast("date")
+    return F.try_make_timestamp_ntz(*parts, *midnight).cast("date")
 
 
 def short_date(value: Column) -> Column:

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedmill.schemas import CURATED, MONTH_COLUMNS
+from deedmill.sources.inputs import SCHEMAS, input_path
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.sources.raw_zone import RawZone
 from deedmill.workspace import new_folder
@@ -22,8 +24,8 @@ class Lake:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Lake":
-        """A lake whose three locations are folders of ``root``."""
-        return cls(spark, f"{root}/raw", f"{root}/curated", f"{root}/records")
+        """A lake in one folder, laid out so that reports can read it as their input tables."""
+        return cls(spark, f"{root}/raw", input_path(root, "curated_trades"), root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -44,6 +46,11 @@ class Lake:
         """A further table among the records."""
         return PartitionedTable(self.spark, f"{self.records}/{name}", schema, partition_by)
 
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Append rows to the named input table among the records."""
+        declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
+        declared.write.parquet(input_path(self.records, name), mode="append")
+
     def record(self, name: str, load: str, rows: DataFrame) -> None:
         """Store what a load set aside or found. A repeated load replaces its own earlier rows."""
         rows.hint("rebalance").write.parquet(f"{self.records}/{name}/load={load}", mode="overwrite")

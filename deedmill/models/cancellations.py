@@ -5,16 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.deals import is_cancelled
+from deedmill.functions.deals import DIRECT_DEAL, is_cancelled
 from deedmill.functions.parsing import text, whole_number
 from deedmill.operators.cleaning import clean
 from deedmill.operators.joins import join_lookup
 from deedmill.schemas import REGION_MONTH, SALE
 from deedmill.workspace import checkpoint
 
-# The service's word for a sale without a broker.
-_DIRECT_DEAL = "직거래"
-
 
 def _steps(value: Column, usual: int, width: int, reach: int) -> Column:
     """By how many ``width`` the value lies above the usual one, within ``reach``; 0 if unknown."""
@@ -29,7 +26,7 @@ def _examples(items: DataFrame) -> DataFrame:
     # A cancelled sale is often filed again, so a second listing of the same flat is a sign.
     twice = listed.groupBy(*listing).count().where("count > 1")
     traits = [
-        F.trim("dealinggbn").eqNullSafe(_DIRECT_DEAL),
+        F.trim("dealinggbn").eqNullSafe(DIRECT_DEAL),
         F.isnotnull("count"),
         _steps(whole_number(F.col("buildyear")), usual=2000, width=5, reach=10),
         _steps(F.col("floor_no"), usual=10, width=5, reach=10),
@@ -56,9 +53,8 @@ def score_items(items: DataFrame, first_month: str) -> DataFrame:
     if len(classes) < 2:
         risk = F.lit((classes.get(True, 0) + 1) / (sum(classes.values()) + 2))
     else:
-        training = cells.withColumns(
-            {"features": array_to_vector(F.col("traits")), "label": F.col("cancelled").cast("double")}
-        )
+        features, label = array_to_vector(F.col("traits")), F.col("cancelled").cast("double")
+        training = cells.withColumns({"features": features, "label": label})
         model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
         terms = [float(weight) * F.col("traits")[i] for i, weight in enumerate(model.coefficients)]
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -82,15 +82,18 @@ def _renaming_links(flats: DataFrame) -> DataFrame:
     prices, and no better successor of the same former name.
     """
     names = flats.groupBy("node").agg(
-        F.min("first_date").alias("began"), F.max("last_date").alias("ended"), F.count("*").alias("n_areas")
+        F.min("first_date").alias("began"),
+        F.max("last_date").alias("ended"),
+        F.count("*").alias("n_areas"),
     )
     dated = join_on(flats, names, ["node"]).where(known("began"))
     day = [*DISTRICT, "area", "day"]
     ending = F.struct("n_deals", "node", "n_areas", "log_price")
-    events = dated.select(*DISTRICT, "area", F.stack(F.lit(2), F.col("ended"), ending, F.col("began")))
-    before = Window.partitionBy(*DISTRICT, "area").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    events = F.stack(F.lit(2), F.col("ended"), ending, F.col("began")).alias("day", "ending")
+    in_time = Window.partitionBy(*DISTRICT, "area").orderBy("day")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
-        events.toDF(*day, "ending")
+        dated.select(*DISTRICT, "area", events)
         .groupBy(*day)
         .agg(F.max("ending").alias("ending"))
         .select(*day, F.last("ending", ignorenulls=True).over(before).alias("former"))
@@ -132,14 +135,11 @@ def match_names(trades: DataFrame) -> DataFrame:
         )
         .withColumn("node", F.struct(*DISTRICT, stem))
     )
+    pooled = "sum(log_price * n_deals) / sum(n_deals) FILTER (WHERE log_price IS NOT NULL)"
     flats = checkpoint(
         sold.where(known("area"))
         .groupBy("node", *DISTRICT, "area")
-        .agg(
-            F.sum("n_deals").alias("n_deals"),
-            *period,
-            F.expr("sum(log_price * n_deals) / sum(n_deals) FILTER (WHERE log_price IS NOT NULL)").alias("log_price"),
-        )
+        .agg(F.sum("n_deals").alias("n_deals"), *period, F.expr(pooled).alias("log_price"))
     )
     components = connected_components(_typo_links(flats).unionByName(_renaming_links(flats)))
     spellings = sold.groupBy("node", *COMPLEX).agg(F.sum("n_deals").alias("n_deals"), *period)

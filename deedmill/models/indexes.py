@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.deals import measurable, province, size_class, unit_price
 from deedmill.functions.months import month_number, year_and_month
-from deedmill.reports.complexes import SERIES, repeat_sales
-from deedmill.schemas import COMPLEX
+from deedmill.reports.complexes import repeat_sales
+from deedmill.schemas import COMPLEX, SERIES
 
 _LINKS = "area string, first int, second int, weight double, rise double, n bigint"
+_LEVELS = "area string, number int, level double, n bigint"
 
 
 def _solve(links: DataFrame, base: str) -> DataFrame:
@@ -51,7 +52,7 @@ def _solve(links: DataFrame, base: str) -> DataFrame:
         fitted = {"area": links["area"].iloc[0], "number": months, "level": level, "n": counts}
         return pd.DataFrame(fitted)[reached]
 
-    levels = links.groupBy("area").applyInPandas(fit, "area string, number int, level double, n bigint")
+    levels = links.groupBy("area").applyInPandas(fit, _LEVELS)
     index = (100 * F.exp("level")).alias("price_index")
     return levels.select("area", *year_and_month(F.col("number")), index, "n")
 

@@ -45,7 +45,8 @@ def regional_regression(trades: DataFrame) -> DataFrame:
 
     def cofactor(i: int, j: int) -> str:
         (a, b), (c, d) = [((k + 1) % 3, (k + 2) % 3) for k in (i, j)]
-        return f"({covariance(a, c)} * {covariance(b, d)} - {covariance(a, d)} * {covariance(b, c)})"
+        diagonal = f"{covariance(a, c)} * {covariance(b, d)}"
+        return f"({diagonal} - {covariance(a, d)} * {covariance(b, c)})"
 
     def expanded(i: int, column: int) -> str:
         return "(" + " + ".join(f"{cofactor(i, j)} * {covariance(j, column)}" for j in inputs) + ")"

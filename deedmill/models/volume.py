@@ -41,7 +41,8 @@ def forecast_deals(trades: DataFrame, first_month: str, horizon: int = 3) -> Dat
         .count()
     )
     past = F.col("number") < months.start
-    totals = dict(counts.where(past).groupBy("number").sum("count").collect()) or {months.start - 1: 1}
+    nationwide = counts.where(past).groupBy("number").sum("count")
+    totals = dict(nationwide.collect()) or {months.start - 1: 1}
 
     def recency(number):
         return 0.5 ** ((max(totals) - number) / _SHARE_HALF_LIFE)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.parsing import once, whole_number
-from deedmill.schemas import ITEM, ITEM_FIELDS, REGION_MONTH
+from deedmill.schemas import ITEM, REGION_MONTH
 
 UNREADABLE = "unreadable"
 
@@ -63,10 +63,12 @@ def parse_documents(documents: DataFrame, item_type: str = ITEM) -> DataFrame:
 def document_items(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One text row per item of parsed documents, numbered from 1 in its document.
 
-    With ``keep_empty``, a document without items leaves one row with a null ``item_no``.
+    Each declared field becomes a column, in lower case. With ``keep_empty``, a document without
+    items leaves one row with a null ``item_no``.
     """
     items = parsed.select("*", F.posexplode_outer("items").alias("position", "item"))
-    fields = {field.lower(): F.col(f"item.{field}") for field in ITEM_FIELDS}
+    declared = items.schema["item"].dataType.names
+    fields = {field.lower(): F.col("item")[field] for field in declared}
     rows = items.withColumns({"item_no": F.col("position") + 1, **fields})
     rows = rows.drop("shape", "total_count", "items", "position", "item")
     return rows if keep_empty else rows.where("item_no IS NOT NULL")

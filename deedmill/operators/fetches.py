@@ -4,6 +4,8 @@ Completeness is judged on a narrow page log. Page bodies are read a second time
 fetches that win, so the items of superseded fetches are never shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ _DOCUMENT = (
 )
 
 
+def region_months(regions: DataFrame, months: Sequence[str]) -> DataFrame:
+    """What is to be fetched: every listed region once for each of the months."""
+    month = F.explode(F.lit(list(months)).cast("array<string>")).alias("deal_ymd")
+    return regions.select("lawd_cd").distinct().select(month, "lawd_cd")
+
+
+def failed() -> Column:
+    """The request met a network error or a status other than 200."""
+    return ~F.col("status_code").eqNullSafe(200)
+
+
 def page_log(requests: DataFrame) -> DataFrame:
     """One row per requested page: when it was last requested, and its latest good ``answer``.
 
@@ -123,11 +136,6 @@ def ready_pages(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_bodies(pages: DataFrame, requests: DataFrame) -> DataFrame:
-    found = join_lookup(requests.select("request_id", "body"), pages, ["request_id"])
-    return found.dropDuplicates(["request_id"])
-
-
 def _with_items_before(pages: DataFrame) -> DataFrame:
     """Add the number of items on the fetch's earlier pages, summed within and across blocks."""
     earlier = (Window.unboundedPreceding, -1)
@@ -148,7 +156,8 @@ def _with_items_before(pages: DataFrame) -> DataFrame:
 def assemble(requests: DataFrame) -> DataFrame:
     """The text items of each region-month's newest complete fetch, numbered across its pages."""
     pages = _with_items_before(checkpoint(ready_pages(requests)))
-    items = page_items(parse_pages(_with_bodies(pages, requests)))
+    bodies = join_lookup(requests.select("request_id", "body"), pages, ["request_id"])
+    items = page_items(parse_pages(bodies.dropDuplicates(["request_id"])))
     item_no = (F.col("items_before") + F.col("item_no")).cast("int").alias("item_no")
     return items.select(*REGION_MONTH, item_no, "fetch_id", "page_no", *ITEM_COLUMNS)
 
@@ -178,12 +187,15 @@ def _items_as_json(xml: Column) -> Column:
 
 
 def fetch_documents(parts: DataFrame, requests: DataFrame) -> DataFrame:
-    """One JSON ``body`` per part of :func:`assign_parts`, with its pages' items in order."""
+    """One JSON ``body`` per part of :func:`assign_parts`, with its pages' items in order.
+
+    The pages are shuffled once, to their part. Copies of a request collapse before that shuffle.
+    """
     document = [*FETCH, "part", "n_parts", "total_count"]
-    pages = _with_bodies(parts, requests).select(
+    pages = join_on(requests.select("request_id", "body"), parts, ["request_id"]).select(
         *document, "page_no", once(_items_as_json(F.col("body"))).alias("items")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("page_no", "items")))["items"]
+    in_order = F.sort_array(F.collect_set(F.struct("page_no", "items")))["items"]
     joined = pages.groupBy(*document).agg(F.array_join(in_order, ",").alias("items"))
     body = F.format_string(_DOCUMENT, "fetch_id", "n_parts", "items", "total_count")
     return joined.select(*FETCH, "part", body.alias("body"))

@@ -88,12 +88,13 @@ def with_group_medians(
     An expression may use the medians before it. Groups within the limit need one shuffle for all
     of them. Hot groups stay spread out, and their medians are aggregated and joined back.
     """
+    size = F.count("*")
 
     def by_window(ordinary: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
         for name, value in medians.items():
             ordinary = ordinary.withColumn(name, F.median(value).over(group))
-        return ordinary.withColumn("group_size", F.count("*").over(group))
+        return ordinary.withColumn("group_size", size.over(group))
 
     hot, passes = _hot_groups(rows, keys)
     if not passes:
@@ -102,6 +103,6 @@ def with_group_medians(
     busy = join_on(rows, hot, keys, "left_semi")
     for name, value in medians.items():
         clamped = _clamp(busy.select(*keys, value.cast("double").alias(name)), name, hot, passes)
-        middle = clamped.groupBy(*keys).agg(F.median(name).alias(name), F.count("*").alias("group_size"))
+        middle = clamped.groupBy(*keys).agg(F.median(name).alias(name), size.alias("group_size"))
         busy = join_lookup(busy.drop("group_size"), middle, keys)
     return by_window(join_on(rows, hot, keys, "left_anti")).unionByName(busy)

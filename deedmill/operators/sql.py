@@ -16,12 +16,23 @@ def text(value: str) -> str:
     return f"nullif(trim({value}, ' '), '')"
 
 
+def utc(moment: str) -> str:
+    """SQL for a timestamp as UTC wall time."""
+    return f"make_timestamp(epoch_us({moment}))"
+
+
 def whole(value: str) -> str:
     """SQL for a value as a 32-bit whole number, null if it is none."""
     pattern = r"[\s\v]*[+-]?[0-9]+[\s\v]*"
     return f"if(regexp_full_match({value}, '{pattern}'), try_cast({value} AS INTEGER), NULL)"
 
 
+def short_date(value: str) -> str:
+    """SQL for a value written as ``YY.MM.DD`` as a date, null if it is none."""
+    return rf"""CASE WHEN regexp_full_match({text(value)}, '\d\d\.\d\d\.\d\d')
+        THEN try_strptime('20' || {text(value)}, '%Y.%m.%d')::DATE END"""
+
+
 def cleaned(items: str) -> str:
     """SQL for text items with the curated columns added."""
     year = whole("dealyear")
@@ -60,11 +71,13 @@ def documents(uploads: str) -> str:
                 WHEN json_type(listed) = 'OBJECT' THEN 'object' ELSE 'empty' END AS shape,
             {whole("(content ->> 'totalCount')")} AS total_count,
             CASE json_type(listed) WHEN 'OBJECT' THEN [listed]
-                WHEN 'ARRAY' THEN [x FOR x IN json_extract(listed, '$[*]') IF json_type(x) = 'OBJECT']
+                WHEN 'ARRAY' THEN
+                    [x FOR x IN json_extract(listed, '$[*]') IF json_type(x) = 'OBJECT']
                 ELSE [] END AS items
         FROM (
             SELECT *, json_extract(content, '$.items.item') AS listed FROM (
-                SELECT *, json_extract(if(json_valid(body), body, NULL), '$.response.body') AS content
+                SELECT *,
+                    json_extract(if(json_valid(body), body, NULL), '$.response.body') AS content
                 FROM {uploads})))"""
 
 
@@ -179,9 +192,11 @@ MISSING_PAGES = f"""
         FROM (SELECT * FROM {fetches("api_pages")}
             QUALIFY row_number() OVER ({NEWEST_FETCH_FIRST}) = 1))
     SELECT deal_ymd, lawd_cd, page_no, fetch_id, count(DISTINCT request_id) AS n_requests,
-        CASE WHEN n_requests = 0 THEN 'not_requested' WHEN bool_or(status_code = 200) THEN 'unreadable'
+        CASE WHEN n_requests = 0 THEN 'not_requested'
+            WHEN bool_or(status_code = 200) THEN 'unreadable'
             WHEN n_requests >= 5 THEN 'gave_up' ELSE 'failed' END AS reason
-    FROM (FROM wanted ANTI JOIN {_good_pages("api_pages")} USING (deal_ymd, lawd_cd, fetch_id, page_no))
+    FROM (FROM wanted
+        ANTI JOIN {_good_pages("api_pages")} USING (deal_ymd, lawd_cd, fetch_id, page_no))
     LEFT JOIN api_pages USING (deal_ymd, lawd_cd, fetch_id, page_no)
     GROUP BY deal_ymd, lawd_cd, page_no, fetch_id"""
 
@@ -190,13 +205,12 @@ DOCUMENT_ITEMS = f"""
 
 CLEANED_ITEMS = f"SELECT item_id, {CURATED} FROM {cleaned('raw_items')}"
 
-SALE_DETAILS = rf"""
+SALE_DETAILS = f"""
     SELECT item_id, lawd_cd, {text("aptseq")} AS complex_code, {text("aptdong")} AS block_name,
         {text("jibun")} AS lot_no, {text("dealinggbn")} AS deal_kind,
         {text("cdealtype")} AS cancel_mark, {whole("buildyear")} AS build_year,
         {whole("replace(dealamount, ',', '')")} AS deal_amount,
-        CASE WHEN regexp_full_match({text("cdealday")}, '\d\d\.\d\d\.\d\d')
-            THEN try_strptime('20' || {text("cdealday")}, '%Y.%m.%d')::DATE END AS cancel_date
+        {short_date("cdealday")} AS cancel_date
     FROM raw_items"""
 
 TRADE_COPIES = f"""

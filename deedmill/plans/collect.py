@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from deedmill.functions.months import span_name
 from deedmill.lake import Lake
 from deedmill.operators.documents import document_status, parse_documents
-from deedmill.operators.fetches import ITEMS_PER_PART, assign_parts, fetch_documents, ready_pages
-from deedmill.operators.joins import join_on
+from deedmill.operators.fetches import (
+    ITEMS_PER_PART,
+    assign_parts,
+    fetch_documents,
+    ready_pages,
+    region_months,
+)
+from deedmill.operators.joins import as_lookup, join_on
 from deedmill.schemas import FETCH, REGION_MONTH
 from deedmill.session import together
 from deedmill.sources.raw_zone import document_folder
-from deedmill.workspace import checkpoint
-
-
-def region_months(regions: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Every listed region once for each of the months."""
-    month = F.explode(F.lit(list(months)).cast("array<string>")).alias("deal_ymd")
-    return regions.select("lawd_cd").distinct().select(month, "lawd_cd")
 
 
 def collect(
@@ -36,8 +35,9 @@ def collect(
     """
     load = span_name(months)
     asked = requests.where(F.col("deal_ymd").isin(*months))
-    listed = join_on(asked, regions, ["lawd_cd"], "left_semi")
-    parts = checkpoint(assign_parts(ready_pages(listed), items_per_part))
+    wanted = as_lookup(region_months(regions, months))
+    listed = join_on(asked, wanted, REGION_MONTH, "left_semi")
+    parts = as_lookup(assign_parts(ready_pages(listed), items_per_part))
     landed = parts.where("page_no = 1").select(*FETCH)
     outcome = region_months(regions, months).join(landed, REGION_MONTH, "left")
 

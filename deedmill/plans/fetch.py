@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.operators.fetches import PAGE, missing_pages
-from deedmill.plans.collect import region_months
+from deedmill.operators.fetches import PAGE, missing_pages, region_months
 from deedmill.sources.service import Service
 from deedmill.workspace import checkpoint
 

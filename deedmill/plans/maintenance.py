@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.deals import contract_month, is_misfiled
 from deedmill.operators.joins import join_on
-from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS
+from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, TRADE_COLUMNS
 from deedmill.sources.partitioned import ROWS_PER_FILE, PartitionedTable
 
 
@@ -24,3 +25,15 @@ def compact_table(table: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -
         )
     )
     return join_on(join_on(contents, before, MONTH_COLUMNS), after, MONTH_COLUMNS)
+
+
+def repair_table(table: PartitionedTable) -> None:
+    """Drop repeated rows and move misfiled ones to the month of their date, or the null month.
+
+    Only the partitions that lose or gain a row are rewritten.
+    """
+    table.recover()
+    copies = table.read().groupBy(*CURATED_COLUMNS).count()
+    ends = F.inline(F.array(F.struct(*MONTH_COLUMNS), F.struct(*contract_month())))
+    touched = table.partitions_of(copies.where((F.col("count") > 1) | is_misfiled()).select(ends))
+    table.rewrite(touched, lambda rows: rows.select(*TRADE_COLUMNS, *contract_month()).distinct())

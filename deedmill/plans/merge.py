@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.deals import is_misfiled
 from deedmill.operators.cleaning import accepted
 from deedmill.operators.joins import as_lookup, join_on
 from deedmill.operators.sets import membership
@@ -25,10 +26,7 @@ def _misfiled_partitions(table: PartitionedTable, sales: DataFrame) -> set[Parti
     The bounds on the date let the scan skip other months' files by their statistics.
     """
     first, last = sales.agg(F.min("deal_date"), F.max("deal_date")).first()
-    misfiled = table.read().where(
-        F.col("deal_date").between(first, last)
-        & F.expr("NOT (year <=> year(deal_date) AND month <=> month(deal_date))")
-    )
+    misfiled = table.read().where(F.col("deal_date").between(first, last) & is_misfiled())
     return table.partitions_of(join_on(misfiled, sales, SALE, "left_semi"))
 
 

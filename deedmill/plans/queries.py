@@ -6,6 +6,7 @@ These are trial runs: they show what a job would do without touching a live lake
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from deedmill.lake import Lake
 from deedmill.operators import cleaning
 from deedmill.operators.versions import latest_uploads, newest_snapshots
-from deedmill.plans import collect, load, merge, refresh, reload, summary
+from deedmill.plans import collect, load, maintenance, merge, refresh, reload, summary
 from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.session import together
 from deedmill.sources.inputs import read_input
@@ -35,9 +36,8 @@ def _history_and(
     spark: SparkSession, data_dir: str, batch: Callable[..., DataFrame], *arguments: str
 ) -> list:
     """A lake with history and a batch to load into it, prepared side by side."""
-    return together(
-        spark, lambda: lake_with_history(spark, data_dir), lambda: batch(spark, data_dir, *arguments)
-    )
+    history = partial(lake_with_history, spark, data_dir)
+    return together(spark, history, partial(batch, spark, data_dir, *arguments))
 
 
 def _documents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -64,8 +64,12 @@ def _refusal_logged() -> Iterator[None]:
 
 def monthly_refresh(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The curated table after collecting one month over its earlier documents and reloading it."""
-    lake, documents = _history_and(spark, data_dir, _documents, month)
-    lake.zone.put(documents)
+    lake = Lake.scratch(spark)
+    together(
+        spark,
+        lambda: lake.trades.overwrite(read_input(spark, data_dir, "curated_trades")),
+        lambda: lake.zone.put(_documents(spark, data_dir, month)),
+    )
     with _refusal_logged():
         refresh.refresh_month(lake, month, *_requests_and_regions(spark, data_dir))
     return lake.trades.read()
@@ -170,6 +174,13 @@ def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trades.read()
 
 
+def repair_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after dropping its repeats and refiling its misplaced rows."""
+    table = lake_with_history(spark, data_dir).trades
+    maintenance.repair_table(table)
+    return table.read()
+
+
 def write_by_deal_parts(
     spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = ("deal_year", "deal_month")
 ) -> DataFrame:

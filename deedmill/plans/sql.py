@@ -14,6 +14,7 @@ from deedmill.operators.sql import (
     ready_fetches,
     text,
     trades,
+    utc,
     whole,
 )
 from deedmill.schemas import SALE
@@ -34,9 +35,9 @@ def _listed_requests(condition: str) -> str:
 
 _MONTH_UPLOADS = f"(SELECT * FROM {LATEST_UPLOADS} WHERE deal_ymd = '202505')"
 _MONTH_REQUESTS = _listed_requests("deal_ymd = '202505'")
-_SCHEDULED = """EXISTS (
+_SCHEDULED = f"""EXISTS (
     SELECT 1 FROM job_runs r WHERE r.run_id = api_pages.run_id AND run_state = 'success'
-        AND deal_ymd = strftime(make_timestamp(epoch_us(interval_start)) - INTERVAL 1 MONTH, '%Y%m'))"""
+        AND deal_ymd = strftime({utc("interval_start")} - INTERVAL 1 MONTH, '%Y%m'))"""
 _SAME_SALE = " AND ".join(f"w.{column} IS NOT DISTINCT FROM t.{column}" for column in SALE)
 
 TABLE_AFTER_REFRESH = _months_replaced_by(
@@ -128,6 +129,10 @@ TABLE_AFTER_UPSERT = f"""
     SELECT * FROM winners UNION ALL
     SELECT {CURATED} FROM curated_trades t ANTI JOIN winners w ON {_SAME_SALE}"""
 
+TABLE_AFTER_REPAIR = f"""
+    SELECT DISTINCT {TRADE}, year(deal_date)::INTEGER AS year, month(deal_date)::INTEGER AS month
+    FROM curated_trades"""
+
 TRADES_WITH_DATE_PARTS = f"""
     SELECT DISTINCT {TRADE}, {whole("dealyear")} AS deal_year, {whole("dealmonth")} AS deal_month,
         {whole("dealday")} AS deal_day

@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.months import previous_month_key, utc_date
-from deedmill.operators.fetches import PAGE, fetch_status, page_log, region_month_status
+from deedmill.operators.fetches import (
+    PAGE,
+    failed,
+    fetch_status,
+    page_log,
+    region_month_status,
+    region_months,
+)
 from deedmill.operators.joins import join_lookup
-from deedmill.plans.collect import region_months
 from deedmill.schemas import REGION_MONTH
 from deedmill.sources.service import MAX_ATTEMPTS
 from deedmill.workspace import checkpoint
 
 
-def failed() -> Column:
-    """The request met a network error or a status other than 200."""
-    return ~F.col("status_code").eqNullSafe(200)
-
-
 def retries_by_day(requests: DataFrame) -> DataFrame:
     """Per UTC day, how the page calls begun on it ended. A call is all requests for one page."""
     calls = (
@@ -33,7 +34,8 @@ def retries_by_day(requests: DataFrame) -> DataFrame:
             F.bool_or(~failed() & (F.col("attempt") == 1)).alias("at_once"),
         )
     )
-    answered, at_once, exhausted = F.col("answered"), F.col("at_once"), F.col("tries") >= MAX_ATTEMPTS
+    answered, at_once = F.col("answered"), F.col("at_once")
+    exhausted = F.col("tries") >= MAX_ATTEMPTS
     return calls.groupBy("fetch_date").agg(
         F.count("*").alias("n_calls"),
         F.sum("tries").alias("n_requests"),

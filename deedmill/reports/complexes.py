@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from deedmill.functions.deals import measurable, size_class, unit_price
 from deedmill.operators.joins import join_on
 from deedmill.operators.medians import with_group_medians
-from deedmill.schemas import COMPLEX, DISTRICT, TRADE_COLUMNS
+from deedmill.schemas import COMPLEX, DISTRICT, SERIES, TRADE_COLUMNS
 
-SERIES = [*COMPLEX, "size_class"]
 # Flats that cannot be told apart in the curated columns.
 UNIT = [*COMPLEX, "exclusive_area", "floor_no"]
 
@@ -52,7 +51,8 @@ def latest_prices(trades: DataFrame) -> DataFrame:
 
 def record_highs(trades: DataFrame) -> DataFrame:
     """The days on which a complex and flat size sold above its earlier record."""
-    earlier = Window.partitionBy(*SERIES).orderBy("deal_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*SERIES).orderBy("deal_date")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     record = F.min(F.struct((-F.col("record_amount")).alias("negated"), "deal_date")).over(earlier)
     return (
         _series_deals(trades)
@@ -100,7 +100,8 @@ def comparables(trades: DataFrame, days: int = 90, size_margin: int = 5) -> Data
     offered to the district's neighbouring size classes, and a window sums the offers over time.
     """
     deals = trades.where(measurable(*DISTRICT)).select(*TRADE_COLUMNS)
-    placed = deals.distinct().withColumns({"size_class": size_class(), "day": F.unix_date("deal_date")})
+    place = {"size_class": size_class(), "day": F.unix_date("deal_date")}
+    placed = deals.distinct().withColumns(place)
     sizes = [*DISTRICT, "size_class"]
     neighbours = (
         deals.select(*DISTRICT, size_class().alias("wanted"))
@@ -108,17 +109,30 @@ def comparables(trades: DataFrame, days: int = 90, size_margin: int = 5) -> Data
         .withColumn("shift", F.explode(F.sequence(F.lit(-size_margin), F.lit(size_margin))))
         .select(*DISTRICT, "wanted", F.try_add("wanted", "shift").alias("size_class"))
     )
-    cells = placed.groupBy(*sizes, "day").agg(F.count("*").alias("n"), F.sum(unit_price()).alias("prices"))
+    cells = placed.groupBy(*sizes, "day").agg(
+        F.count("*").alias("n"), F.sum(unit_price()).alias("prices")
+    )
     recent = Window.partitionBy(*DISTRICT, "wanted").orderBy("day").rangeBetween(-days, -1)
     summed = (
         join_on(cells, neighbours, sizes)
+        # One shuffle serves both the daily sums and the window.
+        .repartition(*DISTRICT, "wanted")
+        .groupBy(*DISTRICT, "wanted", "day")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("prices").alias("prices"),
+            F.expr("bool_or(size_class = wanted) AS sold"),
+        )
         .withColumns({"n": F.sum("n").over(recent), "prices": F.sum("prices").over(recent)})
-        .where("size_class = wanted")
+        .where("sold")
+        .withColumnRenamed("wanted", "size_class")
     )
-    return (
-        join_on(placed, summed, [*sizes, "day"])
-        .selectExpr(*TRADE_COLUMNS, "coalesce(n, 0) AS n_comparables", "prices / n AS comparable_price")
-        .withColumn("price_ratio", unit_price() / F.col("comparable_price"))
+    mean_price = F.col("prices") / F.col("n")
+    return join_on(placed, summed, [*sizes, "day"]).select(
+        *TRADE_COLUMNS,
+        F.coalesce("n", F.lit(0)).alias("n_comparables"),
+        mean_price.alias("comparable_price"),
+        (unit_price() / mean_price).alias("price_ratio"),
     )
 
 

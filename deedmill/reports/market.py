@@ -13,6 +13,7 @@ from deedmill.functions.deals import (
     measurable,
     province,
     unit_price,
+    usable_amount,
 )
 from deedmill.operators.joins import join_on
 from deedmill.operators.medians import aggregate_with_medians
@@ -43,7 +44,7 @@ def priced_in_regions(trades: DataFrame) -> DataFrame:
 
 def region_summary(trades: DataFrame) -> DataFrame:
     """Per region and month, the number of deals and their total, mean, median and extremes."""
-    deals = by_contract_month(trades).withColumn("amount", F.when(has_amount(), F.col("deal_amount")))
+    deals = by_contract_month(trades).withColumn("amount", usable_amount())
     keys = ["sgg_code", *MONTH_COLUMNS]
     summary = aggregate_with_medians(
         deals,
@@ -103,7 +104,8 @@ def dearest_deals(trades: DataFrame, places: int = 5) -> DataFrame:
     """
     keys = ["sgg_code", *MONTH_COLUMNS]
     details = ["deal_date", "apt_name", "umd_name", "exclusive_area", "floor_no"]
-    ranking = Window.partitionBy(*keys).orderBy(F.desc("deal_amount"), *map(F.asc_nulls_last, details))
+    order = [F.desc("deal_amount"), *map(F.asc_nulls_last, details)]
+    ranking = Window.partitionBy(*keys).orderBy(*order)
     return (
         priced_in_regions(trades)
         .select(*keys, F.row_number().over(ranking).alias("place"), "deal_amount", *details)
@@ -133,13 +135,16 @@ def area_totals(trades: DataFrame) -> DataFrame:
 
 def daily_trend(trades: DataFrame) -> DataFrame:
     """A gap-free daily series per region, with moving deal counts and a moving mean amount."""
-    amount = F.when(has_amount(), F.col("deal_amount"))
     in_time = Window.partitionBy("sgg_code").orderBy("deal_date")
     last_idle_day = F.coalesce(F.date_sub(F.lead("deal_date").over(in_time), 1), "deal_date")
     days = (
         trades.where(known("sgg_code", "deal_date"))
         .groupBy("sgg_code", "deal_date")
-        .agg(F.count("*").alias("n"), F.count(amount).alias("priced"), F.sum(amount).alias("amount"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count(usable_amount()).alias("priced"),
+            F.sum(usable_amount()).alias("amount"),
+        )
         .withColumn("until", last_idle_day)
         .selectExpr("*", "explode(sequence(0, datediff(until, deal_date))) AS idle")
         .selectExpr(

@@ -11,7 +11,16 @@ from deedmill.operators.cleaning import accepted
 from deedmill.operators.documents import document_status, parse_documents
 from deedmill.operators.versions import latest_uploads, newest_snapshots
 from deedmill.plans.queries import lake_with_history
-from deedmill.reports import collection, complexes, market, quality, revisions, serving, sketches
+from deedmill.reports import (
+    collection,
+    complexes,
+    market,
+    quality,
+    revisions,
+    serving,
+    sketches,
+    terms,
+)
 from deedmill.sources.catalog import publish
 from deedmill.sources.inputs import read_input
 
@@ -89,7 +98,8 @@ def dedup_merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, its repeats, misplaced rows and bad values, and whether it is thin."""
-    return quality.partition_health(_trades(spark, data_dir), read_input(spark, data_dir, "regions"))
+    regions = read_input(spark, data_dir, "regions")
+    return quality.partition_health(_trades(spark, data_dir), regions)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +125,16 @@ def trades_as_of(
     return revisions.as_of(_items(spark, data_dir), moment)
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, the rows that it added and removed, to see which reloads were worth it."""
+    return revisions.changes_by_snapshot(_items(spark, data_dir))
+
+
+def withdrawn_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the source once listed and has since dropped."""
+    return revisions.withdrawals(_items(spark, data_dir))
+
+
 def amount_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose amount changed from one snapshot to the next."""
     return revisions.corrections(_items(spark, data_dir))
@@ -140,6 +160,21 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.cancellations(newest_snapshots(_items(spark, data_dir)))
 
 
+def cancelled_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record prices that were set by sales which were cancelled afterwards."""
+    return terms.cancelled_records(newest_snapshots(_items(spark, data_dir)))
+
+
+def direct_deal_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and year, the price of sales without a broker against like brokered ones."""
+    return terms.direct_discount(newest_snapshots(_items(spark, data_dir)))
+
+
+def buyer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region-month, the sales in its latest upload by kind of buyer."""
+    return terms.buyers(latest_uploads(_uploads(spark, data_dir)))
+
+
 def catalog_month_query(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +184,8 @@ def catalog_month_query(
     areas: tuple[float, float] = (59, 85),
 ) -> DataFrame:
     """A search of the published table by months, least amount and floor area."""
-    return serving.search(spark, _published_trades(spark, data_dir), year, months, min_amount, areas)
+    table = _published_trades(spark, data_dir)
+    return serving.search(spark, table, year, months, min_amount, areas)
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:

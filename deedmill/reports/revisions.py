@@ -7,14 +7,14 @@ size is bounded by the number of loads and not by the number of sales.
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.deals import is_cancelled, known
-from deedmill.functions.months import month_start, utc_date
+from deedmill.functions.months import in_months, month_start, utc_date
 from deedmill.functions.parsing import amount
 from deedmill.operators.cleaning import accepted, clean, distinct_trades
-from deedmill.operators.joins import join_lookup
+from deedmill.operators.joins import as_lookup, join_lookup, join_on
 from deedmill.operators.sets import membership
 from deedmill.operators.versions import SNAPSHOT, newest_snapshots, snapshot_calendar
 from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, REGION_MONTH, SALE, TRADE_COLUMNS
@@ -25,10 +25,9 @@ def pending_changes(reloaded: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows that replacing the months of ``reloaded`` would add and remove."""
     new = checkpoint(reloaded.select(*CURATED_COLUMNS))
     # A literal list of months, which the calendar bounds, prunes a partitioned table's folders.
-    partition = F.format_string("%s-%s", *MONTH_COLUMNS)
-    months = [row[0] for row in new.select(*MONTH_COLUMNS).distinct().select(partition).collect()]
+    months = new.select(*MONTH_COLUMNS).distinct().collect()
     return (
-        membership(new, stored.where(partition.isin(months)), CURATED_COLUMNS)
+        membership(new, stored.where(in_months(months)), CURATED_COLUMNS)
         .where("in_new != in_old")
         .selectExpr(*CURATED_COLUMNS, "if(in_new, 'added', 'removed') AS change_type")
     )
@@ -41,9 +40,13 @@ def as_of(items: DataFrame, moment: datetime.datetime) -> DataFrame:
 
 def version_history(items: DataFrame) -> DataFrame:
     """For each trade, every unbroken stretch of snapshots that lists it, as a validity period."""
+    return _stretches(items, as_lookup(snapshot_calendar(items)))
+
+
+def _stretches(items: DataFrame, calendar: DataFrame) -> DataFrame:
     version = [*REGION_MONTH, *TRADE_COLUMNS]
     listings = (
-        clean(join_lookup(items, snapshot_calendar(items), SNAPSHOT))
+        clean(join_on(items, calendar, SNAPSHOT))
         .select(*version, "snapshot_no", "fetched_at", "next_fetched_at")
         .distinct()
     )
@@ -60,6 +63,43 @@ def version_history(items: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_snapshot(items: DataFrame) -> DataFrame:
+    """Per snapshot, its distinct rows and how many it added and removed since the one before.
+
+    Snapshots that change nothing are reloads that a slower schedule could save.
+    """
+    calendar = as_lookup(snapshot_calendar(items))
+    ends = "stack(2, valid_from, 1, 0, valid_to, 0, 1) AS (fetched_at, n_added, n_removed)"
+    changes = _stretches(items, calendar).selectExpr(*REGION_MONTH, ends)
+    so_far = Window.partitionBy(*REGION_MONTH).orderBy("fetched_at")
+    return (
+        calendar.select(*SNAPSHOT)
+        .unionByName(changes.where(known("fetched_at")), allowMissingColumns=True)
+        .groupBy(*SNAPSHOT)
+        .agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_added", "n_removed")])
+        .withColumn("n_rows", F.sum(F.col("n_added") - F.col("n_removed")).over(so_far))
+    )
+
+
+def withdrawals(items: DataFrame) -> DataFrame:
+    """The sales that a region-month once listed and whose newest snapshot no longer does.
+
+    A corrected amount is the same sale. These are the rows that appending or merging leaves behind.
+    """
+    sales = (
+        accepted(items)
+        .groupBy(*REGION_MONTH, *SALE)
+        .agg(F.min("fetched_at").alias("first_listed"), F.max("fetched_at").alias("last_listed"))
+    )
+    following = (
+        snapshot_calendar(items)
+        .where(known("next_fetched_at"))
+        .selectExpr(*REGION_MONTH, "fetched_at AS last_listed", "next_fetched_at AS withdrawn_at")
+    )
+    withdrawn = join_lookup(sales, following, [*REGION_MONTH, "last_listed"])
+    return withdrawn.select(*sales.columns, "withdrawn_at")
+
+
 def corrections(items: DataFrame) -> DataFrame:
     """The sales whose one amount differs between two consecutive snapshots."""
     amounts = (
@@ -123,23 +163,24 @@ def settling_curve(items: DataFrame, days: int = 120) -> DataFrame:
         .groupBy("deal_ymd", "day_no")
         .agg(F.count_if("is_first").alias("regions"), F.sum("growth").alias("growth"))
     )
-    every_day = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_no")
-    idle = changes.select("deal_ymd").distinct().select("deal_ymd", every_day)
-    month = Window.partitionBy("deal_ymd")
-    so_far = month.orderBy("day_no")
+    day = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_no")
+    so_far = Window.partitionBy("deal_ymd").orderBy("day_no")
+
+    def running(change: str) -> Column:
+        return F.sum(F.expr(f"coalesce(changes[day_no].{change}, 0)")).over(so_far)
+
+    by_day = F.map_from_entries(F.collect_list(F.struct("day_no", F.struct("regions", "growth"))))
     return (
-        changes.unionByName(idle, allowMissingColumns=True)
+        changes.groupBy("deal_ymd")
+        .agg(by_day.alias("changes"), F.sum("growth").alias("last_count"))
+        .select("*", day)
         .select(
             "deal_ymd",
             "day_no",
-            F.isnull("growth").alias("on_curve"),
-            F.sum("regions").over(so_far).alias("n_regions"),
-            F.sum("growth").over(so_far).alias("n_items"),
-            (F.sum("growth").over(so_far) / F.sum("growth").over(month)).alias("share"),
+            running("regions").alias("n_regions"),
+            running("growth").alias("n_items"),
+            (running("growth") / F.col("last_count")).alias("share"),
         )
-        .where("on_curve")
-        .drop("on_curve")
-        .fillna(0)
     )
 
 
@@ -151,7 +192,10 @@ def late_changes(items: DataFrame) -> DataFrame:
         items.select(*SNAPSHOT)
         .distinct()
         .groupBy(*REGION_MONTH)
-        .agg(F.max(still_open).alias("closing_snapshot"), F.max("fetched_at").alias("newest_snapshot"))
+        .agg(
+            F.max(still_open).alias("closing_snapshot"),
+            F.max("fetched_at").alias("newest_snapshot"),
+        )
         .where("closing_snapshot < newest_snapshot")
     )
     compared = join_lookup(items, ends, REGION_MONTH)
@@ -173,9 +217,7 @@ def late_changes(items: DataFrame) -> DataFrame:
 
 def cancellations(items: DataFrame) -> DataFrame:
     """Per region-month, the cancelled share of the items and the amounts cancelled and standing."""
-    marked = items.select(
-        *REGION_MONTH, is_cancelled().alias("cancelled"), amount(F.col("dealamount")).alias("amount")
-    )
+    marked = items.withColumns({"cancelled": is_cancelled(), "amount": amount(F.col("dealamount"))})
     return marked.groupBy(*REGION_MONTH).agg(
         F.count("*").alias("n_items"),
         F.count_if("cancelled").alias("n_cancelled"),

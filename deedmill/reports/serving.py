@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.deals import has_amount, has_area, known, province, unit_price
+from deedmill.functions.deals import (
+    has_area,
+    known,
+    measurable,
+    province,
+    unit_price,
+    usable_amount,
+)
 from deedmill.reports.market import SIZE_BANDS, size_band
 
 SEARCH = """
@@ -51,8 +58,8 @@ def panels(spark: SparkSession, table: str) -> DataFrame:
             F.trunc("deal_date", "month").alias("month_start"),
             province().alias("province_code"),
             "sgg_code",
-            F.when(has_amount(), F.col("deal_amount")).alias("amount"),
-            F.when(has_amount() & has_area(), unit_price()).alias("price"),
+            usable_amount().alias("amount"),
+            F.when(measurable(), unit_price()).alias("price"),
             F.when(has_area(), size_band()).alias("band"),
         )
     )

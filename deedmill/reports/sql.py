@@ -3,6 +3,7 @@
 These are written for clarity, with joins and subqueries that would not scale.
 """
 
+from deedmill.functions.deals import BROKERED_DEAL, DIRECT_DEAL
 from deedmill.operators.sql import (
     CURATED,
     DATED_WITHIN,
@@ -14,17 +15,15 @@ from deedmill.operators.sql import (
     documents,
     newest,
     ready_fetches,
+    short_date,
     text,
     trades,
+    utc,
     whole,
 )
 from deedmill.schemas import ITEM_COLUMNS, ITEM_FIELDS, SALE, TRADE_COLUMNS
 
 
-def _utc(moment: str) -> str:
-    return f"make_timestamp(epoch_us({moment}))"
-
-
 def _same(columns: list[str]) -> str:
     return " AND ".join(f"a.{column} IS NOT DISTINCT FROM b.{column}" for column in columns)
 
@@ -33,7 +32,8 @@ def deals(condition: str) -> str:
     """SQL for the dated trades that meet a condition, with some derived columns."""
     return f"""(
         SELECT {TRADE}, year(deal_date)::INTEGER AS year, month(deal_date)::INTEGER AS month,
-            deal_amount / exclusive_area AS price, try_cast(floor(exclusive_area) AS BIGINT) AS size_class
+            deal_amount / exclusive_area AS price,
+            try_cast(floor(exclusive_area) AS BIGINT) AS size_class
         FROM curated_trades WHERE deal_date IS NOT NULL AND {condition})"""
 
 
@@ -55,7 +55,7 @@ RETRIES_BY_DAY = f"""
         count(*) FILTER (class = 2) AS n_recovered, count(*) FILTER (class = 3) AS n_gave_up,
         count(*) FILTER (class = 4) AS n_open
     FROM (
-        SELECT {_utc("min(fetched_at)")}::DATE AS fetch_date, count(*) AS n,
+        SELECT {utc("min(fetched_at)")}::DATE AS fetch_date, count(*) AS n,
             count(*) - count(status_code) AS errors,
             CASE WHEN bool_or(status_code = 200 AND attempt = 1) THEN 1
                 WHEN bool_or(status_code = 200) THEN 2 WHEN count(*) >= 5 THEN 3 ELSE 4 END AS class
@@ -67,7 +67,8 @@ REQUESTS_BY_RUN = f"""
         count(request_id) FILTER (status_code IS DISTINCT FROM 200) AS n_failed,
         count(DISTINCT lawd_cd) AS n_regions,
         count(request_id) FILTER (p.deal_ymd IS DISTINCT FROM due) AS n_other_month
-    FROM (SELECT *, strftime({_utc("interval_start")} - INTERVAL 1 MONTH, '%Y%m') AS due FROM job_runs)
+    FROM (SELECT *, strftime({utc("interval_start")} - INTERVAL 1 MONTH, '%Y%m') AS due
+        FROM job_runs)
     LEFT JOIN {_REQUESTS} p USING (run_id) GROUP BY run_id, run_state, due"""
 
 ZONE_COVERAGE = """
@@ -180,9 +181,35 @@ VERSION_HISTORY = f"""
     GROUP BY ALL"""
 
 TRADES_AS_OF = "SELECT * FROM " + trades(
-    newest(f"(FROM raw_items WHERE {_utc('fetched_at')} <= TIMESTAMP '2025-12-15')")
+    newest(f"(FROM raw_items WHERE {utc('fetched_at')} <= TIMESTAMP '2025-12-15')")
 )
 
+CHANGES_BY_SNAPSHOT = f"""
+    WITH listed AS MATERIALIZED (
+        SELECT DISTINCT deal_ymd, lawd_cd, fetched_at, {TRADE} FROM {cleaned("raw_items")}),
+    carried AS (
+        SELECT deal_ymd, lawd_cd, next_at AS fetched_at, {TRADE}
+        FROM listed JOIN {_SNAPSHOTS} USING (deal_ymd, lawd_cd, fetched_at)
+        WHERE next_at IS NOT NULL)
+    SELECT deal_ymd, lawd_cd, fetched_at, count(*) FILTER (change = 1) AS n_added,
+        count(*) FILTER (change = -1) AS n_removed, count(*) FILTER (change = 0) AS n_rows
+    FROM (
+        SELECT *, 0 AS change FROM listed UNION ALL
+        SELECT *, 1 FROM (FROM listed EXCEPT FROM carried) UNION ALL
+        SELECT *, -1 FROM (FROM carried EXCEPT FROM listed))
+    GROUP BY ALL"""
+
+WITHDRAWN_SALES = f"""
+    SELECT *, (
+        SELECT min(fetched_at) FROM raw_items i
+        WHERE (i.deal_ymd, i.lawd_cd) = (s.deal_ymd, s.lawd_cd) AND fetched_at > last_listed
+    ) AS withdrawn_at
+    FROM (
+        SELECT deal_ymd, lawd_cd, {", ".join(SALE)}, min(fetched_at) AS first_listed,
+            max(fetched_at) AS last_listed
+        FROM {cleaned("raw_items")} WHERE {DATED_WITHIN} GROUP BY ALL) s
+    WHERE withdrawn_at IS NOT NULL"""
+
 AMOUNT_CORRECTIONS = f"""
     WITH amounts AS MATERIALIZED (
         SELECT deal_ymd, lawd_cd, fetched_at, {", ".join(SALE)}, previous_at,
@@ -203,7 +230,7 @@ REPORTING_LAG = f"""
         SELECT *, count(*) OVER (PARTITION BY lawd_cd) AS n,
             count(*) OVER (PARTITION BY lawd_cd ORDER BY days) AS reached
         FROM (
-            SELECT lawd_cd, ({_utc("min(fetched_at)")}::DATE - deal_date)::INTEGER AS days
+            SELECT lawd_cd, ({utc("min(fetched_at)")}::DATE - deal_date)::INTEGER AS days
             FROM {cleaned("raw_items")} WHERE {DATED_WITHIN}
             GROUP BY lawd_cd, umd_name, apt_name, exclusive_area, floor_no, deal_date))
     GROUP BY lawd_cd"""
@@ -214,19 +241,22 @@ SETTLING_CURVE = f"""
         coalesce(sum(n) FILTER (stands), 0) / sum(n) FILTER (next_at IS NULL) AS share
     FROM (
         SELECT *, first_day + INTERVAL 1 MONTH + to_days(day_no) AS day_end,
-            {_utc("fetched_at")} < day_end AND coalesce({_utc("next_at")} >= day_end, true) AS stands
+            {utc("fetched_at")} < day_end
+                AND coalesce({utc("next_at")} >= day_end, true) AS stands
         FROM {_SNAPSHOTS}, generate_series(1, 120) t(day_no) WHERE {_VALID_MONTH})
     GROUP BY deal_ymd, day_no"""
 
 LATE_CHANGES = f"""
     WITH ends AS (
         SELECT deal_ymd, lawd_cd,
-            max(fetched_at) FILTER ({_utc("fetched_at")} < first_day + INTERVAL 2 MONTH)
+            max(fetched_at) FILTER ({utc("fetched_at")} < first_day + INTERVAL 2 MONTH)
                 AS closing_snapshot,
             max(fetched_at) AS newest_snapshot
-        FROM {_SNAPSHOTS} WHERE {_VALID_MONTH} GROUP BY ALL HAVING closing_snapshot < newest_snapshot),
+        FROM {_SNAPSHOTS} WHERE {_VALID_MONTH}
+        GROUP BY ALL HAVING closing_snapshot < newest_snapshot),
     listed AS MATERIALIZED (
-        SELECT ends.*, {TRADE}, fetched_at FROM {cleaned("raw_items")} JOIN ends USING (deal_ymd, lawd_cd)),
+        SELECT ends.*, {TRADE}, fetched_at
+        FROM {cleaned("raw_items")} JOIN ends USING (deal_ymd, lawd_cd)),
     closing AS (SELECT * EXCLUDE (fetched_at) FROM listed WHERE fetched_at = closing_snapshot),
     latest AS (SELECT * EXCLUDE (fetched_at) FROM listed WHERE fetched_at = newest_snapshot)
     SELECT deal_ymd, lawd_cd, closing_snapshot, newest_snapshot,
@@ -243,17 +273,56 @@ CANCELLATIONS = f"""
         count(*) FILTER (cancelled) / count(*) AS cancel_rate,
         coalesce(sum(deal_amount) FILTER (cancelled), 0)::BIGINT AS cancelled_amount,
         coalesce(sum(deal_amount) FILTER (NOT cancelled), 0)::BIGINT AS standing_amount
-    FROM (SELECT *, coalesce({text("cdealtype")} = 'O', false) AS cancelled FROM {cleaned(NEWEST_ITEMS)})
+    FROM (SELECT *, coalesce({text("cdealtype")} = 'O', false) AS cancelled
+        FROM {cleaned(NEWEST_ITEMS)})
     GROUP BY ALL"""
 
+_SERIES_ITEMS = f"""(
+    SELECT *, floor(exclusive_area)::BIGINT AS size_class, {text("dealinggbn")} AS kind,
+        coalesce({text("cdealtype")} = 'O', false) AS cancelled
+    FROM {cleaned(NEWEST_ITEMS)} WHERE {DATED_WITHIN} AND {NAMED})"""
+
+CANCELLED_RECORDS = f"""
+    WITH sold AS MATERIALIZED {_SERIES_ITEMS},
+    voided AS (
+        SELECT {_SERIES}, deal_date, deal_amount AS cancelled_amount,
+            ({short_date("cdealday")} - deal_date)::INTEGER AS days_listed
+        FROM sold WHERE cancelled QUALIFY row_number() OVER (PARTITION BY {_SERIES}, deal_date
+            ORDER BY deal_amount DESC, days_listed DESC NULLS LAST) = 1)
+    SELECT v.*, max(deal_amount) FILTER (s.deal_date <= v.deal_date) AS record_amount,
+        max(deal_amount) FILTER (s.deal_date > v.deal_date) AS later_amount
+    FROM voided v JOIN sold s USING ({_SERIES}) WHERE NOT cancelled
+    GROUP BY ALL HAVING cancelled_amount > record_amount"""
+
+DIRECT_DISCOUNT = f"""
+    WITH sold AS MATERIALIZED (
+        SELECT *, quarter(deal_date) AS quarter, ln(deal_amount / exclusive_area) AS log_price
+        FROM {_SERIES_ITEMS} WHERE NOT cancelled),
+    brokered AS (
+        SELECT {_SERIES}, year, quarter, avg(log_price) AS usual, count(*) AS n
+        FROM sold WHERE kind = '{BROKERED_DEAL}' GROUP BY ALL),
+    cells AS (
+        SELECT {_SERIES}, year, quarter, n, count(*) AS direct, sum(log_price - usual) AS gaps
+        FROM sold JOIN brokered USING ({_SERIES}, year, quarter)
+        WHERE kind = '{DIRECT_DEAL}' GROUP BY ALL)
+    SELECT sgg_code, year, count(*) AS n_cells, sum(direct)::BIGINT AS n_direct,
+        sum(n)::BIGINT AS n_brokered, exp(sum(gaps) / sum(direct)) AS price_ratio
+    FROM cells GROUP BY ALL"""
+
+BUYER_KINDS = f"""
+    SELECT *, n_items / sum(n_items) OVER (PARTITION BY deal_ymd, lawd_cd) AS share FROM (
+        SELECT deal_ymd, lawd_cd, {text("(item ->> 'buyerGbn')")} AS buyer_kind,
+            count(*) AS n_items, (sum(deal_amount) FILTER (deal_amount > 0))::BIGINT AS amount_sum
+        FROM {cleaned(document_items(LATEST_UPLOADS))} WHERE {DATED_WITHIN} GROUP BY ALL)"""
+
 SEARCHED_DEALS = f"""
     SELECT {CURATED} FROM curated_trades WHERE year = 2025 AND month BETWEEN 3 AND 5
         AND deal_amount >= 50000 AND exclusive_area BETWEEN 59 AND 85"""
 
 REGION_SUMMARY = f"""
     SELECT sgg_code, year, month, count(*) AS n_deals, count(amount) AS n_priced,
-        sum(amount)::BIGINT AS amount_sum, avg(amount) AS amount_avg, median(amount) AS amount_median,
-        min(amount) AS amount_min, max(amount) AS amount_max
+        sum(amount)::BIGINT AS amount_sum, avg(amount) AS amount_avg,
+        median(amount) AS amount_median, min(amount) AS amount_min, max(amount) AS amount_max
     FROM (SELECT *, if(deal_amount > 0, deal_amount, NULL) AS amount FROM {deals("true")})
     GROUP BY ALL"""
 
@@ -285,12 +354,12 @@ DEAREST_DEALS = f"""
     FROM {deals(PRICED)} QUALIFY place <= 5"""
 
 AREA_TOTALS = f"""
-    SELECT province_code, sgg_code, year, count(*) AS n_deals, sum(deal_amount)::BIGINT AS amount_sum,
-        avg(deal_amount) AS amount_avg,
-        count(DISTINCT complex) FILTER (umd_name IS NOT NULL AND apt_name IS NOT NULL) AS n_complexes
+    SELECT province_code, sgg_code, year, count(*) AS n_deals,
+        sum(deal_amount)::BIGINT AS amount_sum, avg(deal_amount) AS amount_avg,
+        count(DISTINCT complex) FILTER (umd_name || apt_name IS NOT NULL) AS n_complexes
     FROM (SELECT *, left(sgg_code, 2) AS province_code, [sgg_code, umd_name, apt_name] AS complex
         FROM {deals(PRICED)})
-    GROUP BY ROLLUP (province_code, sgg_code), ROLLUP (year)"""
+    GROUP BY ROLLUP (province_code, sgg_code), ROLLUP (year) HAVING n_deals > 0"""
 
 DAILY_TREND = f"""
     WITH sold AS MATERIALIZED {deals("sgg_code IS NOT NULL")},
@@ -333,7 +402,8 @@ LATEST_PRICES = f"""
         FROM {deals(NAMED)} GROUP BY ALL)"""
 
 RECORD_HIGHS = f"""
-    WITH days AS (SELECT {_SERIES}, deal_date, max(deal_amount) AS amount FROM {deals(NAMED)} GROUP BY ALL)
+    WITH days AS (
+        SELECT {_SERIES}, deal_date, max(deal_amount) AS amount FROM {deals(NAMED)} GROUP BY ALL)
     SELECT {_SERIES}, a.deal_date, a.amount AS record_amount, max(b.amount) AS previous_amount,
         first(b.deal_date ORDER BY b.amount DESC, b.deal_date) AS previous_date
     FROM days a JOIN days b USING ({_SERIES}) WHERE b.deal_date < a.deal_date
@@ -353,7 +423,8 @@ REPEAT_SALES = f"""
     WHERE first_date IS NOT NULL"""
 
 COMPARABLE_PRICES = f"""
-    WITH sold AS MATERIALIZED (SELECT DISTINCT * FROM {deals(f"{MEASURABLE} AND umd_name IS NOT NULL")})
+    WITH sold AS MATERIALIZED (
+        SELECT DISTINCT * FROM {deals(f"{MEASURABLE} AND umd_name IS NOT NULL")})
     SELECT {", ".join(f"a.{column}" for column in TRADE_COLUMNS)}, count(b.price) AS n_comparables,
         avg(b.price) AS comparable_price, min(a.price) / avg(b.price) AS price_ratio
     FROM sold a LEFT JOIN sold b ON a.sgg_code = b.sgg_code AND a.umd_name = b.umd_name
@@ -366,7 +437,8 @@ PRICE_OUTLIERS = f"""
     FROM (
         SELECT *, count(*) OVER same AS n, median(abs(price - group_median)) OVER same AS spread
         FROM (
-            SELECT *, median(price) OVER (PARTITION BY sgg_code, umd_name, apt_name, year) AS group_median
+            SELECT *,
+                median(price) OVER (PARTITION BY sgg_code, umd_name, apt_name, year) AS group_median
             FROM {deals(NAMED)})
         WINDOW same AS (PARTITION BY sgg_code, umd_name, apt_name, year))
     WHERE n >= 5 AND spread >= 0.000001 AND abs(score) > 3.5"""

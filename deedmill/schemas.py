@@ -1,5 +1,13 @@
 """Declared schemas and key columns. Nothing in the library infers a schema from data."""
 
+from collections.abc import Iterable
+
+
+def text_struct(fields: Iterable[str]) -> str:
+    """The type of an item with the given fields, all of them text."""
+    return "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
+
+
 # The month and region that the service is asked for.
 REGION_MONTH = ["deal_ymd", "lawd_cd"]
 # One pass through the pages of a region-month.
@@ -19,7 +27,7 @@ ITEM_FIELDS = [
 ]
 # The same fields as columns of a flattened item.
 ITEM_COLUMNS = [field.lower() for field in ITEM_FIELDS]
-ITEM = "struct<" + ", ".join(f"{field}: string" for field in ITEM_FIELDS) + ">"
+ITEM = text_struct(ITEM_FIELDS)
 
 TRADE_COLUMNS = [
     "apt_name",
@@ -35,6 +43,8 @@ CURATED_COLUMNS = [*TRADE_COLUMNS, *MONTH_COLUMNS]
 
 DISTRICT = ["sgg_code", "umd_name"]
 COMPLEX = [*DISTRICT, "apt_name"]
+# Flats of one complex whose floor areas are equal in whole square metres.
+SERIES = [*COMPLEX, "size_class"]
 # What stays the same when the service corrects the amount of a sale.
 SALE = [*COMPLEX, "exclusive_area", "floor_no", "deal_date"]
 

@@ -16,13 +16,18 @@ SCHEMAS = {
 _BODY_IDS = {"api_pages": "request_id", "raw_documents": "upload_id"}
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where the named table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+    """Read the named table with its declared schema.
 
     Bodies compress so well that much parsing can hide in a few splits. A table of bodies with
     fewer splits than there are cores is spread over all cores; a larger one is left as it is.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
     if name in _BODY_IDS:
         cores = spark.sparkContext.defaultParallelism
         if table.rdd.getNumPartitions() <= cores:

@@ -138,9 +138,10 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a rewrite that was stopped after staging. Every write begins with this."""
         for name in self._staging.names():
-            if self._staging.has(f"{name}/_SUCCESS") and not self._staging.has(f"{name}/_RECOVERED"):
-                self._replace(self.spark.read.schema(self.schema).parquet(self._staging.path(name)))
-                self._staging.mark(f"{name}/_RECOVERED")
+            staged = Folder(self.spark, self._staging.path(name))
+            if staged.has("_SUCCESS") and not staged.has("_RECOVERED"):
+                self._replace(self.spark.read.schema(self.schema).parquet(staged.uri))
+                staged.mark("_RECOVERED")
 
     @cached_property
     def _staging(self) -> Folder:

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.parsing import whole_number
+from deedmill.functions.months import batch_month
 from deedmill.operators.joins import join_lookup
 from deedmill.operators.versions import UPLOAD_ORDER, latest_versions
 from deedmill.schemas import FETCH, REGION_MONTH
@@ -68,7 +68,7 @@ class RawZone:
         return PartitionedTable(self.spark, self.folder.path("uploads"), _LEDGER, ["batch_month"])
 
     def put(self, documents: DataFrame) -> None:
-        """Store one ``body`` per region-month, whatever the age of the document that it replaces."""
+        """Store one ``body`` per region-month, however new the document that it replaces."""
         self._write(documents, document_name(*map(_escaped, REGION_MONTH)))
 
     def put_continuations(self, parts: DataFrame) -> None:
@@ -87,8 +87,8 @@ class RawZone:
         failed delivery an older upload still cannot take its place; deliver it again to finish.
         """
         ledger = self._ledger
-        entries = uploads.drop("body").withColumn("batch_month", whole_number(F.col("deal_ymd")))
-        latest = latest_versions(ledger.read(ledger.append(entries)), UPLOAD_ORDER)
+        months = ledger.append(uploads.drop("body").select("*", batch_month()))
+        latest = latest_versions(ledger.read(months), UPLOAD_ORDER)
         self.put(join_lookup(uploads, latest.select("upload_id"), ["upload_id"], "left_semi"))
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
@@ -117,7 +117,8 @@ class RawZone:
                 files = reader.load(paths, "binaryFile", basePath=self.folder.path(dataset))
         else:
             files = reader.parquet()
-        body = F.when(F.col("content") == _EMPTY_BODY, "").otherwise(F.col("content").cast("string"))
+        content = F.col("content")
+        body = F.when(content == _EMPTY_BODY, "").otherwise(content.cast("string"))
         keys = {key: F.coalesce(key, F.lit("")) for key in REGION_MONTH}
         documents = files.withColumns({**keys, "body": body})
         return documents.drop("path", "modificationTime", "length", "content")

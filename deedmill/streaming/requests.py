@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill import schemas
-from deedmill.functions.months import utc_date
-from deedmill.functions.parsing import whole_number
+from deedmill.functions.months import batch_month, utc_date
 from deedmill.lake import Lake
 from deedmill.operators import fetches
-from deedmill.reports.collection import failed
 from deedmill.streaming.runner import StreamingJob
 from deedmill.workspace import cached
 
 # An outage is at least this many failures in a window, and at least half of its requests.
 ALERT_FAILURES = 5
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LOG = f"{fetches.PAGE_LOG}, batch_month int"
 _STATUS = """
     deal_ymd string, lawd_cd string, n_fetches bigint, n_complete bigint, ready_fetch_id bigint,
     ready_items bigint, batch_month int
@@ -25,10 +30,6 @@ _WINDOWS = """
 """
 
 
-def _filed_by_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch_month", whole_number(F.col("deal_ymd")))
-
-
 class PageCompleteness(StreamingJob):
     """Tells for each region-month which complete fetch is ready to land.
 
@@ -38,18 +39,19 @@ class PageCompleteness(StreamingJob):
 
     name = "page_completeness"
     schema = schemas.REQUESTS
+    columns = ("request_id", *fetches.PAGE, "fetched_at", "status_code", "body")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.log = lake.table("state/page_log", f"{fetches.PAGE_LOG}, batch_month int", ["batch_month"])
+        self.log = lake.table("state/page_log", _LOG, ["batch_month"])
         self.status = lake.table("fetch_status", _STATUS, ["batch_month"])
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.log.append(_filed_by_month(fetches.page_log(batch)))
+        months = self.log.append(fetches.page_log(batch).select("*", batch_month()))
         log = fetches.merge_page_logs(self.log.read(months))
         status = fetches.region_month_status(fetches.fetch_status(log))
         ready = {"fetch_id": "ready_fetch_id", "landed_items": "ready_items"}
-        self.status.replace(_filed_by_month(status.withColumnsRenamed(ready)))
+        self.status.replace(status.withColumnsRenamed(ready).select("*", batch_month()))
 
     def result(self) -> DataFrame:
         return self.status.read().drop("batch_month")
@@ -58,12 +60,14 @@ class PageCompleteness(StreamingJob):
 class FetchHealth(StreamingJob):
     """Counts requests, failures and retries in ten-minute windows and flags outages.
 
-    By default every request counts, however late, and the state store keeps one id per request.
+    By default every request counts, however late, and RocksDB keeps one id per request on disk.
     A ``lateness`` such as ``"60 days"`` bounds that state and drops what comes later still.
     """
 
     name = "fetch_health"
     schema = schemas.REQUESTS
+    columns = ("request_id", "fetched_at", "status_code", "attempt")
+    options = _STATE_ON_DISK
 
     def __init__(self, lake: Lake, lateness: str | None = None):
         super().__init__(lake)
@@ -71,15 +75,14 @@ class FetchHealth(StreamingJob):
         self.windows = lake.table("fetch_health", _WINDOWS, ["year"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = stream.select("request_id", "fetched_at", "status_code", "attempt")
         if self.lateness:
-            requests = requests.withWatermark("fetched_at", self.lateness)
+            stream = stream.withWatermark("fetched_at", self.lateness)
         return (
-            requests.dropDuplicates(["request_id", "fetched_at"])
+            stream.dropDuplicates(["request_id", "fetched_at"])
             .groupBy(F.window("fetched_at", "10 minutes"))
             .agg(
                 F.count("*").alias("n_requests"),
-                F.count_if(failed()).alias("n_failed"),
+                F.count_if(fetches.failed()).alias("n_failed"),
                 F.count_if(F.col("attempt") > 1).alias("n_retries"),
             )
             .select(

@@ -1,12 +1,14 @@
 """What the streaming jobs share: their file source, their checkpoint and their start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmill.lake import Lake
+from deedmill.session import session_options
 from deedmill.sources.folders import Folder
 from deedmill.workspace import new_folder
 
@@ -20,8 +22,11 @@ class StreamingJob(ABC):
 
     # The job's folder among the lake's checkpoints.
     name: str
-    # The declared schema of its input files.
+    # The declared schema of its input files, and the columns that it reads of them.
     schema: str
+    columns: Sequence[str]
+    # The SQL options that its streaming query runs with.
+    options: Mapping[str, str] = {}
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -46,14 +51,15 @@ class StreamingJob(ABC):
         if files_per_batch:
             source = source.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(source.parquet(inbox))
+        query = (
+            self.prepare(source.parquet(inbox).select(*self.columns))
             .writeStream.outputMode("update")
             .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.lake.records}/checkpoints/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        with session_options(self.lake.spark, self.options):
+            return query.start()
 
 
 def replay(job: StreamingJob, rows: DataFrame, row_id: str, deliveries: int = 3) -> DataFrame:
@@ -64,7 +70,7 @@ def replay(job: StreamingJob, rows: DataFrame, row_id: str, deliveries: int = 3)
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(row_id), deliveries))
+    dealt = rows.select(*job.columns, F.pmod(F.xxhash64(row_id), deliveries).alias("delivery"))
     dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
     for delivery in range(deliveries):
         if folder.has(f"waiting/delivery={delivery}"):

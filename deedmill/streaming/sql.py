@@ -13,7 +13,8 @@ from deedmill.operators.sql import (
 EVER_LISTED_TRADES = f"SELECT * FROM {trades('raw_items')}"
 
 DAILY_VOLUME = f"""
-    SELECT lawd_cd, deal_date, count(*) AS n_deals, coalesce(sum(deal_amount), 0)::BIGINT AS amount_sum
+    SELECT lawd_cd, deal_date, count(*) AS n_deals,
+        coalesce(sum(deal_amount), 0)::BIGINT AS amount_sum
     FROM (SELECT DISTINCT lawd_cd, {CURATED} FROM {cleaned(NEWEST_ITEMS)} WHERE {DATED_WITHIN})
     GROUP BY ALL"""
 

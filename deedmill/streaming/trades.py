@@ -14,7 +14,7 @@ from deedmill.functions.months import month_start
 from deedmill.lake import Lake
 from deedmill.operators.cleaning import accepted, clean, dated_within_month, distinct_trades
 from deedmill.operators.documents import document_items, parse_documents
-from deedmill.operators.versions import UPLOAD_ORDER, keep_latest
+from deedmill.operators.versions import SNAPSHOT, UPLOAD_ORDER, keep_latest
 from deedmill.plans.merge import append_new
 from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.sources.partitioned import Partition, PartitionedTable
@@ -48,9 +48,13 @@ def _merge_listings(
     listed: PartitionedTable, batch: DataFrame, order: Sequence[str]
 ) -> tuple[DataFrame, set[Partition]]:
     """Keep each region-month's latest version; return the touched months' trades and the months."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return keep_latest(stored.unionByName(batch), order).distinct()
+
     with cached(batch):
         months = listed.partitions_of(batch)
-        listed.rewrite(months, lambda stored: keep_latest(stored.unionByName(batch), order).distinct())
+        listed.rewrite(months, merge)
     return listed.read(months).where("deal_date IS NOT NULL"), months
 
 
@@ -59,6 +63,7 @@ class RestateDocuments(StreamingJob):
 
     name = "restate_documents"
     schema = schemas.UPLOADS
+    columns = (*REGION_MONTH, *UPLOAD_ORDER, "body")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -81,6 +86,7 @@ class NewTrades(StreamingJob):
 
     name = "new_trades"
     schema = schemas.ITEMS
+    columns = ("deal_ymd", *schemas.ITEM_COLUMNS)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -101,6 +107,7 @@ class DailyVolume(StreamingJob):
 
     name = "daily_volume"
     schema = schemas.ITEMS
+    columns = (*SNAPSHOT, *schemas.ITEM_COLUMNS)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
