@@ -59,8 +59,8 @@ def _service(args: argparse.Namespace) -> Service:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the month before the run date and replace it in the curated table."""
-    regions = _regions(spark, args)
-    daily.run_daily(_lake(spark, args), _service(args), regions, args.run_date, args.allow_empty)
+    service, regions = _service(args), _regions(spark, args)
+    daily.run_daily(_lake(spark, args), service, regions, args.run_date, args.allow_empty)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmill.sources.inputs import SCHEMAS
+from deedmill.sources.partitioned import PartitionedTable
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -62,3 +63,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.schema.names == expected.schema.names, f"{actual.schema} != {expected.schema}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def assert_trades(table: PartitionedTable, trades: Iterable[dict]) -> None:
+    """The table holds exactly the given curated rows."""
+    assert_same_rows(table.read(), [trade.values() for trade in trades])
