@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,7 @@ from deedmill.operators import queries as operator_queries
 from deedmill.plans import daily, maintenance, refresh, reload, summary
 from deedmill.plans import queries as job_queries
 from deedmill.reports import queries as report_queries
+from deedmill.reports.inspection import inspect_lake
 from deedmill.session import build_session
 from deedmill.sources.catalog import publish
 from deedmill.sources.service import Service
@@ -59,8 +61,10 @@ def _service(args: argparse.Namespace) -> Service:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the month before the run date and replace it in the curated table."""
-    service, regions = _service(args), _regions(spark, args)
-    daily.run_daily(_lake(spark, args), service, regions, args.run_date, args.allow_empty)
+    lake, service, regions = _lake(spark, args), _service(args), _regions(spark, args)
+    daily.run_daily(lake, service, regions, args.run_date, args.allow_empty, args.keep_history)
+    if args.publish:
+        publish(lake.trades, args.publish)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,6 +110,14 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish(_lake(spark, args).trades, args.name)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a range of months in the raw zone and the curated table; fail on any finding."""
+    lake, months = _lake(spark, args), month_range(args.first, args.last)
+    counts = inspect_lake(lake, _regions(spark, args), months)
+    if findings := [f"{count} {name}" for name, count in counts.items() if count]:
+        raise SystemExit(f"found {', '.join(findings)}; see those folders in {lake.records}")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in an inbox folder."""
     STREAMS[args.job](_lake(spark, args)).start(args.inbox, args.every).awaitTermination()
@@ -133,13 +145,22 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds all data")
     lake.add_argument("--raw", help="another place for the raw zone")
     lake.add_argument("--curated", help="another place for the curated table")
-    collector = argparse.ArgumentParser(add_help=False, parents=[lake])
-    collector.add_argument("--regions", required=True, help="a code per line, or a .parquet table")
+    listed = argparse.ArgumentParser(add_help=False, parents=[lake])
+    listed.add_argument("--regions", required=True, help="a code per line, or a .parquet table")
+    collector = argparse.ArgumentParser(add_help=False, parents=[listed])
     collector.add_argument("--connections", type=int, default=Service.connections)
+    span = argparse.ArgumentParser(add_help=False)
+    span.add_argument("first", type=_month, help="the first month, as YYYYMM")
+    span.add_argument("last", type=_month, help="the last month, as YYYYMM")
     emptying = argparse.ArgumentParser(add_help=False)
     emptying.add_argument("--allow-empty", action="store_true", help="let no rows clear the month")
 
-    parser = argparse.ArgumentParser(prog="deedmill", description="Jobs on a lake of flat sales.")
+    parser = argparse.ArgumentParser(
+        prog="deedmill",
+        description="Jobs on a lake of apartment sales.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -152,10 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     scheduled = command(_daily, collector, emptying)
     scheduled.add_argument("--url", required=True, help="the address of the service")
     scheduled.add_argument("--run-date", type=datetime.date.fromisoformat, default=today)
+    scheduled.add_argument("--keep-history", action="store_true", help="keep every day's items")
+    scheduled.add_argument("--publish", metavar="NAME", help="a catalog table to keep up to date")
 
-    backfill = command(_backfill, collector)
-    backfill.add_argument("first", type=_month)
-    backfill.add_argument("last", type=_month)
+    backfill = command(_backfill, collector, span)
     source = backfill.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the address of the service")
     source.add_argument("--pages", help="a Parquet log of earlier requests")
@@ -163,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_restate, lake, emptying).add_argument("month", type=_month)
     for upkeep in (_rebuild, _repair, _compact, _summarise):
         command(upkeep, lake)
+    command(_check, listed, span)
     command(_publish, lake).add_argument("name")
 
     stream = command(_stream, lake)
@@ -182,4 +204,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with a status other than zero."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("deedmill").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -1,7 +1,7 @@
 """Typing of the service's text values. A bad value gives null and never fails the job.
 
-Each cast sits behind a pattern, which pins down what is accepted and spares Spark the exception
-that it otherwise raises and catches for every malformed value.
+Spark's casts accept too much: control characters around a number, ``84f``, hexadecimal. A pattern
+pins down what counts. Patterns are slow, so the usual values take a cheaper test before them.
 """
 
 from pyspark.sql import Column
@@ -19,24 +19,31 @@ def text(value: Column) -> Column:
     return F.nullif(F.trim(value), F.lit(""))
 
 
+def _plain(value: Column) -> Column:
+    """The value runs from a digit other than 0 to a digit. On such text the casts are strict."""
+    return (value >= "1") & (value < ":") & F.lit("0123456789").contains(value.substr(-1, 1))
+
+
 def whole_number(value: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits; ``3.7`` is not a whole number."""
-    return F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("int"))
+    return F.when(_plain(value) | value.rlike(_WHOLE_NUMBER), value.try_cast("int"))
 
 
 def amount(value: Column) -> Column:
     """A whole number that may be written with commas, such as ``41,250``."""
-    return F.when(value.rlike(_AMOUNT), F.replace(value, F.lit(",")).try_cast("int"))
+    readable = _plain(F.trim(value)) | value.rlike(_AMOUNT)
+    return F.when(readable, F.replace(value, F.lit(",")).try_cast("int"))
 
 
 def decimal(value: Column) -> Column:
     """A floating-point number with a decimal point; ``84,97`` is not one."""
-    return F.when(value.rlike(_DECIMAL), value.try_cast("double"))
+    return F.when(_plain(value) | value.rlike(_DECIMAL), value.try_cast("double"))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The day that three whole numbers name, if it exists in the years 1000 to 9999."""
-    parts = F.when(year.rlike(_YEAR), year.try_cast("int")), whole_number(month), whole_number(day)
+    four_digits = (_plain(year) & (F.octet_length(year) == 4)) | year.rlike(_YEAR)
+    parts = F.when(four_digits, year.try_cast("int")), whole_number(month), whole_number(day)
     midnight = [F.lit(0)] * 3
     return F.try_make_timestamp_ntz(*parts, *midnight).cast("date")
 

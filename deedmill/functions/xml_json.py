@@ -1,10 +1,11 @@
 """XML of any shape as JSON text. ``from_xml`` needs a schema, so this step runs in Python."""
 
-import json
 import sys
+from json.encoder import encode_basestring as quoted
+from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,44 +14,53 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHITE_SPACE = " \t\n\r"
+_INDENT = "    "
 
 
-def _tree(xml: str) -> dict:
-    """The document as nested dictionaries, lists and strings."""
-    document = {}
-    open_elements = [(document, [])]
-
-    def start(_name, attributes):
-        open_elements.append(({f"@{key}": value for key, value in attributes.items()}, []))
-
-    def end(name):
-        members, pieces = open_elements.pop()
-        content = "".join(pieces).strip(_WHITE_SPACE) or None
-        if members and content:
-            members["#text"] = content
-        value = members or content
-        siblings = open_elements[-1][0]
-        if name not in siblings:
-            siblings[name] = value
-        elif isinstance(siblings[name], list):
-            siblings[name].append(value)
-        else:
-            siblings[name] = [siblings[name], value]
-
+def _root(xml: str) -> Element:
+    """The root element. Unlike ``ElementTree.fromstring``, this leaves prefixes as written."""
+    builder = TreeBuilder()
     parser = expat.ParserCreate()
     parser.buffer_text = True
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.CharacterDataHandler = lambda piece: open_elements[-1][1].append(piece)
+    parser.StartElementHandler = builder.start
+    parser.EndElementHandler = builder.end
+    parser.CharacterDataHandler = builder.data
     parser.Parse(xml, True)
-    return document
+    return builder.close()
+
+
+def _value(element: Element, line: str) -> str:
+    """An element as JSON. ``line`` is the line break and indentation of the line it starts on."""
+    content = element.text or ""
+    if not len(element) and not element.keys():
+        content = content.strip(_WHITE_SPACE)
+        return quoted(content) if content else "null"
+
+    by_name = {}
+    for child in element:
+        by_name.setdefault(child.tag, []).append(child)
+        content += child.tail or ""
+    inner, innermost = line + _INDENT, line + 2 * _INDENT
+    # XML allows no character in a name that JSON would have to escape.
+    members = [f'"@{name}": {quoted(text)}' for name, text in element.items()]
+    for name, children in by_name.items():
+        if len(children) == 1:
+            members.append(f'"{name}": {_value(children[0], inner)}')
+        else:
+            values = f",{innermost}".join([_value(child, innermost) for child in children])
+            members.append(f'"{name}": [{innermost}{values}{inner}]')
+    if content := content.strip(_WHITE_SPACE):
+        members.append(f'"#text": {quoted(content)}')
+    return "{" + inner + f",{inner}".join(members) + line + "}"
 
 
-def _convert(xml: str) -> str | None:
+def _convert(xml: str | None) -> str | None:
+    document = Element("document")
     try:
-        return json.dumps(_tree(xml), ensure_ascii=False, indent=4)
+        document.append(_root(xml or ""))
     except expat.ExpatError:
         return None
+    return _value(document, "\n")
 
 
 def xml_to_json(xml: Column) -> Column:
@@ -60,8 +70,8 @@ def xml_to_json(xml: Column) -> Column:
     and text beside them a ``#text`` member.
     """
 
-    @F.pandas_udf("string")
-    def to_json(bodies: pd.Series) -> pd.Series:
-        return bodies.map(_convert, na_action="ignore")
+    @F.arrow_udf("string")
+    def to_json(bodies: pa.Array) -> pa.Array:
+        return pa.array([_convert(body.as_py()) for body in bodies], pa.string())
 
     return to_json(xml)

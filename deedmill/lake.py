@@ -1,9 +1,11 @@
 """Where the jobs keep their data."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedmill.schemas import CURATED, MONTH_COLUMNS
@@ -12,6 +14,8 @@ from deedmill.sources.partitioned import PartitionedTable
 from deedmill.sources.raw_zone import RawZone
 from deedmill.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -51,9 +55,13 @@ class Lake:
         declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
         declared.write.parquet(input_path(self.records, name), mode="append")
 
-    def record(self, name: str, load: str, rows: DataFrame) -> None:
-        """Store what a load set aside or found. A repeated load replaces its own earlier rows."""
-        rows.hint("rebalance").write.parquet(f"{self.records}/{name}/load={load}", mode="overwrite")
+    def record(self, name: str, load: str, rows: DataFrame) -> int:
+        """Store and count what a load set aside or found, in place of that load's earlier rows."""
+        path, written = f"{self.records}/{name}/load={load}", Observation()
+        counted = rows.hint("rebalance").observe(written, F.count("*").alias("n_rows"))
+        counted.write.parquet(path, mode="overwrite")
+        _log.info("%d rows in %s", written.get["n_rows"], path)
+        return written.get["n_rows"]
 
     def recorded(self, name: str) -> DataFrame:
         """The rows that all loads have stored under ``name``."""

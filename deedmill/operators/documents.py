@@ -60,18 +60,19 @@ def parse_documents(documents: DataFrame, item_type: str = ITEM) -> DataFrame:
     )
 
 
-def document_items(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+def document_items(parsed: DataFrame, with_heads: bool = False) -> DataFrame:
     """One text row per item of parsed documents, numbered from 1 in its document.
 
-    Each declared field becomes a column, in lower case. With ``keep_empty``, a document without
-    items leaves one row with a null ``item_no``.
+    Each declared field becomes a column, in lower case. ``with_heads`` adds a blank item number 0
+    to each document, so that one pass can also account for the documents without items.
     """
-    items = parsed.select("*", F.posexplode_outer("items").alias("position", "item"))
-    declared = items.schema["item"].dataType.names
+    items = F.array_prepend("items", None) if with_heads else F.col("items")
+    rows = parsed.select("*", F.posexplode_outer(items).alias("position", "item"))
+    declared = rows.schema["item"].dataType.names
     fields = {field.lower(): F.col("item")[field] for field in declared}
-    rows = items.withColumns({"item_no": F.col("position") + 1, **fields})
-    rows = rows.drop("shape", "total_count", "items", "position", "item")
-    return rows if keep_empty else rows.where("item_no IS NOT NULL")
+    item_no = F.col("position") + (0 if with_heads else 1)
+    rows = rows.where("position IS NOT NULL").withColumns({"item_no": item_no, **fields})
+    return rows.drop("total_count", "items", "position", "item")
 
 
 def document_status(parsed: DataFrame) -> DataFrame:
@@ -88,3 +89,8 @@ def document_status(parsed: DataFrame) -> DataFrame:
         )
         .withColumn("is_short", F.expr("coalesce(n_items < total_count, false)"))
     )
+
+
+def is_unsound() -> Column:
+    """By its :func:`document_status`, the document cannot stand for its whole region-month."""
+    return (F.col("shape") == UNREADABLE) | F.col("is_short")

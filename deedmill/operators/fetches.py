@@ -13,7 +13,7 @@ from deedmill.functions.parsing import once
 from deedmill.operators.joins import join_lookup, join_on
 from deedmill.operators.pages import page_items, parse_pages, response_body
 from deedmill.operators.versions import latest_versions
-from deedmill.schemas import FETCH, ITEM, ITEM_COLUMNS, REGION_MONTH
+from deedmill.schemas import COUNTED_ITEM, FETCH, ITEM, ITEM_COLUMNS, REGION_MONTH
 from deedmill.sources.service import MAX_ATTEMPTS
 from deedmill.workspace import checkpoint
 
@@ -29,11 +29,9 @@ PAGE_LOG = """
 
 # Long runs of pages are handled in blocks, so that no task gets a whole fetch.
 _BLOCK_PAGES = 65_536
-# The least that lets the XML reader count items.
-_COUNTED_ITEM = "struct<_none: string>"
-_DOCUMENT = (
-    '{"fetchId":"%s","parts":"%s","response":{"body":{"items":{"item":[%s]},"totalCount":"%s"}}}'
-)
+# A landed document before and after its items.
+_OPENING = '{"fetchId":"%s","parts":"%s","response":{"body":{"items":{"item":['
+_CLOSING = ']},"totalCount":"%s"}}}'
 
 
 def region_months(regions: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -53,7 +51,7 @@ def page_log(requests: DataFrame) -> DataFrame:
     A good answer has status 200 and well-formed XML with a total count and a page size.
     """
     body = F.when(F.col("status_code") == 200, F.col("body")).alias("body")
-    parsed = parse_pages(requests.select(*PAGE, "fetched_at", "request_id", body), _COUNTED_ITEM)
+    parsed = parse_pages(requests.select(*PAGE, "fetched_at", "request_id", body), COUNTED_ITEM)
     answer = F.struct(
         "fetched_at", "request_id", "total_count", "page_size", F.size("items").alias("n_items")
     )
@@ -197,7 +195,8 @@ def fetch_documents(parts: DataFrame, requests: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_set(F.struct("page_no", "items")))["items"]
     joined = pages.groupBy(*document).agg(F.array_join(in_order, ",").alias("items"))
-    body = F.format_string(_DOCUMENT, "fetch_id", "n_parts", "items", "total_count")
+    opening = F.format_string(_OPENING, "fetch_id", "n_parts")
+    body = F.concat(opening, "items", F.format_string(_CLOSING, "total_count"))
     return joined.select(*FETCH, "part", body.alias("body"))
 
 

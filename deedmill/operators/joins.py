@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from deedmill.workspace import checkpoint
+from deedmill.workspace import measured_checkpoint
 
 # The session option that sets how large a broadcast lookup may be, and its default.
 BROADCAST_OPTION = "spark.deedmill.broadcastBytes"
@@ -38,10 +38,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
     ]
-    measured = Observation()
-    stored = checkpoint(rows.observe(measured, F.expr(f"sum({' + '.join(sizes)}) AS n_bytes")))
+    stored, n_bytes = measured_checkpoint(rows, F.sum(F.expr(" + ".join(sizes))))
     limit = int(rows.sparkSession.conf.get(BROADCAST_OPTION, str(BROADCAST_BYTES)))
-    return F.broadcast(stored) if (measured.get["n_bytes"] or 0) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if (n_bytes or 0) <= limit else stored.hint("merge")
 
 
 def join_lookup(

@@ -9,10 +9,19 @@ from deedmill.schemas import FETCH, ITEM, ITEM_FIELDS
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _FILLER = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_RESPONSE = (
-    rf"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?"
-    rf"(<response[\s>].*</response\s*>){_FILLER}\z"
-)
+_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?"
+_RESPONSE = rf"{_PROLOG}(<response[\s>].*</response\s*>){_FILLER}\z"
+
+
+def _root_element(xml: Column) -> Column:
+    """The ``response`` element alone; empty if it is not the root or has junk around it.
+
+    The usual answer ends with the root's end tag, so only its short prolog needs the pattern.
+    """
+    prolog = F.substring_index(xml, "<response>", 1)
+    usual = xml.endswith("</response>") & prolog.rlike(rf"{_PROLOG}\z")
+    rest = F.substr(xml.cast("binary"), F.octet_length(prolog) + 1).cast("string")
+    return F.when(usual, rest).otherwise(F.regexp_extract(xml, _RESPONSE, 1))
 
 
 def response_body(xml: Column, item_type: str) -> Column:
@@ -22,7 +31,7 @@ def response_body(xml: Column, item_type: str) -> Column:
     and parsed as the child of a wrapper, which has to hold exactly one response.
     """
     body = f"struct<totalCount: string, numOfRows: string, items: struct<item: array<{item_type}>>>"
-    wrapped = F.concat(F.lit("<page>"), F.regexp_extract(xml, _RESPONSE, 1), F.lit("</page>"))
+    wrapped = F.concat(F.lit("<page>"), _root_element(xml), F.lit("</page>"))
     page = F.from_xml(
         wrapped,
         f"response array<struct<body: {body}>>, _damaged string",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.operators import cleaning, documents, fetches, pages
 from deedmill.schemas import CURATED_COLUMNS, ITEM_COLUMNS, REGION_MONTH
-from deedmill.sources.inputs import read_input
+from deedmill.sources.inputs import read_input, read_pages, read_uploads
 from deedmill.workspace import checkpoint
 
 
@@ -29,23 +29,23 @@ def xml_pages_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch, whether all of its pages and items arrived."""
-    log = checkpoint(fetches.page_log(read_input(spark, data_dir, "api_pages")))
+    log = checkpoint(fetches.page_log(read_pages(spark, data_dir)))
     return fetches.fetch_status(log).drop("fetched_at", "fullest_page")
 
 
 def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of each region-month's newest complete fetch, in page order."""
-    return fetches.assemble(read_input(spark, data_dir, "api_pages"))
+    return fetches.assemble(read_pages(spark, data_dir))
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each region-month's newest fetch still lacks."""
-    return fetches.missing_pages(read_input(spark, data_dir, "api_pages"))
+    return fetches.missing_pages(read_pages(spark, data_dir))
 
 
 def explode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text row per item of every upload, superseded ones included."""
-    parsed = documents.parse_documents(read_input(spark, data_dir, "raw_documents"))
+    parsed = documents.parse_documents(read_uploads(spark, data_dir))
     columns = ["upload_id", "item_no", *REGION_MONTH, *ITEM_COLUMNS]
     return documents.document_items(parsed).select(*columns)
 

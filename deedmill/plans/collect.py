@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.months import span_name
 from deedmill.lake import Lake
-from deedmill.operators.documents import document_status, parse_documents
+from deedmill.operators.documents import document_items, document_status, parse_documents
 from deedmill.operators.fetches import (
     ITEMS_PER_PART,
     assign_parts,
@@ -15,10 +15,18 @@ from deedmill.operators.fetches import (
     ready_pages,
     region_months,
 )
-from deedmill.operators.joins import as_lookup, join_on
-from deedmill.schemas import FETCH, REGION_MONTH
+from deedmill.operators.joins import as_lookup, join_lookup, join_on
+from deedmill.schemas import (
+    COUNTED_ITEM,
+    DETAIL_FIELDS,
+    FETCH,
+    ITEM_FIELDS,
+    REGION_MONTH,
+    text_struct,
+)
 from deedmill.session import together
 from deedmill.sources.raw_zone import document_folder
+from deedmill.workspace import checkpoint
 
 
 def collect(
@@ -35,8 +43,7 @@ def collect(
     """
     load = span_name(months)
     asked = requests.where(F.col("deal_ymd").isin(*months))
-    wanted = as_lookup(region_months(regions, months))
-    listed = join_on(asked, wanted, REGION_MONTH, "left_semi")
+    listed = join_on(asked, regions, ["lawd_cd"], "left_semi")
     parts = as_lookup(assign_parts(ready_pages(listed), items_per_part))
     landed = parts.where("page_no = 1").select(*FETCH)
     outcome = region_months(regions, months).join(landed, REGION_MONTH, "left")
@@ -52,9 +59,22 @@ def collect(
     return outcome
 
 
+def log_snapshots(lake: Lake, outcome: DataFrame, months: Sequence[str]) -> None:
+    """Append the items that :func:`collect` has just landed to ``raw_items``.
+
+    The zone keeps only the latest document. This history is what the reports on revisions read.
+    """
+    landed = outcome.where("fetch_id IS NOT NULL").select(*REGION_MONTH)
+    documents = join_lookup(lake.zone.read(months), landed, REGION_MONTH, "left_semi")
+    items = document_items(parse_documents(documents, text_struct([*ITEM_FIELDS, *DETAIL_FIELDS])))
+    stamped = items.withColumn("fetched_at", F.current_timestamp())
+    item_id = F.xxhash64("fetched_at", F.monotonically_increasing_id())
+    lake.log("raw_items", stamped.withColumn("item_id", item_id))
+
+
 def collection_receipt(lake: Lake, outcome: DataFrame, months: Sequence[str]) -> DataFrame:
     """Add to the result of :func:`collect` what the landed documents say when read back."""
-    stored = document_status(parse_documents(lake.zone.read(months)))
+    stored = checkpoint(document_status(parse_documents(lake.zone.read(months), COUNTED_ITEM)))
     landed = F.isnotnull("fetch_id")
     return outcome.join(stored, REGION_MONTH, "left").select(
         *FETCH,

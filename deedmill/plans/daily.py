@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.months import month_before, parse_month
 from deedmill.lake import Lake
+from deedmill.plans.collect import log_snapshots
 from deedmill.plans.fetch import fetch_months
 from deedmill.plans.refresh import refresh_month, refresh_months
 from deedmill.plans.summary import refresh_summary
@@ -58,17 +59,21 @@ def run_daily(
     regions: DataFrame,
     run_date: datetime.date,
     allow_empty: bool = False,
+    keep_history: bool = False,
 ) -> None:
     """Fetch the month before ``run_date`` and replace it in the curated table and its summary.
 
     Every request is logged in ``api_pages``. A region that cannot be fetched completely keeps its
-    earlier document and is recorded as ``uncollected``.
+    earlier document and is recorded as ``uncollected``. With ``keep_history``, the fetched items
+    are also appended to ``raw_items``.
     """
     month = month_before(run_date)
     with logged_run(lake, run_date) as run_id:
         requests = _fetch(lake, service, regions, [month], run_id)
-        refresh_month(lake, month, requests, regions, allow_empty)
+        outcome = refresh_month(lake, month, requests, regions, allow_empty)
         _summarise(lake, [month])
+        if keep_history:
+            log_snapshots(lake, outcome, [month])
 
 
 def run_months(lake: Lake, service: Service, regions: DataFrame, months: Sequence[str]) -> None:

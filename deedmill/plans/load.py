@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.lake import Lake
-from deedmill.operators.cleaning import accepted, dated_within_month, screen
+from deedmill.operators.cleaning import accepted, screen
 from deedmill.operators.documents import UNREADABLE, document_items, parse_documents
-from deedmill.schemas import CURATED_COLUMNS, REGION_MONTH
+from deedmill.schemas import CURATED_COLUMNS, ITEM_COLUMNS, REGION_MONTH
 from deedmill.session import together
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.workspace import cached, checkpoint
 
-AUDIT_COUNTS = [
-    "n_documents",
-    "n_unreadable",
-    "n_items",
-    "n_undated",
-    "n_other_month",
-    "n_repeats",
-    "n_written",
-    "n_null_amount",
-    "n_null_area",
-    "n_null_floor",
-]
+# Each count of the audit table, as a sum over the rows of :func:`_ledger`.
+_AUDIT = {
+    "n_items": "if(item_no <=> 0, 0, count)",
+    "n_undated": "if(item_no > 0 AND deal_date IS NULL, count, 0)",
+    "n_other_month": "if(item_no > 0 AND deal_date IS NOT NULL, count, 0)",
+    "n_repeats": "if(reason IS NULL, count - 1, 0)",
+    "n_written": "int(reason IS NULL)",
+    "n_null_amount": "int(reason IS NULL AND deal_amount IS NULL)",
+    "n_null_area": "int(reason IS NULL AND exclusive_area IS NULL)",
+    "n_null_floor": "int(reason IS NULL AND floor_no IS NULL)",
+}
+AUDIT_COUNTS = ["n_documents", "n_unreadable", *_AUDIT]
 
 
 def quarantine(lake: Lake, load: str, screened: DataFrame) -> None:
     """Record the screened items that were rejected, with their raw fields and the reason."""
     typed = [column for column in CURATED_COLUMNS if column != "deal_date"]
-    lake.record("quarantine", load, screened.where("reason IS NOT NULL").drop(*typed))
+    lake.record("quarantine", load, screened.where("reason IS NOT NULL").drop("shape", *typed))
 
 
 def split_items(lake: Lake, load: str, items: DataFrame, target: PartitionedTable) -> None:
@@ -42,31 +42,37 @@ def split_items(lake: Lake, load: str, items: DataFrame, target: PartitionedTabl
     )
 
 
-def _audit(parsed: DataFrame, screened: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per month, where its items went. Each step of the load is counted on its own rows."""
-    documents = parsed.groupBy(*REGION_MONTH).agg(
-        F.lit(1).alias("n_documents"),
-        F.bool_or(F.col("shape") == UNREADABLE).cast("int").alias("n_unreadable"),
-        F.sum(F.size("items")).alias("n_items"),
-    )
-    rejected = screened.where("reason IS NOT NULL").selectExpr(
-        "deal_ymd",
-        "int(deal_date IS NULL) AS n_undated",
-        "int(deal_date IS NOT NULL) AS n_other_month",
-    )
-    written = trades.selectExpr(
-        "deal_ymd",
-        "count - 1 AS n_repeats",
-        "1 AS n_written",
-        "int(deal_amount IS NULL) AS n_null_amount",
-        "int(exclusive_area IS NULL) AS n_null_area",
-        "int(floor_no IS NULL) AS n_null_floor",
+def _ledger(documents: DataFrame) -> DataFrame:
+    """All that a load needs, from one pass: the distinct trades, rejected items and documents.
+
+    Accepted items lose their origin and raw fields, so that their copies fall together and are
+    counted. The other rows keep them. A document is the row with item number 0.
+    """
+    parsed = parse_documents(documents.select(*REGION_MONTH, "body"))
+    details = F.struct("lawd_cd", "shape", "item_no", *ITEM_COLUMNS, "reason")
+    set_aside = F.when(F.isnotnull("reason"), details).alias("set_aside")
+    return (
+        screen(document_items(parsed, with_heads=True))
+        .groupBy("deal_ymd", set_aside, *CURATED_COLUMNS)
+        .count()
+        .select("deal_ymd", "set_aside.*", *CURATED_COLUMNS, "count")
     )
+
+
+def _audit(ledger: DataFrame) -> DataFrame:
+    """Per month, where its items went. A document in several parts counts once."""
     return (
-        documents.unionByName(rejected, allowMissingColumns=True)
-        .unionByName(written, allowMissingColumns=True)
+        ledger.groupBy(*REGION_MONTH)
+        .agg(
+            F.bool_or(F.col("shape") == UNREADABLE).alias("unreadable"),
+            *[F.expr(f"sum({term}) AS {name}") for name, term in _AUDIT.items()],
+        )
         .groupBy("deal_ymd")
-        .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in AUDIT_COUNTS])
+        .agg(
+            F.count("lawd_cd").alias("n_documents"),
+            F.count_if("unreadable").alias("n_unreadable"),
+            *[F.sum(name).alias(name) for name in _AUDIT],
+        )
     )
 
 
@@ -78,17 +84,14 @@ def load_documents(
     Under the name ``load``, rejected items are recorded as ``quarantine`` and damaged documents
     as ``unreadable``. After the write, one row per month is appended to the ``audit`` table.
     """
-    with cached(parse_documents(documents.select(*REGION_MONTH, "body"))) as parsed:
-        unreadable = parsed.where(F.col("shape") == UNREADABLE)
-        lake.record("unreadable", load, unreadable.select(*REGION_MONTH))
-        screened = screen(document_items(parsed))
-        copies = screened.where(dated_within_month()).groupBy("deal_ymd", *CURATED_COLUMNS).count()
-        with cached(copies) as trades:
-            audit, *_ = together(
-                lake.spark,
-                lambda: checkpoint(_audit(parsed, screened, trades)),
-                lambda: quarantine(lake, load, screened),
-                lambda: write(trades.select(*CURATED_COLUMNS)),
-            )
+    with cached(_ledger(documents)) as ledger:
+        audit = checkpoint(_audit(ledger))
+        unreadable = ledger.where(F.col("shape") == UNREADABLE).select(*REGION_MONTH)
+        together(
+            lake.spark,
+            lambda: write(ledger.where("reason IS NULL").select(*CURATED_COLUMNS)),
+            lambda: quarantine(lake, load, ledger.where("item_no > 0")),
+            lambda: lake.record("unreadable", load, unreadable),
+        )
     stamped = audit.withColumns({"load": F.lit(load), "loaded_at": F.current_timestamp()})
     stamped.write.parquet(f"{lake.records}/audit", mode="append")

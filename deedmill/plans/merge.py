@@ -11,6 +11,9 @@ from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, SALE
 from deedmill.sources.partitioned import Partition, PartitionedTable
 from deedmill.workspace import cached
 
+# ``(fetched_at, item_id)`` as one number. Spark would sort all items to aggregate by a struct.
+_RECENCY = f"cast(unix_micros(fetched_at) AS decimal(19, 0)) * {2**64} + item_id"
+
 
 def append_new(table: PartitionedTable, rows: DataFrame) -> None:
     """Append each row that the table does not hold yet, once. Only its months are read."""
@@ -33,8 +36,9 @@ def _misfiled_partitions(table: PartitionedTable, sales: DataFrame) -> set[Parti
 def upsert(table: PartitionedTable, items: DataFrame) -> None:
     """Merge text items by sale: the latest listing replaces the stored rows or is inserted."""
     table.recover()
-    latest_amount = F.max_by("deal_amount", F.struct("fetched_at", "item_id")).alias("deal_amount")
-    sales = as_lookup(accepted(items).groupBy(*SALE, *MONTH_COLUMNS).agg(latest_amount))
+    listings = accepted(items).withColumn("recency", F.expr(_RECENCY))
+    latest_amount = F.max_by("deal_amount", "recency").alias("deal_amount")
+    sales = as_lookup(listings.groupBy(*SALE, *MONTH_COLUMNS).agg(latest_amount))
 
     def merge(stored: DataFrame) -> DataFrame:
         return join_on(stored, sales, SALE, "left_anti").unionByName(sales.select(*CURATED_COLUMNS))

@@ -6,19 +6,18 @@ These are trial runs: they show what a job would do without touching a live lake
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedmill.lake import Lake
 from deedmill.operators import cleaning
-from deedmill.operators.versions import latest_uploads, newest_snapshots
+from deedmill.operators.versions import newest_snapshots
 from deedmill.plans import collect, load, maintenance, merge, refresh, reload, summary
 from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.session import together
-from deedmill.sources.inputs import read_input
+from deedmill.sources.inputs import read_input, read_latest_uploads, read_pages
 from deedmill.sources.partitioned import PartitionedTable
+from deedmill.workspace import checkpoint
 
 DEFAULT_MONTH = "202505"
 
@@ -32,25 +31,21 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _history_and(
-    spark: SparkSession, data_dir: str, batch: Callable[..., DataFrame], *arguments: str
-) -> list:
+def _history_and(spark: SparkSession, data_dir: str, batch: Callable[[], DataFrame]) -> list:
     """A lake with history and a batch to load into it, prepared side by side."""
-    history = partial(lake_with_history, spark, data_dir)
-    return together(spark, history, partial(batch, spark, data_dir, *arguments))
-
-
-def _documents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    uploads = read_input(spark, data_dir, "raw_documents")
-    return latest_uploads(uploads if month is None else uploads.where(F.col("deal_ymd") == month))
+    return together(spark, lambda: lake_with_history(spark, data_dir), batch)
 
 
 def _newest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_snapshots(read_input(spark, data_dir, "raw_items"))
 
 
+def _newest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.distinct_trades(cleaning.accepted(_newest_items(spark, data_dir)))
+
+
 def _requests_and_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "api_pages"), read_input(spark, data_dir, "regions")
+    return read_pages(spark, data_dir), read_input(spark, data_dir, "regions")
 
 
 @contextmanager
@@ -68,7 +63,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str, month: str = DEFAULT_MON
     together(
         spark,
         lambda: lake.trades.overwrite(read_input(spark, data_dir, "curated_trades")),
-        lambda: lake.zone.put(_documents(spark, data_dir, month)),
+        lambda: lake.zone.put(read_latest_uploads(spark, data_dir, month)),
     )
     with _refusal_logged():
         refresh.refresh_month(lake, month, *_requests_and_regions(spark, data_dir))
@@ -109,14 +104,16 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """A new table with all distinct trades in one month's raw files."""
     lake = Lake.scratch(spark)
-    lake.zone.put(_documents(spark, data_dir, month))
+    lake.zone.put(read_latest_uploads(spark, data_dir, month))
     reload.curate(lake, month)
     return lake.trades.read()
 
 
 def restate_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The curated table after replacing one month by its latest raw documents."""
-    lake, documents = _history_and(spark, data_dir, _documents, month)
+    lake, documents = _history_and(
+        spark, data_dir, lambda: read_latest_uploads(spark, data_dir, month)
+    )
     with _refusal_logged():
         reload.restate(lake, month, documents)
     return lake.trades.read()
@@ -124,7 +121,7 @@ def restate_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 
 def restate_region_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after replacing each region-month that has a sound document."""
-    lake, documents = _history_and(spark, data_dir, _documents)
+    lake, documents = _history_and(spark, data_dir, lambda: read_latest_uploads(spark, data_dir))
     reload.restate_regions(lake, documents)
     return lake.trades.read()
 
@@ -132,14 +129,14 @@ def restate_region_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table built anew from the latest raw documents."""
     lake = Lake.scratch(spark)
-    reload.rebuild(lake, _documents(spark, data_dir))
+    reload.rebuild(lake, read_latest_uploads(spark, data_dir))
     return lake.trades.read()
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many items a full load reads, quarantines, drops as repeats and writes."""
     lake = Lake.scratch(spark)
-    reload.rebuild(lake, _documents(spark, data_dir))
+    reload.rebuild(lake, read_latest_uploads(spark, data_dir))
     return lake.recorded("audit").select("deal_ymd", *load.AUDIT_COUNTS)
 
 
@@ -154,23 +151,25 @@ def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwrite_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after an unscreened batch replaced every month that its rows name."""
-    lake, items = _history_and(spark, data_dir, _newest_items)
+    lake, items = _history_and(spark, data_dir, lambda: _newest_items(spark, data_dir))
     lake.trades.replace(cleaning.distinct_trades(cleaning.clean(items)))
     return lake.trades.read()
 
 
 def append_new_trades(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The curated table after the same batch was delivered and appended more than once."""
-    lake, items = _history_and(spark, data_dir, _newest_items)
+    trades = _newest_trades(spark, data_dir)
+    lake, batch = _history_and(spark, data_dir, lambda: checkpoint(trades))
     for _ in range(deliveries):
-        merge.append_new(lake.trades, cleaning.accepted(items))
+        merge.append_new(lake.trades, batch)
     return lake.trades.read()
 
 
 def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after merging in the latest listing of every sale."""
+    items = read_input(spark, data_dir, "raw_items")
     lake = lake_with_history(spark, data_dir)
-    merge.upsert(lake.trades, read_input(spark, data_dir, "raw_items"))
+    merge.upsert(lake.trades, items)
     return lake.trades.read()
 
 
@@ -195,7 +194,10 @@ def write_by_deal_parts(
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after the months of the newest snapshots were recomputed."""
     lake = Lake.scratch(spark)
-    summary.build_summary(lake, read_input(spark, data_dir, "curated_trades"))
-    reloaded = cleaning.distinct_trades(cleaning.accepted(_newest_items(spark, data_dir)))
+    _, reloaded = together(
+        spark,
+        lambda: summary.build_summary(lake, read_input(spark, data_dir, "curated_trades")),
+        lambda: _newest_trades(spark, data_dir),
+    )
     summary.refresh_summary(lake, reloaded)
     return summary.summary_table(lake).read()

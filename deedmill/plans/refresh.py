@@ -14,13 +14,15 @@ from deedmill.plans.reload import restate
 
 def refresh_month(
     lake: Lake, month: str, requests: DataFrame, regions: DataFrame, allow_empty: bool = False
-) -> None:
+) -> DataFrame:
     """Collect one month and replace it by all that the raw zone then holds for it.
 
-    Raises ``EmptyReloadError`` if that is nothing, unless ``allow_empty`` is set.
+    Raises ``EmptyReloadError`` if that is nothing, unless ``allow_empty`` is set. Returns what
+    :func:`~deedmill.plans.collect.collect` does.
     """
-    collect(lake, requests, regions, [month])
+    outcome = collect(lake, requests, regions, [month])
     restate(lake, month, lake.zone.read([month]), allow_empty)
+    return outcome
 
 
 def refresh_months(

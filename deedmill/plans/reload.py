@@ -11,9 +11,9 @@ from deedmill.functions.months import parse_month
 from deedmill.lake import Lake
 from deedmill.operators.cleaning import clean, distinct_trades, screen
 from deedmill.operators.documents import (
-    UNREADABLE,
     document_items,
     document_status,
+    is_unsound,
     parse_documents,
 )
 from deedmill.operators.joins import as_lookup, join_on
@@ -76,8 +76,7 @@ def restate_regions(lake: Lake, documents: DataFrame, load: str = "regions") ->
     """
     with cached(parse_documents(documents.select(*REGION_MONTH, "body"))) as parsed:
         status = document_status(parsed)
-        unsound = (F.col("shape") == UNREADABLE) | F.col("is_short")
-        sound = as_lookup(status.where(~unsound).select(*REGION_MONTH))
+        sound = as_lookup(status.where(~is_unsound()).select(*REGION_MONTH))
 
         screened = screen(document_items(join_on(parsed, sound, REGION_MONTH, "left_semi")))
         foreign = F.when(~F.col("sgg_code").eqNullSafe(F.col("lawd_cd")), "other_region")
@@ -96,5 +95,5 @@ def restate_regions(lake: Lake, documents: DataFrame, load: str = "regions") ->
             lake.spark,
             lambda: lake.trades.rewrite(lake.trades.partitions_of(replaced), exchange),
             lambda: quarantine(lake, load, screened),
-            lambda: lake.record("skipped", load, status.where(unsound)),
+            lambda: lake.record("skipped", load, status.where(is_unsound())),
         )

@@ -10,7 +10,6 @@ from deedmill.operators.cleaning import CURATED_SPEC, DATE_PARTS_SPEC, clean, da
 from deedmill.operators.documents import document_items, parse_documents
 from deedmill.operators.joins import join_lookup, join_on
 from deedmill.operators.sets import membership
-from deedmill.operators.versions import latest_uploads
 from deedmill.schemas import (
     CURATED_COLUMNS,
     ITEM_FIELDS,
@@ -130,16 +129,16 @@ def partition_health(trades: DataFrame, regions: DataFrame) -> DataFrame:
     return partitions.withColumn("is_thin", F.col("n_rows") * THIN_FACTOR < usual)
 
 
-def reconcile(uploads: DataFrame, trades: DataFrame) -> DataFrame:
+def reconcile(documents: DataFrame, trades: DataFrame) -> DataFrame:
     """Per region-month, the distinct trades in both the raw zone and the table, or in only one."""
-    items = clean(document_items(parse_documents(latest_uploads(uploads)), keep_empty=True))
+    items = clean(document_items(parse_documents(documents), with_heads=True))
     belongs = dated_within_month() & (F.col("sgg_code") == F.col("lawd_cd"))
     # Other rows are blanked and not dropped, so that a document without trades is still reported.
     raw = items.select(*REGION_MONTH, *[F.when(belongs, F.col(c)).alias(c) for c in TRADE_COLUMNS])
     keyed = trades.where(known("sgg_code", "deal_date")).withColumns(
         {"deal_ymd": month_key("deal_date"), "lawd_cd": F.col("sgg_code")}
     )
-    stored = join_lookup(keyed, uploads.select("deal_ymd").distinct(), ["deal_ymd"], "left_semi")
+    stored = join_lookup(keyed, documents.select("deal_ymd").distinct(), ["deal_ymd"], "left_semi")
     return (
         membership(raw, stored, raw.columns)
         .groupBy(*REGION_MONTH)

@@ -9,7 +9,7 @@ from deedmill.functions.months import month_range
 from deedmill.lake import Lake
 from deedmill.operators.cleaning import accepted
 from deedmill.operators.documents import document_status, parse_documents
-from deedmill.operators.versions import latest_uploads, newest_snapshots
+from deedmill.operators.versions import newest_snapshots
 from deedmill.plans.queries import lake_with_history
 from deedmill.reports import (
     collection,
@@ -21,8 +21,10 @@ from deedmill.reports import (
     sketches,
     terms,
 )
+from deedmill.schemas import COUNTED_ITEM
 from deedmill.sources.catalog import publish
-from deedmill.sources.inputs import read_input
+from deedmill.sources.inputs import read_input, read_latest_uploads, read_pages, read_uploads
+from deedmill.workspace import checkpoint
 
 DEFAULT_MOMENT = datetime.datetime(2025, 12, 15, tzinfo=datetime.UTC)
 
@@ -71,19 +73,19 @@ def raw_zone_coverage(
 
 def stale_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region-months that were fetched completely but whose document is older or absent."""
-    return collection.stale_documents(_requests(spark, data_dir), _uploads(spark, data_dir))
+    return collection.stale_documents(read_pages(spark, data_dir), _uploads(spark, data_dir))
 
 
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and item count of each file in a raw zone that holds the latest uploads."""
     zone = Lake.scratch(spark).zone
-    zone.put(latest_uploads(_uploads(spark, data_dir)))
-    return document_status(parse_documents(zone.read()))
+    zone.put(read_latest_uploads(spark, data_dir))
+    return checkpoint(document_status(parse_documents(zone.read(), COUNTED_ITEM)))
 
 
 def discover_item_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fields that each month's uploads carry, known or not."""
-    return quality.item_fields(_uploads(spark, data_dir))
+    return quality.item_fields(read_uploads(spark, data_dir))
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def validate_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region-month, whether the curated table agrees with the latest upload."""
-    return quality.reconcile(_uploads(spark, data_dir), _trades(spark, data_dir))
+    return quality.reconcile(read_latest_uploads(spark, data_dir), _trades(spark, data_dir))
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def direct_deal_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region-month, the sales in its latest upload by kind of buyer."""
-    return terms.buyers(latest_uploads(_uploads(spark, data_dir)))
+    return terms.buyers(read_latest_uploads(spark, data_dir))
 
 
 def catalog_month_query(

@@ -1,8 +1,8 @@
 """How the source revises a month over time, which the overwritten table no longer shows.
 
-A snapshot is what the service listed for a region-month at one time. Windows here run over the
-snapshots of a region-month or of one trade, after repeats have been aggregated away, so their
-size is bounded by the number of loads and not by the number of sales.
+A snapshot is what the service listed for a region-month at one time. Windows and sets here hold
+the snapshots of a region-month or of one trade, without repeats, so their size is bounded by the
+number of loads and not by the number of sales.
 """
 
 import datetime
@@ -44,22 +44,16 @@ def version_history(items: DataFrame) -> DataFrame:
 
 
 def _stretches(items: DataFrame, calendar: DataFrame) -> DataFrame:
-    version = [*REGION_MONTH, *TRADE_COLUMNS]
-    listings = (
-        clean(join_on(items, calendar, SNAPSHOT))
-        .select(*version, "snapshot_no", "fetched_at", "next_fetched_at")
-        .distinct()
-    )
-    # Within a stretch, the snapshot's number and the listing's number rise in step.
-    listing_no = F.row_number().over(Window.partitionBy(*version).orderBy("snapshot_no"))
+    """Each listing holds from its snapshot to the next; where two meet, neither end counts."""
+    starts, ends = F.collect_set("fetched_at"), F.collect_set("next_fetched_at")
     return (
-        listings.withColumn("stretch", F.col("snapshot_no") - listing_no)
-        .groupBy(*version, "stretch")
+        clean(join_on(items, calendar, SNAPSHOT))
+        .groupBy(*TRADE_COLUMNS, *REGION_MONTH)
         .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max_by("next_fetched_at", "snapshot_no").alias("valid_to"),
+            F.sort_array(F.array_except(starts, ends)).alias("valid_from"),
+            F.sort_array(F.array_except(ends, starts)).alias("valid_to"),
         )
-        .drop("stretch")
+        .selectExpr(*REGION_MONTH, *TRADE_COLUMNS, "inline(arrays_zip(valid_from, valid_to))")
     )
 
 

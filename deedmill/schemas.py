@@ -28,6 +28,10 @@ ITEM_FIELDS = [
 # The same fields as columns of a flattened item.
 ITEM_COLUMNS = [field.lower() for field in ITEM_FIELDS]
 ITEM = text_struct(ITEM_FIELDS)
+# The further fields that a snapshot keeps.
+DETAIL_FIELDS = ["aptSeq", "jibun", "aptDong", "buildYear", "dealingGbn", "cdealType", "cdealDay"]
+# The least that lets a reader count items.
+COUNTED_ITEM = text_struct(["_none"])
 
 TRADE_COLUMNS = [
     "apt_name",

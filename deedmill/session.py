@@ -2,18 +2,15 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Hot join keys and hot table partitions are split from measured shuffle sizes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Options that change how work is divided, never its result. See :func:`tuned`.
+TUNING = {
+    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and writing many partitions cost much per byte; keep small shuffles on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -21,6 +18,11 @@ DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The raw zone is many small files; pack more of them into one task.
     "spark.sql.files.openCostInBytes": "256k",
+}
+DEFAULTS = {
+    **TUNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Of two JSON members with one name, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A load runs dozens of stages, and each streaming batch runs the same ones again.
@@ -53,11 +55,17 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply :data:`TUNING` for the length of a block, except where the caller has chosen."""
+    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    return session_options(spark, unset)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results.
 
     All steps run to their end; then the error of the first that failed, if any, is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with tuned(spark), ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,8 +1,10 @@
 """The input tables: a folder with one Parquet table per name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedmill import schemas
+from deedmill.operators.versions import latest_uploads
 
 SCHEMAS = {
     "regions": schemas.REGIONS,
@@ -12,8 +14,6 @@ SCHEMAS = {
     "raw_items": schemas.ITEMS,
     "curated_trades": schemas.CURATED,
 }
-# The id of each table whose rows carry a whole body to parse.
-_BODY_IDS = {"api_pages": "request_id", "raw_documents": "upload_id"}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -22,14 +22,33 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table with its declared schema.
+    """Read the named table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
-    Bodies compress so well that much parsing can hide in a few splits. A table of bodies with
-    fewer splits than there are cores is spread over all cores; a larger one is left as it is.
+
+def _spread(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` of ``table`` out over all cores, unless the table has more splits than that.
+
+    Bodies compress so well that much parsing can hide in a few splits.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
-    if name in _BODY_IDS:
-        cores = spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() <= cores:
-            return table.repartition(cores, _BODY_IDS[name])
-    return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return rows if table.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``api_pages``, ready for parsing. Even the copies of one request are spread out."""
+    requests = read_input(spark, data_dir, "api_pages")
+    return _spread(requests, requests, "request_id", "_metadata.row_index")
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``raw_documents``, ready for parsing."""
+    uploads = read_input(spark, data_dir, "raw_documents")
+    return _spread(uploads, uploads, "upload_id")
+
+
+def read_latest_uploads(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The uploads that stand, of one month or of all, ready for parsing."""
+    uploads = read_input(spark, data_dir, "raw_documents")
+    wanted = uploads if month is None else uploads.where(F.col("deal_ymd") == month)
+    return _spread(uploads, latest_uploads(wanted), "upload_id")

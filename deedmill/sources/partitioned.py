@@ -4,11 +4,12 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedmill.operators.joins import as_lookup, join_on
+from deedmill.session import tuned
 from deedmill.sources.folders import Folder
 from deedmill.workspace import checkpoint
 
@@ -22,9 +23,10 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 Partition = tuple[int | None, ...]
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], max_rows: int) -> DataFrameWriter:
-    options = {"compression": "snappy", "maxRecordsPerFile": max_rows}
-    return rows.write.format("parquet").partitionBy(*partition_by).options(**options)
+def _save(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
+    options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE, **options}
+    with tuned(rows.sparkSession):
+        rows.write.save(path, "parquet", mode, list(partition_by), **options)
 
 
 def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -34,8 +36,8 @@ def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace everything at ``path`` by ``rows``, in folders by the given columns."""
-    writer = _writer(_arranged(rows, partition_by), partition_by, MAX_ROWS_PER_FILE)
-    writer.option("partitionOverwriteMode", "static").save(path, mode="overwrite")
+    arranged = _arranged(rows, partition_by)
+    _save(arranged, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 class PartitionedTable:
@@ -125,7 +127,7 @@ class PartitionedTable:
             dealt = rows.select(*self.schema.names, F.pmod("place", "n_targets").alias("target"))
             with self._staged(dealt) as staged:
                 arranged = staged.repartition(*self.partition_by, "target")
-                self._write(arranged, "overwrite", max_rows=2 * rows_per_file)
+                self._write(arranged, "overwrite", maxRecordsPerFile=2 * rows_per_file)
         return before
 
     def file_counts(self) -> DataFrame:
@@ -150,22 +152,18 @@ class PartitionedTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         with self._staging.scratch() as path:
-            rows.write.option(_MARK_SUCCESS, "true").parquet(path)
+            _save(rows, path, [], "error", **{_MARK_SUCCESS: "true"})
             yield self.spark.read.schema(rows.schema).parquet(path)
 
     def _replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         written = self._write(_arranged(rows, self.partition_by), "overwrite")
         # A dynamic overwrite cannot empty a partition; an empty write to its own folder can.
         for path in self._stored(set(partitions) - written):
-            nothing = self.read([]).drop(*self.partition_by)
-            _writer(nothing, [], MAX_ROWS_PER_FILE).save(path, mode="overwrite")
+            _save(self.read([]).drop(*self.partition_by), path, [], "overwrite")
 
-    def _write(
-        self, rows: DataFrame, mode: str, max_rows: int = MAX_ROWS_PER_FILE
-    ) -> set[Partition]:
+    def _write(self, rows: DataFrame, mode: str, **options) -> set[Partition]:
         written = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
         rows = rows.select(*self.schema.names).observe(written, partitions)
-        writer = _writer(rows, self.partition_by, max_rows)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode=mode)
+        _save(rows, self.path, self.partition_by, mode, partitionOverwriteMode="dynamic", **options)
         return {tuple(row) for row in written.get["partitions"]}

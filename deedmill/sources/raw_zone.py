@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.functions.months import batch_month
-from deedmill.operators.joins import join_lookup
+from deedmill.operators.joins import as_lookup, join_lookup
 from deedmill.operators.versions import UPLOAD_ORDER, latest_versions
 from deedmill.schemas import FETCH, REGION_MONTH
 from deedmill.session import session_options
 from deedmill.sources.folders import Folder
 from deedmill.sources.partitioned import NULL_PARTITION, PartitionedTable
 from deedmill.sources.text_files import write_files
+from deedmill.workspace import checkpoint
 
 _DOCUMENTS = "apartment_trade"
 _CONTINUED = "continued"
@@ -97,12 +98,15 @@ class RawZone:
         documents = self._read(_DOCUMENTS, months, _FILES)
         if not self.folder.has(_CONTINUED):
             return documents
-        heads = documents.select(*REGION_MONTH, F.json_tuple("body", "fetchId", "parts"))
-        current = heads.selectExpr(
-            *REGION_MONTH, "try_cast(c0 AS bigint) AS fetch_id", "try_cast(c1 AS int) AS n_parts"
-        )
         parts = self._read(_CONTINUED, months, _FILES + ", fetch_id bigint, part int")
-        named = join_lookup(parts, current.where("n_parts > 1"), FETCH).where("part < n_parts")
+        # Joining on the folder keys prunes the scan, so that no other document is read twice.
+        oversized = as_lookup(parts.select(*REGION_MONTH, "part").distinct()).where("part = 1")
+        current = (
+            documents.join(oversized, REGION_MONTH, "left_semi")
+            .select(*REGION_MONTH, F.json_tuple("body", "fetchId", "parts"))
+            .selectExpr(*REGION_MONTH, "try_cast(c0 AS bigint) fetch_id", "try_cast(c1 AS int) n")
+        )
+        named = join_lookup(parts, current, FETCH).where("part < n")
         return documents.unionByName(named.select(*documents.columns))
 
     def _read(self, dataset: str, months: list[str] | None, schema: str) -> DataFrame:
@@ -134,7 +138,7 @@ class RawZone:
             F.octet_length("body").cast("bigint").alias("body_bytes"),
             F.sha2("body", 256).alias("body_sha256"),
         )
-        return standing.join(stored, REGION_MONTH, "left").select(
+        return standing.join(checkpoint(stored), REGION_MONTH, "left").select(
             *REGION_MONTH,
             document_name(*map(F.col, REGION_MONTH)).alias("object_key"),
             "latest.upload_id",

@@ -4,60 +4,24 @@ Revisions arrive months late, so no watermark could bound their state. It is kep
 tables by month instead of in executor memory, and a batch reads only the months that it touches.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill import schemas
-from deedmill.functions.months import month_start
 from deedmill.lake import Lake
-from deedmill.operators.cleaning import accepted, clean, dated_within_month, distinct_trades
+from deedmill.operators.cleaning import accepted, distinct_trades
 from deedmill.operators.documents import document_items, parse_documents
-from deedmill.operators.versions import SNAPSHOT, UPLOAD_ORDER, keep_latest
+from deedmill.operators.versions import SNAPSHOT, UPLOAD_ORDER
 from deedmill.plans.merge import append_new
-from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
-from deedmill.sources.partitioned import Partition, PartitionedTable
+from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, REGION_MONTH
+from deedmill.streaming.listings import Listings
 from deedmill.streaming.runner import StreamingJob
-from deedmill.workspace import cached
 
-_LISTED = f"deal_ymd string, lawd_cd string, {schemas.CURATED}"
 _DAILY_VOLUME = """
     lawd_cd string, deal_date date, n_deals bigint, amount_sum bigint, year int, month int
 """
 
 
-def _listings(items: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cleaned items with their version, filed under the month that they were listed for.
-
-    Misdated items are blanked and not dropped: a version without trades still has to displace
-    the older ones.
-    """
-    first_day = month_start(F.col("deal_ymd"))
-    trade = F.when(dated_within_month(), F.struct(*TRADE_COLUMNS))
-    return clean(items.withColumn("first_day", first_day).where("first_day IS NOT NULL")).select(
-        *REGION_MONTH,
-        *order,
-        F.inline_outer(F.array(trade)),
-        F.year("first_day").alias("year"),
-        F.month("first_day").alias("month"),
-    )
-
-
-def _merge_listings(
-    listed: PartitionedTable, batch: DataFrame, order: Sequence[str]
-) -> tuple[DataFrame, set[Partition]]:
-    """Keep each region-month's latest version; return the touched months' trades and the months."""
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(batch), order).distinct()
-
-    with cached(batch):
-        months = listed.partitions_of(batch)
-        listed.rewrite(months, merge)
-    return listed.read(months).where("deal_date IS NOT NULL"), months
-
-
 class RestateDocuments(StreamingJob):
     """Keeps the curated table equal to what the latest upload of each region-month lists."""
 
@@ -67,14 +31,13 @@ class RestateDocuments(StreamingJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        versioned = f"landed_at timestamp, upload_id bigint, {_LISTED}"
-        self.listed = lake.table("state/uploaded_trades", versioned, MONTH_COLUMNS)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _listings(document_items(parse_documents(stream), keep_empty=True), UPLOAD_ORDER)
+        order = {"landed_at": "timestamp", "upload_id": "bigint"}
+        self.listings = Listings(lake, "uploaded_trades", order)
 
     def apply(self, batch: DataFrame) -> None:
-        trades, months = _merge_listings(self.listed, batch, UPLOAD_ORDER)
+        trades, months = self.listings.merge(
+            batch, lambda uploads: document_items(parse_documents(uploads), with_heads=True)
+        )
         self.lake.trades.replace(distinct_trades(trades), months)
 
     def result(self) -> DataFrame:
@@ -111,15 +74,12 @@ class DailyVolume(StreamingJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        versioned = f"fetched_at timestamp, {_LISTED}"
-        self.listed = lake.table("state/listed_trades", versioned, MONTH_COLUMNS)
+        self.listings = Listings(lake, "listed_trades", {"fetched_at": "timestamp"})
         self.totals = lake.table("daily_volume", _DAILY_VOLUME, MONTH_COLUMNS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _listings(stream, ["fetched_at"])
-
     def apply(self, batch: DataFrame) -> None:
-        trades, months = _merge_listings(self.listed, batch, ["fetched_at"])
+        listed, months = self.listings.merge(batch)
+        trades = listed.select("lawd_cd", *CURATED_COLUMNS).distinct()
         days = trades.groupBy("lawd_cd", "deal_date", *MONTH_COLUMNS).agg(
             F.count("*").alias("n_deals"),
             F.coalesce(F.sum("deal_amount"), F.lit(0)).alias("amount_sum"),

@@ -6,8 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from deedmill.session import tuned
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,14 +39,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and store them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A :func:`checkpoint`, and the value of an aggregate that is computed on the way."""
+    measured = Observation()
+    stored = checkpoint(rows.observe(measured, aggregate.alias("value")))
+    return stored, measured.get["value"]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
