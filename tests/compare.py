@@ -1,17 +1,37 @@
 """Comparing results as multisets of rows, and running SQL on the same tables with DuckDB."""
 
 import datetime
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from deedmill.operators.joins import BROADCAST_OPTION
+from deedmill.operators.medians import GROUP_OPTION
 from deedmill.sources.inputs import SCHEMAS
 from deedmill.sources.partitioned import PartitionedTable
 
+# The plans of a large run on small tables: nothing is broadcast and most groups count as hot.
+AS_IF_LARGE = {
+    BROADCAST_OPTION: "0",
+    GROUP_OPTION: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""

@@ -1,12 +1,12 @@
 """Every query with one right answer, against plain SQL that DuckDB runs on the same tables."""
 
+import re
+
 import pytest
 
 from deedmill.cli import QUERIES
 from deedmill.operators import queries as operators
 from deedmill.operators import sql as operators_sql
-from deedmill.operators.joins import BROADCAST_OPTION
-from deedmill.operators.medians import GROUP_OPTION
 from deedmill.plans import queries as plans
 from deedmill.plans import sql as plans_sql
 from deedmill.reports import queries as reports
@@ -14,7 +14,7 @@ from deedmill.reports import sql as reports_sql
 from deedmill.session import session_options
 from deedmill.streaming import queries as streaming
 from deedmill.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import AS_IF_LARGE, assert_matches_sql, plan_of
 
 SQL = {
     plans.monthly_refresh: plans_sql.TABLE_AFTER_REFRESH,
@@ -86,14 +86,6 @@ SQL = {
     streaming.stream_page_completeness: streaming_sql.READY_FETCHES,
     streaming.stream_fetch_health: streaming_sql.FAILURE_WINDOWS,
 }
-# The plans of a large run on small tables: nothing is broadcast and most groups count as hot.
-AS_IF_LARGE = {
-    BROADCAST_OPTION: "0",
-    GROUP_OPTION: "20",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-}
 
 
 def _name(query) -> str:
@@ -102,7 +94,9 @@ def _name(query) -> str:
 
 @pytest.mark.parametrize("query", SQL, ids=_name)
 def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+    result = query(spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, SQL[query], sample_dir)
 
 
 @pytest.mark.parametrize("query", SQL, ids=_name)

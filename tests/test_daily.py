@@ -12,6 +12,7 @@ from deedmill import cli
 from deedmill.plans import daily, summary
 from deedmill.plans.reload import EmptyReloadError
 from deedmill.reports import queries as reports
+from deedmill.sources.inputs import read_input
 from deedmill.sources.service import Service
 from tests import feed
 from tests.compare import assert_same_rows, assert_trades
@@ -72,6 +73,16 @@ def test_a_region_that_fails_keeps_its_sales_while_the_others_are_replaced(spark
     )
 
 
+def test_the_history_of_daily_runs_shows_a_withdrawn_sale(spark, lake):
+    for floors in ({REGION: 3, "01120": 1}, {REGION: 2}):
+        regions = _regions(spark, REGION, "01120")
+        daily.run_daily(lake, _service(floors), regions, RUN_DATE, keep_history=True)
+    withdrawn = reports.withdrawn_sales(spark, lake.records)
+    assert_same_rows(withdrawn.select("lawd_cd", "floor_no"), [(REGION, 2)])
+    items = read_input(spark, lake.records, "raw_items")
+    assert items.count() == items.select("item_id").distinct().count() == 6
+
+
 def test_a_run_that_gets_nothing_fails_and_is_logged(spark, lake):
     with pytest.raises(EmptyReloadError):
         daily.run_daily(lake, _service({}), _regions(spark, REGION), RUN_DATE)
@@ -96,6 +107,11 @@ def test_commands_work_on_one_lake(spark, lake, tmp_path):
     cli.main(["backfill", "202504", MONTH, *source, *at_lake])
     for command in (["restate", MONTH], ["rebuild"], ["repair"], ["compact"], ["summarise"]):
         cli.main([*command, *at_lake])
+    settings = tmp_path / "lake.args"
+    settings.write_text(f"--lake={lake.records}\n--regions={regions}\n")
+    cli.main(["check", MONTH, MONTH, f"@{settings}"])
+    with pytest.raises(SystemExit, match="found 1 missing_documents;"):
+        cli.main(["check", "202504", MONTH, f"@{settings}"])
     cli.main(["publish", "command_line_trades", *at_lake])
     cli.main(["query", "top_deals", lake.records, "--out", str(tmp_path / "top")])
 

@@ -19,6 +19,7 @@ CASES = {
         "2147483647": 2**31 - 1,
         "-2147483648": -(2**31),
         **dict.fromkeys(["2147483648", "3.7", "3.0", "B1", "1 2", "", "１２", "\u00a05", "\x015"]),
+        **dict.fromkeys(["5\x01", "5\x7f", "5\x015", "1e2", "1_0", "1２3", "5.", "-"]),
     },
     parsing.amount: {
         "  82,500": 82_500,
@@ -33,7 +34,7 @@ CASES = {
         ".5": 0.5,
         "NaN": math.nan,
         "-Infinity": -math.inf,
-        **dict.fromkeys(["84,97", "84.97㎡", "84f", "0x10p1", ".", ""]),
+        **dict.fromkeys(["84,97", "84.97㎡", "84f", "0x10p1", ".", "", "8d4", "84\x01", "1e"]),
     },
     parsing.short_date: {
         " 24.02.29 ": datetime.date(2024, 2, 29),

@@ -5,6 +5,7 @@ import pytest
 from deedmill.operators.cleaning import accepted
 from deedmill.plans import load, merge, reload, summary
 from deedmill.plans.resumable import ResumableReload
+from deedmill.reports.inspection import inspect_lake
 from deedmill.schemas import CURATED, MONTH_COLUMNS
 from tests import feed
 from tests.compare import assert_same_rows, assert_trades
@@ -162,3 +163,15 @@ def test_refreshing_the_summary_replaces_whole_months(filled):
         summary.summary_table(filled).read().select("month", "sgg_code", "n_deals", "refreshed"),
         [(4, REGION, 2, False), (5, REGION, 1, True)],
     )
+
+
+def test_an_inspection_finds_what_needs_collecting_restating_or_repairing(filled):
+    filled.zone.put(_uploads(filled, upload(document([item()], total=2))))
+    regions = feed.frame(filled.spark, "regions", [{"lawd_cd": REGION}])
+    assert inspect_lake(filled, regions, ["202504", MONTH]) == {
+        "missing_documents": 1,
+        "unsound_documents": 1,
+        "out_of_sync": 2,
+        "damaged_partitions": 1,
+    }
+    assert_same_rows(filled.recorded("damaged_partitions").select("month", "n_repeats"), [(4, 1)])

@@ -57,8 +57,9 @@ def _requests(spark, bodies):
 
 
 def test_page_items_are_those_of_a_strict_xml_parser(spark):
+    fields = ("aptNm", "floor")
     expected = [
-        (number, place, *[item.findtext(f, "").strip(" \t\r\n") or None for f in ("aptNm", "floor")])
+        (number, place, *[item.findtext(field, "").strip(" \t\r\n") or None for field in fields])
         for number, root in enumerate(map(_root, PAGES))
         if root is not None and root.tag == "response"
         for place, item in enumerate(root.findall("body/items/item"), start=1)
@@ -70,7 +71,8 @@ def test_page_items_are_those_of_a_strict_xml_parser(spark):
 def test_refusals_are_listed_with_their_message(spark):
     header = "<header><resultCode>22</resultCode><resultMsg> LIMIT </resultMsg></header>"
     requests = _requests(spark, [f"<response>{header}</response>", _page(ITEM), _page(ITEM)[:-1]])
-    listed = pages.unreadable_answers(requests).select("request_id", "result_code", "result_message")
+    columns = ("request_id", "result_code", "result_message")
+    listed = pages.unreadable_answers(requests).select(*columns)
     assert_same_rows(listed, [(0, "22", "LIMIT"), (2, None, None)])
 
 

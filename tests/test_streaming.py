@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedmill.streaming import listings
 from deedmill.streaming.requests import FetchHealth, PageCompleteness
 from deedmill.streaming.trades import DailyVolume, NewTrades, RestateDocuments
 from tests import feed
@@ -27,7 +28,8 @@ def deliver(tmp_path, monkeypatch):
             apply(batch)
             raise OSError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stop:
             patch.setattr(job, "apply", apply_and_stop)
             job.start(str(inbox)).awaitTermination()
         job.start(str(inbox)).awaitTermination()
@@ -60,6 +62,14 @@ def test_daily_volume_follows_the_newest_snapshot_across_batches(lake, deliver):
     assert_same_rows(deliver(job, "raw_items", *rest), [(REGION, trade()["deal_date"], 2, 5)])
 
 
+def test_displaced_snapshots_are_dropped_once_they_pile_up(lake, deliver, monkeypatch):
+    monkeypatch.setattr(listings, "MAX_VERSIONS", 1)
+    job = DailyVolume(lake)
+    deliver(job, "raw_items", listing(0), listing(0, deal_ymd="none"))
+    assert deliver(job, "raw_items", listing(1, dealMonth="4")).isEmpty()
+    assert_same_rows(job.listings.table.read().select("fetched_at").distinct(), [(at(1),)])
+
+
 def test_a_fetch_is_ready_once_its_last_missing_page_arrives(lake, deliver):
     job = PageCompleteness(lake)
     second = request(page([item()], 3, 2), page_no=2)
