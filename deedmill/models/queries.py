@@ -55,6 +55,11 @@ def region_volume_forecast(
     return volume.forecast_deals(read_input(spark, data_dir, "curated_trades"), first_month)
 
 
+def volume_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each snapshot of a month that is still being reported, the items to expect in the end."""
+    return volume.nowcast_items(read_input(spark, data_dir, "raw_items"))
+
+
 def cancellation_risk(spark: SparkSession, data_dir: str, first_month: str = "202601") -> DataFrame:
     """The newest items of recent months, each with its probability of being cancelled."""
     items = newest_snapshots(read_input(spark, data_dir, "raw_items"))

@@ -1,22 +1,32 @@
-"""A forecast of each region's number of deals.
+"""Each region's number of deals: in the coming months, and in a month that is still being reported.
 
-A single region's monthly counts are too noisy to show a season. The nationwide series gives the
-season and the current level, and each region gets its recent share of that forecast.
+A single region's counts are too noisy to learn from, so both patterns are learnt nationwide.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.deals import known
-from deedmill.functions.months import month_number, parse_month, year_and_month
+from deedmill.functions.months import (
+    month_number,
+    parse_month,
+    previous_month_key,
+    utc_date,
+    year_and_month,
+)
+from deedmill.operators.joins import join_lookup
+from deedmill.operators.versions import SNAPSHOT
 from deedmill.reports.quality import THIN_FACTOR
+from deedmill.schemas import REGION_MONTH
 from deedmill.workspace import checkpoint
 
 # Half-lives in months: the market's level moves quickly, a region's share of it slowly.
 _LEVEL_HALF_LIFE = 2
 _SHARE_HALF_LIFE = 12
+# Snapshots within one run of this many days of a month count as equally complete.
+_STAGE_DAYS = 3
 
 
 def _national_forecast(totals: dict[int, int], months: range) -> list[float]:
@@ -32,7 +42,10 @@ def _national_forecast(totals: dict[int, int], months: range) -> list[float]:
 
 
 def forecast_deals(trades: DataFrame, first_month: str, horizon: int = 3) -> DataFrame:
-    """Forecast the months from ``first_month`` on from earlier deals, beside the actual counts."""
+    """Forecast the months from ``first_month`` on from earlier deals, beside the actual counts.
+
+    The nationwide series gives the season and the level, and each region gets its recent share.
+    """
     year, month = parse_month(first_month)
     months = range(year * 12 + month - 1, year * 12 + month - 1 + horizon)
     counts = checkpoint(
@@ -63,3 +76,30 @@ def forecast_deals(trades: DataFrame, first_month: str, horizon: int = 3) -> Dat
         .select("sgg_code", F.inline("outlook"))
         .select("sgg_code", *year_and_month(F.col("number")), "actual_deals", "forecast_deals")
     )
+
+
+def nowcast_items(items: DataFrame) -> DataFrame:
+    """For each snapshot of the daily reloads, the items to expect at its month's last reload.
+
+    This is the chain-ladder method: a count grows by the factor by which counts of the same age
+    grew in earlier months, all of which had closed by then. ``closing_items`` is how it turned out.
+    """
+    region_month = Window.partitionBy(*REGION_MONTH)
+    snapshots = checkpoint(
+        items.groupBy(*SNAPSHOT)
+        .agg(F.count("*").alias("n_items"))
+        .where(previous_month_key("fetched_at") == F.col("deal_ymd"))
+        .withColumn("closing_items", F.max_by("n_items", "fetched_at").over(region_month))
+        .withColumn("stage", F.ceil(F.day(utc_date("fetched_at")) / _STAGE_DAYS))
+    )
+    in_time = Window.partitionBy("stage").orderBy("deal_ymd")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    growth = F.sum("closing").over(earlier) / F.sum("listed").over(earlier)
+    factors = (
+        snapshots.groupBy("deal_ymd", "stage")
+        .agg(F.sum("n_items").alias("listed"), F.sum("closing_items").alias("closing"))
+        .select("deal_ymd", "stage", F.coalesce(growth, F.lit(1)).alias("growth"))
+    )
+    return join_lookup(snapshots, factors, ["deal_ymd", "stage"]).selectExpr(
+        *SNAPSHOT, "n_items", "n_items * growth AS expected_items", "closing_items"
+    )

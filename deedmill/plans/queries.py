@@ -17,7 +17,7 @@ from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.session import together
 from deedmill.sources.inputs import read_input, read_latest_uploads, read_pages
 from deedmill.sources.partitioned import PartitionedTable
-from deedmill.workspace import checkpoint
+from deedmill.workspace import checkpoint, new_folder
 
 DEFAULT_MONTH = "202505"
 
@@ -181,12 +181,15 @@ def repair_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_by_deal_parts(
-    spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = ("deal_year", "deal_month")
+    spark: SparkSession,
+    data_dir: str,
+    partition_by: tuple[str, ...] = ("deal_year", "deal_month"),
+    target: str | None = None,
 ) -> DataFrame:
     """The newest items in a table partitioned by their reported, possibly impossible, dates."""
     parts = cleaning.spec_columns(cleaning.DATE_PARTS_SPEC)
     rows = cleaning.clean(_newest_items(spark, data_dir)).select(*TRADE_COLUMNS, *parts).distinct()
-    table = PartitionedTable(spark, Lake.scratch(spark).curated, rows.schema, partition_by)
+    table = PartitionedTable(spark, target or new_folder(spark, "table"), rows.schema, partition_by)
     table.overwrite(rows)
     return table.read()
 

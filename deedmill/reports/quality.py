@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.deals import has_amount, has_area, known
-from deedmill.functions.months import month_key
+from deedmill.functions.months import month_key, month_number, year_and_month
 from deedmill.functions.parsing import text
 from deedmill.operators.cleaning import CURATED_SPEC, DATE_PARTS_SPEC, clean, dated_within_month
 from deedmill.operators.documents import document_items, parse_documents
@@ -21,6 +21,8 @@ from deedmill.workspace import checkpoint
 
 # A partition is thin if the median partition has more than this many times its rows.
 THIN_FACTOR = 10
+# A count may fall short of the expected one by this many standard deviations by chance.
+_CHANCE_LIMIT = 4
 # The dropped item fields that tell two sales apart, or a cancelled sale from its refiling.
 _DISTINGUISHING_FIELDS = ["aptseq", "jibun", "aptdong", "cdealtype"]
 
@@ -105,6 +107,54 @@ def merged_sales(items: DataFrame) -> DataFrame:
     )
 
 
+def lost_strays(items: DataFrame) -> DataFrame:
+    """The trades that are listed only under a wrong month, so that no reload ever stores them.
+
+    A stray that its own month lists as well is merely a repeat, and costs nothing in quarantine.
+    """
+    return (
+        clean(items)
+        .where(known("deal_date"))
+        .groupBy(*TRADE_COLUMNS)
+        .agg(
+            F.min("deal_ymd").alias("listed_for"),
+            F.count("*").alias("n_items"),
+            F.bool_or(dated_within_month()).alias("accepted"),
+        )
+        .where("NOT accepted")
+        .drop("accepted")
+    )
+
+
+def region_month_health(trades: DataFrame) -> DataFrame:
+    """Each region's deals per month against its usual share of that month's deals nationwide.
+
+    One lost or cut-off document hardly changes the size of a partition, but shows here. A region is
+    followed from its first to its last month, through all in which any region has deals. It is
+    thin with under half of the expected deals, unless chance explains that.
+    """
+    number = month_number("deal_date").alias("number")
+    dated = trades.where(known("sgg_code", "deal_date"))
+    counts = checkpoint(dated.groupBy("sgg_code", number).count())
+    nationwide = counts.groupBy("number").agg(F.sum("count").alias("national"))
+    region = Window.partitionBy("sgg_code")
+    until = F.coalesce(F.lead("number").over(region.orderBy("number")) - 1, "number")
+    months = (
+        counts.withColumn("until", until)
+        .selectExpr("*", "explode(sequence(0, until - number)) AS idle")
+        .selectExpr("sgg_code", "number + idle AS number", "if(idle = 0, count, 0) AS n_deals")
+    )
+    share = F.sum("n_deals").over(region) / F.sum("national").over(region)
+    # The square root of a Poisson count has a standard deviation of about one half.
+    shortfall = 2 * (F.sqrt("expected_deals") - F.sqrt("n_deals"))
+    return (
+        join_lookup(months, nationwide, ["number"])
+        .withColumn("expected_deals", share * F.col("national"))
+        .select("sgg_code", *year_and_month(F.col("number")), "n_deals", "expected_deals")
+        .withColumn("is_thin", F.expr("2 * n_deals < expected_deals") & (shortfall > _CHANCE_LIMIT))
+    )
+
+
 def partition_health(trades: DataFrame, regions: DataFrame) -> DataFrame:
     """Per stored partition, its repeats, misplaced rows and bad values, and whether it is thin."""
     listed = regions.selectExpr("lawd_cd AS sgg_code", "true AS listed").distinct()

@@ -98,6 +98,16 @@ def dedup_merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.merged_sales(newest_snapshots(_items(spark, data_dir)))
 
 
+def quarantine_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the newest snapshots list only under a wrong month."""
+    return quality.lost_strays(newest_snapshots(_items(spark, data_dir)))
+
+
+def thin_region_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region-month, whether it has far fewer deals than expected, as after a lost upload."""
+    return quality.region_month_health(_trades(spark, data_dir))
+
+
 def validate_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, its repeats, misplaced rows and bad values, and whether it is thin."""
     regions = read_input(spark, data_dir, "regions")
@@ -172,6 +182,11 @@ def direct_deal_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.direct_discount(newest_snapshots(_items(spark, data_dir)))
 
 
+def complex_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numbered complex with its usual name, district, lot and year built."""
+    return terms.complexes(newest_snapshots(_items(spark, data_dir)))
+
+
 def buyer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region-month, the sales in its latest upload by kind of buyer."""
     return terms.buyers(read_latest_uploads(spark, data_dir))

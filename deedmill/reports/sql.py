@@ -130,6 +130,27 @@ MERGED_SALES = f"""
             AS n_variants
     FROM {cleaned(NEWEST_ITEMS)} WHERE deal_date IS NOT NULL GROUP BY ALL HAVING n_variants > 1"""
 
+LOST_STRAYS = f"""
+    WITH dated AS (FROM {cleaned(NEWEST_ITEMS)} WHERE deal_date IS NOT NULL)
+    SELECT {TRADE}, min(deal_ymd) AS listed_for, count(*) AS n_items
+    FROM dated a ANTI JOIN {trades(NEWEST_ITEMS)} b ON {_same(TRADE_COLUMNS)} GROUP BY ALL"""
+
+REGION_MONTH_HEALTH = f"""
+    WITH counts AS (
+        SELECT sgg_code, year, month, count(*) AS n
+        FROM {deals("sgg_code IS NOT NULL")} GROUP BY ALL),
+    grid AS (
+        SELECT sgg_code, year, month, total, national
+        FROM (SELECT sgg_code, min(year * 12 + month) AS first, max(year * 12 + month) AS last,
+                sum(n) AS total FROM counts GROUP BY ALL)
+        JOIN (SELECT year, month, sum(n) AS national FROM counts GROUP BY ALL)
+            ON year * 12 + month BETWEEN first AND last)
+    SELECT *, n_deals < expected_deals / 2 AND sqrt(expected_deals) - sqrt(n_deals) > 2 AS is_thin
+    FROM (
+        SELECT sgg_code, year, month, coalesce(n, 0) AS n_deals,
+            total / sum(national) OVER (PARTITION BY sgg_code) * national AS expected_deals
+        FROM grid LEFT JOIN counts USING (sgg_code, year, month))"""
+
 PARTITION_HEALTH = f"""
     SELECT year, month, count(*) AS n_rows, count(*) - count(DISTINCT row({CURATED})) AS n_repeats,
         count(*) FILTER (deal_date IS NULL OR year IS NULL OR month IS NULL
@@ -309,6 +330,22 @@ DIRECT_DISCOUNT = f"""
         sum(n)::BIGINT AS n_brokered, exp(sum(gaps) / sum(direct)) AS price_ratio
     FROM cells GROUP BY ALL"""
 
+_USUAL_VALUES = ", ".join(
+    f"""(SELECT {column} FROM listed b WHERE {_same(["complex_code", "lawd_cd"])}
+        GROUP BY {column} ORDER BY count({column}) DESC, {column} LIMIT 1) AS {column}"""
+    for column in ("apt_name", "umd_name", "lot_no", "build_year")
+)
+NUMBERED_COMPLEXES = f"""
+    WITH listed AS MATERIALIZED (
+        SELECT *, {text("aptseq")} AS complex_code, {text("jibun")} AS lot_no,
+            {whole("buildyear")} AS build_year
+        FROM {cleaned(NEWEST_ITEMS)})
+    SELECT complex_code, lawd_cd, {_USUAL_VALUES}, n_items, top_floor, first_date, last_date
+    FROM (
+        SELECT complex_code, lawd_cd, count(*) AS n_items, max(floor_no) AS top_floor,
+            min(deal_date) AS first_date, max(deal_date) AS last_date
+        FROM listed WHERE complex_code IS NOT NULL GROUP BY ALL) a"""
+
 BUYER_KINDS = f"""
     SELECT *, n_items / sum(n_items) OVER (PARTITION BY deal_ymd, lawd_cd) AS share FROM (
         SELECT deal_ymd, lawd_cd, {text("(item ->> 'buyerGbn')")} AS buyer_kind,

@@ -1,4 +1,4 @@
-"""Who buys and on what terms, from item fields that the curated table drops."""
+"""What is sold, who buys and on what terms, from item fields that the curated table drops."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,21 +7,46 @@ from deedmill.functions.deals import (
     BROKERED_DEAL,
     DIRECT_DEAL,
     is_cancelled,
+    known,
     measurable,
     size_class,
     unit_price,
     usable_amount,
 )
 from deedmill.functions.parsing import short_date, text
-from deedmill.operators.cleaning import accepted
+from deedmill.operators.cleaning import DETAIL_SPEC, accepted, clean, spec_columns
 from deedmill.operators.documents import document_items, parse_documents
 from deedmill.schemas import COMPLEX, ITEM_FIELDS, REGION_MONTH, SERIES, text_struct
 
+_ATTRIBUTES = ["apt_name", "umd_name", "lot_no", "build_year"]
+
 
 def _series_items(items: DataFrame) -> DataFrame:
     return accepted(items).where(measurable(*COMPLEX)).withColumn("size_class", size_class())
 
 
+def complexes(items: DataFrame) -> DataFrame:
+    """One row per complex number of a region, as a dimension table for reports and searches.
+
+    Listings disagree through slips and blanks, so each attribute is its most frequent value, and
+    of equally frequent ones the lowest.
+    """
+    details = [rule for rule in DETAIL_SPEC if rule.target in ("complex_code", *_ATTRIBUTES)]
+    return (
+        clean(items)
+        .select("*", *spec_columns(details))
+        .where(known("complex_code"))
+        .groupBy("complex_code", "lawd_cd")
+        .agg(
+            *[F.mode(column, deterministic=True).alias(column) for column in _ATTRIBUTES],
+            F.count("*").alias("n_items"),
+            F.max("floor_no").alias("top_floor"),
+            F.min("deal_date").alias("first_date"),
+            F.max("deal_date").alias("last_date"),
+        )
+    )
+
+
 def buyers(documents: DataFrame) -> DataFrame:
     """Per region-month and kind of buyer, the listed sales, their amounts and their share.
 

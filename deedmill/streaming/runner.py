@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmill.lake import Lake
-from deedmill.session import session_options
+from deedmill.session import session_options, tuned
 from deedmill.sources.folders import Folder
 from deedmill.workspace import new_folder
 
@@ -58,7 +58,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.lake.records}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        with session_options(self.lake.spark, self.options):
+        with tuned(self.lake.spark), session_options(self.lake.spark, self.options):
             return query.start()
 
 
@@ -71,7 +71,8 @@ def replay(job: StreamingJob, rows: DataFrame, row_id: str, deliveries: int = 3)
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
     dealt = rows.select(*job.columns, F.pmod(F.xxhash64(row_id), deliveries).alias("delivery"))
-    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
+    with tuned(spark):
+        dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
     for delivery in range(deliveries):
         if folder.has(f"waiting/delivery={delivery}"):
             folder.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")

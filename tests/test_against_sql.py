@@ -51,6 +51,8 @@ SQL = {
     reports.discover_item_fields: reports_sql.ITEM_FIELDS_BY_MONTH,
     reports.field_quality_profile: reports_sql.FIELD_PROFILE,
     reports.dedup_merged_sales: reports_sql.MERGED_SALES,
+    reports.quarantine_losses: reports_sql.LOST_STRAYS,
+    reports.thin_region_months: reports_sql.REGION_MONTH_HEALTH,
     reports.validate_curated_table: reports_sql.PARTITION_HEALTH,
     reports.reconcile_layers: reports_sql.LAYER_DIFFERENCES,
     reports.restatement_diff: reports_sql.PENDING_CHANGES,
@@ -65,6 +67,7 @@ SQL = {
     reports.cancellation_rates: reports_sql.CANCELLATIONS,
     reports.cancelled_record_highs: reports_sql.CANCELLED_RECORDS,
     reports.direct_deal_discount: reports_sql.DIRECT_DISCOUNT,
+    reports.complex_directory: reports_sql.NUMBERED_COMPLEXES,
     reports.buyer_mix: reports_sql.BUYER_KINDS,
     reports.catalog_month_query: reports_sql.SEARCHED_DEALS,
     reports.monthly_region_summary: reports_sql.REGION_SUMMARY,

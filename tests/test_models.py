@@ -15,7 +15,7 @@ from deedmill.schemas import COMPLEX, DISTRICT, TRADE_COLUMNS
 from deedmill.sources.inputs import read_input
 from tests import feed
 from tests.compare import assert_same_rows, run_sql
-from tests.feed import trade
+from tests.feed import MONTH, trade
 
 MEASURABLE = """
     FROM curated_trades WHERE sgg_code IS NOT NULL AND deal_date IS NOT NULL
@@ -176,6 +176,23 @@ def test_a_steady_market_is_forecast_as_steady_whatever_comes_later(spark):
     assert_same_rows(forecast, expected)
 
 
+def test_a_nowcast_grows_a_count_as_counts_grew_in_earlier_months(spark):
+    # April doubles from the 1st to the 21st of May. Its reload in June comes after it has closed.
+    april = [feed.listing(day, "202504") for day in (-31, -11, -11, 5, 5, 5)]
+    may = [feed.listing(day) for day in (0, 0, 0, 9, 9, 9, 9)]
+    items = feed.frame(spark, "raw_items", [*april, *may, feed.listing(0, "none")])
+    assert_same_rows(
+        volume.nowcast_items(items).drop("lawd_cd", "fetched_at"),
+        [("202504", 1, 1.0, 2), ("202504", 2, 2.0, 2), (MONTH, 3, 6.0, 4), (MONTH, 4, 4.0, 4)],
+    )
+
+
+def test_the_nowcast_beats_taking_the_count_as_final(spark, large_dir):
+    nowcast = queries.volume_nowcast(spark, large_dir).toPandas()
+    errors = nowcast[["expected_items", "n_items"]].sub(nowcast.closing_items, axis=0).abs().sum()
+    assert errors.expected_items < 0.7 * errors.n_items
+
+
 def test_every_recent_item_gets_a_probability(spark, data_dir):
     scored = queries.cancellation_risk(spark, data_dir).toArrow()
     recent = f"""SELECT item_id, trim(cdealtype, ' ') IS NOT DISTINCT FROM 'O'
