@@ -18,8 +18,10 @@ from deedmill.plans import daily, maintenance, refresh, reload, summary
 from deedmill.plans import queries as job_queries
 from deedmill.reports import queries as report_queries
 from deedmill.reports.inspection import inspect_lake
+from deedmill.reports.serving import panels
 from deedmill.session import build_session
 from deedmill.sources.catalog import publish
+from deedmill.sources.partitioned import write_partitioned
 from deedmill.sources.service import Service
 from deedmill.streaming import queries as stream_queries
 from deedmill.streaming.requests import FetchHealth, PageCompleteness
@@ -59,6 +61,13 @@ def _service(args: argparse.Namespace) -> Service:
     return Service(args.url, os.environ[KEY_VARIABLE], connections=args.connections)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the month before the run date and replace it in the curated table."""
     lake, service, regions = _lake(spark, args), _service(args), _regions(spark, args)
@@ -110,6 +119,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish(_lake(spark, args).trades, args.name)
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the curated table and store the series for the dashboards in the lake."""
+    lake = _lake(spark, args)
+    publish(lake.trades, args.name)
+    write_partitioned(panels(spark, args.name), f"{lake.records}/dashboard_panels", ["level"])
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a range of months in the raw zone and the curated table; fail on any finding."""
     lake, months = _lake(spark, args), month_range(args.first, args.last)
@@ -125,11 +141,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, a model or a trial of a job on a folder of tables, such as a lake."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.tables), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement in which the curated table is called trades."""
+    _lake(spark, args).trades.read().createOrReplaceTempView("trades")
+    _deliver(spark.sql(args.statement), args)
 
 
 def _month(key: str) -> str:
@@ -154,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     span.add_argument("last", type=_month, help="the last month, as YYYYMM")
     emptying = argparse.ArgumentParser(add_help=False)
     emptying.add_argument("--allow-empty", action="store_true", help="let no rows clear the month")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", help="a new folder for the result; without it, 20 rows are shown")
 
     parser = argparse.ArgumentParser(
         prog="deedmill",
@@ -185,19 +205,20 @@ def _parser() -> argparse.ArgumentParser:
     for upkeep in (_rebuild, _repair, _compact, _summarise):
         command(upkeep, lake)
     command(_check, listed, span)
-    command(_publish, lake).add_argument("name")
+    for serve in (_publish, _dashboard):
+        command(serve, lake).add_argument("name", help="the table's name in the catalog")
+    command(_sql, lake, output).add_argument("statement")
 
     stream = command(_stream, lake)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or the like")
 
-    query = command(_query)
+    query = command(_query, output)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
     query.add_argument("tables")
-    query.add_argument("--out", help="a new folder for the result; without it, rows are shown")
     return parser
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.operators.joins import as_lookup, join_lookup, join_on
+from deedmill.workspace import measured_checkpoint
 
 # The session option that sets above how many rows a group counts as hot, and its default.
 GROUP_OPTION = "spark.deedmill.groupRows"
@@ -50,8 +51,9 @@ def _narrow(rows: DataFrame, keys: Sequence[str], name: str, ranges: DataFrame)
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """The keys of the groups above the limit, and the passes that narrow the largest enough."""
     limit = int(rows.sparkSession.conf.get(GROUP_OPTION, str(GROUP_ROWS)))
-    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    n_inside, passes = hot.agg(F.max("count")).first()[0] or 0, 0
+    sizes = rows.groupBy(*keys).count()
+    hot, largest = measured_checkpoint(sizes.where(F.col("count") > limit), F.max("count"))
+    n_inside, passes = largest or 0, 0
     while n_inside > limit:
         n_inside, passes = n_inside * _STEPS_KEPT // _STEPS, passes + 1
     return hot.select(*keys), passes

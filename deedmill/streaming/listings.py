@@ -11,6 +11,7 @@ from deedmill.operators.cleaning import clean, dated_within_month
 from deedmill.operators.joins import as_lookup, join_on
 from deedmill.operators.versions import latest_versions
 from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
+from deedmill.session import together
 from deedmill.sources.partitioned import Partition
 from deedmill.workspace import measured_checkpoint
 
@@ -37,7 +38,7 @@ class Listings:
     def merge(
         self, batch: DataFrame, to_items: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> tuple[DataFrame, set[Partition]]:
-        """Take in a batch; return the current trades of the months it touches, and those months.
+        """Take in a batch; return the current trades of the months it changes, and those months.
 
         ``to_items`` turns rows of the batch into text items, at least one for each version.
         """
@@ -56,10 +57,14 @@ class Listings:
         trade = F.inline_outer(F.array(F.when(dated_within_month(), F.struct(*TRADE_COLUMNS))))
         filed = latest.select(*self.version, F.struct(*MONTH_COLUMNS).alias("listed_for"))
         items = clean(to_items(join_on(batch, filed, self.version)))
-        self.table.append(items.select(*self.version, trade, "listed_for.*"))
-        if months and latest.agg(F.avg("n_versions")).first()[0] > MAX_VERSIONS:
+        changed, n_versions = together(
+            batch.sparkSession,
+            lambda: self.table.append(items.select(*self.version, trade, "listed_for.*")),
+            lambda: latest.agg(F.avg("n_versions")).first()[0],
+        )
+        if changed and n_versions > MAX_VERSIONS:
             self.table.rewrite(months, current)
-        return current(self.table.read(months)).where("deal_date IS NOT NULL"), months
+        return current(self.table.read(changed)).where("deal_date IS NOT NULL"), changed
 
     def _arrivals(self, batch: DataFrame) -> tuple[DataFrame, set[Partition]]:
         """The batch's latest versions and their months. A key that names no month has no trades."""

@@ -1,5 +1,8 @@
 """Streaming jobs over the log of requests to the service."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,17 @@ _WINDOWS = """
 """
 
 
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's own deduplication shuffles every copy."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 class PageCompleteness(StreamingJob):
     """Tells for each region-month which complete fetch is ready to land.
 
@@ -75,6 +89,7 @@ class FetchHealth(StreamingJob):
         self.windows = lake.table("fetch_health", _WINDOWS, ["year"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        stream = _without_nearby_copies(stream)
         if self.lateness:
             stream = stream.withWatermark("fetched_at", self.lateness)
         return (

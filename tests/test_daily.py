@@ -4,7 +4,11 @@ The address, the key and all answers are made up for the tests. Nothing leaves t
 """
 
 import datetime
+import io
+import urllib.error
 import urllib.parse
+import urllib.request
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +17,7 @@ from deedmill.plans import daily, summary
 from deedmill.plans.reload import EmptyReloadError
 from deedmill.reports import queries as reports
 from deedmill.sources.inputs import read_input
-from deedmill.sources.service import Service
+from deedmill.sources.service import Service, http_get
 from tests import feed
 from tests.compare import assert_same_rows, assert_trades
 from tests.feed import MONTH, REGION, item, page, trade
@@ -58,6 +62,14 @@ def test_a_page_is_asked_for_at_most_five_times():
     assert service.key not in repr(service)
 
 
+def test_a_refusal_is_an_answer_and_not_an_error(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO("한도".encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert http_get("https://service.invalid/trades", 1) == (429, "한도")
+
+
 def test_a_region_that_fails_keeps_its_sales_while_the_others_are_replaced(spark, lake):
     regions = _regions(spark, REGION, "01120")
     daily.run_daily(lake, _service({REGION: 5, "01120": 1}), regions, RUN_DATE)
@@ -113,9 +125,14 @@ def test_commands_work_on_one_lake(spark, lake, tmp_path):
     with pytest.raises(SystemExit, match="found 1 missing_documents;"):
         cli.main(["check", "202504", MONTH, f"@{settings}"])
     cli.main(["publish", "command_line_trades", *at_lake])
+    cli.main(["dashboard", "command_line_trades", *at_lake])
+    cli.main(["sql", "SELECT * FROM trades", "--out", str(tmp_path / "all"), *at_lake])
     cli.main(["query", "top_deals", lake.records, "--out", str(tmp_path / "top")])
 
     assert_same_rows(spark.table("command_line_trades"), [trade().values()])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "all")), [trade().values()])
+    turnover = lake.recorded("dashboard_panels").where("panel = 'turnover' AND level = 'nation'")
+    assert_same_rows(turnover.select("value"), [(41_250.0,)])
     top = spark.read.parquet(str(tmp_path / "top"))
     assert_same_rows(top.select("sgg_code", "place", "deal_amount"), [(REGION, 1, 41_250)])
 
@@ -127,3 +144,8 @@ def test_a_bad_month_or_a_missing_key_stops_a_command_at_once(lake, command, mon
     monkeypatch.delenv(cli.KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
         cli.main([*command, "--lake", lake.records])
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert [name for name in cli.QUERIES if f"| `{name}` |" not in listed] == []

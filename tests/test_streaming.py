@@ -42,8 +42,10 @@ def test_only_the_latest_upload_counts_even_if_it_is_unreadable(lake, deliver):
     job = RestateDocuments(lake)
     new = upload(document([item(), item()]), landed_at=at(1))
     assert_same_rows(deliver(job, "raw_documents", new), [trade().values()])
+    files = feed.data_files(lake.curated)
     late = upload(document([item(floor="9")]), landed_at=at(0))
     assert_same_rows(deliver(job, "raw_documents", late), [trade().values()])
+    assert feed.data_files(lake.curated) == files
     assert deliver(job, "raw_documents", upload('""', landed_at=at(2))).isEmpty()
 
 
