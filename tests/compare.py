@@ -1,10 +1,8 @@
 """Comparing results as multisets of rows, and running SQL on the same tables with DuckDB."""
 
 import datetime
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,9 +26,7 @@ AS_IF_LARGE = {
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

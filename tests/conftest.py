@@ -17,7 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -1,6 +1,7 @@
 """Every query with one right answer, against plain SQL that DuckDB runs on the same tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -91,23 +92,41 @@ SQL = {
 }
 
 
-def _name(query) -> str:
-    return query.__name__
+def on_sample_tables(spark, data_dir, query):
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, SQL[query], data_dir)
 
 
-@pytest.mark.parametrize("query", SQL, ids=_name)
-def test_on_sample_tables(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, SQL[query], sample_dir)
+def on_odd_tables_with_the_plans_of_a_large_run(spark, data_dir, query):
+    session = spark.newSession()
+    with session_options(session, AS_IF_LARGE):
+        assert_matches_sql(query(session, data_dir), SQL[query], data_dir)
+
+
+def on_empty_tables(spark, data_dir, query):
+    assert query(spark, data_dir).isEmpty()
+
+
+CHECKS = [
+    *[(on_sample_tables, "sample_dir", query) for query in SQL],
+    *[(on_odd_tables_with_the_plans_of_a_large_run, "odd_dir", query) for query in SQL],
+    *[(on_empty_tables, "empty_dir", query) for query in QUERIES.values()],
+]
 
 
-@pytest.mark.parametrize("query", SQL, ids=_name)
-def test_on_odd_tables_with_the_plans_of_a_large_run(spark, odd_dir, query):
-    with session_options(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected checks, running side by side, since a small job leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool, futures = ThreadPoolExecutor(6), {}
+    for check in (test.callspec.params["check"] for test in tests):
+        run, tables, query = check
+        futures[check] = pool.submit(run, spark, request.getfixturevalue(tables), query)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES.values(), ids=_name)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("check", CHECKS, ids=lambda check: f"{check[2].__name__}-{check[1]}")
+def test_query(started, check):
+    started[check].result()
