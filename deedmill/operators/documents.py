@@ -1,8 +1,8 @@
 """Reading the raw zone's JSON documents.
 
-The item list is an array, a single object or missing, depending on the number of sales. A body
-is therefore parsed once into a variant, which keeps the JSON types apart, and then cast to the
-declared item schema.
+The item list is an array, a single object or missing, depending on the number of sales. The usual
+document, with an array, is read straight into the declared schema. Any other is parsed into a
+variant, which is slower but keeps the JSON types apart, and then cast to that schema.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +13,39 @@ from deedmill.schemas import ITEM, REGION_MONTH
 
 UNREADABLE = "unreadable"
 
-_END = "end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 _VARIANT_BYTES = 128 * 1024 * 1024
 
 
-def _strict_json(body: Column) -> Column:
-    """``[body, end mark]`` as a variant.
+def _sealed() -> Column:
+    """The ``body`` and an end mark, as the two ``parts`` of one JSON text.
 
     Spark stops reading after the first JSON value, so only the mark in second place shows that
-    the body was valid as a whole. A body too large for a variant is an error, not a damaged file.
+    the body was valid as a whole.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return F.concat(F.lit('{"parts":['), "body", F.lit(',{"_end":true}]}'))
+
+
+def _usual_body(item_type: str) -> Column:
+    """``response.body`` of a document that is valid and fits the declared schema, else null."""
+    body = f"struct<totalCount: string, items: struct<item: array<{item_type}>>>"
+    schema = f"parts array<struct<response: struct<body: {body}>, _end: boolean>>, _misfit string"
+    fitting = F.filter(
+        F.array(F.from_json(_sealed(), schema, _STRICT)),
+        lambda read: read["_misfit"].isNull() & F.get(read["parts"], 1)["_end"],
+    )
+    return F.get(F.get(fitting, 0)["parts"], 0)["response"]["body"]
+
+
+def _as_variant() -> Column:
+    """A document of any shape. One too large for a variant is an error, not a damaged file."""
     too_large = F.raise_error("a raw document of over 128 MiB cannot be read; land it in parts")
-    return F.coalesce(parsed, F.when(F.octet_length(body) > _VARIANT_BYTES, too_large))
+    parsed = F.try_parse_json(_sealed())
+    return F.coalesce(parsed, F.when(F.octet_length("body") > _VARIANT_BYTES, too_large))
 
 
 def parse_documents(documents: DataFrame, item_type: str = ITEM) -> DataFrame:
@@ -34,27 +54,32 @@ def parse_documents(documents: DataFrame, item_type: str = ITEM) -> DataFrame:
     The shape is ``array``, ``object`` or ``empty`` after the item list, or ``unreadable`` if the
     body is not valid JSON with an object at ``response.body``. ``items`` is never null.
     """
+
+    def unusual(path: str, kind: str) -> Column:
+        whole = F.try_variant_get("unusual", "$.parts[1]._end", "boolean")
+        return F.when(whole, F.try_variant_get("unusual", f"$.parts[0].response.body{path}", kind))
+
     kept = [column for column in documents.columns if column != "body"]
-    item_path = "$[0].response.body.items.item"
+    head = F.coalesce(F.col("usual").dropFields("items"), unusual("", "struct<totalCount: string>"))
     content = F.struct(
-        F.try_variant_get("json", "$[0].response.body", "struct<totalCount: string>").alias("body"),
-        F.try_variant_get("json", item_path, f"array<{item_type}>").alias("many"),
-        F.try_variant_get("json", item_path, item_type).alias("one"),
+        head.alias("head"),
+        F.coalesce("usual.items.item", unusual(".items.item", f"array<{item_type}>")).alias("many"),
+        unusual(".items.item", item_type).alias("one"),
     )
-    whole = F.try_variant_get("json", "$[1]", "string") == _END
     shape = (
-        F.when(F.isnull("body"), UNREADABLE)
+        F.when(F.isnull("head"), UNREADABLE)
         .when(F.array_size("many") > 0, "array")
         .when(F.isnotnull("one"), "object")
         .otherwise("empty")
     )
     return (
-        documents.select(*kept, once(_strict_json(F.col("body"))).alias("json"))
-        .select(*kept, F.inline_outer(F.array(F.when(whole, content))))
+        documents.withColumn("usual", once(_usual_body(item_type)))
+        .withColumn("unusual", once(F.when(F.isnull("usual"), _as_variant())))
+        .select(*kept, F.inline_outer(F.array(content)))
         .select(
             *kept,
             shape.alias("shape"),
-            whole_number(F.col("body.totalCount")).alias("total_count"),
+            whole_number(F.col("head.totalCount")).alias("total_count"),
             F.array_compact(F.coalesce("many", F.array("one"))).alias("items"),
         )
     )

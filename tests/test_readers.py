@@ -1,9 +1,11 @@
 """XML pages and JSON documents of every shape. All are made up, and some corrupted on purpose."""
 
 import json
+import random
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
+import pytest
 
 from deedmill.operators import documents, pages, queries
 from tests import feed
@@ -44,6 +46,26 @@ PAGES = [
 ]
 
 
+def _damaged(text: str, pieces: list[str], n_copies: int = 3_000) -> list[str]:
+    """Copies of a text, in each of which a few characters give way to one of the pieces."""
+    rng = random.Random(1)
+    places = [rng.randrange(len(text) + 1) for _ in range(n_copies)]
+    return [
+        text[:place] + rng.choice(pieces) + text[place + rng.choice([0, 0, 1, 2, 7]) :]
+        for place in places
+    ]
+
+
+DAMAGED_PAGES = _damaged(
+    _page(f"{ITEM}<item><floor>1</floor><note>x &amp; y</note></item>"),
+    ["", "", " ", "x", "<", ">", "&", "/", "\x01", "]]>", "<b/>", "<!---->", "<item/>", "</item>"],
+)
+DAMAGED_DOCUMENTS = _damaged(
+    '{"response": {"head": {"a": "b"}, "body": {"items": {"item": [{"aptNm": "a"}, {"n": ""}]}}}}',
+    ["", "", " ", "x", ",", ":", "\\", "\n", *"[]{}'\"", "null", "{},", '"a":1,', '"x",', "/**/"],
+)
+
+
 def _root(xml: str) -> ElementTree.Element | None:
     try:
         return ElementTree.fromstring(xml)
@@ -51,20 +73,28 @@ def _root(xml: str) -> ElementTree.Element | None:
         return None
 
 
+def _content(field: ElementTree.Element | None) -> str | None:
+    """A field's trimmed text. Elements within a field are kept as part of that text."""
+    if field is None:
+        return None
+    inner = [ElementTree.tostring(child, "unicode", short_empty_elements=False) for child in field]
+    return "".join([field.text or "", *inner]).strip(" \t\r\n") or None
+
+
 def _requests(spark, bodies):
     rows = [feed.request(body, request_id=number) for number, body in enumerate(bodies)]
     return feed.frame(spark, "api_pages", rows)
 
 
-def test_page_items_are_those_of_a_strict_xml_parser(spark):
-    fields = ("aptNm", "floor")
+@pytest.mark.parametrize("bodies", [PAGES, DAMAGED_PAGES], ids=["odd", "damaged"])
+def test_page_items_are_those_of_a_strict_xml_parser(spark, bodies):
     expected = [
-        (number, place, *[item.findtext(field, "").strip(" \t\r\n") or None for field in fields])
-        for number, root in enumerate(map(_root, PAGES))
+        (number, place, _content(item.find("aptNm")), _content(item.find("floor")))
+        for number, root in enumerate(map(_root, bodies))
         if root is not None and root.tag == "response"
         for place, item in enumerate(root.findall("body/items/item"), start=1)
     ]
-    items = pages.page_items(pages.parse_pages(_requests(spark, PAGES)))
+    items = pages.page_items(pages.parse_pages(_requests(spark, bodies)))
     assert_same_rows(items.select("request_id", "item_no", "aptnm", "floor"), expected)
 
 
@@ -134,3 +164,27 @@ def test_documents_of_every_shape(spark):
     parsed = documents.parse_documents(feed.frame(spark, "raw_documents", uploads))
     found = parsed.select("upload_id", "shape", "items.aptNm")
     assert_same_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
+def _member(value, *path: str):
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def _names(document: str) -> list | None:
+    try:
+        body = _member(json.loads(document), "response", "body")
+    except ValueError:
+        return None
+    listed = _member(body, "items", "item")
+    items = listed if isinstance(listed, list) else [listed]
+    names = [item.get("aptNm") for item in items if isinstance(item, dict)]
+    return names if isinstance(body, dict) else None
+
+
+def test_document_items_are_those_of_a_strict_json_parser(spark):
+    uploads = [feed.upload(body, upload_id=n) for n, body in enumerate(DAMAGED_DOCUMENTS)]
+    parsed = documents.parse_documents(feed.frame(spark, "raw_documents", uploads))
+    found = parsed.selectExpr("upload_id", "if(shape = 'unreadable', NULL, items.aptNm)")
+    assert_same_rows(found, enumerate(map(_names, DAMAGED_DOCUMENTS)))
