@@ -79,28 +79,33 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect and replace a range of months, from the service or from logged pages."""
     lake, regions = _lake(spark, args), _regions(spark, args)
+    months = month_range(args.first, args.last)
     if args.pages:
         requests = spark.read.schema(schemas.REQUESTS).parquet(args.pages)
-        refresh.backfill(lake, args.first, args.last, requests, regions)
+        refresh.refresh_months(lake, months, requests, regions)
+        summary.summarise_months(lake, months)
     else:
-        daily.run_months(lake, _service(args), regions, month_range(args.first, args.last))
+        daily.run_months(lake, _service(args), regions, months)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one month by what the raw zone holds for it."""
     lake = _lake(spark, args)
     reload.restate(lake, args.month, lake.zone.read([args.month]), args.allow_empty)
+    summary.summarise_months(lake, [args.month])
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the curated table anew. Months that have no raw documents are gone afterwards."""
     lake = _lake(spark, args)
     reload.rebuild(lake, lake.zone.read())
+    _summarise(spark, args)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the curated table's repeated rows and refile its misplaced ones."""
     maintenance.repair_table(_lake(spark, args).trades)
+    _summarise(spark, args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

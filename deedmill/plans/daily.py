@@ -8,12 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.months import month_before, parse_month
+from deedmill.functions.months import month_before
 from deedmill.lake import Lake
 from deedmill.plans.collect import log_snapshots
 from deedmill.plans.fetch import fetch_months
 from deedmill.plans.refresh import refresh_month, refresh_months
-from deedmill.plans.summary import refresh_summary
+from deedmill.plans.summary import summarise_months
 from deedmill.sources.service import Service
 
 
@@ -48,11 +48,6 @@ def _fetch(
     return requests
 
 
-def _summarise(lake: Lake, months: Sequence[str]) -> None:
-    partitions = [parse_month(month) for month in months]
-    refresh_summary(lake, lake.trades.read(partitions), partitions)
-
-
 def run_daily(
     lake: Lake,
     service: Service,
@@ -71,7 +66,7 @@ def run_daily(
     with logged_run(lake, run_date) as run_id:
         requests = _fetch(lake, service, regions, [month], run_id)
         outcome = refresh_month(lake, month, requests, regions, allow_empty)
-        _summarise(lake, [month])
+        summarise_months(lake, [month])
         if keep_history:
             log_snapshots(lake, outcome, [month])
 
@@ -80,4 +75,4 @@ def run_months(lake: Lake, service: Service, regions: DataFrame, months: Sequenc
     """Fetch and replace several months in one manual run."""
     with logged_run(lake) as run_id:
         refresh_months(lake, months, _fetch(lake, service, regions, months, run_id), regions)
-        _summarise(lake, months)
+        summarise_months(lake, months)

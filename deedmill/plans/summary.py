@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.months import parse_month
 from deedmill.lake import Lake
 from deedmill.schemas import MONTH_COLUMNS
 from deedmill.sources.partitioned import Partition, PartitionedTable
@@ -37,3 +38,9 @@ def build_summary(lake: Lake, trades: DataFrame) -> None:
 def refresh_summary(lake: Lake, reloaded: DataFrame, emptied: Iterable[Partition] = ()) -> None:
     """Replace the months that occur in the ``reloaded`` trades and drop the ``emptied`` ones."""
     summary_table(lake).replace(_summarise(reloaded, refreshed=True), emptied)
+
+
+def summarise_months(lake: Lake, months: Iterable[str]) -> None:
+    """Bring the summary of the given ``YYYYMM`` months up to date with the curated table."""
+    partitions = [parse_month(month) for month in months]
+    refresh_summary(lake, lake.trades.read(partitions), partitions)

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame
 
 from deedmill.functions.months import parse_month, span_name
 from deedmill.lake import Lake
-from deedmill.operators.documents import document_status, is_unsound, parse_documents
+from deedmill.operators.cleaning import accepted
+from deedmill.operators.documents import (
+    document_items,
+    document_status,
+    is_unsound,
+    parse_documents,
+)
 from deedmill.operators.fetches import region_months
-from deedmill.reports.quality import partition_health, reconcile
-from deedmill.schemas import COUNTED_ITEM, REGION_MONTH
+from deedmill.reports.quality import partition_health
+from deedmill.reports.revisions import pending_changes
+from deedmill.schemas import COUNTED_ITEM, MONTH_COLUMNS, REGION_MONTH
 from deedmill.session import together
 from deedmill.workspace import checkpoint
 
@@ -23,11 +30,12 @@ def inspect_lake(lake: Lake, regions: DataFrame, months: Sequence[str]) -> dict[
     """
     documents, trades = lake.zone.read(months), lake.trades.read(map(parse_month, months))
     status = checkpoint(document_status(parse_documents(documents, COUNTED_ITEM)))
+    changes = pending_changes(accepted(document_items(parse_documents(documents))), trades)
     damaged = "is_thin OR n_repeats > 0 OR n_misplaced > 0"
     findings = {
         "missing_documents": region_months(regions, months).join(status, REGION_MONTH, "left_anti"),
         "unsound_documents": status.where(is_unsound()),
-        "out_of_sync": reconcile(documents, trades).where("NOT in_sync"),
+        "out_of_sync": changes.groupBy(*MONTH_COLUMNS, "sgg_code").count(),
         "damaged_partitions": partition_health(trades, regions).where(damaged),
     }
     steps = [partial(lake.record, name, span_name(months), rows) for name, rows in findings.items()]

@@ -17,11 +17,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[8,2]",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -117,6 +117,7 @@ def test_commands_work_on_one_lake(spark, lake, tmp_path):
     source = ["--regions", str(regions), "--pages", f"{logged}/api_pages.parquet"]
 
     cli.main(["backfill", "202504", MONTH, *source, *at_lake])
+    assert_same_rows(summary.summary_table(lake).read().select("n_deals"), [(1,)])
     for command in (["restate", MONTH], ["rebuild"], ["repair"], ["compact"], ["summarise"]):
         cli.main([*command, *at_lake])
     settings = tmp_path / "lake.args"

@@ -175,3 +175,11 @@ def test_an_inspection_finds_what_needs_collecting_restating_or_repairing(filled
         "damaged_partitions": 1,
     }
     assert_same_rows(filled.recorded("damaged_partitions").select("month", "n_repeats"), [(4, 1)])
+
+
+def test_an_inspection_finds_nothing_after_a_reload(filled):
+    listed = [item(), item(sggCd="09999"), item(dealMonth="4"), item(dealDay="")]
+    filled.zone.put(_uploads(filled, upload(document(listed))))
+    reload.restate(filled, MONTH, filled.zone.read([MONTH]))
+    regions = feed.frame(filled.spark, "regions", [{"lawd_cd": REGION}])
+    assert not any(inspect_lake(filled, regions, [MONTH]).values())
