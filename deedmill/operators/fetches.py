@@ -213,6 +213,7 @@ def missing_pages(requests: DataFrame) -> DataFrame:
         _extents(log)
         .selectExpr(*FETCH, "bigint(coalesce(last_page, 1)) AS last_page")
         .selectExpr("*", f"explode(sequence(1, last_page, {_BLOCK_PAGES})) AS first_page")
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, *FETCH, "first_page")
         .selectExpr("*", f"int(least(first_page + {_BLOCK_PAGES - 1}, last_page)) AS block_end")
         .selectExpr(*FETCH, "explode(sequence(int(first_page), block_end)) AS page_no")
     )

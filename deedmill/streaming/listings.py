@@ -42,6 +42,7 @@ class Listings:
 
         ``to_items`` turns rows of the batch into text items, at least one for each version.
         """
+        self.table.recover()
         arrived, months = self._arrivals(batch)
         known = self.table.read(months).select(*arrived.columns).union(arrived).distinct()
         latest = as_lookup(

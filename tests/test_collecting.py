@@ -2,14 +2,17 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from deedmill.operators import fetches
 from deedmill.operators.documents import document_items, document_status, parse_documents
 from deedmill.plans.collect import collect
+from deedmill.session import session_options
+from deedmill.sources import raw_zone
 from tests import feed
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.feed import MONTH, REGION, at, item, page, request
 
 DOCUMENT = f"apartment_trade/deal_ymd={MONTH}/lawd_cd={REGION}/apt_trade_{MONTH}_{REGION}.json"
@@ -108,6 +111,15 @@ def test_an_oversized_region_is_landed_in_parts_that_a_later_fetch_supersedes(la
     assert _landed_names(lake) == "xy"
 
 
+def test_only_documents_with_parts_are_opened_to_find_their_parts(lake, monkeypatch):
+    _collect(lake, [*_fetch("abcde"), *_fetch("x", lawd_cd="2")], [REGION, "2"], items_per_part=4)
+    join = Mock(wraps=raw_zone.join_lookup)
+    monkeypatch.setattr(raw_zone, "join_lookup", join)
+    assert _landed_names(lake) == "abcdex"
+    with session_options(lake.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "dynamicpruningexpression(coalesce(lawd_cd" in plan_of(join.call_args.args[1])
+
+
 def test_a_failed_landing_fails_the_job(lake):
     Path(lake.raw).mkdir(parents=True)
     Path(lake.raw, "apartment_trade").write_text("a file where the folder should be")

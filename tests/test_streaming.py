@@ -72,6 +72,23 @@ def test_displaced_snapshots_are_dropped_once_they_pile_up(lake, deliver, monkey
     assert_same_rows(job.listings.table.read().select("fetched_at").distinct(), [(at(1),)])
 
 
+def test_a_stop_while_dropping_displaced_snapshots_loses_no_region(spark, lake, monkeypatch):
+    monkeypatch.setattr(listings, "MAX_VERSIONS", 1)
+    job = DailyVolume(lake)
+    job.apply(feed.frame(spark, "raw_items", [listing(0), listing(0, lawd_cd="01120")]))
+    state, batch = job.listings.table, feed.frame(spark, "raw_items", [listing(1)])
+
+    def stop_in_the_swap(*_):
+        state.folder.move("year=2025", "_lost")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(state, "_replace", stop_in_the_swap)
+        job.apply(batch)
+    job.apply(batch)
+    assert_same_rows(job.result().select("lawd_cd", "n_deals"), [(REGION, 1), ("01120", 1)])
+
+
 def test_a_fetch_is_ready_once_its_last_missing_page_arrives(lake, deliver):
     job = PageCompleteness(lake)
     second = request(page([item()], 3, 2), page_no=2)
