@@ -43,6 +43,10 @@ class Folder:
         if self.has(target) or not self._files.rename(self._child(name), self._child(target)):
             raise OSError(f"cannot move {self.path(name)} to {self.path(target)}")
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this run has made removed when the application ends."""
+        self._files.deleteOnExit(self._location)
+
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """A new subfolder that is removed if the block succeeds and kept if it fails."""
