@@ -1,10 +1,11 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from deedmill.workspace import measured_checkpoint
 
@@ -27,20 +28,27 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def measured_lookup(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """What :func:`as_lookup` gives, and the value of an aggregate that is computed on the way."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"] + [
+        f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, StringType | BinaryType)
+        or not isinstance(field.dataType, AtomicType)
+    ]
+    measures = F.struct(F.sum(F.expr(" + ".join(sizes))), aggregate)
+    stored, (n_bytes, value) = measured_checkpoint(rows, measures)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_OPTION, str(BROADCAST_BYTES)))
+    return F.broadcast(stored) if (n_bytes or 0) <= limit else stored.hint("merge"), value
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, measuring them on the way, and broadcast them if they prove small.
 
     Left to itself, Spark learns that an aggregate is small only after it has shuffled the large
     side of the join as well.
     """
-    sizes = [str(8 * (len(rows.columns) + 1))] + [
-        f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
-        for field in rows.schema
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
-    ]
-    stored, n_bytes = measured_checkpoint(rows, F.sum(F.expr(" + ".join(sizes))))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_OPTION, str(BROADCAST_BYTES)))
-    return F.broadcast(stored) if (n_bytes or 0) <= limit else stored.hint("merge")
+    return measured_lookup(rows, F.count("*"))[0]
 
 
 def join_lookup(

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Options that change how work is divided, never its result. See :func:`tuned`.
+# Options that change how work is divided, never its result. See :func:`tune`.
 TUNING = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,8 +23,6 @@ DEFAULTS = {
     **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Of two JSON members with one name, the last counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A load runs dozens of stages, and each streaming batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -41,7 +39,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options for the length of a block, then restore the caller's."""
+    """Apply SQL options for the length of a block, then restore the caller's.
+
+    Options belong to the whole session, so two threads must not do this for one option at a time.
+    """
     before = {key: spark.conf.get(key, None) for key in options}
     for key, value in options.items():
         spark.conf.set(key, value)
@@ -55,10 +56,14 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def tuned(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply :data:`TUNING` for the length of a block, except where the caller has chosen."""
-    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
-    return session_options(spark, unset)
+def tune(spark: SparkSession) -> None:
+    """Set the options of :data:`TUNING` that the caller has not chosen.
+
+    They are never unset, so they also hold for lazy results and for jobs in other threads.
+    """
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -66,6 +71,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps run to their end; then the error of the first that failed, if any, is raised.
     """
-    with tuned(spark), ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

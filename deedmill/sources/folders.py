@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +33,15 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.has() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file."""
-        self._files.create(self._child(name)).close()
+    def mark(self, name: str, note: str = "") -> None:
+        """Create a file that is empty or holds a short note."""
+        with closing(self._files.create(self._child(name))) as stream:
+            stream.write(note.encode())
+
+    def note(self, name: str) -> str:
+        """What :meth:`mark` wrote."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry to another name below this folder that is not taken yet."""

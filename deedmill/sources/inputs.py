@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedmill import schemas
 from deedmill.operators.versions import latest_uploads
+from deedmill.session import tune
 
 SCHEMAS = {
     "regions": schemas.REGIONS,
@@ -23,6 +24,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table with its declared schema."""
+    tune(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 

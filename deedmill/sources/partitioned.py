@@ -1,5 +1,7 @@
 """Snappy Parquet tables in Hive-style partition folders."""
 
+import json
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -8,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedmill.operators.joins import as_lookup, join_on
-from deedmill.session import tuned
+from deedmill.operators.joins import as_lookup, join_on, measured_lookup
+from deedmill.session import tune
 from deedmill.sources.folders import Folder
 from deedmill.workspace import checkpoint
 
@@ -18,6 +20,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
 MAX_ROWS_PER_FILE = 2 * ROWS_PER_FILE
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_STAGED_PARTITIONS = "_partitions.json"
+# Spark puts the id of a write into the names of its files.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 # The values of a table's partition columns that name one folder.
 Partition = tuple[int | None, ...]
@@ -25,8 +30,13 @@ Partition = tuple[int | None, ...]
 
 def _save(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
     options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE, **options}
-    with tuned(rows.sparkSession):
-        rows.write.save(path, "parquet", mode, list(partition_by), **options)
+    tune(rows.sparkSession)
+    rows.write.save(path, "parquet", mode, list(partition_by), **options)
+
+
+def _value(folder_name: str) -> int | None:
+    text = folder_name.partition("=")[2]
+    return None if text == NULL_PARTITION else int(text)
 
 
 def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,17 +54,24 @@ class PartitionedTable:
     """A table with a declared schema, partitioned by whole-number calendar columns.
 
     Lists of partitions are handled as Python values, since the calendar bounds them and not the
-    number of rows. One job at a time may write to a table.
+    number of rows. One job at a time may write to a table. Rows that are written may lack the
+    ``optional`` columns, which are then null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str],
+        optional: Collection[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.uri
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.optional = set(optional)
 
     def _name(self, partition: Partition) -> str:
         values = (NULL_PARTITION if value is None else f"{value:d}" for value in partition)
@@ -79,9 +96,37 @@ class PartitionedTable:
         """The partitions into which ``rows`` would go."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
+    def keys_of(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, set[Partition]]:
+        """The distinct ``keys`` of ``rows`` as a lookup, and the partitions that they lie in."""
+        distinct = rows.select(*dict.fromkeys([*keys, *self.partition_by])).distinct()
+        lookup, partitions = measured_lookup(distinct, F.collect_set(F.struct(*self.partition_by)))
+        return lookup.select(*keys), set(map(tuple, partitions))
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder, found without opening a file."""
+        found = [((), self.folder)]
+        for column in self.partition_by:
+            found = [
+                ((*values, _value(name)), Folder(self.spark, folder.path(name)))
+                for values, folder in found
+                for name in folder.names()
+                if name.startswith(f"{column}=")
+            ]
+        return [values for values, _ in found]
+
+    def n_writes(self, partition: Partition) -> int:
+        """How many writes have added to a partition since it was last replaced."""
+        names = Folder(self.spark, self.folder.path(self._name(partition))).names()
+        return len({match[1] for name in names if (match := _WRITE_ID.match(name))})
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        write_partitioned(rows.select(*self.schema.names), self.path, self.partition_by)
+        """Clear the table's folder, whatever it holds, and then write ``rows``."""
+        write_partitioned(self._declared(rows), self.path, self.partition_by)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace every partition. Unlike :meth:`overwrite`, this loses nothing if it fails."""
+        self.recover()
+        self._replace(rows, self.partitions())
 
     def append(self, rows: DataFrame) -> set[Partition]:
         """Add files, leaving the existing ones alone, and tell which partitions got some."""
@@ -106,9 +151,18 @@ class PartitionedTable:
         beside the table first, where :meth:`recover` finds them after a stop.
         """
         self.recover()
-        with self._staged(change(self.read(partitions))) as rows:
+        with self._staged(change(self.read(partitions)), partitions) as rows:
             self._replace(rows, partitions)
 
+    def update(self, keys: DataFrame, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that :meth:`keys_of` has picked."""
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            return join_on(stored, keys, keys.columns, "left_anti").union(self._declared(rows))
+
+        if partitions:
+            self.rewrite(partitions, exchange)
+
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Merge small files without changing a row; return the :meth:`file_counts` from before.
 
@@ -125,7 +179,7 @@ class PartitionedTable:
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
             rows = join_on(self.read(partitions).select("*", place), targets, self.partition_by)
             dealt = rows.select(*self.schema.names, F.pmod("place", "n_targets").alias("target"))
-            with self._staged(dealt) as staged:
+            with self._staged(dealt, partitions) as staged:
                 arranged = staged.repartition(*self.partition_by, "target")
                 self._write(arranged, "overwrite", maxRecordsPerFile=2 * rows_per_file)
         return before
@@ -142,7 +196,9 @@ class PartitionedTable:
         for name in self._staging.names():
             staged = Folder(self.spark, self._staging.path(name))
             if staged.has("_SUCCESS") and not staged.has("_RECOVERED"):
-                self._replace(self.spark.read.schema(self.schema).parquet(staged.uri))
+                listed = staged.note(_STAGED_PARTITIONS) if staged.has(_STAGED_PARTITIONS) else "[]"
+                rows = self.spark.read.schema(self.schema).parquet(staged.uri)
+                self._replace(rows, map(tuple, json.loads(listed)))
                 staged.mark("_RECOVERED")
 
     @cached_property
@@ -150,9 +206,10 @@ class PartitionedTable:
         return Folder(self.spark, self.folder.path("_staged"))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def _staged(self, rows: DataFrame, partitions: Iterable[Partition]) -> Iterator[DataFrame]:
         with self._staging.scratch() as path:
-            _save(rows, path, [], "error", **{_MARK_SUCCESS: "true"})
+            Folder(self.spark, path).mark(_STAGED_PARTITIONS, json.dumps(list(partitions)))
+            _save(rows, path, [], "append", **{_MARK_SUCCESS: "true"})
             yield self.spark.read.schema(rows.schema).parquet(path)
 
     def _replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
@@ -161,9 +218,14 @@ class PartitionedTable:
         for path in self._stored(set(partitions) - written):
             _save(self.read([]).drop(*self.partition_by), path, [], "overwrite")
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        for name in self.optional - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self.schema[name].dataType))
+        return rows.select(*self.schema.names)
+
     def _write(self, rows: DataFrame, mode: str, **options) -> set[Partition]:
         written = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
-        rows = rows.select(*self.schema.names).observe(written, partitions)
+        rows = self._declared(rows).observe(written, partitions)
         _save(rows, self.path, self.partition_by, mode, partitionOverwriteMode="dynamic", **options)
         return {tuple(row) for row in written.get["partitions"]}

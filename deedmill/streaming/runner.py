@@ -1,17 +1,32 @@
 """What the streaming jobs share: their file source, their checkpoint and their start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmill.lake import Lake
-from deedmill.session import session_options, tuned
+from deedmill.session import tune
 from deedmill.sources.folders import Folder
+from deedmill.sources.partitioned import Partition, PartitionedTable
 from deedmill.workspace import new_folder
 
+# A partition of a state table is rewritten once more batches than this have appended to it.
+MAX_APPENDS = 32
+
+
+def shrink_state(
+    state: PartitionedTable,
+    partitions: Iterable[Partition],
+    shrink: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Reduce those of the partitions in which many batches have piled up to what still counts."""
+    piled_up = [partition for partition in partitions if state.n_writes(partition) > MAX_APPENDS]
+    if piled_up:
+        state.rewrite(piled_up, shrink)
+
 
 class StreamingJob(ABC):
     """Keeps a table current from Parquet files that arrive anywhere below an inbox folder.
@@ -25,8 +40,6 @@ class StreamingJob(ABC):
     # The declared schema of its input files, and the columns that it reads of them.
     schema: str
     columns: Sequence[str]
-    # The SQL options that its streaming query runs with.
-    options: Mapping[str, str] = {}
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -58,8 +71,8 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.lake.records}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        with tuned(self.lake.spark), session_options(self.lake.spark, self.options):
-            return query.start()
+        tune(self.lake.spark)
+        return query.start()
 
 
 def replay(job: StreamingJob, rows: DataFrame, row_id: str, deliveries: int = 3) -> DataFrame:
@@ -71,8 +84,7 @@ def replay(job: StreamingJob, rows: DataFrame, row_id: str, deliveries: int = 3)
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
     dealt = rows.select(*job.columns, F.pmod(F.xxhash64(row_id), deliveries).alias("delivery"))
-    with tuned(spark):
-        dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
+    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
     for delivery in range(deliveries):
         if folder.has(f"waiting/delivery={delivery}"):
             folder.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")

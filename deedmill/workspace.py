@@ -4,13 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from deedmill.session import tuned
+from deedmill.session import tune
+from deedmill.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,23 +40,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and store them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    with tuned(rows.sparkSession):
-        return rows.checkpoint()
+    tune(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """A :func:`checkpoint`, and the value of an aggregate that is computed on the way."""
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet to a new part of the shared folder, and read them back.
+
+    Unlike a checkpoint, the copy can be read by column. It is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    tune(spark)
+    path = new_folder(spark, "table")
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+    rows.write.options(**options).parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured_checkpoint(
+    rows: DataFrame, aggregate: Column, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Any]:
+    """A :func:`checkpoint` or :func:`stored` copy, and an aggregate that is computed on the way."""
     measured = Observation()
-    stored = checkpoint(rows.observe(measured, aggregate.alias("value")))
-    return stored, measured.get["value"]
+    kept = keep(rows.observe(measured, aggregate.alias("value")))
+    return kept, measured.get["value"]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a block. Lost blocks are recomputed from lineage."""
-    with tuned(rows.sparkSession):
-        rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    tune(rows.sparkSession)
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
