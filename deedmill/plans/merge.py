@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.deals import is_misfiled
 from deedmill.operators.cleaning import accepted
-from deedmill.operators.joins import as_lookup, join_on
+from deedmill.operators.joins import join_on
 from deedmill.operators.sets import membership
 from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, SALE
 from deedmill.sources.partitioned import Partition, PartitionedTable
-from deedmill.workspace import cached
+from deedmill.workspace import cached, stored
 
 # ``(fetched_at, item_id)`` as one number. Spark would sort all items to aggregate by a struct.
 _RECENCY = f"cast(unix_micros(fetched_at) AS decimal(19, 0)) * {2**64} + item_id"
 
 
 def append_new(table: PartitionedTable, rows: DataFrame) -> None:
-    """Append each row that the table does not hold yet, once. Only its months are read."""
+    """Append each row that the table does not hold yet, once.
+
+    Only the batch's months are read, and only their rows of its regions are compared.
+    """
     table.recover()
-    with cached(rows.select(*table.schema.names)) as batch:
-        stored = table.read(table.partitions_of(batch))
-        table.append(membership(batch, stored, batch.columns).where("NOT in_old"))
+    with cached(rows.select(*CURATED_COLUMNS)) as batch:
+        touched, months = table.keys_of(batch, [*MONTH_COLUMNS, "sgg_code"])
+        known = join_on(table.read(months), touched, touched.columns, "left_semi")
+        table.append(membership(batch, known, CURATED_COLUMNS).where("NOT in_old"))
 
 
 def _misfiled_partitions(table: PartitionedTable, sales: DataFrame) -> set[Partition]:
@@ -38,9 +42,6 @@ def upsert(table: PartitionedTable, items: DataFrame) -> None:
     table.recover()
     listings = accepted(items).withColumn("recency", F.expr(_RECENCY))
     latest_amount = F.max_by("deal_amount", "recency").alias("deal_amount")
-    sales = as_lookup(listings.groupBy(*SALE, *MONTH_COLUMNS).agg(latest_amount))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return join_on(stored, sales, SALE, "left_anti").unionByName(sales.select(*CURATED_COLUMNS))
-
-    table.rewrite(table.partitions_of(sales) | _misfiled_partitions(table, sales), merge)
+    sales = stored(listings.groupBy(*SALE, *MONTH_COLUMNS).agg(latest_amount))
+    partitions = table.partitions_of(sales) | _misfiled_partitions(table, sales)
+    table.update(sales.select(*SALE), partitions, sales)

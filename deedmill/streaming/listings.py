@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.months import month_start
 from deedmill.lake import Lake
-from deedmill.operators.cleaning import clean, dated_within_month
-from deedmill.operators.joins import as_lookup, join_on
+from deedmill.operators.cleaning import accepted
+from deedmill.operators.joins import join_on, measured_lookup
 from deedmill.operators.versions import latest_versions
-from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
+from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH
 from deedmill.session import together
 from deedmill.sources.partitioned import Partition
 from deedmill.workspace import measured_checkpoint
@@ -22,50 +22,66 @@ MAX_VERSIONS = 4
 class Listings:
     """The cleaned items of the versions seen, in a table by the month they were listed for.
 
-    A batch appends only the versions that are the latest so far, and the others are never parsed.
-    Displaced versions are skipped on reading and dropped once they have piled up. A repeated batch
-    appends its rows again, so readers remove repeats.
+    A narrow table of the versions tells which ones stand. A batch appends only those, and its
+    others are never parsed. Displaced versions are skipped on reading and dropped once they have
+    piled up. A repeated batch appends its rows again, so readers remove repeats.
     """
 
     def __init__(self, lake: Lake, name: str, order: Mapping[str, str]):
         """``order`` has the columns that rank the versions of a region-month, with their types."""
         declared = ", ".join(f"{column} {kind}" for column, kind in order.items())
-        schema = f"deal_ymd string, lawd_cd string, {declared}, {CURATED}"
-        self.table = lake.table(f"state/{name}", schema, MONTH_COLUMNS)
+        keys = f"deal_ymd string, lawd_cd string, {declared}"
+        self.table = lake.table(f"state/{name}", f"{keys}, {CURATED}", MONTH_COLUMNS)
+        self.versions = lake.table(
+            f"state/{name}_versions", f"{keys}, year int, month int", MONTH_COLUMNS
+        )
         self.order = list(order)
         self.version = [*REGION_MONTH, *order]
 
     def merge(
         self, batch: DataFrame, to_items: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> tuple[DataFrame, set[Partition]]:
-        """Take in a batch; return the current trades of the months it changes, and those months.
+        """Take in a batch; return the versions that stand in its months, and the months changed.
 
-        ``to_items`` turns rows of the batch into text items, at least one for each version.
+        A version is flagged ``changed`` if the batch has rows of it. ``to_items`` turns rows of
+        the batch into text items.
         """
-        self.table.recover()
-        arrived, months = self._arrivals(batch)
-        known = self.table.read(months).select(*arrived.columns).union(arrived).distinct()
-        latest = as_lookup(
-            known.groupBy(*REGION_MONTH, *MONTH_COLUMNS)
-            .agg(F.max(F.struct(*self.order)).alias("latest"), F.count("*").alias("n_versions"))
-            .select(*REGION_MONTH, *MONTH_COLUMNS, "latest.*", "n_versions")
+        standing, months, n_versions = self._standing(batch)
+        changed = standing.where("changed")
+        items = accepted(to_items(self._of(batch, changed)))
+        together(
+            batch.sparkSession,
+            lambda: self.table.append(items),
+            lambda: self.versions.append(changed),
         )
+        if months and n_versions > MAX_VERSIONS:
+            for state in (self.table, self.versions):
+                state.rewrite(months, lambda rows: self._of(rows, standing))
+        return standing, months
 
-        def current(stored: DataFrame) -> DataFrame:
-            return join_on(stored, latest, self.version, "left_semi")
+    def trades(self, versions: DataFrame, months: set[Partition]) -> DataFrame:
+        """The trades that the given versions list in the given months, perhaps repeated."""
+        return self._of(self.table.read(months), versions)
 
-        # Misdated items are blanked and not dropped: a version without trades still displaces.
-        trade = F.inline_outer(F.array(F.when(dated_within_month(), F.struct(*TRADE_COLUMNS))))
-        filed = latest.select(*self.version, F.struct(*MONTH_COLUMNS).alias("listed_for"))
-        items = clean(to_items(join_on(batch, filed, self.version)))
-        changed, n_versions = together(
-            batch.sparkSession,
-            lambda: self.table.append(items.select(*self.version, trade, "listed_for.*")),
-            lambda: latest.agg(F.avg("n_versions")).first()[0],
+    def _of(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        return join_on(rows, versions.select(*self.version), self.version, "left_semi")
+
+    def _standing(self, batch: DataFrame) -> tuple[DataFrame, set[Partition], float]:
+        """The latest versions, the months in which one changes, and the mean number of versions."""
+        self.versions.recover()
+        arrived, months = self._arrivals(batch)
+        known = self.versions.read(months).withColumn("changed", F.lit(False))
+        latest = F.max(F.struct(*self.order, "changed")).alias("latest")
+        standing = (
+            known.unionByName(arrived.withColumn("changed", F.lit(True)))
+            .groupBy(*REGION_MONTH, *MONTH_COLUMNS)
+            .agg(latest, F.count("*").alias("n_versions"))
+            .select(*REGION_MONTH, *MONTH_COLUMNS, "latest.*", "n_versions")
         )
-        if changed and n_versions > MAX_VERSIONS:
-            self.table.rewrite(months, current)
-        return current(self.table.read(changed)).where("deal_date IS NOT NULL"), changed
+        changed_months = F.collect_set(F.when(F.col("changed"), F.struct(*MONTH_COLUMNS)))
+        measures = F.struct(changed_months, F.avg("n_versions"))
+        standing, (months, n_versions) = measured_lookup(standing, measures)
+        return standing, set(map(tuple, months)), n_versions
 
     def _arrivals(self, batch: DataFrame) -> tuple[DataFrame, set[Partition]]:
         """The batch's latest versions and their months. A key that names no month has no trades."""

@@ -1,8 +1,8 @@
-"""Streaming jobs over the log of requests to the service."""
+"""Streaming jobs over the log of requests to the service.
 
-from collections.abc import Iterator
+Their state lies in Parquet tables, of which a batch recomputes only what it touches.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,40 +10,29 @@ from deedmill import schemas
 from deedmill.functions.months import batch_month, utc_date
 from deedmill.lake import Lake
 from deedmill.operators import fetches
-from deedmill.streaming.runner import StreamingJob
-from deedmill.workspace import cached
+from deedmill.operators.joins import join_on, measured_lookup
+from deedmill.schemas import MONTH_COLUMNS, REGION_MONTH
+from deedmill.streaming.runner import StreamingJob, shrink_state
 
 # An outage is at least this many failures in a window, and at least half of its requests.
 ALERT_FAILURES = 5
+WINDOW_SECONDS = 600
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _LOG = f"{fetches.PAGE_LOG}, batch_month int"
 _STATUS = """
     deal_ymd string, lawd_cd string, n_fetches bigint, n_complete bigint, ready_fetch_id bigint,
     ready_items bigint, batch_month int
 """
+_SEEN = """
+    request_id bigint, window_start timestamp, day int, failed boolean, retry boolean,
+    year int, month int
+"""
 _WINDOWS = """
     window_start timestamp, n_requests bigint, n_failed bigint, n_retries bigint, alert boolean,
-    year int
+    year int, month int
 """
 
 
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch. A stream's own deduplication shuffles every copy."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
 class PageCompleteness(StreamingJob):
     """Tells for each region-month which complete fetch is ready to land.
 
@@ -61,11 +50,14 @@ class PageCompleteness(StreamingJob):
         self.status = lake.table("fetch_status", _STATUS, ["batch_month"])
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.log.append(fetches.page_log(batch).select("*", batch_month()))
-        log = fetches.merge_page_logs(self.log.read(months))
-        status = fetches.region_month_status(fetches.fetch_status(log))
-        ready = {"fetch_id": "ready_fetch_id", "landed_items": "ready_items"}
-        self.status.replace(status.withColumnsRenamed(ready).select("*", batch_month()))
+        touched, months = self.status.keys_of(batch.select("*", batch_month()), REGION_MONTH)
+        self.log.append(fetches.page_log(batch).select("*", batch_month()))
+        own = join_on(self.log.read(months), touched, REGION_MONTH, "left_semi")
+        status = fetches.region_month_status(fetches.fetch_status(fetches.merge_page_logs(own)))
+        ready = status.selectExpr("*", "fetch_id AS ready_fetch_id", "landed_items AS ready_items")
+        self.status.update(touched, months, ready.select("*", batch_month()))
+        scope = [*REGION_MONTH, "batch_month"]
+        shrink_state(self.log, months, lambda log: fetches.merge_page_logs(log, scope))
 
     def result(self) -> DataFrame:
         return self.status.read().drop("batch_month")
@@ -74,49 +66,51 @@ class PageCompleteness(StreamingJob):
 class FetchHealth(StreamingJob):
     """Counts requests, failures and retries in ten-minute windows and flags outages.
 
-    By default every request counts, however late, and RocksDB keeps one id per request on disk.
-    A ``lateness`` such as ``"60 days"`` bounds that state and drops what comes later still.
+    Every request counts once, however late it or its copies come. The requests seen are stored
+    with their day, and a batch recounts its own windows from the rows of its own days.
     """
 
     name = "fetch_health"
     schema = schemas.REQUESTS
     columns = ("request_id", "fetched_at", "status_code", "attempt")
-    options = _STATE_ON_DISK
 
-    def __init__(self, lake: Lake, lateness: str | None = None):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.lateness = lateness
-        self.windows = lake.table("fetch_health", _WINDOWS, ["year"])
+        self.seen = lake.table("state/seen_requests", _SEEN, MONTH_COLUMNS)
+        self.windows = lake.table("fetch_health", _WINDOWS, MONTH_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stream = _without_nearby_copies(stream)
-        if self.lateness:
-            stream = stream.withWatermark("fetched_at", self.lateness)
-        return (
-            stream.dropDuplicates(["request_id", "fetched_at"])
-            .groupBy(F.window("fetched_at", "10 minutes"))
+        second, day = F.unix_seconds("fetched_at"), utc_date("fetched_at")
+        return stream.select(
+            "request_id",
+            F.timestamp_seconds(second - F.pmod(second, WINDOW_SECONDS)).alias("window_start"),
+            F.unix_date(day).alias("day"),
+            fetches.failed().alias("failed"),
+            (F.col("attempt") > 1).alias("retry"),
+            F.year(day).alias("year"),
+            F.month(day).alias("month"),
+        )
+
+    def apply(self, batch: DataFrame) -> None:
+        months = self.seen.append(batch.distinct())
+        windows = batch.select("window_start", "day").distinct()
+        touched, days = measured_lookup(windows, F.collect_set("day"))
+        touched = touched.select("window_start")
+        seen = self.seen.read(months).where(F.col("day").isin(days))
+        counts = (
+            join_on(seen, touched, touched.columns, "left_semi")
+            .distinct()
+            .groupBy("window_start", *MONTH_COLUMNS)
             .agg(
                 F.count("*").alias("n_requests"),
-                F.count_if(fetches.failed()).alias("n_failed"),
-                F.count_if(F.col("attempt") > 1).alias("n_retries"),
-            )
-            .select(
-                F.col("window.start").alias("window_start"),
-                "n_requests",
-                "n_failed",
-                "n_retries",
-                F.expr(f"n_failed >= {ALERT_FAILURES} AND 2 * n_failed >= n_requests AS alert"),
-                F.year(utc_date("window.start")).alias("year"),
+                F.count_if("failed").alias("n_failed"),
+                F.count_if("retry").alias("n_retries"),
             )
         )
-
-    def apply(self, batch: DataFrame) -> None:
-        with cached(batch):
-
-            def update(stored: DataFrame) -> DataFrame:
-                return stored.join(batch, "window_start", "left_anti").unionByName(batch)
-
-            self.windows.rewrite(self.windows.partitions_of(batch), update)
+        alert = F.expr(f"n_failed >= {ALERT_FAILURES} AND 2 * n_failed >= n_requests")
+        self.windows.update(touched, months, counts.withColumn("alert", alert))
+        # Sorted by day, merged files can still be skipped by their statistics.
+        shrink_state(self.seen, months, lambda rows: rows.distinct().orderBy("day"))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("year")
+        return self.windows.read().drop(*MONTH_COLUMNS)

@@ -35,10 +35,11 @@ class RestateDocuments(StreamingJob):
         self.listings = Listings(lake, "uploaded_trades", order)
 
     def apply(self, batch: DataFrame) -> None:
-        trades, months = self.listings.merge(
-            batch, lambda uploads: document_items(parse_documents(uploads), with_heads=True)
+        standing, months = self.listings.merge(
+            batch, lambda uploads: document_items(parse_documents(uploads))
         )
-        self.lake.trades.replace(distinct_trades(trades), months)
+        # A trade may be listed by several regions, so its whole month is made distinct again.
+        self.lake.trades.replace(distinct_trades(self.listings.trades(standing, months)), months)
 
     def result(self) -> DataFrame:
         return self.lake.trades.read()
@@ -78,13 +79,15 @@ class DailyVolume(StreamingJob):
         self.totals = lake.table("daily_volume", _DAILY_VOLUME, MONTH_COLUMNS)
 
     def apply(self, batch: DataFrame) -> None:
-        listed, months = self.listings.merge(batch)
+        standing, months = self.listings.merge(batch)
+        changed = standing.where("changed")
+        listed = self.listings.trades(changed, months)
         trades = listed.select("lawd_cd", *CURATED_COLUMNS).distinct()
         days = trades.groupBy("lawd_cd", "deal_date", *MONTH_COLUMNS).agg(
             F.count("*").alias("n_deals"),
             F.coalesce(F.sum("deal_amount"), F.lit(0)).alias("amount_sum"),
         )
-        self.totals.replace(days, months)
+        self.totals.update(changed.select("lawd_cd", *MONTH_COLUMNS), months, days)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop(*MONTH_COLUMNS)

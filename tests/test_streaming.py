@@ -1,12 +1,15 @@
 """Streaming jobs with late, repeated and split input, and with stops in the middle of a batch."""
 
 import itertools
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from deedmill.streaming import listings
+from deedmill.plans import merge
+from deedmill.streaming import listings, runner
 from deedmill.streaming.requests import FetchHealth, PageCompleteness
 from deedmill.streaming.trades import DailyVolume, NewTrades, RestateDocuments
 from tests import feed
@@ -69,7 +72,8 @@ def test_displaced_snapshots_are_dropped_once_they_pile_up(lake, deliver, monkey
     job = DailyVolume(lake)
     deliver(job, "raw_items", listing(0), listing(0, deal_ymd="none"))
     assert deliver(job, "raw_items", listing(1, dealMonth="4")).isEmpty()
-    assert_same_rows(job.listings.table.read().select("fetched_at").distinct(), [(at(1),)])
+    assert job.listings.table.read().isEmpty()
+    assert_same_rows(job.listings.versions.read().select("fetched_at").distinct(), [(at(1),)])
 
 
 def test_a_stop_while_dropping_displaced_snapshots_loses_no_region(spark, lake, monkeypatch):
@@ -105,8 +109,42 @@ def test_late_requests_count_in_their_own_window_and_copies_once(lake, deliver):
     assert_same_rows(windows, [(at(), 6, 5, 4, True), (at(90), 1, 0, 0, False)])
 
 
-def test_a_bound_on_lateness_drops_what_comes_later_still(lake, deliver):
-    job = FetchHealth(lake, lateness="30 days")
-    deliver(job, "api_pages", request("", fetched_at=at(90)))
-    windows = deliver(job, "api_pages", request(""), request("", fetched_at=at(80)))
-    assert_same_rows(windows.select("window_start"), [(at(80),), (at(90),)])
+def _mark(table, column: str) -> None:
+    """Set a stored figure to -1, which any recomputation would put right."""
+    table.rewrite(table.partitions(), lambda rows: rows.withColumn(column, F.expr("-1L")))
+
+
+def test_a_batch_recomputes_no_other_regions_volume(spark, lake):
+    job = DailyVolume(lake)
+    job.apply(feed.frame(spark, "raw_items", [listing(0), listing(0, lawd_cd="01120")]))
+    _mark(job.totals, "n_deals")
+    job.apply(feed.frame(spark, "raw_items", [listing(1), listing(1, floor="9")]))
+    assert_same_rows(job.result().select("lawd_cd", "n_deals"), [(REGION, 2), ("01120", -1)])
+
+
+def test_a_batch_judges_no_other_regions_fetches_and_the_log_is_merged(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_APPENDS", 1)
+    job, first = PageCompleteness(lake), request(page([]))
+    job.apply(feed.frame(spark, "api_pages", [first, request(page([]), lawd_cd="01120")]))
+    _mark(job.status, "n_fetches")
+    job.apply(feed.frame(spark, "api_pages", [first, request(page([]), fetch_id=2)]))
+    assert_same_rows(job.result().select("lawd_cd", "n_fetches"), [(REGION, 2), ("01120", -1)])
+    assert job.log.read().count() == 3
+
+
+def test_a_batch_recounts_no_other_window_and_seen_requests_are_merged(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_APPENDS", 1)
+    job, first = FetchHealth(lake), request("")
+    job.apply(job.prepare(feed.frame(spark, "api_pages", [first, request("", fetched_at=at(0.5))])))
+    _mark(job.windows, "n_requests")
+    job.apply(job.prepare(feed.frame(spark, "api_pages", [first, request("")])))
+    assert_same_rows(job.result().select("window_start", "n_requests"), [(at(), 2), (at(0.5), -1)])
+    assert job.seen.read().count() == 3
+
+
+def test_new_trades_are_compared_only_with_those_of_their_regions(spark, lake, monkeypatch):
+    job = NewTrades(lake)
+    job.apply(feed.frame(spark, "curated_trades", [trade(), trade(sgg_code="01120")]))
+    monkeypatch.setattr(merge, "membership", Mock(wraps=merge.membership))
+    job.apply(feed.frame(spark, "curated_trades", [trade()]))
+    assert_same_rows(merge.membership.call_args.args[1], [trade().values()])
