@@ -1,8 +1,9 @@
 """XML of any shape as JSON text. ``from_xml`` needs a schema, so this step runs in Python."""
 
 import sys
+from collections.abc import Iterator
 from json.encoder import encode_basestring as quoted
-from xml.etree.ElementTree import Element, TreeBuilder
+from xml.etree.ElementTree import Element, SubElement, TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -15,6 +16,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHITE_SPACE = " \t\n\r"
 _INDENT = "    "
+# The line break and indentation before an item in a usual document.
+_ITEM_LINE = "\n" + 5 * _INDENT
+# Stands in for the items of later pages. No XML text can hold this character.
+_GAP = "\0"
+
+# Finished JSON text, or an element still to be written with the start of the line that it is on.
+_Part = str | tuple[Element, str]
 
 
 def _root(xml: str) -> Element:
@@ -29,38 +37,87 @@ def _root(xml: str) -> Element:
     return builder.close()
 
 
-def _value(element: Element, line: str) -> str:
-    """An element as JSON. ``line`` is the line break and indentation of the line it starts on."""
-    content = element.text or ""
-    if not len(element) and not element.keys():
-        content = content.strip(_WHITE_SPACE)
-        return quoted(content) if content else "null"
+def _value(element: Element, line: str) -> _Part:
+    if len(element) or element.keys():
+        return element, line
+    content = (element.text or "").strip(_WHITE_SPACE)
+    return quoted(content) if content else "null"
+
 
-    by_name = {}
+def _object(element: Element, line: str) -> list[_Part]:
+    """One level of an element that has attributes or children."""
+    content, by_name = element.text or "", {}
     for child in element:
         by_name.setdefault(child.tag, []).append(child)
         content += child.tail or ""
     inner, innermost = line + _INDENT, line + 2 * _INDENT
     # XML allows no character in a name that JSON would have to escape.
-    members = [f'"@{name}": {quoted(text)}' for name, text in element.items()]
+    parts = [f',{inner}"@{name}": {quoted(text)}' for name, text in element.items()]
     for name, children in by_name.items():
         if len(children) == 1:
-            members.append(f'"{name}": {_value(children[0], inner)}')
+            parts += f',{inner}"{name}": ', _value(children[0], inner)
         else:
-            values = f",{innermost}".join([_value(child, innermost) for child in children])
-            members.append(f'"{name}": [{innermost}{values}{inner}]')
+            parts.append(f',{inner}"{name}": [')
+            for child in children:
+                parts += innermost, _value(child, innermost), ","
+            parts[-1] = inner + "]"
     if content := content.strip(_WHITE_SPACE):
-        members.append(f'"#text": {quoted(content)}')
-    return "{" + inner + f",{inner}".join(members) + line + "}"
+        parts.append(f',{inner}"#text": {quoted(content)}')
+    return ["{" + parts[0].removeprefix(","), *parts[1:], line + "}"]
+
+
+def _json(element: Element, line: str) -> str:
+    """An element as JSON. An explicit stack lets it be nested to any depth."""
+    written, stack = [], [iter([_value(element, line)])]
+    while stack:
+        for part in stack[-1]:
+            if isinstance(part, tuple):
+                stack.append(iter(_object(*part)))
+                break
+            written.append(part)
+        else:
+            stack.pop()
+    return "".join(written)
+
+
+def _document(root: Element) -> str:
+    wrapper = Element("document")
+    wrapper.append(root)
+    return _json(wrapper, "\n")
 
 
 def _convert(xml: str | None) -> str | None:
-    document = Element("document")
     try:
-        document.append(_root(xml or ""))
+        return _document(_root(xml or ""))
     except expat.ExpatError:
         return None
-    return _value(document, "\n")
+
+
+def page_piece(xml: str, page_no: int, continued: bool) -> str:
+    """What a page adds to the document of its fetch; see :func:`join_pieces`.
+
+    The first page gives a whole document, with a gap after its last item if it is ``continued``
+    by further items. Any other page gives just its items.
+    """
+    root = _root(xml)
+    if page_no > 1:
+        items = root.iterfind("body/items/item")
+        return "".join(f",{_ITEM_LINE}{_json(item, _ITEM_LINE)}" for item in items)
+    if continued:
+        SubElement(root.findall("body/items[item]")[-1], "item").text = _GAP
+    return _document(root)
+
+
+def join_pieces(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The document that the pieces of a fetch's pages make, without ever holding all of it."""
+    opening, gap, closing = next(pieces).partition(quoted(_GAP).encode())
+    if gap:
+        opening, _, line = opening.rpartition(b",")
+        yield opening
+        yield from (piece.replace(_ITEM_LINE.encode(), line) for piece in pieces)
+        yield closing
+    else:
+        yield opening
 
 
 def xml_to_json(xml: Column) -> Column:

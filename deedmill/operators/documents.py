@@ -1,10 +1,12 @@
-"""Reading the raw zone's JSON documents.
+"""Reading the raw zone's JSON documents, of any size and in any session.
 
 The item list is an array, a single object or missing, depending on the number of sales. The usual
-document, with an array, is read straight into the declared schema. Any other is parsed into a
-variant, which is slower but keeps the JSON types apart, and then cast to that schema.
+document, with an array, is read straight into the declared schema. Any other is taken apart level
+by level as JSON text, which is slower but allows any type at each level.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,69 +20,87 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_misfit",
 }
-_VARIANT_BYTES = 128 * 1024 * 1024
+# A member's name that no document can foresee.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+# A member's name with its colon, or else the two quotes of a string value.
+_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
 
 
-def _sealed() -> Column:
-    """The ``body`` and an end mark, as the two ``parts`` of one JSON text.
+def _response_body(document: Column, items_type: str) -> Column:
+    """``response.body`` of a document that is valid and fits the declared schema, else null.
 
-    Spark stops reading after the first JSON value, so only the mark in second place shows that
-    the body was valid as a whole.
+    Spark stops reading after the first JSON value. So the document is put in an array before a
+    seal, and only a seal that is read in second place shows it valid as a whole.
     """
-    return F.concat(F.lit('{"parts":['), "body", F.lit(',{"_end":true}]}'))
-
-
-def _usual_body(item_type: str) -> Column:
-    """``response.body`` of a document that is valid and fits the declared schema, else null."""
-    body = f"struct<totalCount: string, items: struct<item: array<{item_type}>>>"
-    schema = f"parts array<struct<response: struct<body: {body}>, _end: boolean>>, _misfit string"
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    response = f"struct<body: struct<totalCount: string, items: {items_type}>>"
+    schema = f"{_SEAL} array<struct<response: {response}, {_SEAL}: boolean>>, _misfit string"
     fitting = F.filter(
-        F.array(F.from_json(_sealed(), schema, _STRICT)),
-        lambda read: read["_misfit"].isNull() & F.get(read["parts"], 1)["_end"],
+        F.array(F.from_json(sealed, schema, _STRICT)),
+        lambda read: read["_misfit"].isNull() & F.get(read[_SEAL], 1)[_SEAL],
     )
-    return F.get(F.get(fitting, 0)["parts"], 0)["response"]["body"]
+    return F.get(F.get(fitting, 0)[_SEAL], 0)["response"]["body"]
+
+
+def _content(shape: Column, total_count: Column, items: Column) -> Column:
+    return F.struct(shape.alias("shape"), total_count.alias("total_count"), items.alias("items"))
+
+
+def _usual(body: Column) -> Column:
+    items = body["items"]["item"]
+    shape = F.when(F.array_size(items) > 0, "array").otherwise("empty")
+    return _content(shape, body["totalCount"], items)
+
+
+def _unusual(document: Column, item_type: str) -> Column:
+    """The content of a readable document of any shape, else null.
+
+    Read as text, a string cannot be told from the JSON that it may spell. So types are taken from
+    an outline of the document, in which all string values are empty.
+    """
 
+    def listed(body: Column) -> Column:
+        return F.from_json(body["items"], "item string")["item"]
 
-def _as_variant() -> Column:
-    """A document of any shape. One too large for a variant is an error, not a damaged file."""
-    too_large = F.raise_error("a raw document of over 128 MiB cannot be read; land it in parts")
-    parsed = F.try_parse_json(_sealed())
-    return F.coalesce(parsed, F.when(F.octet_length("body") > _VARIANT_BYTES, too_large))
+    def elements(text: Column) -> Column:
+        array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+        return F.from_json(array, "array<string>")
+
+    def item(text: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(text, item_type))
+
+    def content(body: Column, outline: Column) -> Column:
+        shape = F.when(outline.startswith("{"), "object")
+        shape = shape.when(outline.rlike(r"\A\[\s*[^\s\]]"), "array").otherwise("empty")
+        items = F.zip_with(elements(listed(body)), elements(outline), item)
+        return _content(shape, body["totalCount"], items)
+
+    def with_outline(body: Column) -> Column:
+        outline = listed(_response_body(F.regexp_replace(document, _STRING, "$1$2$3"), "string"))
+        return F.when(body.isNotNull(), F.zip_with(F.array(body), F.array(outline), content)[0])
+
+    return F.transform(F.array(_response_body(document, "string")), with_outline)[0]
 
 
 def parse_documents(documents: DataFrame, item_type: str = ITEM) -> DataFrame:
     """Replace each document's ``body`` by its ``shape``, ``total_count`` and ``items``.
 
     The shape is ``array``, ``object`` or ``empty`` after the item list, or ``unreadable`` if the
-    body is not valid JSON with an object at ``response.body``. ``items`` is never null.
+    body is not valid JSON with an object at ``response.body``. ``items`` is never null. Of two
+    members with one name, the last counts.
     """
-
-    def unusual(path: str, kind: str) -> Column:
-        whole = F.try_variant_get("unusual", "$.parts[1]._end", "boolean")
-        return F.when(whole, F.try_variant_get("unusual", f"$.parts[0].response.body{path}", kind))
-
     kept = [column for column in documents.columns if column != "body"]
-    head = F.coalesce(F.col("usual").dropFields("items"), unusual("", "struct<totalCount: string>"))
-    content = F.struct(
-        head.alias("head"),
-        F.coalesce("usual.items.item", unusual(".items.item", f"array<{item_type}>")).alias("many"),
-        unusual(".items.item", item_type).alias("one"),
-    )
-    shape = (
-        F.when(F.isnull("head"), UNREADABLE)
-        .when(F.array_size("many") > 0, "array")
-        .when(F.isnotnull("one"), "object")
-        .otherwise("empty")
-    )
+    document, usual = F.col("body"), F.col("usual")
+    content = F.when(usual.isNull(), _unusual(document, item_type)).otherwise(_usual(usual))
+    fitting = _response_body(document, f"struct<item: array<{item_type}>>")
     return (
-        documents.withColumn("usual", once(_usual_body(item_type)))
-        .withColumn("unusual", once(F.when(F.isnull("usual"), _as_variant())))
+        documents.withColumn("usual", once(fitting))
         .select(*kept, F.inline_outer(F.array(content)))
         .select(
             *kept,
-            shape.alias("shape"),
-            whole_number(F.col("head.totalCount")).alias("total_count"),
-            F.array_compact(F.coalesce("many", F.array("one"))).alias("items"),
+            F.coalesce("shape", F.lit(UNREADABLE)).alias("shape"),
+            whole_number(F.col("total_count")).alias("total_count"),
+            F.array_compact(F.coalesce("items", F.array())).alias("items"),
         )
     )
 
@@ -102,17 +122,12 @@ def document_items(parsed: DataFrame, with_heads: bool = False) -> DataFrame:
 
 def document_status(parsed: DataFrame) -> DataFrame:
     """Per region-month, its document's shape and whether it has fewer items than it declares."""
-    counted = parsed.select(*REGION_MONTH, "shape", "total_count", F.size("items").alias("n_items"))
-    # A document in several parts is unreadable as soon as one part is.
-    shape = F.when(F.bool_or(F.col("shape") == UNREADABLE), UNREADABLE).otherwise(F.min("shape"))
-    return (
-        counted.groupBy(*REGION_MONTH)
-        .agg(
-            shape.alias("shape"),
-            F.sum("n_items").alias("n_items"),
-            F.max("total_count").alias("total_count"),
-        )
-        .withColumn("is_short", F.expr("coalesce(n_items < total_count, false)"))
+    return parsed.selectExpr(
+        *REGION_MONTH,
+        "shape",
+        "bigint(size(items)) AS n_items",
+        "total_count",
+        "coalesce(size(items) < total_count, false) AS is_short",
     )
 
 

@@ -1,19 +1,24 @@
 """Reading the service's XML answers."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.parsing import once, text, whole_number
 from deedmill.functions.xml_json import xml_to_json
-from deedmill.schemas import FETCH, ITEM, ITEM_FIELDS
+from deedmill.operators.joins import as_lookup, join_on
+from deedmill.schemas import COUNTED_ITEM, FETCH, ITEM, ITEM_FIELDS
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _FILLER = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?"
+_QUOTED = r"\"[^\"]*+\"|'[^']*+'"
+_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|\[(?:<!--.*?-->|{_QUOTED}|[^\]])*+]|[^>])*+>"
+_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
 _RESPONSE = rf"{_PROLOG}(<response[\s>].*</response\s*>){_FILLER}\z"
 
 
-def _root_element(xml: Column) -> Column:
+def root_element(xml: Column) -> Column:
     """The ``response`` element alone; empty if it is not the root or has junk around it.
 
     The usual answer ends with the root's end tag, so only its short prolog needs the pattern.
@@ -24,37 +29,64 @@ def _root_element(xml: Column) -> Column:
     return F.when(usual, rest).otherwise(F.regexp_extract(xml, _RESPONSE, 1))
 
 
-def response_body(xml: Column, item_type: str) -> Column:
-    """``response/body`` of an answer, with items of the declared type; null if it is damaged.
+def _with_exact_names(xml: Column, schema: str) -> Column:
+    """Rename the elements that differ from a declared name only in case, by doubling their names.
+
+    XML names are exact, but ``from_xml`` ignores case unless the session says otherwise.
+    """
+    names = "|".join(re.findall(r"(\w+):", schema))
+    lookalike = rf"/?+(?!(?:{names})[\s/>])((?iu:{names}))(?=[\s/>])"
+    return F.regexp_replace(xml, rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)", "$0$1")
+
+
+def _bodies(xml: Column, item_type: str) -> Column:
+    """The ``response/body`` elements, with items of the declared type; null if ``xml`` is damaged.
 
     ``from_xml`` neither checks the root's name nor reads past its end. So the root is cut out
     and parsed as the child of a wrapper, which has to hold exactly one response.
     """
-    body = f"struct<totalCount: string, numOfRows: string, items: struct<item: array<{item_type}>>>"
-    wrapped = F.concat(F.lit("<page>"), _root_element(xml), F.lit("</page>"))
-    page = F.from_xml(
-        wrapped,
-        f"response array<struct<body: {body}>>, _damaged string",
-        {"columnNameOfCorruptRecord": "_damaged", "excludeAttribute": "true"},
-    )
+    lists = f"array<struct<item: array<{item_type}>>>"
+    body = f"struct<totalCount: string, numOfRows: string, items: {lists}>"
+    schema = f"response array<struct<body: array<{body}>>>, _damaged string"
+    root = _with_exact_names(root_element(xml), schema)
+    options = {"columnNameOfCorruptRecord": "_damaged", "excludeAttribute": "true"}
+    page = F.from_xml(F.concat(F.lit("<page>"), root, F.lit("</page>")), schema, options)
     sound = F.filter(F.array(page), lambda p: p["_damaged"].isNull() & (F.size(p["response"]) == 1))
     return F.get(F.get(sound, 0)["response"], 0)["body"]
 
 
+def each_once(requests: DataFrame) -> DataFrame:
+    """Each request once, however often it was logged.
+
+    The repeated ones are found from the ids alone, so that no other body is shuffled or sorted.
+    """
+    key = ["request_id"]
+    repeated = as_lookup(requests.groupBy(*key).count().where("count > 1").select(*key))
+    copies = join_on(requests, repeated, key, "left_semi").dropDuplicates(key)
+    return join_on(requests, repeated, key, "left_anti").unionByName(copies)
+
+
 def answered(requests: DataFrame) -> DataFrame:
-    """The requests with status 200, each once however often it was logged."""
-    return requests.where("status_code = 200").dropDuplicates(["request_id"])
+    """The requests with status 200, each once."""
+    return each_once(requests.where("status_code = 200"))
 
 
 def parse_pages(requests: DataFrame, item_type: str = ITEM) -> DataFrame:
     """Replace each request's ``body`` by its ``total_count``, ``page_size`` and ``items``."""
+
+    def number(name: str) -> Column:
+        return whole_number(F.get(F.array_compact(F.col("bodies")[name]), 0))
+
+    def children(parents: Column, name: str) -> Column:
+        return F.flatten(F.array_compact(parents[name]))
+
     kept = [column for column in requests.columns if column != "body"]
-    parsed = requests.select(*kept, once(response_body(F.col("body"), item_type)).alias("page"))
+    parsed = requests.select(*kept, once(_bodies(F.col("body"), item_type)).alias("bodies"))
     return parsed.select(
         *kept,
-        whole_number(F.col("page.totalCount")).alias("total_count"),
-        whole_number(F.col("page.numOfRows")).alias("page_size"),
-        F.coalesce("page.items.item", F.array()).alias("items"),
+        number("totalCount").alias("total_count"),
+        number("numOfRows").alias("page_size"),
+        F.coalesce(children(children(F.col("bodies"), "items"), "item"), F.array()).alias("items"),
     )
 
 
@@ -68,12 +100,13 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 def unreadable_answers(requests: DataFrame) -> DataFrame:
     """The answers with status 200 but no readable body: cut off, or a refusal in the header."""
-    unreadable = answered(requests).withColumn("page", once(response_body(F.col("body"), ITEM)))
+    bodies = once(_bodies(F.col("body"), COUNTED_ITEM))
+    parsed = requests.where("status_code = 200").withColumn("bodies", bodies)
 
     def header(name: str) -> Column:
         return text(F.regexp_extract("body", f"<{name}>([^<]*)</", 1))
 
-    return unreadable.where("page IS NULL").select(
+    unreadable = parsed.where("bodies IS NULL").select(
         "request_id",
         *FETCH,
         "page_no",
@@ -81,6 +114,7 @@ def unreadable_answers(requests: DataFrame) -> DataFrame:
         header("resultCode").alias("result_code"),
         header("resultMsg").alias("result_message"),
     )
+    return unreadable.distinct()
 
 
 def pages_as_json(requests: DataFrame) -> DataFrame:

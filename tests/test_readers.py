@@ -6,8 +6,10 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deedmill.operators import documents, pages, queries
+from deedmill.session import session_options
 from tests import feed
 from tests.compare import assert_same_rows
 
@@ -32,8 +34,14 @@ PAGES = [
             "<aptNm>a & b</aptNm>",
             "<aptNm>a&nbsp;</aptNm>",
             "<aptNm>a</floor>",
+            "<aptNm>right</aptNm><APTNM>wrong</APTNM><Floor >9</Floor >",
+            "<aptNm><![CDATA[<APTNM>]]></aptNm>",
         ]
     ],
+    _page(f"<ITEM><aptNm>wrong</aptNm></ITEM><Item/>{ITEM}"),
+    _page(f"{ITEM}</items><items/><ITEMS>{ITEM}</ITEMS><items><item><floor>2</floor></item>"),
+    _page(f"{ITEM}</items></body><body><items>{ITEM}"),
+    f'<!DOCTYPE response [<!ELEMENT response ANY><!-- ]> --><!ENTITY e "]>">]>{_page(ITEM)}',
     f'\ufeff<?xml version="1.0"?>\n<!-- note -->{_page(ITEM)}\n',
     f' <?xml version="1.0"?>{_page(ITEM)}',
     _page(ITEM)[:-3],
@@ -86,16 +94,30 @@ def _requests(spark, bodies):
     return feed.frame(spark, "api_pages", rows)
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
 @pytest.mark.parametrize("bodies", [PAGES, DAMAGED_PAGES], ids=["odd", "damaged"])
-def test_page_items_are_those_of_a_strict_xml_parser(spark, bodies):
+def test_page_items_are_those_of_a_strict_xml_parser(spark, bodies, case_sensitive):
     expected = [
         (number, place, _content(item.find("aptNm")), _content(item.find("floor")))
         for number, root in enumerate(map(_root, bodies))
         if root is not None and root.tag == "response"
         for place, item in enumerate(root.findall("body/items/item"), start=1)
     ]
-    items = pages.page_items(pages.parse_pages(_requests(spark, bodies)))
-    assert_same_rows(items.select("request_id", "item_no", "aptnm", "floor"), expected)
+    with session_options(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        items = pages.page_items(pages.parse_pages(_requests(spark, bodies)))
+        assert_same_rows(items.select("request_id", "item_no", "aptnm", "floor"), expected)
+
+
+def test_a_total_under_another_spelling_does_not_count(spark):
+    xml = feed.page([]).replace("totalCount", "TOTALCOUNT")
+    parsed = pages.parse_pages(_requests(spark, [xml]))
+    assert_same_rows(parsed.select("total_count", "page_size"), [(None, 10)])
+
+
+def test_a_page_of_any_depth_is_converted_to_json(spark):
+    deep = _requests(spark, [_page(ITEM + "<a>" * 1_200 + "</a>" * 1_200)])
+    [(_, document)] = pages.pages_as_json(deep).collect()
+    assert document.count('"a": {') == 1_199 and f'\n{" " * 4 * 1_203}"a": null\n' in document
 
 
 def test_refusals_are_listed_with_their_message(spark):
@@ -148,6 +170,9 @@ def test_documents_of_every_shape(spark):
         (feed.document([{"aptNm": "a"}, {"aptNm": ""}, {"aptnm": "x"}]), "array", ["a", "", None]),
         (feed.document([None, "x", [{"aptNm": "x"}], {"aptNm": "a"}]), "array", ["a"]),
         (one, "object", [" a\t"]),
+        (one.replace('"aptNm"', '"remark": "a", "remark": "b", "aptNm"'), "object", [" a\t"]),
+        (feed.document(['{"aptNm": "x"}', {"aptNm": '\\":'}]), "array", ['\\":']),
+        ('{"response": {"body": {"items": "{\\"item\\": {}}"}}}', "empty", []),
         (feed.document([]), "empty", []),
         (feed.document(None), "empty", []),
         (feed.document('{"aptNm": "x"}'), "empty", []),
@@ -157,6 +182,7 @@ def test_documents_of_every_shape(spark):
             (body, "unreadable", [])
             for body in (one[:-2], one + "}", one + one, f"{one},{one}", f"[{one}]", '""', "")
         ],
+        *[(one + end, "unreadable", []) for end in (',{"_end":true}', ',{"_end":true}]}')],
         (one.replace('"', "'"), "unreadable", []),
         ('{"response": {"header": {}, "body": "x"}}', "unreadable", []),
     ]
@@ -166,6 +192,16 @@ def test_documents_of_every_shape(spark):
     assert_same_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
+def test_a_huge_document_is_read_or_found_cut_off_like_a_small_one(spark):
+    opening, closing = feed.document({"remark": ["@"], "aptNm": "a"}).split('"@"')
+    remarks = F.repeat(F.lit(f'"{"x" * 1021}",'), F.expr("int(130 * 1024 + id)"))
+    ending = F.when(F.col("id") == 0, f"null{closing}").otherwise("")
+    body = F.concat(F.lit(opening), remarks, ending)
+    bodies = spark.range(2, numPartitions=1).withColumn("body", body)
+    parsed = documents.parse_documents(bodies).select("shape", "items.aptNm")
+    assert_same_rows(parsed, [("object", ["a"]), ("unreadable", [])])
+
+
 def _member(value, *path: str):
     for name in path:
         value = value.get(name) if isinstance(value, dict) else None
