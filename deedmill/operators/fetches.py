@@ -4,22 +4,20 @@ Completeness is judged on a narrow page log. Page bodies are read a second time
 fetches that win, so the items of superseded fetches are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmill.functions.parsing import once
-from deedmill.operators.joins import join_lookup, join_on
-from deedmill.operators.pages import page_items, parse_pages, response_body
+from deedmill.functions.xml_json import page_piece
+from deedmill.operators.joins import as_lookup, join_lookup, join_on
+from deedmill.operators.pages import each_once, page_items, parse_pages, root_element
 from deedmill.operators.versions import latest_versions
-from deedmill.schemas import COUNTED_ITEM, FETCH, ITEM, ITEM_COLUMNS, REGION_MONTH
+from deedmill.schemas import COUNTED_ITEM, FETCH, ITEM_COLUMNS, REGION_MONTH
 from deedmill.sources.service import MAX_ATTEMPTS
 from deedmill.workspace import checkpoint
 
-# A region-month with more items than this is written as several parts.
-ITEMS_PER_PART = 100_000
-
 PAGE = [*FETCH, "page_no"]
 PAGE_LOG = """
     deal_ymd string, lawd_cd string, fetch_id bigint, page_no int, requested_at timestamp,
@@ -29,9 +27,8 @@ PAGE_LOG = """
 
 # Long runs of pages are handled in blocks, so that no task gets a whole fetch.
 _BLOCK_PAGES = 65_536
-# A landed document before and after its items.
-_OPENING = '{"fetchId":"%s","parts":"%s","response":{"body":{"items":{"item":['
-_CLOSING = ']},"totalCount":"%s"}}}'
+_PIECES_PER_BATCH = 16
+_FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 
 def region_months(regions: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -45,54 +42,56 @@ def failed() -> Column:
     return ~F.col("status_code").eqNullSafe(200)
 
 
-def page_log(requests: DataFrame) -> DataFrame:
+def page_log(requests: DataFrame, scope: Sequence[str] = REGION_MONTH) -> DataFrame:
     """One row per requested page: when it was last requested, and its latest good ``answer``.
 
-    A good answer has status 200 and well-formed XML with a total count and a page size.
+    A good answer has status 200 and well-formed XML with a total count and a page size. Here and
+    below, fetches are told apart and compared within each value of the ``scope`` columns.
     """
+    page = [*scope, "fetch_id", "page_no"]
     body = F.when(F.col("status_code") == 200, F.col("body")).alias("body")
-    parsed = parse_pages(requests.select(*PAGE, "fetched_at", "request_id", body), COUNTED_ITEM)
+    parsed = parse_pages(requests.select(*page, "fetched_at", "request_id", body), COUNTED_ITEM)
     answer = F.struct(
         "fetched_at", "request_id", "total_count", "page_size", F.size("items").alias("n_items")
     )
     good = F.when(F.expr("total_count >= 0 AND page_size >= 1"), answer).alias("answer")
-    return merge_page_logs(parsed.select(*PAGE, F.col("fetched_at").alias("requested_at"), good))
+    logs = parsed.select(*page, F.col("fetched_at").alias("requested_at"), good)
+    return merge_page_logs(logs, scope)
 
 
-def merge_page_logs(logs: DataFrame) -> DataFrame:
+def merge_page_logs(logs: DataFrame, scope: Sequence[str] = REGION_MONTH) -> DataFrame:
     """Reduce page logs to one row per page. Their order and repeats make no difference."""
-    return logs.groupBy(*PAGE).agg(
+    return logs.groupBy(*scope, "fetch_id", "page_no").agg(
         F.max("requested_at").alias("requested_at"), F.max("answer").alias("answer")
     )
 
 
-def _extents(log: DataFrame) -> DataFrame:
+def _extents(log: DataFrame, scope: Sequence[str] = REGION_MONTH) -> DataFrame:
     """Per fetch, the pages that page 1 announces and the last one, which may be an empty one."""
-    fetches = log.groupBy(*FETCH).agg(
+    fetches = log.groupBy(*scope, "fetch_id").agg(
         F.max("requested_at").alias("fetched_at"),
         F.expr("max(if(page_no = 1, answer.total_count, NULL)) AS total_count"),
         F.expr("max(if(page_no = 1, answer.page_size, NULL)) AS page_size"),
         F.expr("min(if(page_no >= 1 AND answer.n_items = 0, page_no, NULL)) AS first_empty"),
-        F.max("answer.n_items").alias("fullest_page"),
     )
     has_first_page = F.isnotnull("total_count")
     announced = F.greatest(F.ceil(F.col("total_count") / F.col("page_size")), F.lit(1)).cast("int")
     return fetches.select(
-        *FETCH,
+        *scope,
+        "fetch_id",
         "fetched_at",
-        "fullest_page",
         "total_count",
         F.when(has_first_page, announced).alias("expected_pages"),
         F.when(has_first_page, F.least(announced, "first_empty")).alias("last_page"),
     )
 
 
-def fetch_status(log: DataFrame) -> DataFrame:
+def fetch_status(log: DataFrame, scope: Sequence[str] = REGION_MONTH) -> DataFrame:
     """Per fetch, the pages and items expected and landed. Reads ``log`` twice."""
-    extents = _extents(log)
+    extents = _extents(log, scope)
     landed = F.when(F.expr("page_no BETWEEN 1 AND last_page"), F.col("answer.n_items"))
     counted = (
-        join_on(log, extents, FETCH)
+        join_on(log, extents, [*scope, "fetch_id"])
         .groupBy(*extents.columns)
         .agg(
             F.count(landed).alias("landed_pages"),
@@ -106,31 +105,40 @@ def fetch_status(log: DataFrame) -> DataFrame:
     )
 
 
-def region_month_status(fetches: DataFrame) -> DataFrame:
+def region_month_status(fetches: DataFrame, scope: Sequence[str] = REGION_MONTH) -> DataFrame:
     """Per region-month, its fetch counts and its newest complete fetch (null if it has none)."""
-    fetch = F.struct(
-        "fetched_at", "fetch_id", "total_count", "last_page", "landed_items", "fullest_page"
-    )
+    fetch = F.struct(*_FETCH_ORDER, "total_count", "last_page", "landed_items")
     return (
-        fetches.groupBy(*REGION_MONTH)
+        fetches.groupBy(*scope)
         .agg(
             F.count("*").alias("n_fetches"),
             F.count_if("complete").alias("n_complete"),
             F.max(F.when(F.col("complete"), fetch)).alias("ready"),
         )
-        .select(*REGION_MONTH, "n_fetches", "n_complete", "ready.*")
+        .select(*scope, "n_fetches", "n_complete", "ready.*")
     )
 
 
-def ready_pages(requests: DataFrame) -> DataFrame:
+def deciding_page_log(requests: DataFrame) -> DataFrame:
+    """The part of the :func:`page_log` that decides which complete fetches are the newest.
+
+    A region-month's older fetches are parsed only if its newest is incomplete. That pays for its
+    extra steps on a log of many runs.
+    """
+    newest = as_lookup(latest_versions(requests, _FETCH_ORDER).select(*FETCH))
+    log = checkpoint(page_log(join_on(requests, newest, FETCH, "left_semi")))
+    undecided = fetch_status(log).where("NOT complete").select(*REGION_MONTH)
+    older = join_on(requests, newest, FETCH, "left_anti")
+    return log.union(page_log(join_lookup(older, undecided, REGION_MONTH, "left_semi")))
+
+
+def ready_pages(log: DataFrame) -> DataFrame:
     """The pages of each region-month's newest complete fetch, with the request that stands."""
-    log = checkpoint(page_log(requests))
+    log = checkpoint(log)
     return (
         join_on(log, region_month_status(fetch_status(log)), FETCH)
         .where("page_no BETWEEN 1 AND last_page")
-        .select(
-            *PAGE, "answer.request_id", "answer.n_items", "total_count", "last_page", "fullest_page"
-        )
+        .select(*PAGE, "answer.request_id", "answer.n_items", "landed_items")
     )
 
 
@@ -153,56 +161,44 @@ def _with_items_before(pages: DataFrame) -> DataFrame:
 
 def assemble(requests: DataFrame) -> DataFrame:
     """The text items of each region-month's newest complete fetch, numbered across its pages."""
-    pages = _with_items_before(checkpoint(ready_pages(requests)))
-    bodies = join_lookup(requests.select("request_id", "body"), pages, ["request_id"])
-    items = page_items(parse_pages(bodies.dropDuplicates(["request_id"])))
+    pages = _with_items_before(checkpoint(ready_pages(deciding_page_log(requests))))
+    bodies = join_lookup(each_once(requests.select("request_id", "body")), pages, ["request_id"])
+    items = page_items(parse_pages(bodies))
     item_no = (F.col("items_before") + F.col("item_no")).cast("int").alias("item_no")
     return items.select(*REGION_MONTH, item_no, "fetch_id", "page_no", *ITEM_COLUMNS)
 
 
-def assign_parts(pages: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataFrame:
-    """Cut :func:`ready_pages` into runs of bounded size: adds ``part`` (from 0) and ``n_parts``."""
-    pages_per_part = f"greatest({items_per_part:d} div greatest(fullest_page, 1), 1)"
-    return pages.selectExpr(
-        *PAGE,
-        "request_id",
-        "total_count",
-        f"int((page_no - 1) div {pages_per_part}) AS part",
-        f"int((last_page - 1) div {pages_per_part}) + 1 AS n_parts",
-    )
-
-
-def _items_as_json(xml: Column) -> Column:
-    """A page's items with all their fields, as JSON objects between commas; null without any."""
-    any_item = "map<string, string>"
-    # An item that holds bare text cannot be read as a map; its page keeps the declared fields.
-    declared = F.to_json(response_body(xml, ITEM)["items"]["item"])
-    items = F.coalesce(
-        response_body(xml, any_item)["items"]["item"], F.from_json(declared, f"array<{any_item}>")
-    )
-    array = F.to_json(F.transform(items, lambda item: F.coalesce(item, F.create_map())))
-    return F.btrim(array, F.lit("[]"))
-
-
-def fetch_documents(parts: DataFrame, requests: DataFrame) -> DataFrame:
-    """One JSON ``body`` per part of :func:`assign_parts`, with its pages' items in order.
+def document_pieces(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each of the :func:`ready_pages` as the JSON ``piece`` that it adds to its document.
 
-    The pages are shuffled once, to their part. Copies of a request collapse before that shuffle.
+    Pages are converted where they are scanned, and a task converts copies of a request only once.
     """
-    document = [*FETCH, "part", "n_parts", "total_count"]
-    pages = join_on(requests.select("request_id", "body"), parts, ["request_id"]).select(
-        *document, "page_no", once(_items_as_json(F.col("body"))).alias("items")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for start in range(0, len(batch), _PIECES_PER_BATCH):
+                some, pieces = batch.slice(start, _PIECES_PER_BATCH), []
+                for page in some.to_pylist():
+                    xml, is_copy = page["body"], page["request_id"] in seen
+                    seen.add(page["request_id"])
+                    piece = None if is_copy else page_piece(xml, page["page_no"], page["continued"])
+                    pieces.append(piece)
+                yield some.select(PAGE).append_column("piece", pa.array(pieces, pa.string()))
+
+    bodies = join_on(requests.select("request_id", "body"), pages, ["request_id"]).select(
+        *PAGE,
+        "request_id",
+        F.expr("landed_items > n_items AS continued"),
+        root_element(F.col("body")).alias("body"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("page_no", "items")))["items"]
-    joined = pages.groupBy(*document).agg(F.array_join(in_order, ",").alias("items"))
-    opening = F.format_string(_OPENING, "fetch_id", "n_parts")
-    body = F.concat(opening, "items", F.format_string(_CLOSING, "total_count"))
-    return joined.select(*FETCH, "part", body.alias("body"))
+    schema = "deal_ymd string, lawd_cd string, fetch_id bigint, page_no int, piece string"
+    return bodies.mapInArrow(convert, schema).where("piece IS NOT NULL")
 
 
 def missing_pages(requests: DataFrame) -> DataFrame:
     """The pages that each region-month's newest fetch lacks, with the reason for each."""
-    newest = latest_versions(requests, ["fetched_at", "fetch_id"]).select(*FETCH)
+    newest = latest_versions(requests, _FETCH_ORDER).select(*FETCH)
     current = join_lookup(requests, newest, FETCH, "left_semi")
     log = checkpoint(page_log(current))
     tries = current.groupBy(*PAGE).agg(

@@ -12,25 +12,25 @@ from deedmill.workspace import checkpoint
 
 def parse_xml_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text row per item of each answered, well-formed page."""
-    parsed = pages.parse_pages(pages.answered(read_input(spark, data_dir, "api_pages")))
+    parsed = pages.parse_pages(pages.answered(read_pages(spark, data_dir)))
     columns = ["request_id", "item_no", *REGION_MONTH, "page_no", *ITEM_COLUMNS]
     return pages.page_items(parsed).select(*columns)
 
 
 def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that :func:`parse_xml_pages` sets aside, with what the service said in them."""
-    return pages.unreadable_answers(read_input(spark, data_dir, "api_pages"))
+    return pages.unreadable_answers(read_pages(spark, data_dir))
 
 
 def xml_pages_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered, well-formed page as a JSON document."""
-    return pages.pages_as_json(read_input(spark, data_dir, "api_pages"))
+    return pages.pages_as_json(read_pages(spark, data_dir))
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch, whether all of its pages and items arrived."""
     log = checkpoint(fetches.page_log(read_pages(spark, data_dir)))
-    return fetches.fetch_status(log).drop("fetched_at", "fullest_page")
+    return fetches.fetch_status(log).drop("fetched_at")
 
 
 def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,6 +185,12 @@ FETCH_COMPLETENESS = f"SELECT * EXCLUDE (fetched_at) FROM {fetches('api_pages')}
 
 ASSEMBLED_ITEMS = f"SELECT * FROM {assembled('api_pages')}"
 
+READY_PAGES = f"""
+    SELECT deal_ymd, lawd_cd, fetch_id, landed_items, body
+    FROM {_good_pages("api_pages")}
+    JOIN {ready_fetches("api_pages")} USING (deal_ymd, lawd_cd, fetch_id)
+    WHERE page_no BETWEEN 1 AND last_page ORDER BY page_no"""
+
 MISSING_PAGES = f"""
     WITH wanted AS (
         SELECT deal_ymd, lawd_cd, fetch_id,

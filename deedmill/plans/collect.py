@@ -9,9 +9,9 @@ from deedmill.functions.months import span_name
 from deedmill.lake import Lake
 from deedmill.operators.documents import document_items, document_status, parse_documents
 from deedmill.operators.fetches import (
-    ITEMS_PER_PART,
-    assign_parts,
-    fetch_documents,
+    deciding_page_log,
+    document_pieces,
+    page_log,
     ready_pages,
     region_months,
 )
@@ -25,7 +25,7 @@ from deedmill.schemas import (
     text_struct,
 )
 from deedmill.session import together
-from deedmill.sources.raw_zone import document_folder
+from deedmill.sources.raw_zone import document_folder, with_file_facts
 from deedmill.workspace import checkpoint
 
 
@@ -34,31 +34,42 @@ def collect(
     requests: DataFrame,
     regions: DataFrame,
     months: Sequence[str],
-    items_per_part: int = ITEMS_PER_PART,
+    many_runs: bool = False,
 ) -> DataFrame:
     """Land the newest complete fetch of each listed region-month as a JSON document.
 
     Returns the listed region-months with the ``fetch_id`` landed. Those without a complete fetch
-    have none, keep their earlier document and are recorded as ``uncollected``.
+    have none, keep their earlier document and are recorded as ``uncollected``. ``many_runs`` says
+    that most fetches in ``requests`` are superseded, which makes it faster not to parse them.
     """
     load = span_name(months)
     asked = requests.where(F.col("deal_ymd").isin(*months))
     listed = join_on(asked, regions, ["lawd_cd"], "left_semi")
-    parts = as_lookup(assign_parts(ready_pages(listed), items_per_part))
-    landed = parts.where("page_no = 1").select(*FETCH)
+    pages = as_lookup(ready_pages(deciding_page_log(listed) if many_runs else page_log(listed)))
+    landed = pages.where("page_no = 1").select(*FETCH)
     outcome = region_months(regions, months).join(landed, REGION_MONTH, "left")
-
-    def land() -> None:
-        further_parts = parts.where("part > 0")
-        if not further_parts.isEmpty():
-            lake.zone.put_continuations(fetch_documents(further_parts, asked))
-        lake.zone.put(fetch_documents(parts.where("part = 0"), asked))
-
     uncollected = outcome.where("fetch_id IS NULL").select(*REGION_MONTH)
-    together(lake.spark, land, lambda: lake.record("uncollected", load, uncollected))
+    together(
+        lake.spark,
+        lambda: lake.zone.put_pieces(document_pieces(pages, asked)),
+        lambda: lake.record("uncollected", load, uncollected),
+    )
     return outcome
 
 
+def restore_zone(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Land the newest complete fetch of every region-month in a request log, listed or not.
+
+    Returns each landed ``fetch_id`` with its items, and its file's name, size and hash.
+    """
+    pages = as_lookup(ready_pages(deciding_page_log(requests)))
+    lake.zone.put_pieces(document_pieces(pages, requests))
+    files = with_file_facts(lake.zone.read()).drop("body")
+    return files.join(pages.where("page_no = 1"), REGION_MONTH).selectExpr(
+        *FETCH, "object_key", "landed_items AS n_items", "body_bytes", "body_sha256"
+    )
+
+
 def log_snapshots(lake: Lake, outcome: DataFrame, months: Sequence[str]) -> None:
     """Append the items that :func:`collect` has just landed to ``raw_items``.
 

@@ -25,13 +25,17 @@ def refresh_month(
     return outcome
 
 
+def reload_months(lake: Lake, months: Sequence[str]) -> None:
+    """Replace several months by what the raw zone holds. A month without trades stays as it is."""
+    load_documents(lake, span_name(months), lake.zone.read(months), lake.trades.replace)
+
+
 def refresh_months(
     lake: Lake, months: Sequence[str], requests: DataFrame, regions: DataFrame
 ) -> None:
-    """Refresh several months in one pass over the data. A month without trades stays as it is."""
-    if months:
-        collect(lake, requests, regions, months)
-        load_documents(lake, span_name(months), lake.zone.read(months), lake.trades.replace)
+    """Collect and reload several months in one pass over the data."""
+    collect(lake, requests, regions, months)
+    reload_months(lake, months)
 
 
 def backfill(lake: Lake, first: str, last: str, requests: DataFrame, regions: DataFrame) -> None:
@@ -47,4 +51,7 @@ def replay_runs(lake: Lake, runs: DataFrame, requests: DataFrame, regions: DataF
     due = runs.where("run_state = 'success' AND interval_start IS NOT NULL")
     loads = as_lookup(due.select("run_id", previous_month_key("interval_start").alias("deal_ymd")))
     months = [row["deal_ymd"] for row in loads.select("deal_ymd").distinct().collect()]
-    refresh_months(lake, months, join_on(requests, loads, loads.columns, "left_semi"), regions)
+    if months:
+        scheduled = join_on(requests, loads, loads.columns, "left_semi")
+        collect(lake, scheduled, regions, months, many_runs=True)
+        reload_months(lake, months)

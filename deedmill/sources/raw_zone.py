@@ -3,30 +3,29 @@
 Below the zone's root::
 
     apartment_trade/deal_ymd=M/lawd_cd=R/apt_trade_M_R.json     the documents
-    continued/deal_ymd=M/lawd_cd=R/fetch_id=F/part=N/items.json further parts of oversized ones
     uploads/                                                    a ledger of all uploads seen
 """
 
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.functions.months import batch_month
-from deedmill.operators.joins import as_lookup, join_lookup
+from deedmill.functions.xml_json import join_pieces
+from deedmill.operators.joins import join_lookup
 from deedmill.operators.versions import UPLOAD_ORDER, latest_versions
-from deedmill.schemas import FETCH, REGION_MONTH
-from deedmill.session import session_options
+from deedmill.schemas import REGION_MONTH
+from deedmill.session import session_options, tune
 from deedmill.sources.folders import Folder
 from deedmill.sources.partitioned import NULL_PARTITION, PartitionedTable
 from deedmill.sources.text_files import write_files
 from deedmill.workspace import checkpoint
 
 _DOCUMENTS = "apartment_trade"
-_CONTINUED = "continued"
 _DOCUMENT_FOLDER = _DOCUMENTS + "/deal_ymd=%1$s/lawd_cd=%2$s"
 _DOCUMENT_NAME = _DOCUMENT_FOLDER + "/apt_trade_%1$s_%2$s.json"
-_PART_NAME = _CONTINUED + "/deal_ymd=%s/lawd_cd=%s/fetch_id=%s/part=%s/items.json"
 
 # Folder keys are declared as text, so that codes keep their leading zeros.
 _FILES = """
@@ -35,6 +34,7 @@ _FILES = """
 """
 _LEDGER = "upload_id bigint, deal_ymd string, lawd_cd string, landed_at timestamp, batch_month int"
 _DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
+_LISTING = threading.Lock()
 # Spark does not list empty files, so an empty body is stored as one byte that UTF-8 never uses.
 _EMPTY_BODY = b"\xff"
 
@@ -49,6 +49,16 @@ def document_name(deal_ymd: Column, lawd_cd: Column) -> Column:
     return F.format_string(_DOCUMENT_NAME, deal_ymd, lawd_cd)
 
 
+def with_file_facts(documents: DataFrame) -> DataFrame:
+    """Add each document's ``object_key`` and the size and hash of its ``body``."""
+    return documents.select(
+        "*",
+        document_name(*map(F.col, REGION_MONTH)).alias("object_key"),
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+        F.sha2("body", 256).alias("body_sha256"),
+    )
+
+
 def _escaped(key: str) -> Column:
     """A key as one folder name, escaped the way that partition discovery reverses."""
     value = F.col(key)
@@ -57,6 +67,10 @@ def _escaped(key: str) -> Column:
     return F.when(F.col(key) == "", NULL_PARTITION).otherwise(value)
 
 
+def _stored_name() -> Column:
+    return document_name(*map(_escaped, REGION_MONTH)).alias("name")
+
+
 class RawZone:
     """Writes and reads the documents. Each write overwrites its own keys and no others."""
 
@@ -70,16 +84,22 @@ class RawZone:
 
     def put(self, documents: DataFrame) -> None:
         """Store one ``body`` per region-month, however new the document that it replaces."""
-        self._write(documents, document_name(*map(_escaped, REGION_MONTH)))
+        content = F.when(F.col("body") == "", _EMPTY_BODY).otherwise(F.col("body").cast("binary"))
+        write_files(documents.select(_stored_name(), content.alias("content")), self.folder.uri)
 
-    def put_continuations(self, parts: DataFrame) -> None:
-        """Store parts after the first. They count once the region-month's document names them."""
-        name = F.format_string(_PART_NAME, *map(_escaped, REGION_MONTH), "fetch_id", "part")
-        self._write(parts, name)
+    def put_pieces(self, pieces: DataFrame) -> None:
+        """Store the :func:`~deedmill.operators.fetches.document_pieces` of each key as one file.
 
-    def _write(self, documents: DataFrame, name: Column) -> None:
-        content = F.when(F.col("body") == "", _EMPTY_BODY).otherwise(F.col("body").cast("binary"))
-        write_files(documents.select(name.alias("name"), content.alias("content")), self.folder.uri)
+        The pieces are sorted and streamed into the file, so no task ever holds a whole document.
+        """
+        content = F.col("piece").cast("binary").alias("content")
+        in_order = (
+            pieces.select(_stored_name(), "page_no", content)
+            .repartition("name")
+            .dropDuplicates(["name", "page_no"])
+            .sortWithinPartitions("name", "page_no")
+        )
+        write_files(in_order, self.folder.uri, join_pieces)
 
     def land(self, uploads: DataFrame) -> None:
         """Store a delivery of uploads, except those that are older than what the zone has seen.
@@ -94,31 +114,18 @@ class RawZone:
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The ``body`` of each file with its folder keys; given ``months``, only their folders."""
-        months = None if months is None else sorted(set(months))
-        documents = self._read(_DOCUMENTS, months, _FILES)
-        if not self.folder.has(_CONTINUED):
-            return documents
-        parts = self._read(_CONTINUED, months, _FILES + ", fetch_id bigint, part int")
-        # Joining on the folder keys prunes the scan, so that no other document is read twice.
-        oversized = as_lookup(parts.select(*REGION_MONTH, "part").distinct()).where("part = 1")
-        current = (
-            documents.join(oversized, REGION_MONTH, "left_semi")
-            .select(*REGION_MONTH, F.json_tuple("body", "fetchId", "parts"))
-            .selectExpr(*REGION_MONTH, "try_cast(c0 AS bigint) fetch_id", "try_cast(c1 AS int) n")
-        )
-        named = join_lookup(parts, current, FETCH).where("part < n")
-        return documents.unionByName(named.select(*documents.columns))
-
-    def _read(self, dataset: str, months: list[str] | None, schema: str) -> DataFrame:
-        names = [dataset] if months is None else [f"{dataset}/deal_ymd={key}" for key in months]
+        tune(self.spark)
+        names = [_DOCUMENTS]
+        if months is not None:
+            names = [f"{_DOCUMENTS}/deal_ymd={key}" for key in sorted(set(months))]
         paths = [self.folder.path(name) for name in names if self.folder.has(name)]
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(_FILES)
         if paths:
             # List all folders in one job. By default each month gets a job with a task per region.
             cores = str(self.spark.sparkContext.defaultParallelism)
             listing = {f"{_DISCOVERY}.threshold": "1", f"{_DISCOVERY}.parallelism": cores}
-            with session_options(self.spark, listing):
-                files = reader.load(paths, "binaryFile", basePath=self.folder.path(dataset))
+            with _LISTING, session_options(self.spark, listing):
+                files = reader.load(paths, "binaryFile", basePath=self.folder.path(_DOCUMENTS))
         else:
             files = reader.parquet()
         content = F.col("content")
@@ -133,14 +140,10 @@ class RawZone:
         standing = uploads.agg(
             F.max(F.struct(*UPLOAD_ORDER)).alias("latest"), F.count("*").alias("n_uploads")
         )
-        stored = self._read(_DOCUMENTS, None, _FILES).select(
-            *REGION_MONTH,
-            F.octet_length("body").cast("bigint").alias("body_bytes"),
-            F.sha2("body", 256).alias("body_sha256"),
-        )
+        stored = with_file_facts(self.read()).drop("body")
         return standing.join(checkpoint(stored), REGION_MONTH, "left").select(
             *REGION_MONTH,
-            document_name(*map(F.col, REGION_MONTH)).alias("object_key"),
+            "object_key",
             "latest.upload_id",
             "latest.landed_at",
             "n_uploads",

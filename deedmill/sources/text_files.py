@@ -1,54 +1,107 @@
-"""A sink that writes each row to a file of its own name, which Spark's writers cannot do."""
+"""A sink that writes rows to files of their own names, which Spark's writers cannot do."""
 
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Executors get this module with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# File systems with real folders, on which a half-written file would be visible.
-_HIERARCHICAL = ("local", "hdfs")
+# Hadoop's settings below ``fs.s3a.``, and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_HADOOP_SCHEMES = ("hdfs", "viewfs")
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a fully qualified Hadoop path."""
-    scheme, path = root.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else root)
+@dataclass(frozen=True)
+class Target:
+    """A fully qualified Hadoop path, with those of the session's settings that reach it."""
 
+    root: str
+    settings: dict[str, str] = field(repr=False)
 
-def _put(files: fs.FileSystem, path: str, content: bytes) -> None:
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Target":
+        """Take the settings from ``spark``. Those for one bucket override the general ones."""
+        scheme, bucket = urlsplit(root)[:2]
+        prefixes = ["fs.s3a.", f"fs.s3a.bucket.{bucket}."] if scheme == "s3a" else []
+        prefixes = [""] if scheme in _HADOOP_SCHEMES else prefixes
+        settings = {}
+        for prefix in prefixes:
+            hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+            settings.update(hadoop.getPropsWithPrefix(prefix))
+        return cls(root, settings)
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The Arrow file system, and the root's path in it."""
+        address, settings = urlsplit(self.root), self.settings
+        if address.scheme == "file":
+            return fs.LocalFileSystem(), self.root.removeprefix("file:")
+        if address.scheme == "s3a":
+            files = fs.S3FileSystem(
+                scheme="http" if settings.get("connection.ssl.enabled") == "false" else "https",
+                force_virtual_addressing=settings.get("path.style.access") != "true",
+                **{name: settings[key] for key, name in _S3_OPTIONS.items() if settings.get(key)},
+            )
+            return files, self.root.removeprefix("s3a://")
+        if address.scheme in _HADOOP_SCHEMES:
+            name_node = f"{address.scheme}://{address.netloc}"
+            return fs.HadoopFileSystem(name_node, port=0, extra_conf=settings), address.path
+        return fs.FileSystem.from_uri(self.root)
+
+
+def _put(files: fs.FileSystem, path: str, content: Iterable[bytes]) -> None:
     """Create or overwrite a file in one step, so that readers see the old or the new content."""
-    target = path
-    if files.type_name in _HIERARCHICAL:
-        files.create_dir(posixpath.dirname(path))
-        target = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
-    if target != path:
-        files.move(target, path)
+    folder = posixpath.dirname(path)
+    if isinstance(files, fs.LocalFileSystem):
+        files.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    try:
+        with files.open_output_stream(unfinished, compression=None) as stream:
+            stream.writelines(content)
+        files.move(unfinished, path)
+    except Exception:
+        with suppress(OSError):
+            files.delete_file(unfinished)
+        raise
 
 
-def write_files(rows: DataFrame, root: str) -> None:
-    """Write each row's binary ``content`` to ``<root>/<name>``, from the executors.
+def write_files(
+    rows: DataFrame, root: str, join: Callable[[Iterator[bytes]], Iterable[bytes]] = iter
+) -> None:
+    """Stream each row's binary ``content`` through ``join`` to ``<root>/<name>``, on the executors.
 
-    Names must be unique. A repeated task writes the same bytes again, and any error fails the job.
+    The rows of one name must follow one another in one partition. A repeated task writes the same
+    bytes again, and any error fails the job.
     """
+    target = Target.of(rows.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"], strict=True):
-                _put(files, f"{base}/{name.as_py()}", content.as_py())
-            yield batch.select(["name"])
+        files, base = target.open()
+        pieces = (
+            (name.as_py(), content.as_py())
+            for batch in batches
+            for name, content in zip(*batch.columns, strict=True)
+        )
+        for name, own in groupby(pieces, key=itemgetter(0)):
+            _put(files, f"{base}/{name}", join(map(itemgetter(1), own)))
+        yield from ()
 
     written = rows.select("name", "content").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()

@@ -1,18 +1,24 @@
 """From paged answers to documents in the raw zone. All answers are made up for the tests."""
 
+import hashlib
 import json
+from collections import defaultdict
+from itertools import batched
 from pathlib import Path
-from unittest.mock import Mock
+from xml.etree import ElementTree
 
 import pytest
 
-from deedmill.operators import fetches
-from deedmill.operators.documents import document_items, document_status, parse_documents
-from deedmill.plans.collect import collect
+from deedmill.operators import fetches, pages
+from deedmill.operators import sql as operators_sql
+from deedmill.operators.documents import document_items, parse_documents
+from deedmill.plans import queries
+from deedmill.plans.collect import collect, restore_zone
+from deedmill.plans.reload import restate
 from deedmill.session import session_options
-from deedmill.sources import raw_zone
+from deedmill.sources.text_files import Target
 from tests import feed
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.feed import MONTH, REGION, at, item, page, request
 
 DOCUMENT = f"apartment_trade/deal_ymd={MONTH}/lawd_cd={REGION}/apt_trade_{MONTH}_{REGION}.json"
@@ -33,9 +39,13 @@ def _assembled(spark, rows) -> str:
     return "".join(row.aptnm for row in items)
 
 
-def _collect(lake, rows, regions=(REGION,), **options):
+def _collect(lake, rows, regions=(REGION,)):
     listed = feed.frame(lake.spark, "regions", [{"lawd_cd": code} for code in regions])
-    return collect(lake, feed.frame(lake.spark, "api_pages", rows), listed, [MONTH], **options)
+    return collect(lake, feed.frame(lake.spark, "api_pages", rows), listed, [MONTH])
+
+
+def _landed(lake) -> dict:
+    return json.loads(Path(lake.raw, DOCUMENT).read_text("utf-8"))["response"]
 
 
 def _landed_names(lake) -> str:
@@ -58,6 +68,14 @@ def test_an_incomplete_fetch_does_not_displace_an_older_complete_one(spark):
     assert _assembled(spark, [*_fetch("abc"), newer[0], newer[2]]) == "abc"
 
 
+def test_older_fetches_are_parsed_only_where_the_newest_is_incomplete(spark):
+    newer = {"fetch_id": 2, "fetched_at": at(1)}
+    rows = [*_fetch("a"), *_fetch("b", **newer), *_fetch("c", lawd_cd="2")]
+    rows.append(_fetch("xyz", lawd_cd="2", **newer)[0])
+    log = fetches.deciding_page_log(feed.frame(spark, "api_pages", rows))
+    assert_same_rows(log.select("lawd_cd", "fetch_id"), [(REGION, 2), ("2", 2), ("2", 1)])
+
+
 def test_an_empty_page_ends_a_fetch_whose_total_is_too_high(spark):
     first, _, third = _fetch("abcdef")
     assert _assembled(spark, [first, request(page([], 6, 2), page_no=2), third]) == "ab"
@@ -87,8 +105,18 @@ def test_a_document_holds_all_fields_of_all_pages_as_text(lake):
     items = [item(aptNm='[Q&Z] "솔"', remark="]"), item(floor="007"), item(buyerGbn="법인")]
     _collect(lake, [request(page(items[2:], 3, 2), page_no=2), request(page(items[:2], 3, 2))] * 2)
     assert list(feed.data_files(lake.raw)) == [DOCUMENT]
-    body = json.loads(Path(lake.raw, DOCUMENT).read_text("utf-8"))["response"]["body"]
-    assert body == {"items": {"item": items}, "totalCount": "3"}
+    body = {"items": {"item": items}, "numOfRows": "2", "totalCount": "3"}
+    assert _landed(lake) == {"header": {"resultCode": "000"}, "body": body}
+
+
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_odd_items_keep_their_own_and_their_neighbours_fields(lake, case_sensitive):
+    odd = "<item>bare<aptSeq>1</aptSeq></item><item><remark>a</remark><remark/></item><ITEM/>"
+    xml = page([item(aptSeq="2")], total=3).replace("<items>", f"<items>{odd}")
+    with session_options(lake.spark, {"spark.sql.caseSensitive": case_sensitive}):
+        _collect(lake, [request(xml)])
+    items = [{"aptSeq": "1", "#text": "bare"}, {"remark": ["a", None]}, item(aptSeq="2")]
+    assert _landed(lake)["body"]["items"] == {"item": items, "ITEM": None}
 
 
 def test_collecting_overwrites_only_the_listed_regions_that_are_complete(lake):
@@ -100,24 +128,67 @@ def test_collecting_overwrites_only_the_listed_regions_that_are_complete(lake):
     assert_same_rows(lake.recorded("uncollected").select("deal_ymd", "lawd_cd"), [(MONTH, "2")])
 
 
-def test_an_oversized_region_is_landed_in_parts_that_a_later_fetch_supersedes(lake):
-    _collect(lake, _fetch("abcdefghi"), items_per_part=4)
-    assert len(feed.data_files(lake.raw)) == 3
-    assert _landed_names(lake) == "abcdefghi"
-    status = document_status(parse_documents(lake.zone.read()))
-    assert_same_rows(status, [(MONTH, REGION, "array", 9, 9, False)])
-
-    _collect(lake, _fetch("xy", fetch_id=2), items_per_part=4)
-    assert _landed_names(lake) == "xy"
-
-
-def test_only_documents_with_parts_are_opened_to_find_their_parts(lake, monkeypatch):
-    _collect(lake, [*_fetch("abcde"), *_fetch("x", lawd_cd="2")], [REGION, "2"], items_per_part=4)
-    join = Mock(wraps=raw_zone.join_lookup)
-    monkeypatch.setattr(raw_zone, "join_lookup", join)
-    assert _landed_names(lake) == "abcdex"
-    with session_options(lake.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "dynamicpruningexpression(coalesce(lawd_cd" in plan_of(join.call_args.args[1])
+def test_a_large_region_is_one_whole_document_after_each_fetch(lake):
+    for fetch_id in (1, 2):
+        floors = [str(fetch_id + place) for place in range(101_000)]
+        sales = [item(floor=floor) for floor in floors]
+        bodies = [page(some, len(sales), 1000) for some in batched(sales, 1000)]
+        _collect(lake, [request(b, page_no=n, fetch_id=fetch_id) for n, b in enumerate(bodies, 1)])
+    assert list(feed.data_files(lake.raw)) == [DOCUMENT]
+    assert [sale["floor"] for sale in _landed(lake)["body"]["items"]["item"]] == floors
+    restate(lake, MONTH, lake.zone.read([MONTH]))
+    assert lake.trades.read().count() == 101_000
+
+
+def _as_one_page(first: str, *later: str) -> str:
+    root = ElementTree.fromstring(first)
+    for element in (e for xml in later for e in ElementTree.fromstring(xml).iter("item")):
+        root.findall("body/items[item]")[-1].append(element)
+    return ElementTree.tostring(root, "unicode")
+
+
+def _file_facts(spark, bodies: list[str]) -> list[tuple[int, str]]:
+    rows = [request(body, request_id=number) for number, body in enumerate(bodies)]
+    converted = sorted(pages.pages_as_json(feed.frame(spark, "api_pages", rows)).collect())
+    encoded = [document.encode() for _, document in converted]
+    return [(len(data), hashlib.sha256(data).hexdigest()) for data in encoded]
+
+
+def test_a_restored_file_is_the_json_of_its_pages_put_into_one(spark, data_dir):
+    bodies = defaultdict(list)
+    for *fetch, body in rows_of(run_sql(operators_sql.READY_PAGES, data_dir)):
+        bodies[tuple(fetch)].append(body)
+    facts = _file_facts(spark, [_as_one_page(*own) for own in bodies.values()])
+    expected = [(*fetch, *own) for fetch, own in zip(bodies, facts, strict=True)]
+    assert_same_rows(queries.rebuild_raw_zone(spark, data_dir).drop("object_key"), expected)
+
+
+def test_later_items_follow_the_last_item_of_a_first_page_with_several_lists(spark, lake):
+    first, second = _fetch("abc")
+    first["body"] = first["body"].replace("</item><item>", "</item></items><items><item>")
+    lake.zone.put(feed.frame(spark, "raw_documents", [feed.upload("x" * 9_000)]))
+    restored = restore_zone(lake, feed.frame(spark, "api_pages", [second, first]))
+    [facts] = _file_facts(spark, [_as_one_page(first["body"], second["body"])])
+    assert_same_rows(restored, [(MONTH, REGION, 1, DOCUMENT, 3, *facts)])
+
+
+def test_the_sessions_object_store_settings_reach_the_writer(spark):
+    # The keys and the address are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "own",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "store.invalid:9000",
+        "fs.s3a.endpoint.region": "here",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    with session_options(spark, settings):
+        target = Target.of(spark, "s3a://lake/raw")
+    files, path = target.open()
+    options = files.__reduce__()[1][0]
+    used = [options[name] for name in ("access_key", "secret_key", "endpoint_override", "scheme")]
+    assert used == ["own", "secret", "store.invalid:9000", "http"]
+    assert (files.region, path) == ("here", "lake/raw") and "secret" not in repr(target)
 
 
 def test_a_failed_landing_fails_the_job(lake):
