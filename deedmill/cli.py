@@ -14,13 +14,14 @@ from deedmill.functions.months import month_range, parse_month
 from deedmill.lake import Lake
 from deedmill.models import queries as model_queries
 from deedmill.operators import queries as operator_queries
-from deedmill.plans import daily, maintenance, refresh, reload, summary
+from deedmill.plans import collect, daily, maintenance, refresh, reload, summary, widening
 from deedmill.plans import queries as job_queries
 from deedmill.reports import queries as report_queries
 from deedmill.reports.inspection import inspect_lake
 from deedmill.reports.serving import panels
 from deedmill.session import build_session
 from deedmill.sources.catalog import publish
+from deedmill.sources.inputs import read_input, read_pages
 from deedmill.sources.partitioned import write_partitioned
 from deedmill.sources.service import Service
 from deedmill.streaming import queries as stream_queries
@@ -71,9 +72,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the month before the run date and replace it in the curated table."""
     lake, service, regions = _lake(spark, args), _service(args), _regions(spark, args)
-    daily.run_daily(lake, service, regions, args.run_date, args.allow_empty, args.keep_history)
-    if args.publish:
-        publish(lake.trades, args.publish)
+    daily.run_daily(
+        lake, service, regions, args.run_date, args.allow_empty, args.keep_history, args.publish
+    )
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +99,20 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the curated table anew. Months that have no raw documents are gone afterwards."""
     lake = _lake(spark, args)
-    reload.rebuild(lake, lake.zone.read())
+    reload.rebuild(lake, lake.zone.read(), args.allow_empty)
+    _summarise(spark, args)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the raw zone's documents anew from the lake's log of requests."""
+    lake = _lake(spark, args)
+    collect.restore_zone(lake, read_pages(spark, lake.records))
+
+
+def _widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add complex numbers and cancellations to the published table, from the kept history."""
+    lake = _lake(spark, args)
+    widening.widen(lake, read_input(spark, lake.records, "raw_items"), args.name)
     _summarise(spark, args)
 
 
@@ -176,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     span.add_argument("first", type=_month, help="the first month, as YYYYMM")
     span.add_argument("last", type=_month, help="the last month, as YYYYMM")
     emptying = argparse.ArgumentParser(add_help=False)
-    emptying.add_argument("--allow-empty", action="store_true", help="let no rows clear the month")
+    emptying.add_argument("--allow-empty", action="store_true", help="let no rows clear old ones")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="a new folder for the result; without it, 20 rows are shown")
 
@@ -207,10 +221,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--pages", help="a Parquet log of earlier requests")
 
     command(_restate, lake, emptying).add_argument("month", type=_month)
-    for upkeep in (_rebuild, _repair, _compact, _summarise):
+    command(_rebuild, lake, emptying)
+    for upkeep in (_restore, _repair, _compact, _summarise):
         command(upkeep, lake)
     command(_check, listed, span)
-    for serve in (_publish, _dashboard):
+    for serve in (_publish, _dashboard, _widen):
         command(serve, lake).add_argument("name", help="the table's name in the catalog")
     command(_sql, lake, output).add_argument("statement")
 

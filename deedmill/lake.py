@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedmill.schemas import CURATED, MONTH_COLUMNS
+from deedmill.schemas import ADDED_COLUMNS, CURATED, MONTH_COLUMNS, WIDENED
+from deedmill.sources.folders import Folder
 from deedmill.sources.inputs import SCHEMAS, input_path
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.sources.raw_zone import RawZone
 from deedmill.workspace import new_folder
 
+# The file in the curated table's folder that says that the table has the added columns.
+WIDENED_MARK = "_widened"
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,9 +45,11 @@ class Lake:
         """The raw zone."""
         return RawZone(self.spark, self.raw)
 
-    @cached_property
+    @property
     def trades(self) -> PartitionedTable:
-        """The curated table."""
+        """The curated table, with the added columns once it has been widened."""
+        if Folder(self.spark, self.curated).has(WIDENED_MARK):
+            return PartitionedTable(self.spark, self.curated, WIDENED, MONTH_COLUMNS, ADDED_COLUMNS)
         return PartitionedTable(self.spark, self.curated, CURATED, MONTH_COLUMNS)
 
     def table(self, name: str, schema: str, partition_by: list[str]) -> PartitionedTable:

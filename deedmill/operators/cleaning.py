@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedmill.functions import parsing
 from deedmill.functions.deals import contract_month
 from deedmill.functions.months import month_key
-from deedmill.schemas import CURATED_COLUMNS
+from deedmill.schemas import ADDED_COLUMNS, CURATED_COLUMNS
 
 RULES = {
     "text": parsing.text,
@@ -59,6 +59,7 @@ DETAIL_SPEC = (
     ColumnRule("dealamount", "deal_amount", "amount"),
     ColumnRule("cdealday", "cancel_date", "short_date"),
 )
+ADDED_SPEC = tuple(rule for rule in DETAIL_SPEC if rule.target in ADDED_COLUMNS)
 DATE_PARTS = [rule.source for rule in DATE_PARTS_SPEC]
 
 

@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.months import month_before
 from deedmill.lake import Lake
-from deedmill.plans.collect import log_snapshots
+from deedmill.plans.collect import collect, log_snapshots
 from deedmill.plans.fetch import fetch_months
-from deedmill.plans.refresh import refresh_month, refresh_months
+from deedmill.plans.outcomes import OUTAGE, PARTIAL, log_outcomes
+from deedmill.plans.refresh import refresh_month, reload_months
 from deedmill.plans.summary import summarise_months
+from deedmill.sources.catalog import publish
 from deedmill.sources.service import Service
 
 
+class IncompleteRunError(RuntimeError):
+    """A run could not collect every region-month that it asked for."""
+
+    def __init__(self, n_collected: int, n_requested: int):
+        super().__init__(f"only {n_collected} of {n_requested} region-months could be collected")
+
+
+def _midnight(day: datetime.date) -> datetime.datetime:
+    return datetime.datetime.combine(day, datetime.time(tzinfo=datetime.UTC))
+
+
 def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.UTC)
 
@@ -24,11 +37,10 @@ def _now() -> datetime.datetime:
 @contextmanager
 def logged_run(lake: Lake, run_date: datetime.date | None = None) -> Iterator[int]:
     """Give a block a run id and log how it ended in ``job_runs``. Its error is passed on."""
-    midnight = datetime.time(tzinfo=datetime.UTC)
     run = {
         "run_id": time.time_ns() // 1_000,
         "run_type": "scheduled" if run_date else "manual",
-        "interval_start": run_date and datetime.datetime.combine(run_date, midnight),
+        "interval_start": run_date and _midnight(run_date),
         "started_at": _now(),
         "run_state": "failed",
     }
@@ -55,24 +67,39 @@ def run_daily(
     run_date: datetime.date,
     allow_empty: bool = False,
     keep_history: bool = False,
+    publish_as: str | None = None,
 ) -> None:
     """Fetch the month before ``run_date`` and replace it in the curated table and its summary.
 
-    Every request is logged in ``api_pages``. A region that cannot be fetched completely keeps its
-    earlier document and is recorded as ``uncollected``. With ``keep_history``, the fetched items
-    are also appended to ``raw_items``.
+    Every request is logged in ``api_pages`` and the verdict on the run in ``run_outcomes``. If no
+    region could be fetched completely, nothing is landed or loaded. If only some could, they are
+    loaded and the others keep their earlier documents. Both raise :class:`IncompleteRunError`.
+    With ``keep_history``, the fetched items are also appended to ``raw_items``.
     """
     month = month_before(run_date)
     with logged_run(lake, run_date) as run_id:
         requests = _fetch(lake, service, regions, [month], run_id)
-        outcome = refresh_month(lake, month, requests, regions, allow_empty)
-        summarise_months(lake, [month])
-        if keep_history:
-            log_snapshots(lake, outcome, [month])
+        start = F.lit(_midnight(run_date)).alias("interval_start")
+        run = lake.spark.range(1).select(F.lit(run_id).alias("run_id"), start)
+        verdict = log_outcomes(lake, run, requests, regions).first()
+        if verdict.outcome != OUTAGE:
+            collected = refresh_month(lake, month, requests, regions, allow_empty)
+            summarise_months(lake, [month])
+            if keep_history:
+                log_snapshots(lake, collected, [month])
+            if publish_as:
+                publish(lake.trades, publish_as)
+        if verdict.outcome in (OUTAGE, PARTIAL):
+            raise IncompleteRunError(verdict.n_collected, verdict.n_requested)
 
 
 def run_months(lake: Lake, service: Service, regions: DataFrame, months: Sequence[str]) -> None:
-    """Fetch and replace several months in one manual run."""
+    """Fetch and replace several months in one manual run, which fails as a daily one does."""
     with logged_run(lake) as run_id:
-        refresh_months(lake, months, _fetch(lake, service, regions, months, run_id), regions)
-        summarise_months(lake, months)
+        collected = collect(lake, _fetch(lake, service, regions, months, run_id), regions, months)
+        n_collected, n_requested = collected.agg(F.count("fetch_id"), F.count("*")).first()
+        if n_collected:
+            reload_months(lake, months)
+            summarise_months(lake, months)
+        if not 0 < n_collected == n_requested:
+            raise IncompleteRunError(n_collected, n_requested)

@@ -1,20 +1,29 @@
 """What every load of raw documents does around its write: quarantine, deduplicate and audit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.lake import Lake
-from deedmill.operators.cleaning import accepted, screen
+from deedmill.operators.cleaning import ADDED_SPEC, ColumnRule, accepted, screen, spec_columns
 from deedmill.operators.documents import UNREADABLE, document_items, parse_documents
-from deedmill.schemas import CURATED_COLUMNS, ITEM_COLUMNS, REGION_MONTH
+from deedmill.schemas import (
+    CURATED_COLUMNS,
+    DETAIL_FIELDS,
+    ITEM_COLUMNS,
+    ITEM_FIELDS,
+    REGION_MONTH,
+    text_struct,
+)
 from deedmill.session import together
 from deedmill.sources.partitioned import PartitionedTable
-from deedmill.workspace import cached, checkpoint
+from deedmill.workspace import measured_checkpoint, stored
 
 # Each count of the audit table, as a sum over the rows of :func:`_ledger`.
 _AUDIT = {
+    "n_documents": "int(item_no <=> 0)",
+    "n_unreadable": f"int(shape <=> '{UNREADABLE}')",
     "n_items": "if(item_no <=> 0, 0, count)",
     "n_undated": "if(item_no > 0 AND deal_date IS NULL, count, 0)",
     "n_other_month": "if(item_no > 0 AND deal_date IS NOT NULL, count, 0)",
@@ -24,7 +33,11 @@ _AUDIT = {
     "n_null_area": "int(reason IS NULL AND exclusive_area IS NULL)",
     "n_null_floor": "int(reason IS NULL AND floor_no IS NULL)",
 }
-AUDIT_COUNTS = ["n_documents", "n_unreadable", *_AUDIT]
+AUDIT_COUNTS = list(_AUDIT)
+
+
+class EmptyReloadError(ValueError):
+    """A reload has no rows, which more often means an outage or a wrong path than no sales."""
 
 
 def quarantine(lake: Lake, load: str, screened: DataFrame) -> None:
@@ -42,56 +55,57 @@ def split_items(lake: Lake, load: str, items: DataFrame, target: PartitionedTabl
     )
 
 
-def _ledger(documents: DataFrame) -> DataFrame:
+def _ledger(documents: DataFrame, added: Sequence[ColumnRule]) -> DataFrame:
     """All that a load needs, from one pass: the distinct trades, rejected items and documents.
 
     Accepted items lose their origin and raw fields, so that their copies fall together and are
     counted. The other rows keep them. A document is the row with item number 0.
     """
-    parsed = parse_documents(documents.select(*REGION_MONTH, "body"))
+    sources = [rule.source for rule in added]
+    fields = [*ITEM_FIELDS, *[field for field in DETAIL_FIELDS if field.lower() in sources]]
+    parsed = parse_documents(documents.select(*REGION_MONTH, "body"), text_struct(fields))
     details = F.struct("lawd_cd", "shape", "item_no", *ITEM_COLUMNS, "reason")
     set_aside = F.when(F.isnotnull("reason"), details).alias("set_aside")
     return (
         screen(document_items(parsed, with_heads=True))
-        .groupBy("deal_ymd", set_aside, *CURATED_COLUMNS)
+        .groupBy("deal_ymd", set_aside, *CURATED_COLUMNS, *spec_columns(added))
         .count()
-        .select("deal_ymd", "set_aside.*", *CURATED_COLUMNS, "count")
-    )
-
-
-def _audit(ledger: DataFrame) -> DataFrame:
-    """Per month, where its items went. A document in several parts counts once."""
-    return (
-        ledger.groupBy(*REGION_MONTH)
-        .agg(
-            F.bool_or(F.col("shape") == UNREADABLE).alias("unreadable"),
-            *[F.expr(f"sum({term}) AS {name}") for name, term in _AUDIT.items()],
-        )
-        .groupBy("deal_ymd")
-        .agg(
-            F.count("lawd_cd").alias("n_documents"),
-            F.count_if("unreadable").alias("n_unreadable"),
-            *[F.sum(name).alias(name) for name in _AUDIT],
-        )
+        .select("deal_ymd", "set_aside.*", *CURATED_COLUMNS, *[r.target for r in added], "count")
     )
 
 
 def load_documents(
-    lake: Lake, load: str, documents: DataFrame, write: Callable[[DataFrame], None]
+    lake: Lake,
+    load: str,
+    documents: DataFrame,
+    write: Callable[[DataFrame], None],
+    allow_empty: bool = True,
 ) -> None:
     """Hand the distinct, rightly dated trades of one document per region-month to ``write``.
 
     Under the name ``load``, rejected items are recorded as ``quarantine`` and damaged documents
     as ``unreadable``. After the write, one row per month is appended to the ``audit`` table.
+    Unless ``allow_empty`` is set, a load without trades raises :class:`EmptyReloadError` instead.
     """
-    with cached(_ledger(documents)) as ledger:
-        audit = checkpoint(_audit(ledger))
-        unreadable = ledger.where(F.col("shape") == UNREADABLE).select(*REGION_MONTH)
-        together(
-            lake.spark,
-            lambda: write(ledger.where("reason IS NULL").select(*CURATED_COLUMNS)),
-            lambda: quarantine(lake, load, ledger.where("item_no > 0")),
-            lambda: lake.record("unreadable", load, unreadable),
-        )
+    columns = lake.trades.schema.names
+    added = [rule for rule in ADDED_SPEC if rule.target in columns]
+    is_trade = F.isnull("reason")
+    ledger, n_trades = measured_checkpoint(_ledger(documents, added), F.count_if(is_trade), stored)
+
+    def write_trades() -> None:
+        if not n_trades and not allow_empty:
+            raise EmptyReloadError(f"the load {load} has no rows and may not clear stored ones")
+        write(ledger.where(is_trade).select(*columns))
+
+    unreadable = ledger.where(F.col("shape") == UNREADABLE).select(*REGION_MONTH)
+    rejected = ledger.where("item_no > 0").drop(*[rule.target for rule in added])
+    together(
+        lake.spark,
+        write_trades,
+        lambda: quarantine(lake, load, rejected),
+        lambda: lake.record("unreadable", load, unreadable),
+    )
+    counts = [F.expr(f"sum({term}) AS {name}") for name, term in _AUDIT.items()]
+    audit = ledger.groupBy("deal_ymd").agg(*counts)
     stamped = audit.withColumns({"load": F.lit(load), "loaded_at": F.current_timestamp()})
     stamped.write.parquet(f"{lake.records}/audit", mode="append")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.deals import contract_month, is_misfiled
 from deedmill.operators.joins import join_on
-from deedmill.schemas import CURATED_COLUMNS, MONTH_COLUMNS, TRADE_COLUMNS
+from deedmill.schemas import MONTH_COLUMNS
 from deedmill.sources.partitioned import ROWS_PER_FILE, PartitionedTable
 
 
@@ -15,7 +15,7 @@ def compact_table(table: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -
     after = table.file_counts().selectExpr(*MONTH_COLUMNS, "n_files AS files_after")
     contents = (
         table.read()
-        .groupBy(*CURATED_COLUMNS)
+        .groupBy(*table.schema.names)
         .count()
         .groupBy(*MONTH_COLUMNS)
         .agg(
@@ -33,7 +33,8 @@ def repair_table(table: PartitionedTable) -> None:
     Only the partitions that lose or gain a row are rewritten.
     """
     table.recover()
-    copies = table.read().groupBy(*CURATED_COLUMNS).count()
+    copies = table.read().groupBy(*table.schema.names).count()
     ends = F.inline(F.array(F.struct(*MONTH_COLUMNS), F.struct(*contract_month())))
     touched = table.partitions_of(copies.where((F.col("count") > 1) | is_misfiled()).select(ends))
-    table.rewrite(touched, lambda rows: rows.select(*TRADE_COLUMNS, *contract_month()).distinct())
+    values = [name for name in table.schema.names if name not in MONTH_COLUMNS]
+    table.rewrite(touched, lambda rows: rows.select(*values, *contract_month()).distinct())

@@ -4,6 +4,7 @@ These are trial runs: they show what a job would do without touching a live lake
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,8 +14,11 @@ from deedmill.lake import Lake
 from deedmill.operators import cleaning
 from deedmill.operators.versions import newest_snapshots
 from deedmill.plans import collect, load, maintenance, merge, refresh, reload, summary
+from deedmill.plans.outcomes import log_outcomes
+from deedmill.plans.widening import widen
 from deedmill.schemas import CURATED, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.session import together
+from deedmill.sources.catalog import publish
 from deedmill.sources.inputs import read_input, read_latest_uploads, read_pages
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.workspace import checkpoint, new_folder
@@ -31,6 +35,13 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def published(lake: Lake) -> str:
+    """Register a lake's curated table under a new name, and return that name."""
+    name = f"trades_{uuid.uuid4().hex}"
+    publish(lake.trades, name)
+    return name
+
+
 def _history_and(spark: SparkSession, data_dir: str, batch: Callable[[], DataFrame]) -> list:
     """A lake with history and a batch to load into it, prepared side by side."""
     return together(spark, lambda: lake_with_history(spark, data_dir), batch)
@@ -53,7 +64,7 @@ def _refusal_logged() -> Iterator[None]:
     """A refused reload is an outcome too: the table as it was."""
     try:
         yield
-    except reload.EmptyReloadError as refusal:
+    except load.EmptyReloadError as refusal:
         _log.warning("%s", refusal)
 
 
@@ -78,6 +89,12 @@ def daily_scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trades.read()
 
 
+def refresh_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of runs after each was judged by what it collected."""
+    runs = read_input(spark, data_dir, "job_runs")
+    return log_outcomes(Lake.scratch(spark), runs, *_requests_and_regions(spark, data_dir))
+
+
 def backfill_months(
     spark: SparkSession, data_dir: str, first: str = "202501", last: str = "202604"
 ) -> DataFrame:
@@ -94,6 +111,11 @@ def collect_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
     return collect.collection_receipt(lake, outcome, [month]).drop("deal_ymd")
 
 
+def rebuild_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of a raw zone that was restored from the request log."""
+    return collect.restore_zone(Lake.scratch(spark), read_pages(spark, data_dir))
+
+
 def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw zone holds after all uploads have landed."""
     zone = Lake.scratch(spark).zone
@@ -180,6 +202,14 @@ def repair_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def widen_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table after it gained the complex number and the cancellation columns."""
+    lake = lake_with_history(spark, data_dir)
+    name = published(lake)
+    widen(lake, read_input(spark, data_dir, "raw_items"), name)
+    return spark.table(name)
+
+
 def write_by_deal_parts(
     spark: SparkSession,
     data_dir: str,

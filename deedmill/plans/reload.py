@@ -4,6 +4,8 @@ The service keeps changing a month after it has ended: sales are reported late,
 withdrawn. Months are therefore replaced and not added to, and every job here can be run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,13 @@ from deedmill.operators.documents import (
     parse_documents,
 )
 from deedmill.operators.joins import as_lookup, join_on
-from deedmill.plans.load import load_documents, quarantine
+from deedmill.plans.load import EmptyReloadError, load_documents, quarantine
 from deedmill.schemas import REGION_MONTH
 from deedmill.session import together
 from deedmill.sources.partitioned import PartitionedTable
 from deedmill.workspace import cached
 
 
-class EmptyReloadError(ValueError):
-    """A reload has no rows for its month, which more often means an outage than no sales."""
-
-
 def replace_month(
     table: PartitionedTable, month: str, trades: DataFrame, allow_empty: bool = False
 ) -> None:
@@ -43,18 +41,18 @@ def replace_month(
 
 def restate(lake: Lake, month: str, documents: DataFrame, allow_empty: bool = False) -> None:
     """Replace one month of the curated table by the trades in that month's ``documents``."""
-    parse_month(month)
-    load_documents(
-        lake,
-        month,
-        documents.where(F.col("deal_ymd") == month),
-        lambda trades: replace_month(lake.trades, month, trades, allow_empty),
-    )
+    replace = partial(lake.trades.replace, partitions=[parse_month(month)])
+    load_documents(lake, month, documents.where(F.col("deal_ymd") == month), replace, allow_empty)
 
 
-def rebuild(lake: Lake, documents: DataFrame) -> None:
-    """Build the curated table anew from one document per region-month."""
-    load_documents(lake, "rebuild", documents, lake.trades.overwrite)
+def rebuild(lake: Lake, documents: DataFrame, allow_empty: bool = False) -> None:
+    """Build the curated table anew from one document per region-month.
+
+    The new months are written first and the others emptied afterwards, so a failed write loses
+    nothing. Documents without any trade may clear a filled table only with ``allow_empty``.
+    """
+    allow_empty = allow_empty or not lake.trades.partitions()
+    load_documents(lake, "rebuild", documents, lake.trades.replace_all, allow_empty)
 
 
 def curate(lake: Lake, month: str) -> None:
@@ -86,14 +84,10 @@ def restate_regions(lake: Lake, documents: DataFrame, load: str = "regions") ->
             "try_cast(right(deal_ymd, 2) AS int) AS month",
             "lawd_cd AS sgg_code",
         )
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            kept = join_on(stored, replaced, replaced.columns, "left_anti")
-            return kept.unionByName(distinct_trades(screened.where("reason IS NULL")))
-
+        trades = distinct_trades(screened.where("reason IS NULL"))
         together(
             lake.spark,
-            lambda: lake.trades.rewrite(lake.trades.partitions_of(replaced), exchange),
+            lambda: lake.trades.update(replaced, lake.trades.partitions_of(replaced), trades),
             lambda: quarantine(lake, load, screened),
             lambda: lake.record("skipped", load, status.where(is_unsound())),
         )

@@ -12,6 +12,7 @@ from deedmill.operators.sql import (
     document_items,
     documents,
     ready_fetches,
+    short_date,
     text,
     trades,
     utc,
@@ -59,6 +60,35 @@ COLLECTED_DOCUMENTS = f"""
     FROM (SELECT DISTINCT lawd_cd FROM regions)
     LEFT JOIN {ready_fetches(_MONTH_REQUESTS)} USING (lawd_cd)"""
 
+# Fetches are compared within their run, so the run is made a part of the region's key.
+_RUN_REQUESTS = """(
+    SELECT * REPLACE ({'run_id': run_id, 'code': lawd_cd} AS lawd_cd)
+    FROM api_pages SEMI JOIN runs USING (run_id, deal_ymd) WHERE lawd_cd IN (FROM regions))"""
+
+RUN_OUTCOMES = f"""
+    WITH runs AS (
+        SELECT run_id, interval_start,
+            strftime({utc("interval_start")} - INTERVAL 1 MONTH, '%Y%m') AS deal_ymd
+        FROM job_runs),
+    own AS MATERIALIZED {_RUN_REQUESTS},
+    collected AS MATERIALIZED (
+        SELECT r.*, f.lawd_cd.code AS code, landed_items
+        FROM {ready_fetches("own")} f JOIN runs r ON r.run_id = f.lawd_cd.run_id),
+    counted AS (
+        SELECT run_id, deal_ymd,
+            (SELECT count(DISTINCT lawd_cd) FROM own WHERE run_id = r.run_id) AS n_requested,
+            (SELECT count(*) FROM collected WHERE run_id = r.run_id) AS n_collected,
+            (SELECT coalesce(sum(landed_items), 0) FROM collected WHERE run_id = r.run_id)::BIGINT
+                AS n_items,
+            (SELECT count(DISTINCT code) FROM collected
+                WHERE deal_ymd = r.deal_ymd AND interval_start < r.interval_start
+                    AND code NOT IN (SELECT code FROM collected WHERE run_id = r.run_id))
+                AS n_carried
+        FROM runs r)
+    SELECT *, CASE WHEN n_collected = 0 THEN 'outage'
+        WHEN n_collected < n_requested THEN 'partial' ELSE 'success' END AS outcome
+    FROM counted"""
+
 LANDED_DOCUMENTS = f"""
     SELECT deal_ymd, lawd_cd,
         printf('apartment_trade/deal_ymd=%s/lawd_cd=%s/apt_trade_%s_%s.json',
@@ -133,6 +163,14 @@ TABLE_AFTER_REPAIR = f"""
     SELECT DISTINCT {TRADE}, year(deal_date)::INTEGER AS year, month(deal_date)::INTEGER AS month
     FROM curated_trades"""
 
+WIDENED_TABLE = f"""
+    WITH refill AS MATERIALIZED (
+        SELECT DISTINCT {TRADE}, {text("aptseq")} AS complex_code,
+            {text("cdealtype")} AS cancel_mark, {short_date("cdealday")} AS cancel_date, year, month
+        FROM {cleaned(NEWEST_ITEMS)} WHERE {DATED_WITHIN})
+    SELECT * FROM refill UNION ALL BY NAME
+    SELECT {CURATED} FROM curated_trades ANTI JOIN refill USING (year, month)"""
+
 TRADES_WITH_DATE_PARTS = f"""
     SELECT DISTINCT {TRADE}, {whole("dealyear")} AS deal_year, {whole("dealmonth")} AS deal_month,
         {whole("dealday")} AS deal_day

@@ -32,7 +32,7 @@ def _summarise(trades: DataFrame, refreshed: bool) -> DataFrame:
 
 def build_summary(lake: Lake, trades: DataFrame) -> None:
     """Store the summary of all ``trades``."""
-    summary_table(lake).overwrite(_summarise(trades, refreshed=False))
+    summary_table(lake).replace_all(_summarise(trades, refreshed=False))
 
 
 def refresh_summary(lake: Lake, reloaded: DataFrame, emptied: Iterable[Partition] = ()) -> None:

@@ -10,13 +10,7 @@ from deedmill.operators.cleaning import CURATED_SPEC, DATE_PARTS_SPEC, clean, da
 from deedmill.operators.documents import document_items, parse_documents
 from deedmill.operators.joins import join_lookup, join_on
 from deedmill.operators.sets import membership
-from deedmill.schemas import (
-    CURATED_COLUMNS,
-    ITEM_FIELDS,
-    MONTH_COLUMNS,
-    REGION_MONTH,
-    TRADE_COLUMNS,
-)
+from deedmill.schemas import ITEM_FIELDS, MONTH_COLUMNS, REGION_MONTH, TRADE_COLUMNS
 from deedmill.workspace import checkpoint
 
 # A partition is thin if the median partition has more than this many times its rows.
@@ -158,7 +152,7 @@ def region_month_health(trades: DataFrame) -> DataFrame:
 def partition_health(trades: DataFrame, regions: DataFrame) -> DataFrame:
     """Per stored partition, its repeats, misplaced rows and bad values, and whether it is thin."""
     listed = regions.selectExpr("lawd_cd AS sgg_code", "true AS listed").distinct()
-    rows = join_lookup(trades.groupBy(*CURATED_COLUMNS).count(), listed, ["sgg_code"], "left")
+    rows = join_lookup(trades.groupBy(*trades.columns).count(), listed, ["sgg_code"], "left")
     checks = {
         "n_misplaced": F.expr("year = year(deal_date) AND month = month(deal_date)"),
         "n_bad_amount": has_amount(),

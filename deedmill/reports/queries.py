@@ -1,7 +1,6 @@
 """Each report, run over a folder of input tables."""
 
 import datetime
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from deedmill.lake import Lake
 from deedmill.operators.cleaning import accepted
 from deedmill.operators.documents import document_status, parse_documents
 from deedmill.operators.versions import newest_snapshots
-from deedmill.plans.queries import lake_with_history
+from deedmill.plans.queries import lake_with_history, published
 from deedmill.reports import (
     collection,
     complexes,
@@ -22,7 +21,6 @@ from deedmill.reports import (
     terms,
 )
 from deedmill.schemas import COUNTED_ITEM
-from deedmill.sources.catalog import publish
 from deedmill.sources.inputs import read_input, read_latest_uploads, read_pages, read_uploads
 from deedmill.workspace import checkpoint
 
@@ -47,9 +45,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_trades(spark: SparkSession, data_dir: str) -> str:
     """Store the folder's trades in a new lake and return their new name in the catalog."""
-    name = f"trades_{uuid.uuid4().hex}"
-    publish(lake_with_history(spark, data_dir).trades, name)
-    return name
+    return published(lake_with_history(spark, data_dir))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,13 @@ CURATED = """
     apt_name string, deal_amount int, exclusive_area double, floor_no int, sgg_code string,
     umd_name string, deal_date date, year int, month int
 """
+# The columns that widening adds to the curated table, and its schema afterwards.
+ADDED_COLUMNS = ["complex_code", "cancel_mark", "cancel_date"]
+WIDENED = """
+    apt_name string, deal_amount int, exclusive_area double, floor_no int, sgg_code string,
+    umd_name string, deal_date date, complex_code string, cancel_mark string, cancel_date date,
+    year int, month int
+"""
 REGIONS = "lawd_cd string"
 RUNS = """
     run_id bigint, run_type string, interval_start timestamp, started_at timestamp,

@@ -1,5 +1,7 @@
 """Making a partitioned table available to SQL users by name."""
 
+from pyspark.sql.types import StructType
+
 from deedmill.sources.folders import Folder
 from deedmill.sources.partitioned import PartitionedTable
 
@@ -12,7 +14,7 @@ def _location(table: PartitionedTable, name: str) -> str | None:
 
 
 def publish(table: PartitionedTable, name: str) -> None:
-    """Register ``table`` as ``name`` unless it is registered, and bring its partitions up to date.
+    """Register ``table`` as ``name`` unless it is, and update its columns and partitions.
 
     The catalog table is external: it points at the files and does not own them.
     """
@@ -28,4 +30,7 @@ def publish(table: PartitionedTable, name: str) -> None:
         )
     elif _location(table, name) != table.path:
         raise ValueError(f"the name {name} is taken by a table outside {table.path}")
+    elif new := set(table.schema.names) - set(spark.table(name).columns):
+        added = StructType([field for field in table.schema if field.name in new])
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args)
     spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args)

@@ -20,6 +20,7 @@ from tests.compare import AS_IF_LARGE, assert_matches_sql, plan_of
 SQL = {
     plans.monthly_refresh: plans_sql.TABLE_AFTER_REFRESH,
     plans.daily_scheduled_refresh: plans_sql.TABLE_AFTER_DAILY_RUNS,
+    plans.refresh_run_outcomes: plans_sql.RUN_OUTCOMES,
     plans.backfill_months: plans_sql.TABLE_AFTER_BACKFILL,
     plans.collect_month: plans_sql.COLLECTED_DOCUMENTS,
     plans.land_raw_documents: plans_sql.LANDED_DOCUMENTS,
@@ -33,6 +34,7 @@ SQL = {
     plans.append_new_trades: plans_sql.TABLE_AFTER_APPEND,
     plans.upsert_trades: plans_sql.TABLE_AFTER_UPSERT,
     plans.repair_curated_table: plans_sql.TABLE_AFTER_REPAIR,
+    plans.widen_curated_table: plans_sql.WIDENED_TABLE,
     plans.write_by_deal_parts: plans_sql.TRADES_WITH_DATE_PARTS,
     plans.refresh_monthly_summary: plans_sql.REFRESHED_SUMMARY,
     operators.parse_xml_pages: operators_sql.PAGE_ITEMS,

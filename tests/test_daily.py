@@ -14,7 +14,9 @@ import pytest
 
 from deedmill import cli
 from deedmill.plans import daily, summary
-from deedmill.plans.reload import EmptyReloadError
+from deedmill.plans.daily import IncompleteRunError
+from deedmill.plans.load import EmptyReloadError
+from deedmill.plans.outcomes import log_outcomes, outcome_log
 from deedmill.reports import queries as reports
 from deedmill.sources.inputs import read_input
 from deedmill.sources.service import Service, http_get
@@ -73,7 +75,8 @@ def test_a_refusal_is_an_answer_and_not_an_error(monkeypatch):
 def test_a_region_that_fails_keeps_its_sales_while_the_others_are_replaced(spark, lake):
     regions = _regions(spark, REGION, "01120")
     daily.run_daily(lake, _service({REGION: 5, "01120": 1}), regions, RUN_DATE)
-    daily.run_daily(lake, _service({REGION: 3}), regions, RUN_DATE)
+    with pytest.raises(IncompleteRunError, match="1 of 2"):
+        daily.run_daily(lake, _service({REGION: 3}), regions, RUN_DATE)
 
     kept = trade(sgg_code="01120", floor_no=0)
     assert_trades(lake.trades, [*[trade(floor_no=floor) for floor in range(3)], kept])
@@ -81,27 +84,50 @@ def test_a_region_that_fails_keeps_its_sales_while_the_others_are_replaced(spark
     assert_same_rows(totals, [(REGION, 3), ("01120", 1)])
     assert_same_rows(
         reports.scheduled_run_report(spark, lake.records).drop("run_id"),
-        [("success", MONTH, 8, 4, 2, 0), ("success", MONTH, 9, 7, 2, 0)],
+        [("success", MONTH, 8, 4, 2, 0), ("failed", MONTH, 9, 7, 2, 0)],
     )
 
 
 def test_the_history_of_daily_runs_shows_a_withdrawn_sale(spark, lake):
     for floors in ({REGION: 3, "01120": 1}, {REGION: 2}):
-        regions = _regions(spark, REGION, "01120")
+        regions = _regions(spark, *floors)
         daily.run_daily(lake, _service(floors), regions, RUN_DATE, keep_history=True)
     withdrawn = reports.withdrawn_sales(spark, lake.records)
     assert_same_rows(withdrawn.select("lawd_cd", "floor_no"), [(REGION, 2)])
     items = read_input(spark, lake.records, "raw_items")
     assert items.count() == items.select("item_id").distinct().count() == 6
 
+    cli.main(["restore", "--lake", lake.records, "--raw", f"{lake.records}/restored"])
+    assert feed.data_files(f"{lake.records}/restored") == feed.data_files(lake.raw)
+    cli.main(["widen", "trades_with_history", "--lake", lake.records])
+    assert spark.table("trades_with_history").select("cancel_date").count() == 3
+
 
 def test_a_run_that_gets_nothing_fails_and_is_logged(spark, lake):
-    with pytest.raises(EmptyReloadError):
+    with pytest.raises(IncompleteRunError):
         daily.run_daily(lake, _service({}), _regions(spark, REGION), RUN_DATE)
     runs = reports.scheduled_run_report(spark, lake.records).select("run_state", "n_failed")
     assert_same_rows(runs, [("failed", 5)])
 
 
+def test_an_outage_fails_the_run_and_leaves_the_earlier_load_untouched(spark, lake):
+    regions = _regions(spark, REGION)
+    daily.run_daily(lake, _service({REGION: 3}), regions, RUN_DATE.replace(day=29))
+    files = feed.data_files(lake.raw), feed.data_files(lake.curated)
+    with pytest.raises(IncompleteRunError):
+        daily.run_daily(lake, _service({}), regions, RUN_DATE)
+    verdicts = [(MONTH, 1, 1, 3, 0, "success"), (MONTH, 1, 0, 0, 1, "outage")]
+    assert_same_rows(outcome_log(lake).read().drop("run_id", "batch_month"), verdicts)
+
+    runs, requests = (read_input(spark, lake.records, name) for name in ("job_runs", "api_pages"))
+    assert_same_rows(runs.select("run_state"), [("success",), ("failed",)])
+    log_outcomes(lake, runs, requests, regions)
+    assert_same_rows(outcome_log(lake).read().drop("run_id", "batch_month"), verdicts)
+    with pytest.raises(IncompleteRunError):
+        daily.run_months(lake, _service({}), regions, [MONTH])
+    assert (feed.data_files(lake.raw), feed.data_files(lake.curated)) == files
+
+
 def test_a_manual_run_loads_several_months(spark, lake):
     daily.run_months(lake, _service({REGION: 1}), _regions(spark, REGION), ["202504", MONTH])
     assert_trades(lake.trades, [trade(floor_no=0)])
@@ -120,6 +146,8 @@ def test_commands_work_on_one_lake(spark, lake, tmp_path):
     assert_same_rows(summary.summary_table(lake).read().select("n_deals"), [(1,)])
     for command in (["restate", MONTH], ["rebuild"], ["repair"], ["compact"], ["summarise"]):
         cli.main([*command, *at_lake])
+    with pytest.raises(EmptyReloadError):
+        cli.main(["rebuild", "--raw", str(tmp_path / "mistyped"), *at_lake])
     settings = tmp_path / "lake.args"
     settings.write_text(f"--lake={lake.records}\n--regions={regions}\n")
     cli.main(["check", MONTH, MONTH, f"@{settings}"])

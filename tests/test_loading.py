@@ -1,12 +1,17 @@
 """The jobs that change the curated table. Damaged documents are made up for the tests."""
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from deedmill.operators.cleaning import accepted
-from deedmill.plans import load, merge, reload, summary
+from deedmill.plans import load, maintenance, merge, reload, summary
 from deedmill.plans.resumable import ResumableReload
+from deedmill.plans.widening import widen
 from deedmill.reports.inspection import inspect_lake
 from deedmill.schemas import CURATED, MONTH_COLUMNS
+from deedmill.sources import partitioned
 from tests import feed
 from tests.compare import assert_same_rows, assert_trades
 from tests.feed import MONTH, REGION, document, item, listing, trade, upload
@@ -59,7 +64,7 @@ def test_restating_replaces_its_month_and_accounts_for_every_item(filled):
 
 def test_an_empty_reload_is_refused_unless_allowed(filled):
     only_strays = _uploads(filled, upload(document([item(dealMonth="4")])))
-    with pytest.raises(reload.EmptyReloadError):
+    with pytest.raises(load.EmptyReloadError):
         reload.restate(filled, MONTH, only_strays)
     assert_trades(filled.trades, HISTORY)
 
@@ -80,6 +85,41 @@ def test_rebuilding_leaves_nothing_of_the_earlier_table(filled):
     assert_trades(filled.trades, [trade()])
 
 
+def test_rebuilding_from_a_missing_zone_is_refused_unless_allowed(filled):
+    with pytest.raises(load.EmptyReloadError):
+        reload.rebuild(filled, filled.zone.read())
+    assert_trades(filled.trades, HISTORY)
+    reload.rebuild(filled, filled.zone.read(), allow_empty=True)
+    assert_trades(filled.trades, [])
+
+
+def test_a_rebuild_whose_write_fails_keeps_every_row(filled, monkeypatch):
+    broken = {"apt_name": F.raise_error("broken").cast("string")}
+    monkeypatch.setattr(partitioned, "_arranged", lambda rows, _: rows.withColumns(broken))
+    with pytest.raises(Exception, match="broken"):
+        reload.rebuild(filled, _uploads(filled, upload(document(item()))))
+    assert_trades(filled.trades, HISTORY)
+
+
+def test_widening_leaves_other_files_alone_and_later_jobs_keep_its_columns(filled):
+    name, april = f"trades_{uuid.uuid4().hex}", _april_files(filled)
+    items = _items(filled, listing(aptSeq="7"), listing(aptSeq="7", cdealType="O"))
+    untouched = [(4, None, None), (4, None, None), (None, None, None)]
+    columns = ("month", "complex_code", "cancel_mark")
+    for _ in range(2):
+        widen(filled, items, name)
+    widened = filled.spark.table(name).select(*columns)
+    assert_same_rows(widened, [*untouched, (5, "7", None), (5, "7", "O")])
+    assert _april_files(filled) == april
+
+    sales = [item(aptSeq="8"), item(aptSeq="8", cdealType="O")]
+    reload.restate(filled, MONTH, _uploads(filled, upload(document(sales))))
+    filled.trades.append(feed.frame(filled.spark, "curated_trades", [OLD, OLD]))
+    maintenance.repair_table(filled.trades)
+    repaired = [*untouched[1:], (5, "8", None), (5, "8", "O"), (5, None, None)]
+    assert_same_rows(filled.trades.read().select(*columns), repaired)
+
+
 def test_restating_regions_keeps_the_others_and_skips_short_documents(filled):
     april = _april_files(filled)
     documents = _uploads(
