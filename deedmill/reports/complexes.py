@@ -29,23 +29,26 @@ def _series_deals(trades: DataFrame) -> DataFrame:
 
 def latest_prices(trades: DataFrame) -> DataFrame:
     """Per complex and flat size, the latest price against the highest ever paid."""
+    # Day and amount share one number, since Spark would sort all deals to compare structs.
+    day, amount, low = "bigint(unix_date(deal_date))", "bigint(deal_amount)", 2**32 - 1
+    earliness = f"{2**31 - 1} - {day}"
     return (
         _series_deals(trades)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_deals"),
-            F.max(F.struct("deal_date", "deal_amount")).alias("last"),
-            F.min(F.struct((-F.col("deal_amount")).alias("negated"), "deal_date")).alias("peak"),
+            F.expr(f"max(shiftleft({day}, 32) + {amount}) AS latest"),
+            F.expr(f"max(shiftleft({amount}, 32) + ({earliness})) AS peak"),
         )
         .selectExpr(
             *SERIES,
             "n_deals",
-            "last.deal_date AS last_date",
-            "last.deal_amount AS last_amount",
-            "peak.deal_date AS peak_date",
-            "-peak.negated AS peak_amount",
-            "last.deal_amount / -peak.negated AS peak_ratio",
+            "date_from_unix_date(int(shiftright(latest, 32))) AS last_date",
+            f"int(latest & {low}) AS last_amount",
+            f"date_from_unix_date(int({2**31 - 1} - (peak & {low}))) AS peak_date",
+            "int(shiftright(peak, 32)) AS peak_amount",
         )
+        .withColumn("peak_ratio", F.col("last_amount") / F.col("peak_amount"))
     )
 
 

@@ -1,6 +1,6 @@
 """SQL over the catalog table: an ad-hoc search and the feed behind the dashboards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.functions.deals import (
@@ -11,11 +11,9 @@ from deedmill.functions.deals import (
     unit_price,
     usable_amount,
 )
+from deedmill.operators.medians import aggregate_with_medians
 from deedmill.reports.market import SIZE_BANDS, size_band
 
-# A quantile sketch holds this many values exactly, and never more than three times as many.
-_SKETCH_SIZE = 2_000
-
 SEARCH = """
     SELECT * FROM IDENTIFIER(:table)
     WHERE year = :year AND month BETWEEN :first_month AND :last_month
@@ -47,58 +45,35 @@ def search(
     return spark.sql(SEARCH, {"table": table, "year": year, **bounds})
 
 
-def _region_months(trades: DataFrame) -> DataFrame:
-    """Per region and month, the counts, sums and quantile sketches that add up to larger areas."""
-    amount, price = usable_amount(), F.when(measurable(), unit_price())
-    return (
-        trades.where(known("deal_date"))
-        .groupBy("sgg_code", F.trunc("deal_date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_deals"),
-            F.count(price).alias("n_priced"),
-            *[F.count_if(has_area() & (size_band() == band)).alias(band) for band in SIZE_BANDS],
-            F.sum(amount).alias("amount_sum"),
-            F.max(amount).alias("amount_max"),
-            F.kll_sketch_agg_double(amount.cast("double"), _SKETCH_SIZE).alias("amounts"),
-            F.kll_sketch_agg_double(price, _SKETCH_SIZE).alias("prices"),
-        )
-    )
-
-
-def _median(sketches: str) -> Column:
-    merged = F.kll_merge_agg_double(sketches, _SKETCH_SIZE)
-    middle = F.kll_sketch_get_quantile_double(merged, F.lit(0.5))
-    return F.when(F.kll_sketch_get_n_double(merged) > 0, middle)
-
-
 def panels(spark: SparkSession, table: str) -> DataFrame:
-    """All dashboard series from one scan, as ``(panel, level, area_code, month_start, value)``.
+    """All dashboard series, as ``(panel, level, area_code, month_start, value)``.
 
     The level is ``nation``, ``province`` or ``region``, so a chart is a filter on panel and area.
-    Undated deals are left out; deals without a region count for the nation only. A median is the
-    lower middle value, and beyond 2,000 deals an estimate within about 0.2 percent of that rank.
+    Undated deals are left out; deals without a region count for the nation only. Medians are exact.
     """
-    sized = F.sum(F.expr(" + ".join(SIZE_BANDS)))
+    areas = "stack(3, 'nation', NULL, 'province', province_code, 'region', sgg_code)"
+    deals = (
+        spark.table(table)
+        .where(known("deal_date"))
+        .withColumns({"province_code": province(), "month_start": F.trunc("deal_date", "month")})
+        .selectExpr("*", f"{areas} AS (level, area_code)")
+        .where("level = 'nation' OR area_code IS NOT NULL")
+    )
+    amount, price = usable_amount(), F.when(measurable(), unit_price())
+    band = F.when(has_area(), size_band())
+    medians = {"median_amount": amount, "median_unit_price": price}
     figures = {
-        "deals": F.sum("n_deals"),
-        "turnover": F.sum("amount_sum"),
-        "median_amount": _median("amounts"),
-        "median_unit_price": _median("prices"),
-        "highest_amount": F.max("amount_max"),
-        **{f"{band}_share": F.try_divide(F.sum(band), sized) for band in SIZE_BANDS},
-        "unpriced_share": 1 - F.sum("n_priced") / F.sum("n_deals"),
+        "deals": F.count("*"),
+        "turnover": F.sum(amount),
+        "highest_amount": F.max(amount),
+        **{f"{name}_share": F.avg((band == name).cast("int")) for name in SIZE_BANDS},
+        "unpriced_share": F.avg(price.isNull().cast("int")),
     }
-    keys = ["month_start", "province_code", "sgg_code"]
-    level = F.when(F.grouping("province_code") == 1, "nation")
-    level = level.when(F.grouping("sgg_code") == 1, "province").otherwise("region")
+    keys = ["level", "area_code", "month_start"]
+    others = [figure.cast("double").alias(name) for name, figure in figures.items()]
     return (
-        _region_months(spark.table(table))
-        .withColumn("province_code", province())
-        .groupingSets([keys[:1], keys[:2], keys], *keys)
-        .agg(level.alias("level"), *[f.cast("double").alias(name) for name, f in figures.items()])
-        .withColumn("area_code", F.coalesce("sgg_code", "province_code"))
-        .where("level = 'nation' OR area_code IS NOT NULL")
-        .unpivot(["level", "area_code", "month_start"], list(figures), "panel", "value")
+        aggregate_with_medians(deals, keys, medians, *others)
+        .unpivot(keys, [*figures, *medians], "panel", "value")
         .where("value IS NOT NULL")
-        .select("panel", "level", "area_code", "month_start", "value")
+        .select("panel", *keys, "value")
     )

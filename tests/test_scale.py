@@ -9,14 +9,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from deedmill.operators import medians
+from deedmill.operators import medians, pages
 from deedmill.operators import queries as operators
 from deedmill.operators.joins import BROADCAST_OPTION, join_lookup
 from deedmill.operators.versions import newest_snapshots
 from deedmill.plans.reload import restate
 from deedmill.reports import queries as reports
-from deedmill.session import TUNING, session_options, tuned
-from deedmill.sources.inputs import read_pages
+from deedmill.session import TUNING, session_options, tune
+from deedmill.sources.inputs import read_input, read_pages
 from deedmill.workspace import checkpoint, shared_folder
 from tests import feed
 from tests.compare import AS_IF_LARGE, assert_same_rows, assert_trades, plan_of
@@ -85,7 +85,7 @@ def test_medians_of_hot_groups_are_exact(spark):
     [
         (operators.clean_items, 0),
         (operators.dedup_trades, 1),
-        (operators.parse_xml_pages, 1),
+        (reports.complex_latest_price, 1),
         (reports.trade_version_history, 1),
         (reports.top_deals, 1),
     ],
@@ -96,6 +96,17 @@ def test_core_steps_stay_in_the_jvm_and_shuffle_little(spark, odd_dir, query, sh
     assert "Python" not in plan
 
 
+def test_only_the_bodies_of_repeated_requests_are_sorted_and_shuffled(spark, odd_dir):
+    plan = plan_of(pages.parse_pages(pages.answered(read_input(spark, odd_dir, "api_pages"))))
+    single, repeated = plan.split("LeftAnti")
+    assert not re.search(r"\bExchange |Sort|Python", single) and "Python" not in repeated
+    assert re.findall(r"\bExchange |LeftSemi", repeated) == ["Exchange ", "LeftSemi"]
+
+
+def test_latest_prices_sort_no_deals(spark, odd_dir):
+    assert "Sort" not in plan_of(reports.complex_latest_price(spark, odd_dir))
+
+
 def test_scans_read_only_the_rows_and_columns_needed(spark, odd_dir):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "body" not in plan_of(reports.fetch_retry_report(spark, odd_dir))
@@ -145,6 +156,13 @@ def test_tuning_leaves_the_callers_options_alone(spark):
     session.conf.set(chosen, "false")
     for key in others:
         session.conf.unset(key)
-    with tuned(session):
-        assert {key: session.conf.get(key) for key in TUNING} == TUNING | {chosen: "false"}
-    assert [key for key in TUNING if session.conf.get(key, None)] == [chosen]
+    tune(session)
+    assert {key: session.conf.get(key) for key in TUNING} == TUNING | {chosen: "false"}
+
+
+def test_a_lazy_result_is_tuned_in_the_callers_session(spark, odd_dir):
+    session = spark.newSession()
+    for key in TUNING:
+        session.conf.unset(key)
+    operators.explode_documents(session, odd_dir)
+    assert {key: session.conf.get(key) for key in TUNING} == TUNING

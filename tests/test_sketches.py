@@ -77,8 +77,7 @@ def test_dashboard_panels_agree_with_the_deals_of_each_area(spark, data_dir):
             avg((area <= 60)::INT) AS small_share, avg((area > 85)::INT) AS large_share,
             avg((area > 60 AND area <= 85)::INT) AS medium_share,
             avg((amount / area IS NULL)::INT) AS unpriced_share,
-            list(amount) FILTER (amount NOT NULL) AS median_amount,
-            list(amount / area) FILTER (amount / area NOT NULL) AS median_unit_price
+            median(amount::DOUBLE) AS median_amount, median(amount / area) AS median_unit_price
         FROM (
             SELECT deal_date, if(deal_amount > 0, deal_amount, NULL) AS amount,
                 if(exclusive_area > 0 AND isfinite(exclusive_area), exclusive_area, NULL) AS area,
@@ -96,8 +95,13 @@ def test_dashboard_panels_agree_with_the_deals_of_each_area(spark, data_dir):
     found = rows_of(queries.dashboard_panels(spark, data_dir))
     assert_same_rows([row[:4] for row in found], list(expected))
     for *key, value in found:
-        wanted = expected[tuple(key)]
-        if isinstance(wanted, list):
-            assert _has_rank(value, wanted, 0.5, 0.005), key
-        else:
-            assert abs(value - float(wanted)) < 1e-9, key
+        assert value == pytest.approx(float(expected[tuple(key)]), rel=1e-12), key
+
+
+def test_dashboard_medians_are_repeatable_and_those_of_the_summary(spark, large_dir):
+    first, second = (queries.dashboard_panels(spark, large_dir) for _ in range(2))
+    assert_same_rows(first, second, tolerance=0)
+    regional = first.where("panel = 'median_amount' AND level = 'region'")
+    summary = queries.monthly_region_summary(spark, large_dir)
+    medians = summary.selectExpr("sgg_code", "make_date(year, month, 1)", "amount_median").dropna()
+    assert_same_rows(regional.select("area_code", "month_start", "value"), medians)
