@@ -56,7 +56,7 @@ def sized_slices(
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``key`` into tables of ``n_rows`` or up to a group more."""
+    """Regroup batches sorted by ``key`` into tables of ``n_rows`` or up to a group more."""
     held = []
     for batch in batches:
         table = pa.Table.from_batches([*held, batch])

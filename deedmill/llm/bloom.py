@@ -4,12 +4,8 @@ They are blocked filters: a 64-bit key picks one 64-bit word and one bit in each
 Only words with bits are kept, as rows, so that testing a key is a broadcast join.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +15,6 @@ from deedmill.workspace import checkpoint, measured_checkpoint
 MAX_WORDS = 2**22
 
 _KEYS_PER_WORD = 2
-_WORDS_PER_SEGMENT = 2**19
-_BATCHES_PER_PARTIAL = 100
 # The low bits of a key pick the word; the 24 above them pick its bits.
 _WORD_BITS = 40
 
@@ -37,7 +31,7 @@ def _mask(key: Column) -> Column:
     return mask
 
 
-def _probes(rows: DataFrame, key: Column, n_keys: int) -> tuple[DataFrame, int]:
+def probes(rows: DataFrame, key: Column, n_keys: int) -> tuple[DataFrame, int]:
     """Each key's ``word`` and ``bits`` in a filter sized for ``n_keys``, and that size in words."""
     n_words = 1 << (n_keys // _KEYS_PER_WORD).bit_length()
     return rows.select(_word(key, n_words).alias("word"), _mask(key).alias("bits")), n_words
@@ -64,54 +58,10 @@ class BloomFilter:
         return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
 
 
-def _overlay(cells: np.ndarray) -> np.ndarray:
-    """Merge rows of ``(word, bits seen, bits seen twice)``, pair by pair, into one per word."""
-    cells = cells[np.argsort(cells[:, 0])]
-    while True:
-        words = np.ascontiguousarray(cells[:, 0])
-        second = np.flatnonzero((np.arange(len(words)) - np.searchsorted(words, words)) % 2)
-        if not len(second):
-            return cells
-        cells[second - 1, 2] |= cells[second, 2] | (cells[second - 1, 1] & cells[second, 1])
-        cells[second - 1, 1] |= cells[second, 1]
-        cells = np.delete(cells, second, axis=0)
-
-
-def _merge_segment(partials: pa.Table) -> pa.Table:
-    """The words of one segment in which a key can have been seen twice."""
-    cells = _overlay(np.frombuffer(b"".join(partials["cells"].to_pylist()), np.int64).reshape(-1, 3))
-    twice = np.ascontiguousarray(cells[:, 2])
-    has_all_bytes = twice.view(np.uint8).reshape(-1, 8).all(axis=1)
-    return pa.table({"word": cells[has_all_bytes, 0], "bits": twice[has_all_bytes]})
-
-
-def repeat_filter(rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
-    """A filter that holds every key which occurs more than once, and few others.
-
-    Each task fills one filter with the bits it has seen and another with those it has seen twice.
-    These are merged segment by segment, and a bit that two tasks have seen counts as seen twice.
-    """
-    probes, n_words = _probes(rows, key, rows.count())
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_segments = max(4 * n_tasks, n_words // _WORDS_PER_SEGMENT)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in batched(batches, _BATCHES_PER_PARTIAL):
-            words, bits = (column.to_numpy() for column in pa.Table.from_batches(several).columns)
-            cells = _overlay(np.column_stack([words, bits, np.zeros_like(bits)]))
-            segments, starts = np.unique(cells[:, 0] * n_segments // n_words, return_index=True)
-            parts = [part.tobytes() for part in np.split(cells, starts)[1:]]
-            yield pa.record_batch({"segment": segments, "cells": pa.array(parts, pa.binary())})
-
-    partials = probes.mapInArrow(fill, "segment bigint, cells binary")
-    words = partials.groupBy("segment").applyInArrow(_merge_segment, "word bigint, bits bigint")
-    return BloomFilter.folded(words, n_words, max_words)
-
-
 def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows whose id may be a ``listed_id``, those whose id is not, and ``ids`` checkpointed."""
     ids, n_ids = measured_checkpoint(ids, F.count("*"))
-    id_filter = BloomFilter.folded(*_probes(ids, F.xxhash64("listed_id"), n_ids), MAX_WORDS)
+    id_filter = BloomFilter.folded(*probes(ids, F.xxhash64("listed_id"), n_ids), MAX_WORDS)
     return *id_filter.split(docs, F.xxhash64(F.col("doc_id").cast("bigint"))), ids
 
 
@@ -119,11 +69,18 @@ def _is_listed(ids: DataFrame) -> Column:
     return F.col("doc_id").eqNullSafe(ids.listed_id)
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.
+def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add the columns of ``notes``, which has one row each for a few of the documents.
 
     Only the rows that a filter of these ids cannot clear take part in the join.
     """
+    suspects, cleared, listed = _split_by_ids(docs, notes.withColumnRenamed("doc_id", "listed_id"))
+    joined = suspects.join(listed, _is_listed(listed), "left").drop(listed.listed_id)
+    return cleared.unionByName(joined, allowMissingColumns=True)
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``, most of them unshuffled."""
     suspects, cleared, listed = _split_by_ids(docs, dropped.selectExpr("doc_id AS listed_id"))
     return cleared.union(suspects.join(listed, _is_listed(listed), "left_anti"))
 

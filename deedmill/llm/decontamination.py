@@ -20,10 +20,10 @@ from deedmill.llm.bloom import drop_documents
 from deedmill.llm.fm_index import FMIndex
 from deedmill.llm.ordering import with_positions
 from deedmill.llm.spans import merge_spans, without_spans
-from deedmill.llm.tables import broadcast_object, stored
+from deedmill.llm.tables import broadcast_object
 from deedmill.llm.text import texts
 from deedmill.operators.joins import join_lookup, join_on
-from deedmill.workspace import measured_checkpoint
+from deedmill.workspace import measured_checkpoint, stored
 
 # Lower-cases A to Z, and turns all other ASCII bytes but letters and digits into zeros.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -146,7 +146,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _combine(parts: list[DataFrame]) -> DataFrame:
     """The findings for several blocks of the benchmark, as if it had been one."""
     numbered = [part.withColumn("block", F.lit(block)) for block, part in enumerate(parts)]
-    findings = stored(reduce(lambda a, b: a.union(b), numbered).where("block = 0 OR size(spans) > 0"))
+    findings = reduce(lambda a, b: a.union(b), numbered)
+    findings = stored(findings.where("block = 0 OR size(spans) > 0"))
     hit = findings.where("size(spans) > 0")
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     items = hit.groupBy("doc_id").agg(item_ids.alias("item_ids"))
@@ -193,4 +194,5 @@ def strip_passages(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Per row, its ``doc_id`` and its ``text`` without the spans of :func:`find_contamination`."""
     hit = findings.where("n_hit > 0").select("doc_id", "spans").dropDuplicates(["doc_id"])
     stripped = without_spans(F.col("text"), F.coalesce("spans", F.array())).cast("string")
-    return join_lookup(texts(docs), hit, ["doc_id"], "left").select("doc_id", stripped.alias("text"))
+    rows = join_lookup(texts(docs), hit, ["doc_id"], "left")
+    return rows.select("doc_id", stripped.alias("text"))

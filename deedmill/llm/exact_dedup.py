@@ -1,21 +1,73 @@
 """Removing documents whose texts are equal but for white space."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.bloom import MAX_WORDS, keep_one_per_group, repeat_filter
-from deedmill.llm.tables import stored
+from deedmill.llm.arrays import flat_bytes
+from deedmill.llm.bloom import MAX_WORDS, BloomFilter, keep_one_per_group, probes
 from deedmill.llm.text import texts
 from deedmill.operators.joins import join_lookup
+from deedmill.workspace import stored
 
 # Every run of white space that is not already a single space.
 _LOOSE_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+_WORDS_PER_SEGMENT = 2**19
+_BATCHES_PER_PARTIAL = 100
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text, _LOOSE_SPACE, " "), 256))
 
 
+def _overlay(cells: np.ndarray) -> np.ndarray:
+    """Merge rows of ``(word, bits seen, bits seen twice)``, pair by pair, into one per word."""
+    cells = cells[np.argsort(cells[:, 0])]
+    while True:
+        words = np.ascontiguousarray(cells[:, 0])
+        second = np.flatnonzero((np.arange(len(words)) - np.searchsorted(words, words)) % 2)
+        if not len(second):
+            return cells
+        cells[second - 1, 2] |= cells[second, 2] | (cells[second - 1, 1] & cells[second, 1])
+        cells[second - 1, 1] |= cells[second, 1]
+        cells = np.delete(cells, second, axis=0)
+
+
+def _merge_segment(partials: pa.Table) -> pa.Table:
+    """The words of one segment in which a key can have been seen twice."""
+    cells = _overlay(flat_bytes(partials["cells"])[0].view(np.int64).reshape(-1, 3))
+    twice = np.ascontiguousarray(cells[:, 2])
+    has_all_bytes = twice.view(np.uint8).reshape(-1, 8).all(axis=1)
+    return pa.table({"word": cells[has_all_bytes, 0], "bits": twice[has_all_bytes]})
+
+
+def repeat_filter(rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
+    """A filter that holds every key which occurs more than once, and few others.
+
+    Each task fills one filter with the bits it has seen and another with those it has seen twice.
+    These are merged segment by segment, and a bit that two tasks have seen counts as seen twice.
+    """
+    probed, n_words = probes(rows, key, rows.count())
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_segments = max(4 * n_tasks, n_words // _WORDS_PER_SEGMENT)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in batched(batches, _BATCHES_PER_PARTIAL):
+            words, bits = (column.to_numpy() for column in pa.Table.from_batches(several).columns)
+            cells = _overlay(np.column_stack([words, bits, np.zeros_like(bits)]))
+            segments, starts = np.unique(cells[:, 0] * n_segments // n_words, return_index=True)
+            parts = [part.tobytes() for part in np.split(cells, starts)[1:]]
+            yield pa.record_batch({"segment": segments, "cells": pa.array(parts, pa.binary())})
+
+    partials = probed.mapInArrow(fill, "segment bigint, cells binary")
+    words = partials.groupBy("segment").applyInArrow(_merge_segment, "word bigint, bits bigint")
+    return BloomFilter.folded(words, n_words, max_words)
+
+
 def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
     """Per row, its ``doc_id``, its text's ``digest``, the ``group_size`` and the ``keep_id``.
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedmill.llm.bloom import annotate
 from deedmill.llm.license_templates import TEMPLATES, Template
 from deedmill.llm.text import ascii_lower, let, texts
-from deedmill.operators.joins import join_lookup
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -32,7 +32,7 @@ def _grams(words: Column, k: Column) -> Column:
 
 
 def _gram_hashes(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """One row for each ``position`` in ``words`` and each length ``k``, with the ``gram``'s hash."""
+    """One row per ``position`` in ``words`` and length ``k``, with the ``gram``'s hash."""
     placed = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     words = ["word", *[f"get(words, position + {i})" for i in range(1, max(lengths))]]
     grams = ", ".join(f"{k}, xxhash64({k}, {', '.join(words[:k])})" for k in lengths)
@@ -70,9 +70,10 @@ def _diagonals(docs: DataFrame, templates: DataFrame, lengths: Sequence[int]) ->
         .where("k = own_k AND position + k <= size(words)")
         .selectExpr("gram", "template", "exact", "position AS offset")
     )
-    grams = _gram_hashes(texts(docs).select("doc_id", _words(F.col("text")).alias("words")), lengths)
+    worded = texts(docs).select("doc_id", _words(F.col("text")).alias("words"))
     return (
-        grams.join(F.broadcast(offsets), "gram")
+        _gram_hashes(worded, lengths)
+        .join(F.broadcast(offsets), "gram")
         .groupBy("doc_id", "template", "exact", F.expr("position - offset").alias("diagonal"))
         .agg(
             F.count("*").alias("votes"),
@@ -91,7 +92,9 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
         diagonals.withColumn("opens_band", opens_band)
         .withColumn("band", F.sum("opens_band").over(in_order))
         .groupBy("doc_id", "template", "band")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(
+            F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end")
+        )
     )
 
 
@@ -142,7 +145,7 @@ def find_licenses(
 
     text = F.col("text")
     matches = F.when(F.isnull("bands"), F.array()).otherwise(let(_words(text), verify))
-    return join_lookup(texts(docs), candidates, ["doc_id"], "left").select(
+    return annotate(texts(docs), candidates).select(
         "doc_id",
         F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"),
         matches.alias("licenses"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.tables import stored
 from deedmill.llm.text import WHITE_SPACE, ascii_lower, texts
 from deedmill.operators.joins import join_lookup
+from deedmill.workspace import stored
 
 # Two 64-bit hashes, since one alone would collide among the lines of a web-scale corpus.
 _HASH = ["high", "low"]

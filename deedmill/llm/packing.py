@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from deedmill.llm.arrays import binary_array, bounds_of, ranges
 from deedmill.llm.ordering import with_positions
-from deedmill.llm.tables import broadcast_object, stored
+from deedmill.llm.tables import broadcast_object
 from deedmill.llm.text import texts
 from deedmill.llm.tokenizing import ID_TYPE, Encoder
 from deedmill.operators.joins import join_lookup
+from deedmill.workspace import stored
 
 TIERS = (256, 512, 1024, 2048)
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm.bloom import drop_documents
-from deedmill.llm.tables import stored
 from deedmill.llm.text import texts
 from deedmill.llm.text_features import text_features
+from deedmill.workspace import stored
 
 # The score that a document gets exactly at the threshold.
 PASS_SCORE = 0.3
@@ -65,7 +65,7 @@ def _feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, ...]:
-    """The features and labels of at most ``max_examples`` documents, chosen by their ids' hashes."""
+    """The features and labels of at most ``max_examples`` documents, drawn by a hash of the id."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,8 +16,9 @@ from deedmill.llm.secret_scan import BASE_RULES, find_secrets
 from deedmill.llm.sharding import assign_shards
 from deedmill.llm.simhash import near_duplicate_groups
 from deedmill.llm.suffix_dedup import remove_repeats
-from deedmill.llm.tables import read_table, stored
+from deedmill.llm.tables import read_table
 from deedmill.llm.tokenizing import ID_TYPE
+from deedmill.workspace import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -171,10 +172,11 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     width = ID_TYPE.itemsize
+    own_ids = F.expr(f"substring(ids, int({width} * offset + 1), int({width} * length))")
     return (
         pack_documents(docs, path, END_OF_DOCUMENT)
         .select("*", F.inline("pieces"))
-        .withColumn("ids", F.expr(f"substring(ids, int({width} * offset + 1), int({width} * length))"))
+        .withColumn("ids", own_ids)
         .withColumn("ids_crc32", F.crc32("ids"))
         .select(*_PIECE_COLUMNS, "tier", "step", "rank", "ids")
     )

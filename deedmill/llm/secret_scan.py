@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm import trigrams
+from deedmill.llm.bloom import annotate
 from deedmill.llm.text import let, texts
-from deedmill.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -94,19 +94,15 @@ def find_secrets(
     """
     queries = {rule: trigrams.trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule in rules if queries[rule] != trigrams.EVERY_TEXT]
-    doc_id, text = F.col("doc_id"), F.col("text")
-    rows = texts(docs).withColumn("block", trigrams.block_of(doc_id))
+    rows, text = texts(docs), F.col("text")
     if indexed:
         index = trigrams.build_index(docs) if index is None else index
-        offered = trigrams.candidates(index, [queries[rule] for rule in indexed])
-        rows = join_lookup(rows, offered, ["block"], "left")
+        rows = annotate(rows, trigrams.candidates(index, [queries[rule] for rule in indexed]))
 
     def verified(rank: int, rule: Rule) -> Column:
         occurs = text.rlike(rule.pattern)
         if rule in indexed:
-            bitmap = F.col("candidates")[indexed.index(rule)]
-            is_offered = F.coalesce(bitmap, F.lit(0)).bitwiseAND(trigrams.bit_of(doc_id)) != 0
-            occurs = is_offered & occurs
+            occurs = F.array_contains("queries", indexed.index(rule)).eqNullSafe(True) & occurs
         return F.when(occurs, _matches(text, rule, rank)).otherwise(F.array())
 
     def named(span: Column) -> Column:

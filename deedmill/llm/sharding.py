@@ -130,4 +130,5 @@ def write_shards(
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     written = rows.sparkSession.read.schema(sharded.schema).parquet(path)
     ranges = [F.struct(F.min(d).alias("min"), F.max(d).alias("max")).alias(d) for d in dimensions]
-    return written.groupBy("shard", "_metadata.file_path").agg(F.count("*").alias("n_rows"), *ranges)
+    files = written.groupBy("shard", "_metadata.file_path")
+    return files.agg(F.count("*").alias("n_rows"), *ranges)

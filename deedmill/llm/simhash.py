@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from deedmill.llm.arrays import whole_groups
 from deedmill.llm.bloom import keep_one_per_group
-from deedmill.llm.tables import stored
 from deedmill.llm.text import texts
 from deedmill.operators.components import connected_components
 from deedmill.operators.joins import join_lookup, join_on
+from deedmill.workspace import stored
 
 _SEED = 42
 _BITS = 64
@@ -49,8 +49,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     for block in _word_blocks(text):
         words = words[max(len(words) - shingle_words + 1, 0) :] + block
         shingles = map(b" ".join, zip(*[words[i:] for i in range(shingle_words)], strict=False))
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED))), np.uint8)
-        bits = np.unpackbits(hashes).reshape(-1, _BITS)
+        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, _BITS)
         ones += bits.sum(axis=0, dtype=np.int32)
         n_shingles += len(bits)
     if words and not n_shingles:
@@ -174,7 +174,8 @@ def link_fingerprints(
     )
     shared = join_lookup(labelled, named.where("component_size > 1"), ["component"])
     shared = shared.select("fingerprint", "component_id", "component_size")
-    return join_lookup(rows.select("doc_id", "fingerprint"), shared, ["fingerprint"], "left").select(
+    rows = rows.select("doc_id", "fingerprint")
+    return join_lookup(rows, shared, ["fingerprint"], "left").select(
         "doc_id",
         "fingerprint",
         F.coalesce("component_id", "doc_id").alias("component_id"),

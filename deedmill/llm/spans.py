@@ -28,7 +28,7 @@ def merge_spans(spans: DataFrame, *bounds: tuple[str, str]) -> DataFrame:
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """The UTF-8 bytes of ``text`` outside merged ``spans``, whose ``start`` and ``end`` are bytes."""
+    """The UTF-8 bytes of ``text`` outside merged ``spans`` of bytes from ``start`` to ``end``."""
 
     def kept(data: Column) -> Column:
         def gap(start: Column, end: Column) -> Column:

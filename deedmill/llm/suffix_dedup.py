@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from deedmill.llm.arrays import flat_bytes, owners, ranges, runs, sized_slices, whole_groups
 from deedmill.llm.spans import merge_spans, without_spans
 from deedmill.llm.suffix_array import suffix_array
-from deedmill.llm.tables import stored
 from deedmill.llm.text import texts
 from deedmill.operators.joins import join_lookup
+from deedmill.workspace import stored
 
 _FRAGMENT_WINDOWS = 1024
 # Texts are hashed and compared in pieces that fit the processor's cache.
@@ -129,7 +129,7 @@ def _search_buckets(fragments: Iterator[pa.RecordBatch], window: int) -> Iterato
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Texts as ``data`` of bounded size from a byte ``origin`` on. Each window is in exactly one."""
+    """Texts as ``data`` of bounded size from a byte ``origin`` on. No two share a window."""
     data = texts(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
     origins = F.sequence(F.lit(0), F.length("data") - window, F.lit(_STRETCH_WINDOWS))
     stretch = F.substring("data", F.col("origin") + 1, _STRETCH_WINDOWS + window - 1)
@@ -140,10 +140,8 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _deal(
-    stretches: DataFrame, window: int, anchor_length: int
-) -> tuple[DataFrame, DataFrame]:
-    """The spans of fragments with identical twins, and the text of the buckets that need sorting."""
+def _deal(stretches: DataFrame, window: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
+    """The spans of fragments with identical twins, and the text of buckets that need sorting."""
     cut = partial(_cut_fragments, window=window, anchor_length=anchor_length)
     fragments = stored(stretches.mapInArrow(cut, _FRAGMENT))
     any_copy = [F.first(name).alias(name) for name in (*_STRETCH, "start", "length", "periodic")]
@@ -158,7 +156,8 @@ def _deal(
         .where("undecided")
         .drop("undecided")
     )
-    wanted = join_lookup(distinct.select("anchor", *_STRETCH, "start", "length"), buckets, ["anchor"])
+    places = distinct.select("anchor", *_STRETCH, "start", "length")
+    wanted = join_lookup(places, buckets, ["anchor"])
     content = F.expr("substring(data, int(start - origin + 1), int(length))")
     moved = (
         join_lookup(stretches, wanted, _STRETCH)

@@ -1,4 +1,4 @@
-"""Reading the corpus's tables, and sharing intermediate results with the executors."""
+"""Reading the corpus's tables, and sharing small objects with the executors."""
 
 import pickle
 from dataclasses import dataclass
@@ -6,31 +6,16 @@ from dataclasses import dataclass
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.session import tuned
-from deedmill.sources.folders import Folder
+from deedmill.session import tune
 from deedmill.sources.inputs import input_path
-from deedmill.workspace import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a corpus: ``documents``, ``labels`` or ``benchmark``."""
+    tune(spark)
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet to a new folder that all executors share, and read them back.
-
-    Unlike a checkpoint, the copy can be read by column. It is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-    with tuned(spark):
-        rows.write.options(**options).parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class _WithCode:
     """Unpickles as ``value``, and brings the code of its classes along."""
@@ -42,5 +27,5 @@ class _WithCode:
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package, of a bounded size, to executors that lack the package."""
+    """Broadcast an object of a bounded size, also to executors that lack this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -55,4 +55,5 @@ def text_features(text: bytes) -> np.ndarray:
         counts += np.array(_block_counts(block))
     n_words, of_words, of_bytes = max(counts[0], 1), counts[1:-2], counts[-2:]
     of_bytes = np.concatenate([_IN_CLASS @ bytes_seen, of_bytes])
-    return np.sqrt(np.concatenate([of_bytes / max(len(text), 1), of_words / n_words, [1 / n_words]]))
+    shares = [of_bytes / max(len(text), 1), of_words / n_words, [1 / n_words]]
+    return np.sqrt(np.concatenate(shares))

@@ -21,7 +21,6 @@ _MAX_STRINGS = 16
 # Nested classes, their intersections and ``\v`` mean different things in Java and in Python.
 _AMBIGUOUS = re.compile(r"\[(?:\\.|[^]\\])*\[|&&|\\v")
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
-_BLOCK_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -117,28 +116,17 @@ def _trigrams_of(query: Query) -> set[str]:
     return {query} if isinstance(query, str) else set().union(*map(_trigrams_of, query.parts))
 
 
-def block_of(doc_id: Column) -> Column:
-    """The block of a posting list in which a document is listed."""
-    return F.shiftright(doc_id, _BLOCK_BITS)
-
-
-def bit_of(doc_id: Column) -> Column:
-    """The bitmap that lists just this document in its block."""
-    place = F.coalesce(doc_id, F.lit(0)).bitwiseAND(2**_BLOCK_BITS - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-
 def build_index(docs: DataFrame) -> DataFrame:
     """Per ``trigram`` of lower-cased UTF-8 bytes and ``block``, the bitmap of its ``documents``.
 
     Stored in the order of trigrams, it serves any later patterns. Used as it is, Spark pushes the
     patterns' trigrams down to the scan and builds only their lists.
     """
-    doc_id = F.col("doc_id")
-    folded = texts(docs).select(
-        block_of(doc_id).alias("block"),
-        bit_of(doc_id).alias("bit"),
-        F.lower("text").cast("binary").alias("bytes"),
+    folded = texts(docs).selectExpr(
+        "shiftright(doc_id, 6) AS block",
+        "shiftleft(1L, int(coalesce(doc_id, 0) & 63)) AS bit",
+        # In a Turkish locale, ``lower`` would take the letter I out of ASCII.
+        "binary(lower(replace(text, 'I', 'i'))) AS bytes",
     )
     starts = F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))
     return (
@@ -158,7 +146,7 @@ def _evaluate(query: Query, postings: Column) -> Column:
 
 
 def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Per ``block``, one bitmap of ``candidates`` for each query. Blocks without any get no row."""
+    """Each ``doc_id`` that satisfies some of the queries, with the numbers of those ``queries``."""
     wanted = sorted(set().union(*map(_trigrams_of, queries)))
     trigram = F.col("trigram").cast("string")
     blocks = (
@@ -167,5 +155,11 @@ def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct(trigram, "documents"))).alias("postings"))
     )
     bitmaps = F.array(*[_evaluate(query, F.col("postings")) for query in queries])
-    found = blocks.select("block", bitmaps.alias("candidates"))
-    return found.where(F.exists("candidates", lambda bitmap: bitmap != 0))
+    return (
+        blocks.select("block", F.posexplode(bitmaps).alias("query", "documents"))
+        .where("documents != 0")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(documents, place) = 1")
+        .groupBy(F.expr("shiftleft(block, 6) + place").alias("doc_id"))
+        .agg(F.collect_set("query").alias("queries"))
+    )
