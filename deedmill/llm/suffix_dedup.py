@@ -8,12 +8,12 @@ text. Each bucket is sorted with the difference-cover algorithm, and adjacent su
 Three exact reductions keep the shuffles near the size of the corpus and the buckets small:
 
 - A fragment that is alone in its bucket and cannot overlap itself is never moved.
-- Identical fragments are counted, which shows them repeated, and only one of them is moved.
+- Identical fragments are moved once, with their number of copies.
 - A bucket that is still too large is dealt again by longer anchors, in the end by whole windows.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from deedmill.llm.arrays import flat_bytes, owners, ranges, runs, sized_slices,
 from deedmill.llm.spans import merge_spans, without_spans
 from deedmill.llm.suffix_array import suffix_array
 from deedmill.llm.text import texts
-from deedmill.operators.joins import join_lookup
+from deedmill.operators.joins import join_lookup, join_on, measured_lookup
 from deedmill.workspace import stored
 
 _FRAGMENT_WINDOWS = 1024
@@ -36,11 +36,13 @@ _SORTED_FRAGMENTS = 256
 _COMPARED_WINDOWS = 2048
 
 _FRAGMENT = """
-    doc_id bigint, origin bigint, start bigint, length bigint,
+    origin bigint, copies bigint, start bigint, length bigint,
     anchor bigint, digest bigint, periodic boolean
 """
-_CONTENT = ["anchor", "digest"]
-_STRETCH = ["doc_id", "origin"]
+_SPAN = "owner struct<anchor: bigint, digest: bigint>, start bigint, end bigint"
+# A stretch is the text of an ``owner`` from a byte ``origin`` on. Owners are documents at first,
+# and the fragments of oversized buckets when those are dealt again.
+_STRETCH = ["owner", "origin"]
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
@@ -91,8 +93,9 @@ def _cut_fragments(
         origins = batch["origin"].to_numpy()[rows]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
+                "owner": batch["owner"].take(rows),
                 "origin": origins,
+                "copies": batch["copies"].take(rows),
                 "start": origins + starts - bounds[rows],
                 "length": stops - starts,
                 "anchor": anchors[starts].view(np.int64),
@@ -102,69 +105,111 @@ def _cut_fragments(
         )
 
 
+def _differs_from_previous(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
+    """For each of the sorted suffixes, whether its window is not that of the one before it."""
+    windows, differs = np.lib.stride_tricks.sliding_window_view(data, window), [[True]]
+    for first in range(0, len(suffixes), _COMPARED_WINDOWS):
+        prefixes = windows[suffixes[first : first + _COMPARED_WINDOWS + 1]]
+        differs.append((prefixes[1:] != prefixes[:-1]).any(axis=1))
+    return np.concatenate(differs)
+
+
 def _search_buckets(fragments: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of whole buckets, and give the spans of windows that equal a neighbour."""
+    """Sort the suffixes of whole buckets, and give each fragment's spans of repeated windows."""
     for table in whole_groups(fragments, "anchor", _SORTED_FRAGMENTS):
         data, bounds = flat_bytes(table["data"])
-        is_window = np.zeros(len(data), bool)
-        is_window[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
+        n_windows, copies = np.diff(bounds) - window + 1, np.zeros(len(data), np.int64)
+        copies[ranges(bounds[:-1], n_windows)] = np.repeat(table["copies"].to_numpy(), n_windows)
         suffixes = suffix_array(data + np.int16(1), window)
-        suffixes = suffixes.compress(is_window[suffixes])
+        suffixes = suffixes.compress((copies > 0)[suffixes])
 
-        windows = np.lib.stride_tricks.sliding_window_view(data, window)
+        is_first = _differs_from_previous(data, suffixes, window)
+        occurrences = np.add.reduceat(copies[suffixes], np.flatnonzero(is_first))
         repeated = np.zeros(len(data), bool)
-        for first in range(0, len(suffixes), _COMPARED_WINDOWS):
-            adjacent = suffixes[first : first + _COMPARED_WINDOWS + 1]
-            prefixes = windows[adjacent]
-            equal = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-            repeated[adjacent[1:][equal]] = repeated[adjacent[:-1][equal]] = True
+        repeated[suffixes] = (occurrences > 1)[np.cumsum(is_first) - 1]
 
         starts, ends = runs(repeated)
         rows = owners(bounds, starts)
-        shift = table["start"].to_numpy()[rows] - bounds[rows]
-        doc_ids = table["doc_id"].combine_chunks().take(rows)
         yield pa.record_batch(
-            {"doc_id": doc_ids, "start": starts + shift, "end": ends + shift + window - 1}
+            {
+                "owner": table["owner"].combine_chunks().take(rows),
+                "start": starts - bounds[rows],
+                "end": ends - bounds[rows] + window - 1,
+            }
         )
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Texts as ``data`` of bounded size from a byte ``origin`` on. No two share a window."""
+    """The texts in stretches of bounded size, no two of which share a window."""
     data = texts(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
     origins = F.sequence(F.lit(0), F.length("data") - window, F.lit(_STRETCH_WINDOWS))
-    stretch = F.substring("data", F.col("origin") + 1, _STRETCH_WINDOWS + window - 1)
+    stretch = f"substring(data, origin + 1, {_STRETCH_WINDOWS + window - 1}) AS data"
     return (
         data.where(F.length("data") >= window)
         .withColumn("origin", F.explode_outer(origins))
-        .withColumns({"data": stretch, "origin": F.col("origin").cast("bigint")})
+        .selectExpr("doc_id AS owner", "bigint(origin) AS origin", "1L AS copies", stretch)
     )
 
 
-def _deal(stretches: DataFrame, window: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
-    """The spans of fragments with identical twins, and the text of buckets that need sorting."""
+def _candidates(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """The fragments that are not alone in their buckets, each with a key for its ``content``."""
     cut = partial(_cut_fragments, window=window, anchor_length=anchor_length)
-    fragments = stored(stretches.mapInArrow(cut, _FRAGMENT))
-    any_copy = [F.first(name).alias(name) for name in (*_STRETCH, "start", "length", "periodic")]
-    distinct = stored(fragments.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), *any_copy))
-
-    twins = distinct.where("copies > 1").select(*_CONTENT)
-    copied = join_lookup(fragments, twins, _CONTENT, "left_semi")
-    undecided = F.expr("min(copies) = 1 AND (count(*) > 1 OR bool_or(periodic))")
-    buckets = (
-        distinct.groupBy("anchor")
-        .agg(F.sum("length").alias("bucket_bytes"), undecided.alias("undecided"))
-        .where("undecided")
-        .drop("undecided")
+    owner_type = stretches.schema["owner"].dataType.simpleString()
+    fragments = stored(stretches.mapInArrow(cut, f"owner {owner_type}, {_FRAGMENT}"))
+    may_repeat = F.expr("sum(copies) > 1 OR bool_or(periodic) AS may_repeat")
+    buckets = fragments.groupBy("anchor").agg(may_repeat).where("may_repeat").select("anchor")
+    candidates = join_lookup(fragments, buckets, ["anchor"], "left_semi")
+    content = F.struct("anchor", "digest").alias("content")
+    return stored(candidates.select(*_STRETCH, "copies", "start", "length", content))
+
+
+def _distinct_texts(candidates: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """Each different fragment as a stretch that its content owns, cut from any of its copies."""
+    any_copy = [F.first(name).alias(name) for name in (*_STRETCH, "start", "length")]
+    place = "int(start - origin + 1) AS place, int(length) AS length"
+    wanted = (
+        candidates.groupBy("content.anchor", "content.digest")
+        .agg(F.sum("copies").alias("copies"), *any_copy)
+        .groupBy(*_STRETCH)
+        .agg(F.expr(f"collect_list(struct(anchor, digest, copies, {place})) AS wanted"))
     )
-    places = distinct.select("anchor", *_STRETCH, "start", "length")
-    wanted = join_lookup(places, buckets, ["anchor"])
-    content = F.expr("substring(data, int(start - origin + 1), int(length))")
-    moved = (
-        join_lookup(stretches, wanted, _STRETCH)
-        .select("doc_id", "start", "anchor", "bucket_bytes", content.alias("data"))
+    return (
+        join_lookup(stretches.drop("copies"), wanted, _STRETCH)
+        .select("data", F.inline("wanted"))
+        .selectExpr(
+            "struct(anchor, digest) AS owner",
+            "0L AS origin",
+            "copies",
+            "substring(data, place, length) AS data",
+            "anchor",
+            "length",
+        )
         .where(F.length("data") >= window)
     )
-    return copied.selectExpr("doc_id", "start", "start + length AS end"), stored(moved)
+
+
+def _repeats(
+    stretches: DataFrame, window: int, anchor_lengths: Sequence[int], bucket_bytes: int
+) -> DataFrame:
+    """Per ``owner``, the spans of its repeated windows, which may overlap."""
+    candidates = _candidates(stretches, window, anchor_lengths[0])
+    distinct = stored(_distinct_texts(candidates, stretches, window))
+    sizes = distinct.groupBy("anchor").agg(F.sum("length").alias("size"))
+    oversized = sizes.where((F.col("size") > bucket_bytes) & F.lit(len(anchor_lengths) > 1))
+    oversized, n_oversized = measured_lookup(oversized.select("anchor"), F.count("*"))
+
+    found = (
+        join_on(distinct, oversized, ["anchor"], "left_anti")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_search_buckets, window=window), _SPAN)
+    )
+    if n_oversized:
+        dealt_again = join_on(distinct, oversized, ["anchor"], "left_semi").drop("anchor", "length")
+        found = found.union(_repeats(dealt_again, window, anchor_lengths[1:], bucket_bytes))
+    inside = found.selectExpr("owner AS content", "start AS first", "end AS last")
+    spans = join_on(candidates, inside, ["content"])
+    return spans.selectExpr("owner", "start + first AS start", "start + last AS end")
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
@@ -174,17 +219,9 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2
     """
     if min_length < 3:
         raise ValueError("min_length must be 3 or more")
-    search = partial(_search_buckets, window=min_length)
-    stretches, found = _stretches(docs, min_length), []
-    for anchor_length in sorted({min_length // 2, min_length - min_length // 25, min_length}):
-        copied, moved = _deal(stretches, min_length, anchor_length)
-        too_large = (F.col("bucket_bytes") > bucket_bytes) & F.lit(anchor_length < min_length)
-        buckets = moved.where(~too_large).repartition("anchor").sortWithinPartitions("anchor")
-        found += [copied, buckets.mapInArrow(search, "doc_id bigint, start bigint, end bigint")]
-        stretches = moved.where(too_large).selectExpr("doc_id", "start AS origin", "data")
-        if stretches.isEmpty():
-            break
-    return merge_spans(reduce(lambda a, b: a.union(b), found), ("start", "end"))
+    anchor_lengths = sorted({min_length // 2, min_length - min_length // 25, min_length})
+    spans = _repeats(_stretches(docs, min_length), min_length, anchor_lengths, bucket_bytes)
+    return merge_spans(spans.withColumnRenamed("owner", "doc_id"), ("start", "end"))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
