@@ -14,8 +14,8 @@ from deedmill.llm.text import texts
 from deedmill.operators.joins import join_lookup
 from deedmill.workspace import stored
 
-# Every run of white space that is not already a single space.
-_LOOSE_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+# Every run of ASCII white space that is not already a single space.
+_LOOSE_SPACE = r"\s(?:\s+|(?<! ))"
 _WORDS_PER_SEGMENT = 2**19
 _BATCHES_PER_PARTIAL = 100
 
