@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from deedmill.llm.__main__ import main
 from deedmill.llm.tables import read_table
 from deedmill.workspace import stored
 from tests.compare import assert_same_rows
@@ -49,3 +50,9 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, tmp_path):
+    main(["exact_dedup", corpora.write_corpus(tmp_path, [(1, "a"), (2, "a")]), f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(written.select("doc_id", "kept"), [(1, True), (2, False)])
