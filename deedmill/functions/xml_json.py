@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WHITE_SPACE = " \t\n\r"
 _INDENT = "    "
 # The line break and indentation before an item in a usual document.
-_ITEM_LINE = "\n" + 5 * _INDENT
+ITEM_LINE = "\n" + 5 * _INDENT
 # Stands in for the items of later pages. No XML text can hold this character.
 _GAP = "\0"
 
@@ -102,7 +102,7 @@ def page_piece(xml: str, page_no: int, continued: bool) -> str:
     root = _root(xml)
     if page_no > 1:
         items = root.iterfind("body/items/item")
-        return "".join(f",{_ITEM_LINE}{_json(item, _ITEM_LINE)}" for item in items)
+        return "".join(f",{ITEM_LINE}{_json(item, ITEM_LINE)}" for item in items)
     if continued:
         SubElement(root.findall("body/items[item]")[-1], "item").text = _GAP
     return _document(root)
@@ -114,7 +114,7 @@ def join_pieces(pieces: Iterator[bytes]) -> Iterator[bytes]:
     if gap:
         opening, _, line = opening.rpartition(b",")
         yield opening
-        yield from (piece.replace(_ITEM_LINE.encode(), line) for piece in pieces)
+        yield from (piece.replace(ITEM_LINE.encode(), line) for piece in pieces)
         yield closing
     else:
         yield opening

@@ -21,25 +21,34 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 # A member's name that no document can foresee.
-_SEAL = f"seal_{uuid.uuid4().hex}"
+SEAL = f"seal_{uuid.uuid4().hex}"
 # A member's name with its colon, or else the two quotes of a string value.
 _STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
 
 
-def _response_body(document: Column, items_type: str) -> Column:
-    """``response.body`` of a document that is valid and fits the declared schema, else null.
+def _read_object(text: Column, members: str) -> Column:
+    """The declared ``members`` of a valid JSON object that fits them, else null.
 
-    Spark stops reading after the first JSON value. So the document is put in an array before a
-    seal, and only a seal that is read in second place shows it valid as a whole.
+    Spark stops reading after the first JSON value. So the text is put in an array before a seal,
+    and only a seal that is read in second place shows it valid as a whole.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    response = f"struct<body: struct<totalCount: string, items: {items_type}>>"
-    schema = f"{_SEAL} array<struct<response: {response}, {_SEAL}: boolean>>, _misfit string"
+    sealed = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}]}}'))
+    schema = f"{SEAL} array<struct<{members}, {SEAL}: boolean>>, _misfit string"
     fitting = F.filter(
         F.array(F.from_json(sealed, schema, _STRICT)),
-        lambda read: read["_misfit"].isNull() & F.get(read[_SEAL], 1)[_SEAL],
+        lambda read: read["_misfit"].isNull() & F.get(read[SEAL], 1)[SEAL],
     )
-    return F.get(F.get(fitting, 0)[_SEAL], 0)["response"]["body"]
+    return F.get(F.get(fitting, 0)[SEAL], 0)
+
+
+def is_object(text: Column) -> Column:
+    """The text is one valid JSON object and nothing else."""
+    return _read_object(text, "_none: string").isNotNull()
+
+
+def _response_body(document: Column, items_type: str) -> Column:
+    members = f"response: struct<body: struct<totalCount: string, items: {items_type}>>"
+    return _read_object(document, members)["response"]["body"]
 
 
 def _content(shape: Column, total_count: Column, items: Column) -> Column:
@@ -122,12 +131,11 @@ def document_items(parsed: DataFrame, with_heads: bool = False) -> DataFrame:
 
 def document_status(parsed: DataFrame) -> DataFrame:
     """Per region-month, its document's shape and whether it has fewer items than it declares."""
-    return parsed.selectExpr(
-        *REGION_MONTH,
-        "shape",
-        "bigint(size(items)) AS n_items",
-        "total_count",
-        "coalesce(size(items) < total_count, false) AS is_short",
+    # A large file is read as several documents, all of one shape.
+    return (
+        parsed.groupBy(*REGION_MONTH, "shape")
+        .agg(F.sum(F.size("items")).alias("n_items"), F.max("total_count").alias("total_count"))
+        .withColumn("is_short", F.expr("coalesce(n_items < total_count, false)"))
     )
 
 

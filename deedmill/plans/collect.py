@@ -25,7 +25,7 @@ from deedmill.schemas import (
     text_struct,
 )
 from deedmill.session import together
-from deedmill.sources.raw_zone import document_folder, with_file_facts
+from deedmill.sources.raw_zone import document_folder
 from deedmill.workspace import checkpoint
 
 
@@ -64,8 +64,7 @@ def restore_zone(lake: Lake, requests: DataFrame) -> DataFrame:
     """
     pages = as_lookup(ready_pages(deciding_page_log(requests)))
     lake.zone.put_pieces(document_pieces(pages, requests))
-    files = with_file_facts(lake.zone.read()).drop("body")
-    return files.join(pages.where("page_no = 1"), REGION_MONTH).selectExpr(
+    return lake.zone.describe(pages.where("page_no = 1")).selectExpr(
         *FETCH, "object_key", "landed_items AS n_items", "body_bytes", "body_sha256"
     )
 

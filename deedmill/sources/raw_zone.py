@@ -7,7 +7,7 @@ Below the zone's root::
 """
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from deedmill.functions.months import batch_month
 from deedmill.functions.xml_json import join_pieces
 from deedmill.operators.joins import join_lookup
+from deedmill.operators.large_documents import ITEM_SEPARATOR, small_documents
 from deedmill.operators.versions import UPLOAD_ORDER, latest_versions
 from deedmill.schemas import REGION_MONTH
 from deedmill.session import session_options, tune
 from deedmill.sources.folders import Folder
 from deedmill.sources.partitioned import NULL_PARTITION, PartitionedTable
-from deedmill.sources.text_files import write_files
+from deedmill.sources.text_files import with_file_digests, write_files
 from deedmill.workspace import checkpoint
 
+# A larger file is read by several tasks, an item at a time.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
 _DOCUMENTS = "apartment_trade"
 _DOCUMENT_FOLDER = _DOCUMENTS + "/deal_ymd=%1$s/lawd_cd=%2$s"
 _DOCUMENT_NAME = _DOCUMENT_FOLDER + "/apt_trade_%1$s_%2$s.json"
 
 # Folder keys are declared as text, so that codes keep their leading zeros.
-_FILES = """
-    path string, modificationTime timestamp, length bigint, content binary,
-    deal_ymd string, lawd_cd string
-"""
+_KEYS = "deal_ymd string, lawd_cd string"
+_FILES = f"path string, modificationTime timestamp, length bigint, content binary, {_KEYS}"
 _LEDGER = "upload_id bigint, deal_ymd string, lawd_cd string, landed_at timestamp, batch_month int"
 _DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
 _LISTING = threading.Lock()
@@ -49,16 +51,6 @@ def document_name(deal_ymd: Column, lawd_cd: Column) -> Column:
     return F.format_string(_DOCUMENT_NAME, deal_ymd, lawd_cd)
 
 
-def with_file_facts(documents: DataFrame) -> DataFrame:
-    """Add each document's ``object_key`` and the size and hash of its ``body``."""
-    return documents.select(
-        "*",
-        document_name(*map(F.col, REGION_MONTH)).alias("object_key"),
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-        F.sha2("body", 256).alias("body_sha256"),
-    )
-
-
 def _escaped(key: str) -> Column:
     """A key as one folder name, escaped the way that partition discovery reverses."""
     value = F.col(key)
@@ -113,26 +105,59 @@ class RawZone:
         self.put(join_lookup(uploads, latest.select("upload_id"), ["upload_id"], "left_semi"))
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The ``body`` of each file with its folder keys; given ``months``, only their folders."""
-        tune(self.spark)
+        """The ``body`` of each file with its folder keys; given ``months``, only their folders.
+
+        A large file comes as several smaller documents, which together have the same items.
+        """
         names = [_DOCUMENTS]
         if months is not None:
             names = [f"{_DOCUMENTS}/deal_ymd={key}" for key in sorted(set(months))]
         paths = [self.folder.path(name) for name in names if self.folder.has(name)]
-        reader = self.spark.read.schema(_FILES)
+        files = self._scan(paths, "binaryFile", _FILES)
+        content = F.col("content")
+        body = F.when(content == _EMPTY_BODY, "").otherwise(content.cast("string")).alias("body")
+        # This is tested against the listing, without opening a file.
+        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+        if files.where(is_large).isEmpty():
+            return files.select(*REGION_MONTH, body)
+
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        records = (
+            self._scan(paths, "text", f"value string, {_KEYS}", lineSep=ITEM_SEPARATOR)
+            .where(is_large)
+            .select(*REGION_MONTH, "value", position.alias("position"))
+        )
+        parts, irregular = small_documents(records)
+        # Named in a filter, these few keys prune the scan, so that no other large file is opened.
+        keys = [F.lit(list(key)) for key in irregular.collect()]
+        whole = files.where(~is_large).union(files.where(F.array(*REGION_MONTH).isin(keys)))
+        return parts.union(whole.select(*REGION_MONTH, body))
+
+    def _scan(self, paths: Sequence[str], source: str, schema: str, **options: str) -> DataFrame:
+        tune(self.spark)
+        reader = self.spark.read.schema(schema).options(**options)
         if paths:
             # List all folders in one job. By default each month gets a job with a task per region.
             cores = str(self.spark.sparkContext.defaultParallelism)
             listing = {f"{_DISCOVERY}.threshold": "1", f"{_DISCOVERY}.parallelism": cores}
             with _LISTING, session_options(self.spark, listing):
-                files = reader.load(paths, "binaryFile", basePath=self.folder.path(_DOCUMENTS))
+                files = reader.load(paths, source, basePath=self.folder.path(_DOCUMENTS))
         else:
             files = reader.parquet()
-        content = F.col("content")
-        body = F.when(content == _EMPTY_BODY, "").otherwise(content.cast("string"))
-        keys = {key: F.coalesce(key, F.lit("")) for key in REGION_MONTH}
-        documents = files.withColumns({**keys, "body": body})
-        return documents.drop("path", "modificationTime", "length", "content")
+        return files.withColumns({key: F.coalesce(key, F.lit("")) for key in REGION_MONTH})
+
+    def describe(self, keys: DataFrame) -> DataFrame:
+        """Add to each key its ``object_key`` and the size and hash of its file as read back."""
+        named = keys.select("*", _stored_name())
+        digested = checkpoint(with_file_digests(named, self.folder.uri))
+        digest = F.col("sha256")
+        is_empty = digest == F.sha2(F.lit(_EMPTY_BODY), 256)
+        return digested.select(
+            *keys.columns,
+            document_name(*map(F.col, REGION_MONTH)).alias("object_key"),
+            F.when(is_empty, 0).otherwise(F.col("n_bytes")).alias("body_bytes"),
+            F.when(is_empty, F.sha2(F.lit(""), 256)).otherwise(digest).alias("body_sha256"),
+        )
 
     def inventory(self) -> DataFrame:
         """Per landed key, the upload that stands, with the size and hash of the stored file."""
@@ -140,8 +165,7 @@ class RawZone:
         standing = uploads.agg(
             F.max(F.struct(*UPLOAD_ORDER)).alias("latest"), F.count("*").alias("n_uploads")
         )
-        stored = with_file_facts(self.read()).drop("body")
-        return standing.join(checkpoint(stored), REGION_MONTH, "left").select(
+        return self.describe(standing).select(
             *REGION_MONTH,
             "object_key",
             "latest.upload_id",

@@ -1,5 +1,6 @@
-"""A sink that writes rows to files of their own names, which Spark's writers cannot do."""
+"""Writing rows to files of their own names, which Spark cannot do, and reading them back."""
 
+import hashlib
 import posixpath
 import sys
 import uuid
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Executors get this module with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +29,7 @@ _S3_OPTIONS = {
     "endpoint.region": "region",
 }
 _HADOOP_SCHEMES = ("hdfs", "viewfs")
+_BLOCK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -105,3 +108,30 @@ def write_files(
 
     written = rows.select("name", "content").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()
+
+
+def _digest(files: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
+    digest, n_bytes = hashlib.sha256(), 0
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                digest.update(block)
+                n_bytes += len(block)
+    except FileNotFoundError:
+        return None, None
+    return n_bytes, digest.hexdigest()
+
+
+def with_file_digests(rows: DataFrame, root: str) -> DataFrame:
+    """Add the ``n_bytes`` and ``sha256`` of each file ``<root>/<name>``; null if it is gone."""
+    spark = rows.sparkSession
+    target = Target.of(spark, root)
+
+    @F.arrow_udf("struct<n_bytes: bigint, sha256: string>")
+    def digests(names: pa.Array) -> pa.Array:
+        files, base = target.open()
+        found = [_digest(files, f"{base}/{name}") for name in names.to_pylist()]
+        return pa.array(found, pa.struct({"n_bytes": pa.int64(), "sha256": pa.string()}))
+
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, "name")
+    return spread.withColumn("digest", digests("name")).select(*rows.columns, "digest.*")

@@ -11,11 +11,12 @@ import pytest
 
 from deedmill.operators import fetches, pages
 from deedmill.operators import sql as operators_sql
-from deedmill.operators.documents import document_items, parse_documents
+from deedmill.operators.documents import document_items, document_status, parse_documents
 from deedmill.plans import queries
 from deedmill.plans.collect import collect, restore_zone
 from deedmill.plans.reload import restate
 from deedmill.session import session_options
+from deedmill.sources import raw_zone
 from deedmill.sources.text_files import Target
 from tests import feed
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -128,7 +129,7 @@ def test_collecting_overwrites_only_the_listed_regions_that_are_complete(lake):
     assert_same_rows(lake.recorded("uncollected").select("deal_ymd", "lawd_cd"), [(MONTH, "2")])
 
 
-def test_a_large_region_is_one_whole_document_after_each_fetch(lake):
+def test_a_large_region_is_one_whole_document_after_each_fetch(lake, monkeypatch):
     for fetch_id in (1, 2):
         floors = [str(fetch_id + place) for place in range(101_000)]
         sales = [item(floor=floor) for floor in floors]
@@ -136,8 +137,35 @@ def test_a_large_region_is_one_whole_document_after_each_fetch(lake):
         _collect(lake, [request(b, page_no=n, fetch_id=fetch_id) for n, b in enumerate(bodies, 1)])
     assert list(feed.data_files(lake.raw)) == [DOCUMENT]
     assert [sale["floor"] for sale in _landed(lake)["body"]["items"]["item"]] == floors
+    monkeypatch.setattr(raw_zone, "LARGE_FILE_BYTES", 2**20)
     restate(lake, MONTH, lake.zone.read([MONTH]))
     assert lake.trades.read().count() == 101_000
+    assert_same_rows(lake.recorded("audit").select("n_documents", "n_items"), [(1, 101_000)])
+
+
+def test_large_files_are_read_in_parts_with_the_same_outcome(lake, monkeypatch):
+    sales = [item(aptNm=str(number % 50)) for number in range(60)]
+    sound = feed.document(sales, total=61)
+    bodies = {
+        "sound": sound,
+        "a/b [1]*": feed.document(sales[:2]),
+        "cut off": sound[:-2],
+        "broken item": sound.replace('"7"', "'7'", 30).replace("'7'", '"7"', 29),
+        "no item list": sound.replace('"items"', '"other"'),
+        "mixed": feed.document([*sales[:9], "text", *sales[:9]]),
+        "one line": json.dumps(json.loads(sound)),
+        "small": feed.document(None),
+    }
+    uploads = [feed.upload(body, lawd_cd=key) for key, body in bodies.items()]
+    lake.zone.put(feed.frame(lake.spark, "raw_documents", uploads))
+    whole = parse_documents(lake.zone.read())
+    monkeypatch.setattr(raw_zone, "LARGE_FILE_BYTES", 500)
+    with session_options(lake.spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
+        in_parts = lake.zone.read([MONTH])
+    assert in_parts.where("lawd_cd IN ('sound', 'cut off') AND length(body) > 2000").isEmpty()
+    parsed = parse_documents(in_parts)
+    assert_same_rows(document_status(parsed), document_status(whole))
+    assert_same_rows(*[document_items(read).drop("item_no") for read in (parsed, whole)])
 
 
 def _as_one_page(first: str, *later: str) -> str:
