@@ -1,7 +1,7 @@
 """Tokenizing much text quickly, by asking the tokenizer about each different word only once."""
 
 import json
-from itertools import batched
+import re
 from pathlib import Path
 
 import numpy as np
@@ -15,23 +15,33 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 2**26
 _ENTRY_BYTES = 110
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 128
 # The bytes with which a character that is white space can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places at which byte-level pre-tokenization always cuts, whatever lies further away.
+def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place in the texts, whether byte-level pre-tokenization is sure to cut there.
 
-    These are a space before anything but white space, and a line break after visible ASCII.
+    It cuts before a space that is followed by anything but white space, before a line break after
+    visible ASCII, and before a full stop or comma after an ASCII letter or digit.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    # What follows the last byte of a text belongs to another one.
+    is_cut[bounds - 1] = False
     before_breaks = np.flatnonzero(data[1:] == ord("\n"))
     is_cut[before_breaks + 1] = (data[before_breaks] > 0x20) & (data[before_breaks] < 0x7F)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[before_marks + 1] = _IS_ALPHANUMERIC[data[before_marks]]
+    return is_cut
+
+
+def _objects(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values as Python objects, several times faster than ``to_pylist`` gives them."""
+    return values.to_numpy(zero_copy_only=False)
 
 
 class Encoder:
@@ -51,7 +61,7 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and parts["normalizer"] is None
             and not any(
-                token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+                token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
                 for token in parts["added_tokens"]
             )
         )
@@ -69,42 +79,48 @@ class Encoder:
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        [encoded] = self._tokenizer.encode_batch_fast(
-            [parts], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoded.ids, ID_TYPE)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as bytes."""
-        found = list(map(self._remembered.get, words))
-        for places in batched([i for i, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            ids = self._ids([word.decode() for word in new])
-            ends = bounds_of(np.fromiter(map(len, new), np.int64))
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), ends)
-            encoded = binary_array(ids, bounds * ID_TYPE.itemsize).to_pylist()
-            for place, word_ids in zip(places, encoded, strict=True):
-                found[place] = word_ids
-            size = _ENTRY_BYTES * len(new) + int(ends[-1]) + ids.nbytes
-            if size <= self._room:
+    def _encode_whole(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        each = [
+            np.array(encoded.ids, ID_TYPE)
+            for text in _objects(texts.cast(pa.large_string()))
+            for encoded in self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ]
+        return np.concatenate(each), bounds_of(np.fromiter(map(len, each), np.int64))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Words are run together where they are sure to part."""
+        data, bounds = flat_bytes(words)
+        starts_call = ~_sure_cuts(data, bounds)[bounds]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(binary_array(data, bounds[starts_call]))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binary_array(ids, id_bounds * ID_TYPE.itemsize)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        keys = _objects(words)
+        found = np.fromiter(map(self._remembered.get, keys), object, len(keys))
+        if len(missing := np.flatnonzero(~found.astype(bool))):
+            new = words.take(missing)
+            encoded = self._encode_new(new)
+            found[missing] = _objects(encoded)
+            if (size := _ENTRY_BYTES * len(new) + new.nbytes + encoded.nbytes) <= self._room:
                 self._room -= size
-                self._remembered.update(zip(new, encoded, strict=True))
-        return found
+                self._remembered.update(zip(keys[missing], found[missing], strict=True))
+        return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and the bounds between the texts."""
+        """The ids of one or more ``texts`` in a row, and the bounds between the texts."""
         if self._tokenizer is None:
             self._load()
         if not self._by_word:
-            each = [self._ids([text.as_py()]) for text in texts]
-            return np.concatenate(each), bounds_of(np.array([len(ids) for ids in each]))
+            return self._encode_whole(texts)
 
         data, text_bounds = flat_bytes(texts)
-        cuts = _word_bounds(data, text_bounds)
+        is_cut = _sure_cuts(data, text_bounds)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        id_bytes, id_bounds = flat_bytes(encoded)
+        id_bytes, id_bounds = flat_bytes(self._encode_words(words.dictionary))
         id_bounds, codes = id_bounds // ID_TYPE.itemsize, words.indices.to_numpy()
         lengths = np.diff(id_bounds)[codes]
         ids = id_bytes.view(ID_TYPE)[ranges(id_bounds[codes], lengths)]
