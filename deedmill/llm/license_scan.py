@@ -15,8 +15,10 @@ from deedmill.llm.bloom import annotate
 from deedmill.llm.license_templates import TEMPLATES, Template
 from deedmill.llm.text import ascii_lower, let, texts
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
+# one, because Java looks such a list up in a table but tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # Templates are broadcast, so together they may have no more words than this.
 MAX_TEMPLATE_WORDS = 1_000_000
 
