@@ -93,9 +93,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
     """Learn from pairs in which a document with ``quality`` 1 is preferred to one with 0.
 
-    At most ``max_examples`` labelled documents are used, and only their features reach the
-    driver. Null labels and labels without a document are ignored, and of contradictory labels
-    the lower counts. Without examples of both kinds, the model rejects nothing.
+    At most ``max_examples`` labelled documents are used, and only their features are collected.
+    Null labels and labels without a document are ignored, and of contradictory labels the lower
+    counts. Without examples of both kinds, the model rejects nothing.
     """
     features, is_good = _examples(docs, labels, max_examples)
     good, bad = features[is_good], features[~is_good]
