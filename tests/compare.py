@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from deedmill.operators.joins import BROADCAST_OPTION
@@ -29,6 +30,17 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt fails after it has produced them."""
+
+    def produce(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    return rows.mapInArrow(produce, rows.schema)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

@@ -6,7 +6,6 @@ import statistics
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from deedmill.operators import medians, pages
@@ -19,7 +18,7 @@ from deedmill.session import TUNING, session_options, tune
 from deedmill.sources.inputs import read_input, read_pages
 from deedmill.workspace import checkpoint, shared_folder
 from tests import feed
-from tests.compare import AS_IF_LARGE, assert_same_rows, assert_trades, plan_of
+from tests.compare import AS_IF_LARGE, assert_same_rows, assert_trades, dying_once, plan_of
 
 
 def _largest_share(rows, by) -> float:
@@ -115,23 +114,12 @@ def test_scans_read_only_the_rows_and_columns_needed(spark, odd_dir):
     assert "ReadSchema: struct<deal_amount:int,deal_date:date>" in plan
 
 
-def _dying_once(rows):
-    """The same rows from tasks whose first attempt fails after it has produced them."""
-
-    def produce(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("the executor is gone")
-
-    return rows.mapInArrow(produce, rows.schema)
-
-
 def test_repeated_tasks_neither_lose_nor_double_rows(spark, lake):
     codes = [str(code) for code in range(12)]
     stray = feed.item(dealMonth="4")
     uploads = [feed.upload(feed.document([feed.item(sggCd=c), stray]), lawd_cd=c) for c in codes]
-    lake.zone.put(_dying_once(feed.frame(spark, "raw_documents", uploads)))
-    restate(lake, feed.MONTH, _dying_once(lake.zone.read()))
+    lake.zone.put(dying_once(feed.frame(spark, "raw_documents", uploads)))
+    restate(lake, feed.MONTH, dying_once(lake.zone.read()))
 
     assert len(feed.data_files(lake.raw)) == lake.recorded("quarantine").count() == 12
     assert_trades(lake.trades, [feed.trade(sgg_code=code) for code in codes])
