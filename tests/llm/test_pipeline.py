@@ -9,7 +9,7 @@ import corpus_pipeline
 from deedmill.llm.__main__ import main
 from deedmill.llm.tables import read_table
 from deedmill.workspace import stored
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, dying_once
 from tests.llm import corpora
 from tests.llm.corpora import BENCHMARK, junk, prose
 
@@ -22,7 +22,7 @@ PLANTED = {
 }
 
 
-def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path, tokenizer_path):
+def test_each_stage_drops_its_own_cases_although_its_tasks_fail(spark, tmp_path, tokenizer_path):
     waiting = dict(PLANTED)
     labels = [(doc_id, int(doc_id < 30)) for doc_id in range(45)]
     folder = corpora.write_corpus(tmp_path, sum(waiting.values(), CLEAN), BENCHMARK, labels)
@@ -30,11 +30,11 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path,
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
         del waiting[name]
-        docs = stored(stage(spark, docs, folder))
+        docs = stored(stage(spark, dying_once(docs), folder))
         assert_same_rows(docs, corpora.documents_table(sum(waiting.values(), CLEAN)))
 
     ids, tokenizer = defaultdict(list), Tokenizer.from_file(tokenizer_path)
-    for piece in pack(spark, docs, folder).orderBy("start").collect():
+    for piece in pack(spark, dying_once(docs), folder).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == dict(CLEAN)
 
