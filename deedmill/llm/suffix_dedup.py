@@ -191,7 +191,7 @@ def _distinct_texts(candidates: DataFrame, stretches: DataFrame, window: int) ->
 def _repeats(
     stretches: DataFrame, window: int, anchor_lengths: Sequence[int], bucket_bytes: int
 ) -> DataFrame:
-    """Per ``owner``, the spans of its repeated windows, which may overlap."""
+    """Per ``owner``, the merged ``spans`` of its repeated windows."""
     candidates = _candidates(stretches, window, anchor_lengths[0])
     distinct = stored(_distinct_texts(candidates, stretches, window))
     sizes = distinct.groupBy("anchor").agg(F.sum("length").alias("size"))
@@ -206,10 +206,12 @@ def _repeats(
     )
     if n_oversized:
         dealt_again = join_on(distinct, oversized, ["anchor"], "left_semi").drop("anchor", "length")
-        found = found.union(_repeats(dealt_again, window, anchor_lengths[1:], bucket_bytes))
+        deeper = _repeats(dealt_again, window, anchor_lengths[1:], bucket_bytes)
+        found = found.union(deeper.select("owner", F.inline("spans")))
     inside = found.selectExpr("owner AS content", "start AS first", "end AS last")
     spans = join_on(candidates, inside, ["content"])
-    return spans.selectExpr("owner", "start + first AS start", "start + last AS end")
+    spans = spans.selectExpr("owner", "start + first AS start", "start + last AS end")
+    return merge_spans(spans, ("start", "end"), key="owner")
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
@@ -221,7 +223,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2
         raise ValueError("min_length must be 3 or more")
     anchor_lengths = sorted({min_length // 2, min_length - min_length // 25, min_length})
     spans = _repeats(_stretches(docs, min_length), min_length, anchor_lengths, bucket_bytes)
-    return merge_spans(spans.withColumnRenamed("owner", "doc_id"), ("start", "end"))
+    return spans.withColumnRenamed("owner", "doc_id")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
