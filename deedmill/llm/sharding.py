@@ -1,52 +1,38 @@
 """Sharding along a Hilbert curve, so that readers can skip files by any of several columns."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm.ordering import with_positions
-from deedmill.llm.text import let
 
 _ADDED = ["curve_index", "shard", "slot"]
 
 
-def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
-    """The place on the Hilbert curve of a point whose coordinates have ``bits`` bits each.
+def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
+    """Replace the ``axes``, columns of ``bits`` bits each, by their place on the Hilbert curve.
 
     After Skilling, "Programming the Hilbert curve" (2004): undo the reflections and exchanges of
-    each level, interleave the bits, and read the result as a Gray code.
+    each level, interleave the bits, and read the result as a Gray code. Each step is a projection
+    of its own, which keeps the expressions small and in generated code.
     """
-    n_axes = len(cells)
-    if not 0 < n_axes * bits < 64:
+    if not 0 < len(axes) * bits < 64:
         raise ValueError("the curve's index must have 1 to 63 bits")
-    steps = F.sequence(F.lit(0), F.lit(n_axes * bits - 1))
-
-    def level_bit(step: Column) -> Column:
-        return F.lit([2**level for level in reversed(range(bits)) for _ in cells])[step]
-
-    def is_set(point: Column, step: Column) -> Column:
-        return point[step % n_axes].bitwiseAND(level_bit(step)) != 0
-
-    def turn(point: Column, step: Column) -> Column:
-        axis, lower = step % n_axes, level_bit(step) - 1
-        differing = point[0].bitwiseXOR(point[axis]).bitwiseAND(lower)
-
-        def turned(coordinate: Column, i: Column) -> Column:
-            reflection = F.when(i == 0, lower).otherwise(0)
-            exchange = F.when((i == 0) | (i == axis), differing).otherwise(0)
-            flips = F.when(is_set(point, step), reflection).otherwise(exchange)
-            return coordinate.bitwiseXOR(flips)
-
-        return F.transform(point, turned)
-
-    def decode(point: Column) -> Column:
-        def append_bit(index: Column, step: Column) -> Column:
-            return index * 2 + (index % 2).bitwiseXOR(is_set(point, step).cast("bigint"))
-
-        return F.aggregate(steps, F.lit(0).cast("bigint"), append_bit)
-
-    return F.aggregate(steps, F.array(*cells).cast("array<bigint>"), turn, decode)
+    first = axes[0]
+    for level, axis in product(reversed(range(1, bits)), axes):
+        is_set, lower = f"getbit({axis}, {level}) = 1", 2**level - 1
+        differing = f"({first} ^ {axis}) & {lower}"
+        turned = {axis: F.expr(f"{axis} ^ if({is_set}, 0, {differing})")}
+        turned[first] = F.expr(f"{first} ^ if({is_set}, {lower}, {differing})")
+        rows = rows.withColumns(turned)
+    places = enumerate(product(range(bits), reversed(axes)))
+    terms = [f"shiftleft(bigint(getbit({axis}, {level})), {i})" for i, (level, axis) in places]
+    rows, index = rows.withColumn("curve_index", F.expr(" | ".join(terms))), F.col("curve_index")
+    for shift in (1, 2, 4, 8, 16, 32):
+        rows = rows.withColumn("curve_index", index.bitwiseXOR(F.shiftright(index, shift)))
+    return rows.drop(*axes)
 
 
 def _cell_bounds(points: DataFrame, bits: int) -> DataFrame:
@@ -84,7 +70,7 @@ def _cell(value: Column, bounds: Column, bits: int) -> Column:
 
     steps = F.lit([2**level for level in reversed(range(bits + 1))])
     passed = F.aggregate(steps, F.lit(0), advance)
-    return let(passed, lambda n: F.coalesce(F.get(bounds, n - 1)["cell"], F.lit(0)))
+    return F.coalesce(F.get(bounds, passed - 1)["cell"], F.lit(0))
 
 
 def assign_shards(
@@ -104,13 +90,9 @@ def assign_shards(
         F.struct("*").alias("row"), "doc_id", *[value.alias(axis) for axis, value in axes.items()]
     )
     bounds = _cell_bounds(points.select(*axes), bits).select(F.struct("*")).scalar()
-
-    def curve_index(of: Column) -> Column:
-        return hilbert_index([_cell(F.col(a), of[f"{a}_bounds"], bits) for a in axes], bits)
-
-    placed = points.withColumn("bounds", bounds).select(
-        "row", "doc_id", let(F.col("bounds"), curve_index).alias("curve_index")
-    )
+    cells = {axis: _cell(F.col(axis), F.col(f"bounds.{axis}_bounds"), bits) for axis in axes}
+    quantised = points.withColumn("bounds", bounds).withColumns(cells).drop("bounds")
+    placed = with_curve_index(quantised, list(axes), bits)
     return (
         with_positions(placed, ["curve_index", "doc_id"])
         .withColumn("shard", F.expr(f"int(position * {n_shards:d} div total)"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedmill.llm import queries
 from deedmill.llm.ordering import with_positions
-from deedmill.llm.sharding import assign_shards, hilbert_index, write_shards
+from deedmill.llm.sharding import assign_shards, with_curve_index, write_shards
 from deedmill.session import session_options
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import documents
@@ -35,9 +35,9 @@ def test_shards_are_even_runs_of_the_curve_with_gapless_slots(spark, corpus, cor
 
 @pytest.mark.parametrize(("n_axes", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_in_steps_of_one(spark, n_axes, bits):
-    cells = [F.shiftright("id", axis * bits) % 2**bits for axis in range(n_axes)]
-    grid = spark.range(2 ** (n_axes * bits))
-    path = sorted(grid.select(hilbert_index(cells, bits), F.array(*cells)).collect())
+    cells = {f"x{axis}": F.shiftright("id", axis * bits) % 2**bits for axis in range(n_axes)}
+    grid = spark.range(2 ** (n_axes * bits)).withColumns(cells).withColumn("cell", F.array(*cells))
+    path = sorted(with_curve_index(grid, list(cells), bits).select("curve_index", "cell").collect())
     assert [index for index, _ in path] == list(range(len(path)))
     for (_, here), (_, there) in pairwise(path):
         assert sum(abs(a - b) for a, b in zip(here, there, strict=True)) == 1
