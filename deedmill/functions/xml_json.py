@@ -2,8 +2,9 @@
 
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from json.encoder import encode_basestring as quoted
-from xml.etree.ElementTree import Element, SubElement, TreeBuilder
+from xml.etree.ElementTree import Element, ParseError, SubElement, TreeBuilder, fromstring
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -26,7 +27,10 @@ _Part = str | tuple[Element, str]
 
 
 def _root(xml: str) -> Element:
-    """The root element. Unlike ``ElementTree.fromstring``, this leaves prefixes as written."""
+    """The root element, with prefixes as written. The faster ``fromstring`` would expand them."""
+    if "xmlns" not in xml and "xml:" not in xml:
+        with suppress(ParseError):
+            return fromstring(xml)
     builder = TreeBuilder()
     parser = expat.ParserCreate()
     parser.buffer_text = True
@@ -46,12 +50,22 @@ def _value(element: Element, line: str) -> _Part:
 
 def _object(element: Element, line: str) -> list[_Part]:
     """One level of an element that has attributes or children."""
+    inner, innermost = line + _INDENT, line + 2 * _INDENT
+    # XML allows no character in a name that JSON would have to escape.
+    leaves = {
+        child.tag: quoted(text) if (text := (child.text or "").strip(_WHITE_SPACE)) else "null"
+        for child in element
+        if not (len(child) or child.tail or child.keys())
+    }
+    # The usual item has nothing but leaves with different names.
+    if len(leaves) == len(element) and not (element.text or element.keys()):
+        members = ",".join([f'{inner}"{name}": {text}' for name, text in leaves.items()])
+        return [f"{{{members}{line}}}"]
+
     content, by_name = element.text or "", {}
     for child in element:
         by_name.setdefault(child.tag, []).append(child)
         content += child.tail or ""
-    inner, innermost = line + _INDENT, line + 2 * _INDENT
-    # XML allows no character in a name that JSON would have to escape.
     parts = [f',{inner}"@{name}": {quoted(text)}' for name, text in element.items()]
     for name, children in by_name.items():
         if len(children) == 1:
