@@ -3,7 +3,8 @@
 A table of documents has a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text counts as empty, and texts of any length are read whole;
-- rows that share a ``doc_id``, null included, are copies of one document, and each gets its result;
+- every row gets its result, also a repeated one;
+- rows that share a ``doc_id``, or have none, are each judged by their own text;
 - other columns are never read, whatever their names, and filters pass them on unchanged;
 - an empty table gives an empty result with the usual columns.
 """

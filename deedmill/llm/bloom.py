@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.llm.text import DOCUMENT, text_hash
+from deedmill.operators.sets import membership
 from deedmill.workspace import checkpoint, measured_checkpoint
 
 # No broadcast filter has more words. A larger one is folded, which adds only false positives.
@@ -58,40 +60,52 @@ class BloomFilter:
         return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
 
 
-def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows whose id may be a ``listed_id``, those whose id is not, and ``ids`` checkpointed."""
-    ids, n_ids = measured_checkpoint(ids, F.count("*"))
-    id_filter = BloomFilter.folded(*probes(ids, F.xxhash64("listed_id"), n_ids), MAX_WORDS)
-    return *id_filter.split(docs, F.xxhash64(F.col("doc_id").cast("bigint"))), ids
+def _split_by_ids(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows whose id may be in ``notes``, those whose id is not, and the notes checkpointed."""
+    listed = notes.withColumnsRenamed({"doc_id": "listed_id", "text_hash": "listed_hash"})
+    listed, n_ids = measured_checkpoint(listed, F.count("*"))
+    id_filter = BloomFilter.folded(*probes(listed, F.xxhash64("listed_id"), n_ids), MAX_WORDS)
+    return *id_filter.split(docs, F.xxhash64(F.col("doc_id").cast("bigint"))), listed
 
 
-def _is_listed(ids: DataFrame) -> Column:
-    return F.col("doc_id").eqNullSafe(ids.listed_id)
+def _is_listed(listed: DataFrame) -> Column:
+    same_id = F.col("doc_id").eqNullSafe(listed.listed_id)
+    if "listed_hash" in listed.columns:
+        return same_id & (text_hash() == listed.listed_hash)
+    return same_id
 
 
 def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Add the columns of ``notes``, which has one row each for a few of the documents.
 
-    Only the rows that a filter of these ids cannot clear take part in the join.
+    A note goes to the rows with its ``doc_id`` and, if it has one, its ``text_hash``. Only the rows
+    that a filter of the ids cannot clear take part in the join.
     """
-    suspects, cleared, listed = _split_by_ids(docs, notes.withColumnRenamed("doc_id", "listed_id"))
-    joined = suspects.join(listed, _is_listed(listed), "left").drop(listed.listed_id)
+    suspects, cleared, listed = _split_by_ids(docs, notes)
+    added = [listed[name] for name in notes.columns if name not in DOCUMENT]
+    joined = suspects.join(listed, _is_listed(listed), "left").select(suspects["*"], *added)
     return cleared.unionByName(joined, allowMissingColumns=True)
 
 
 def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``, most of them unshuffled."""
-    suspects, cleared, listed = _split_by_ids(docs, dropped.selectExpr("doc_id AS listed_id"))
+    """The rows of ``docs`` that ``dropped`` does not name by id and text hash, most unshuffled."""
+    suspects, cleared, listed = _split_by_ids(docs, dropped.select(*DOCUMENT))
     return cleared.union(suspects.join(listed, _is_listed(listed), "left_anti"))
 
 
-def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Reduce each group to one row. ``members`` has the ``doc_id`` and ``keep_id`` of their rows.
+def keep_one_per_group(docs: DataFrame, members: DataFrame, group: str, keep_id: str) -> DataFrame:
+    """Reduce each ``group`` of ``members``, named by id and text hash, to one row of ``docs``.
 
+    The row with the group's ``keep_id`` stays, and of several the one with the least text hash.
     Documents outside all groups pass straight through, but for the filter's false positives.
     """
-    verdict = F.bool_or(F.expr("doc_id <=> keep_id")).alias("stays")
-    verdicts = members.groupBy(F.col("doc_id").alias("listed_id")).agg(verdict)
+    keepers = (
+        members.where(F.col("doc_id").eqNullSafe(F.col(keep_id)))
+        .groupBy(group, "doc_id")
+        .agg(F.min("text_hash").alias("text_hash"))
+    )
+    verdicts = membership(keepers, members, DOCUMENT).selectExpr(*DOCUMENT, "in_new AS stays")
     suspects, cleared, listed = _split_by_ids(docs, verdicts)
     kept = suspects.join(listed, _is_listed(listed) & ~listed.stays, "left_anti")
-    return cleared.union(kept.dropDuplicates(["doc_id"]))
+    keyed = kept.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    return cleared.union(keyed.dropDuplicates(DOCUMENT).select("row.*"))

@@ -21,7 +21,7 @@ from deedmill.llm.fm_index import FMIndex
 from deedmill.llm.ordering import with_positions
 from deedmill.llm.spans import merge_spans, without_spans
 from deedmill.llm.tables import broadcast_object
-from deedmill.llm.text import texts
+from deedmill.llm.text import DOCUMENT, keyed_texts
 from deedmill.operators.joins import join_lookup, join_on
 from deedmill.workspace import measured_checkpoint, stored
 
@@ -30,7 +30,7 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range
 _DOCUMENT_END = 1
 _FIRST_WORD_SYMBOL = 2
 _FINDINGS = """
-    doc_id bigint, n_words bigint, item_ids array<string>,
+    doc_id bigint, text_hash bigint, n_words bigint, item_ids array<string>,
     spans array<struct<start_word: bigint, end_word: bigint, start: bigint, end: bigint>>
 """
 
@@ -114,7 +114,7 @@ def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
     item_ids = pa.array(phrases.item_ids[item_codes], pa.string())
     return pa.record_batch(
         {
-            "doc_id": shard["doc_id"],
+            **{name: shard[name] for name in DOCUMENT},
             "n_words": np.diff(words.word_bounds),
             "item_ids": _per_document(item_ids, holders, len(shard)),
             "spans": _per_document(pa.record_batch(spans).to_struct_array(), documents, len(shard)),
@@ -129,7 +129,7 @@ def _search_block(docs: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataF
         for shard in arrays.sized_slices(batches, "text", shard_bytes):
             yield _search_shard(shard, shared.value)
 
-    return texts(docs).mapInArrow(search, _FINDINGS)
+    return keyed_texts(docs).mapInArrow(search, _FINDINGS)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -150,11 +150,11 @@ def _combine(parts: list[DataFrame]) -> DataFrame:
     findings = stored(findings.where("block = 0 OR size(spans) > 0"))
     hit = findings.where("size(spans) > 0")
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    items = hit.groupBy("doc_id").agg(item_ids.alias("item_ids"))
-    spans = hit.select("doc_id", F.inline("spans"))
-    spans = merge_spans(spans, ("start_word", "end_word"), ("start", "end"))
-    rows = findings.where("block = 0").select("doc_id", "n_words")
-    joined = join_on(rows, join_on(items, spans, ["doc_id"]), ["doc_id"], "left")
+    items = hit.groupBy(*DOCUMENT).agg(item_ids.alias("item_ids"))
+    spans = hit.select(*DOCUMENT, F.inline("spans"))
+    spans = merge_spans(spans, DOCUMENT, ("start_word", "end_word"), ("start", "end"))
+    rows = findings.where("block = 0").select(*DOCUMENT, "n_words")
+    joined = join_on(rows, join_on(items, spans, DOCUMENT), DOCUMENT, "left")
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
 
 
@@ -173,9 +173,9 @@ def find_contamination(
     document's word is hit if it lies in an occurrence of a phrase. Null and empty texts have no
     words, in either table. Items with one id count as one, and a null id is the empty string.
 
-    The result has ``doc_id``, ``n_words``, ``n_hit``, the ``item_ids`` found, sorted as strings,
-    and the merged ``spans`` of hit words, as word numbers and as UTF-8 offsets. A document is
-    ``contaminated`` if it has a hit, and at least one for every ``words_per_hit`` words.
+    The result has ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the ``item_ids`` found, sorted
+    as strings, and the merged ``spans`` of hit words, as word numbers and as UTF-8 offsets. A text
+    is ``contaminated`` if it has a hit, and at least one for every ``words_per_hit`` words.
     """
     blocks = _blocks(benchmark, block_bytes)
     parts = [_search_block(docs, _Phrases(items, window), shard_bytes) for items in blocks]
@@ -192,7 +192,7 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def strip_passages(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Per row, its ``doc_id`` and its ``text`` without the spans of :func:`find_contamination`."""
-    hit = findings.where("n_hit > 0").select("doc_id", "spans").dropDuplicates(["doc_id"])
+    hit = findings.where("n_hit > 0").select(*DOCUMENT, "spans").dropDuplicates(DOCUMENT)
     stripped = without_spans(F.col("text"), F.coalesce("spans", F.array())).cast("string")
-    rows = join_lookup(texts(docs), hit, ["doc_id"], "left")
+    rows = join_lookup(keyed_texts(docs), hit, DOCUMENT, "left")
     return rows.select("doc_id", stripped.alias("text"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedmill.llm.arrays import flat_bytes
 from deedmill.llm.bloom import MAX_WORDS, BloomFilter, keep_one_per_group, probes
-from deedmill.llm.text import texts
+from deedmill.llm.text import DOCUMENT, keyed_texts
 from deedmill.operators.joins import join_lookup
 from deedmill.workspace import stored
 
@@ -69,7 +69,7 @@ def repeat_filter(rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> B
 
 
 def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
-    """Per row, its ``doc_id``, its text's ``digest``, the ``group_size`` and the ``keep_id``.
+    """Per row, its ``doc_id``, ``text_hash``, ``digest``, ``group_size`` and ``keep_id``.
 
     Texts are equal if they are identical once each run of white space is a single space; the
     digest is the SHA-256 of that form, and null equals empty. ``keep_id`` is the smallest id among
@@ -78,7 +78,7 @@ def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Data
     A first pass over the digests builds a Bloom filter of those that may be repeated. In the
     second, only the rows that it holds are grouped, and the others pass straight through.
     """
-    digests = texts(docs).select("doc_id", _digest(F.col("text")).alias("digest"))
+    digests = keyed_texts(docs).select(*DOCUMENT, _digest(F.col("text")).alias("digest"))
     hashed = stored(digests.withColumn("key", F.xxhash64("digest")))
     key = F.col("key")
     suspects, singles = repeat_filter(hashed, key, max_filter_words).split(hashed, key)
@@ -91,5 +91,9 @@ def duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Data
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest ``doc_id``, and that once."""
-    return keep_one_per_group(docs, duplicate_groups(docs).where("group_size > 1"))
+    """Of documents with equal texts, keep the one with the smallest ``doc_id``, and that once.
+
+    A null id comes last, and a tie between texts of one id is broken by their hashes.
+    """
+    members = duplicate_groups(docs).where("group_size > 1")
+    return keep_one_per_group(docs, members, "digest", "keep_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedmill.llm.bloom import annotate
 from deedmill.llm.license_templates import TEMPLATES, Template
-from deedmill.llm.text import ascii_lower, let, texts
+from deedmill.llm.text import DOCUMENT, ascii_lower, keyed_texts, let, texts
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
 # one, because Java looks such a list up in a table but tests ranges in turn.
@@ -72,11 +72,11 @@ def _diagonals(docs: DataFrame, templates: DataFrame, lengths: Sequence[int]) ->
         .where("k = own_k AND position + k <= size(words)")
         .selectExpr("gram", "template", "exact", "position AS offset")
     )
-    worded = texts(docs).select("doc_id", _words(F.col("text")).alias("words"))
+    worded = keyed_texts(docs).select(*DOCUMENT, _words(F.col("text")).alias("words"))
     return (
         _gram_hashes(worded, lengths)
         .join(F.broadcast(offsets), "gram")
-        .groupBy("doc_id", "template", "exact", F.expr("position - offset").alias("diagonal"))
+        .groupBy(*DOCUMENT, "template", "exact", F.expr("position - offset").alias("diagonal"))
         .agg(
             F.count("*").alias("votes"),
             F.min("position").alias("start"),
@@ -87,13 +87,13 @@ def _diagonals(docs: DataFrame, templates: DataFrame, lengths: Sequence[int]) ->
 
 def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     """Merge the diagonals of a notice into bands. Those of an exact phrase stay apart."""
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    in_order = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     opens_band = F.when(~F.col("exact") & (drift <= max_drift), 0).otherwise(1)
     return (
         diagonals.withColumn("opens_band", opens_band)
         .withColumn("band", F.sum("opens_band").over(in_order))
-        .groupBy("doc_id", "template", "band")
+        .groupBy(*DOCUMENT, "template", "band")
         .agg(
             F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end")
         )
@@ -138,7 +138,7 @@ def find_licenses(
         _merge_neighbours(_diagonals(docs, table, sorted(set(lengths))), max_drift)
         .join(F.broadcast(table), "template")
         .where("votes >= needed * (size(words) - own_k + 1)")
-        .groupBy("doc_id")
+        .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(band)).alias("bands"))
     )
 

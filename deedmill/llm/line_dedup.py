@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.text import WHITE_SPACE, ascii_lower, texts
+from deedmill.llm.text import DOCUMENT, WHITE_SPACE, ascii_lower, keyed_texts
 from deedmill.operators.joins import join_lookup
 from deedmill.workspace import stored
 
@@ -15,12 +15,12 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The place and the hash of each line whose key is long enough to count."""
     lines = F.posexplode(F.split(ascii_lower(F.col("text")), "\n")).alias("line_no", "line")
     return (
-        texts(docs)
-        .select("doc_id", lines)
+        keyed_texts(docs)
+        .select(*DOCUMENT, lines)
         .withColumn("key", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("key") >= min_length)
         .select(
-            "doc_id",
+            *DOCUMENT,
             "line_no",
             F.xxhash64("key").alias("high"),
             F.xxhash64(F.lit(1), "key").alias("low"),
@@ -48,14 +48,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
     drops = (
         join_lookup(lines, common, _HASH)
         .where("NOT doc_id <=> keeper")
-        .groupBy("doc_id")
+        .groupBy(*DOCUMENT)
         .agg(F.collect_set("line_no").alias("dropped"))
     )
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
     return (
-        join_lookup(texts(docs), drops, ["doc_id"], "left")
+        join_lookup(keyed_texts(docs), drops, DOCUMENT, "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "doc_id",

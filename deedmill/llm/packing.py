@@ -90,13 +90,18 @@ def plan_windows(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[l
 
 
 def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    """A pool's rows, each once, in an order that does not depend on how they arrived."""
-    seen, kept = np.empty(0, np.int64), []
+    """A pool's rows, each once, in an order that does not depend on how they arrived.
+
+    The id is compared too, since draws alone would collide among billions of documents.
+    """
+    seen, kept = set(), []
     for batch in batches:
-        draws, first_rows = np.unique(batch["draw"].to_numpy(), return_index=True)
-        kept.append(batch.take(first_rows[~np.isin(draws, seen)]))
-        seen = np.union1d(seen, draws)
-    return pa.Table.from_batches(kept).sort_by("draw").combine_chunks()
+        keys = zip(batch["draw"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)
+        new = {key: row for row, key in enumerate(keys) if key not in seen}
+        kept.append(batch.take(np.fromiter(new.values(), np.int64)))
+        seen.update(new)
+    order = [("draw", "ascending"), ("doc_id", "ascending")]
+    return pa.Table.from_batches(kept).sort_by(order).combine_chunks()
 
 
 def _pack_pool(pool: pa.Table, encoder: Encoder, tiers: list[int], end_id: int) -> pa.RecordBatch:

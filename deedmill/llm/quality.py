@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm.bloom import drop_documents
-from deedmill.llm.text import texts
+from deedmill.llm.text import DOCUMENT, keyed_texts, texts
 from deedmill.llm.text_features import text_features
 from deedmill.workspace import stored
 
@@ -85,7 +85,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
     described = corpus.join(F.broadcast(chosen), "doc_id").mapInArrow(
         describe, "draw bigint, is_good boolean, features array<double>"
     )
-    sample = described.dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    one_per_id = described.groupBy("draw", "is_good").agg(F.min("features").alias("features"))
+    sample = one_per_id.toArrow().sort_by("draw")
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     return features, sample["is_good"].to_numpy().astype(bool)
 
@@ -95,7 +96,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
 
     At most ``max_examples`` labelled documents are used, and only their features are collected.
     Null labels and labels without a document are ignored, and of contradictory labels the lower
-    counts. Without examples of both kinds, the model rejects nothing.
+    counts. An id with several texts gives one example, always the same. Without examples of both
+    kinds, the model rejects nothing.
     """
     features, is_good = _examples(docs, labels, max_examples)
     good, bad = features[is_good], features[~is_good]
@@ -137,7 +139,7 @@ def _threshold(strengths: DataFrame, model: QualityModel, reject_share: float |
 def score_quality(
     docs: DataFrame, model: QualityModel, reject_share: float | None = None
 ) -> DataFrame:
-    """Per row, its ``doc_id``, ``strength``, ``score`` from 0 to 1, and whether it is ``accepted``.
+    """Per row, its ``doc_id``, ``text_hash``, ``strength``, ``score`` from 0 to 1 and ``accepted``.
 
     The threshold is the ``reject_share`` quantile of the strengths of all rows. By default that is
     the share which the model expects to deserve label 0. A score rises with the strength and is
@@ -148,9 +150,10 @@ def score_quality(
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             strengths = (_feature_matrix(batch) * model.weights).sum(axis=1)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "strength": strengths})
+            yield batch.select(DOCUMENT).append_column("strength", pa.array(strengths))
 
-    strengths = stored(texts(docs).mapInArrow(measure, "doc_id bigint, strength double"))
+    schema = "doc_id bigint, text_hash bigint, strength double"
+    strengths = stored(keyed_texts(docs).mapInArrow(measure, schema))
     lead = F.col("strength") - _threshold(strengths, model, reject_share)
     score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(-lead))
     return strengths.withColumns({"score": score, "accepted": score >= PASS_SCORE})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deedmill.llm.arrays import whole_groups
 from deedmill.llm.bloom import keep_one_per_group
-from deedmill.llm.text import texts
+from deedmill.llm.text import DOCUMENT, keyed_texts
 from deedmill.operators.components import connected_components
 from deedmill.operators.joins import join_lookup, join_on
 from deedmill.workspace import stored
@@ -59,7 +59,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Per row, its ``doc_id`` and the 64 bits of its ``fingerprint`` as a signed number.
+    """Per row, its ``doc_id``, ``text_hash`` and 64-bit ``fingerprint``, as a signed number.
 
     Words are split at ASCII white space, with A to Z lower-cased. A bit is set if it is set in
     over half of the XXH64 hashes of the text's shingles, repeats included. A text with fewer words
@@ -69,11 +69,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [_fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            columns = {"doc_id": batch["doc_id"], "fingerprint": pa.array(values, pa.int64())}
-            yield pa.record_batch(columns)
+            yield batch.select(DOCUMENT).append_column("fingerprint", pa.array(values, pa.int64()))
 
-    rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    return rows.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    rows = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    return rows.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _cell_masks(n_fingerprints: int, max_distance: int, tile_rows: int) -> list[int]:
@@ -152,9 +151,10 @@ def link_fingerprints(
 ) -> DataFrame:
     """Add to each ``doc_id`` and ``fingerprint`` its ``component_id`` and ``component_size``.
 
-    Fingerprints link at ``max_distance`` differing bits or fewer, and a component is named by the
-    smallest id that its links reach. No link is missed. Equal fingerprints are merged before the
-    search, and no table has much more than twice ``tile_rows``. ``rows`` is read several times.
+    Fingerprints link at ``max_distance`` differing bits or fewer. ``component_id`` is the smallest
+    id that the links reach, and ``component`` the least fingerprint, which is unique even where ids
+    are not. No link is missed. Equal fingerprints are merged before the search, and no table has
+    much more than twice ``tile_rows``. ``rows`` is read several times.
     """
     if not 0 <= max_distance <= _BITS // 4:
         raise ValueError(f"max_distance must be from 0 to {_BITS // 4}")
@@ -173,14 +173,10 @@ def link_fingerprints(
         F.min("first_id").alias("component_id"), F.sum("n_rows").alias("component_size")
     )
     shared = join_lookup(labelled, named.where("component_size > 1"), ["component"])
-    shared = shared.select("fingerprint", "component_id", "component_size")
-    rows = rows.select("doc_id", "fingerprint")
-    return join_lookup(rows, shared, ["fingerprint"], "left").select(
-        "doc_id",
-        "fingerprint",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
-    )
+    alone = {"component": "fingerprint", "component_id": "doc_id", "component_size": F.lit(1)}
+    shared = shared.select("fingerprint", *alone)
+    joined = join_lookup(rows.drop(*alone), shared, ["fingerprint"], "left")
+    return joined.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
 
 
 def near_duplicate_groups(
@@ -196,6 +192,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id, and that once."""
+    """Of each group of near copies, keep the document with the smallest id, and that once.
+
+    A null id comes last, and a tie between texts of one id is broken by their hashes.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).where("component_size > 1")
-    return keep_one_per_group(docs, groups.selectExpr("doc_id", "component_id AS keep_id"))
+    return keep_one_per_group(docs, groups, "component", "component_id")

@@ -1,28 +1,30 @@
 """Merging stretches of documents and cutting them out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.llm.text import let
 
 
-def merge_spans(spans: DataFrame, *bounds: tuple[str, str], key: str = "doc_id") -> DataFrame:
+def merge_spans(spans: DataFrame, key: Sequence[str], *bounds: tuple[str, str]) -> DataFrame:
     """Per ``key``, its ``spans`` in order, merged where they overlap or touch.
 
     Each of the ``bounds`` names a column of starts and one of exclusive ends. The first pair
     decides what is merged, and the others measure the same spans in other units.
     """
     start, end = bounds[0]
-    in_order = Window.partitionBy(key).orderBy(start)
+    in_order = Window.partitionBy(*key).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     extent = [extreme for a, b in bounds for extreme in (F.min(a).alias(a), F.max(b).alias(b))]
     span = F.struct(*[name for pair in bounds for name in pair])
     return (
         spans.withColumn("opens_run", F.when(F.col(start) <= reached, 0).otherwise(1))
         .withColumn("run", F.sum("opens_run").over(in_order))
-        .groupBy(key, "run")
+        .groupBy(*key, "run")
         .agg(*extent)
-        .groupBy(key)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
 

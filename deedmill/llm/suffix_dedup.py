@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from deedmill.llm.arrays import flat_bytes, owners, ranges, runs, sized_slices, whole_groups
 from deedmill.llm.spans import merge_spans, without_spans
 from deedmill.llm.suffix_array import suffix_array
-from deedmill.llm.text import texts
+from deedmill.llm.text import DOCUMENT, keyed_texts
 from deedmill.operators.joins import join_lookup, join_on, measured_lookup
 from deedmill.workspace import stored
 
@@ -141,13 +141,14 @@ def _search_buckets(fragments: Iterator[pa.RecordBatch], window: int) -> Iterato
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
     """The texts in stretches of bounded size, no two of which share a window."""
-    data = texts(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
+    owner = F.struct(*DOCUMENT).alias("owner")
+    data = keyed_texts(docs).select(owner, F.col("text").cast("binary").alias("data"))
     origins = F.sequence(F.lit(0), F.length("data") - window, F.lit(_STRETCH_WINDOWS))
     stretch = f"substring(data, origin + 1, {_STRETCH_WINDOWS + window - 1}) AS data"
     return (
         data.where(F.length("data") >= window)
         .withColumn("origin", F.explode_outer(origins))
-        .selectExpr("doc_id AS owner", "bigint(origin) AS origin", "1L AS copies", stretch)
+        .selectExpr("owner", "bigint(origin) AS origin", "1L AS copies", stretch)
     )
 
 
@@ -165,7 +166,10 @@ def _candidates(stretches: DataFrame, window: int, anchor_length: int) -> DataFr
 
 def _distinct_texts(candidates: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """Each different fragment as a stretch that its content owns, cut from any of its copies."""
-    any_copy = [F.first(name).alias(name) for name in (*_STRETCH, "start", "length")]
+    # Field by field, because Spark would sort all rows to take the first of a struct.
+    fields = candidates.schema["owner"].dataType.names
+    owner = F.struct(*[F.first(f"owner.{name}").alias(name) for name in fields]).alias("owner")
+    any_copy = [owner, *[F.first(name).alias(name) for name in ("origin", "start", "length")]]
     place = "int(start - origin + 1) AS place, int(length) AS length"
     wanted = (
         candidates.groupBy("content.anchor", "content.digest")
@@ -211,11 +215,11 @@ def _repeats(
     inside = found.selectExpr("owner AS content", "start AS first", "end AS last")
     spans = join_on(candidates, inside, ["content"])
     spans = spans.selectExpr("owner", "start + first AS start", "start + last AS end")
-    return merge_spans(spans, ("start", "end"), key="owner")
+    return merge_spans(spans, ["owner"], ("start", "end"))
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
-    """Per ``doc_id`` that has any, the merged byte ``spans`` that :func:`remove_repeats` removes.
+    """Per ``doc_id`` and ``text_hash``, any byte ``spans`` that :func:`remove_repeats` removes.
 
     Buckets with more than ``bucket_bytes`` of distinct text are dealt again.
     """
@@ -223,7 +227,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2
         raise ValueError("min_length must be 3 or more")
     anchor_lengths = sorted({min_length // 2, min_length - min_length // 25, min_length})
     spans = _repeats(_stretches(docs, min_length), min_length, anchor_lengths, bucket_bytes)
-    return spans.withColumnRenamed("owner", "doc_id")
+    return spans.select("owner.*", "spans")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2**18) -> DataFrame:
@@ -236,7 +240,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2
     """
     spans = F.coalesce("spans", F.array())
     found = repeated_spans(docs, min_length, bucket_bytes)
-    return join_lookup(texts(docs), found, ["doc_id"], "left").select(
+    return join_lookup(keyed_texts(docs), found, DOCUMENT, "left").select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),

@@ -8,12 +8,27 @@ from pyspark.sql import functions as F
 
 # ASCII white space: the space, and tab to carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
+# What tells documents apart, since rows with one id, or with none, may differ in their texts.
+DOCUMENT = ["doc_id", "text_hash"]
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def text_hash() -> Column:
+    """The hash of a row's ``text``, the same for null and empty."""
+    return F.xxhash64(_text())
 
 
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with an empty text for a null one."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _text().alias("text"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The :func:`texts` with the key :data:`DOCUMENT`, by which findings return to their rows."""
+    return texts(docs).select("doc_id", text_hash().alias("text_hash"), "text")
 
 
 def ascii_lower(text: Column) -> Column:

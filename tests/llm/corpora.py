@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CLASHING = """
     word bits key block line lines dropped digest listed_id stays position total row shard slot
     size start end spans data score strength accepted fingerprint contaminated words pool ids
+    text_hash listed_hash component keep_id
 """.split()
 _SYLLABLES = "an el in or ur ba ke mi so tu ré ñi".split()
 _SMALL_WORDS = "the of and a to in".split()
