@@ -20,8 +20,8 @@ from deedmill.llm.ordering import with_positions
 from deedmill.llm.tables import broadcast_object
 from deedmill.llm.text import texts
 from deedmill.llm.tokenizing import ID_TYPE, Encoder
-from deedmill.operators.joins import join_lookup
-from deedmill.workspace import stored
+from deedmill.operators.joins import join_lookup, join_on, measured_lookup
+from deedmill.workspace import measured_checkpoint, stored
 
 TIERS = (256, 512, 1024, 2048)
 
@@ -89,22 +89,31 @@ def plan_windows(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[l
     return [*finished, waiting] if waiting else finished
 
 
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    """A pool's rows, each once, in an order that does not depend on how they arrived.
+def _pooled(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    """Each different row once, with a hash as its ``draw`` and the ``pool`` that it draws.
 
-    The id is compared too, since draws alone would collide among billions of documents.
+    Repeated rows are found from the draws alone and merged where they are read, so that however
+    often a row occurs, its pool gets one copy.
     """
-    seen, kept = set(), []
-    for batch in batches:
-        keys = zip(batch["draw"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)
-        new = {key: row for row, key in enumerate(keys) if key not in seen}
-        kept.append(batch.take(np.fromiter(new.values(), np.int64)))
-        seen.update(new)
-    order = [("draw", "ascending"), ("doc_id", "ascending")]
-    return pa.Table.from_batches(kept).sort_by(order).combine_chunks()
+    drawn = (
+        texts(docs)
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
+        .withColumn("draw", F.xxhash64("doc_id", "text"))
+    )
+    # Each row counts for some bytes besides its text, which bounds a pool of empty texts too.
+    size = F.max(F.octet_length("text") + F.lit(64).cast("bigint")).alias("size")
+    draws = drawn.groupBy("draw").agg(size, F.count("*").alias("n_rows"))
+    draws, n_bytes = measured_checkpoint(draws, F.sum("size"))
+    repeated, n_repeated = measured_lookup(draws.where("n_rows > 1").select("draw"), F.count("*"))
+    if n_repeated:
+        merged = join_on(drawn, repeated, ["draw"], "left_semi").distinct()
+        drawn = join_on(drawn, repeated, ["draw"], "left_anti").union(merged)
+    return drawn.withColumn("pool", F.pmod("draw", F.lit((n_bytes or 0) // pool_bytes + 1)))
 
 
 def _pack_pool(pool: pa.Table, encoder: Encoder, tiers: list[int], end_id: int) -> pa.RecordBatch:
+    # The order in which the rows arrived must not matter.
+    pool = pool.sort_by([("draw", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     ids, bounds = encoder.encode(pool["text"])
     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
     doc_tokens = np.diff(bounds)
@@ -180,16 +189,8 @@ def pack_documents(
     encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack_pool(_distinct_rows(batches), encoder.value, tiers, end_id)
+        yield _pack_pool(pa.Table.from_batches(batches), encoder.value, tiers, end_id)
 
-    # Each row counts for some bytes besides its text, which bounds a pool of empty texts too.
-    [n_bytes] = texts(docs).agg(F.sum(F.octet_length("text") + F.lit(64).cast("bigint"))).first()
-    pooled = (
-        texts(docs)
-        .select("doc_id", F.make_valid_utf8("text").alias("text"))
-        .withColumn("draw", F.xxhash64("doc_id", "text"))
-        .withColumn("pool", F.pmod("draw", F.lit((n_bytes or 0) // pool_bytes + 1)))
-    )
-    sequences = stored(pooled.groupBy("pool").applyInArrow(pack, _PACKED))
+    sequences = stored(_pooled(docs, pool_bytes).groupBy("pool").applyInArrow(pack, _PACKED))
     schedule = _schedule(sequences, n_ranks, tiers[-1])
     return join_lookup(sequences, schedule, _SEQUENCE).drop(*_SEQUENCE)

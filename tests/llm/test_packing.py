@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from deedmill.llm import queries
-from deedmill.llm.packing import TIERS, pack_documents, plan_windows
+from deedmill.llm.packing import TIERS, _pooled, pack_documents, plan_windows
 from deedmill.llm.tokenizing import Encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose
@@ -96,3 +96,9 @@ def test_a_repeated_row_without_an_id_and_with_broken_bytes_is_packed_once(spark
     docs = spark.sql("SELECT bigint(NULL) AS doc_id, string(X'61FF') AS text FROM range(3)")
     [sequence] = pack_documents(docs, tokenizer_path, end_id=7).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*_ids(tokenizer_path, ["a�"])[0], 7]
+
+
+def test_a_pool_gets_one_copy_of_a_row_that_fills_most_of_the_table(spark):
+    rows = [(doc_id, prose(doc_id % 30, 20)) for doc_id in range(60)]
+    crowded = documents(spark, rows + rows[:1] * 1_000).repartition(4)
+    assert_same_rows(_pooled(crowded, 2**10), _pooled(documents(spark, rows), 2**10))
