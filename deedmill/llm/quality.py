@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from deedmill.llm.bloom import drop_documents
 from deedmill.llm.text import DOCUMENT, keyed_texts, texts
 from deedmill.llm.text_features import text_features
-from deedmill.workspace import stored
+from deedmill.workspace import checkpoint, stored
 
 # The score that a document gets exactly at the threshold.
 PASS_SCORE = 0.3
 
 _N_FEATURES = len(text_features(b""))
+_PAIR = ["winner_id", "loser_id"]
 _PAIRS_PER_EXAMPLE = 4
 _HISTOGRAM_BINS = 2**16
 # Keeps the weights of rare features small, which scaling by their spread would inflate.
@@ -42,16 +43,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_preferences(differences: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_preferences(
+    differences: np.ndarray, ridge: float = 1.0, votes: np.ndarray | int = 1
+) -> np.ndarray:
     """The weights with the least logistic loss, by Newton's method with a ridge penalty.
 
-    Each row holds the features of a preferred document less those of the one it is preferred to.
+    Each row holds the features of a preferred document less those of the one it is preferred to,
+    and counts as often as its ``votes`` say.
     """
     weights = np.zeros(differences.shape[1])
     for _ in range(_NEWTON_STEPS):
         upset = _logistic(-differences @ weights)
-        gradient = differences.T @ upset - ridge * weights
-        curvature = (differences.T * (upset * (1 - upset))) @ differences
+        gradient = differences.T @ (votes * upset) - ridge * weights
+        curvature = (differences.T * (votes * upset * (1 - upset))) @ differences
         step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
         weights += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
@@ -64,33 +68,67 @@ def _feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.array(rows).reshape(-1, _N_FEATURES)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, ...]:
-    """The features and labels of at most ``max_examples`` documents, drawn by a hash of the id."""
+def _collect_features(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Table, np.ndarray]:
+    """The boundedly many rows of ``chosen`` by their ``draw``, and each ``doc_id``'s features."""
+    columns = chosen.columns
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = pa.array(list(_feature_matrix(batch)), pa.list_(pa.float64()))
-            yield batch.select(["draw", "is_good"]).append_column("features", features)
+            yield batch.select(columns).append_column("features", features)
+
+    schema = ", ".join([*map(" ".join, chosen.dtypes), "features array<double>"])
+    described = texts(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(describe, schema)
+    one_per_id = described.groupBy(columns).agg(F.min("features").alias("features"))
+    sample = one_per_id.toArrow().sort_by("draw")
+    return sample, sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
+
 
-    corpus = texts(docs)
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, ...]:
+    """The features and labels of at most ``max_examples`` documents, drawn by a hash of the id."""
     chosen = (
         labels.where("quality IS NOT NULL")
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         .agg(F.bool_and(F.col("quality").cast("int") == 1).alias("is_good"))
-        .join(corpus, "doc_id", "left_semi")
+        .join(texts(docs), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
         .orderBy("draw")
         .limit(max_examples)
     )
-    described = corpus.join(F.broadcast(chosen), "doc_id").mapInArrow(
-        describe, "draw bigint, is_good boolean, features array<double>"
-    )
-    one_per_id = described.groupBy("draw", "is_good").agg(F.min("features").alias("features"))
-    sample = one_per_id.toArrow().sort_by("draw")
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
+    sample, features = _collect_features(docs, chosen)
     return features, sample["is_good"].to_numpy().astype(bool)
 
 
+def _spread(features: np.ndarray) -> np.ndarray:
+    return np.maximum(features.std(axis=0), _MIN_SPREAD)
+
+
+def fit_ranking(docs: DataFrame, preferences: DataFrame, max_pairs: int = 10_000) -> QualityModel:
+    """Learn from judgements that the document ``winner_id`` is better than ``loser_id``.
+
+    At most ``max_pairs`` different pairs are used, drawn by a hash of their ids. Each row is one
+    vote, so repeated judgements add up and opposite ones weigh against each other. A pair with a
+    null or unknown id, or with one id twice, is ignored. Preferences do not tell how much of a
+    corpus is junk, so the model rejects nothing unless it is applied with a ``reject_share``.
+    """
+    pairs = preferences.select([F.col(side).cast("bigint").alias(side) for side in _PAIR])
+    pairs = pairs.where("winner_id != loser_id").groupBy(_PAIR).count()
+    for side in _PAIR:
+        pairs = pairs.join(texts(docs).select(F.col("doc_id").alias(side)), side, "left_semi")
+    either_way = F.xxhash64(F.least(*_PAIR), F.greatest(*_PAIR))
+    pairs = checkpoint(pairs.orderBy(either_way, *_PAIR).limit(max_pairs))
+    judged = pairs.toArrow().sort_by([(side, "ascending") for side in _PAIR])
+    if not len(judged):
+        return QualityModel(np.zeros(_N_FEATURES))
+
+    chosen = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
+    sample, features = _collect_features(docs, chosen.withColumn("draw", F.col("doc_id")))
+    winners, losers = (np.searchsorted(sample["doc_id"], judged[side]) for side in _PAIR)
+    spread = _spread(features)
+    differences = (features[winners] - features[losers]) / spread
+    return QualityModel(fit_preferences(differences, votes=judged["count"].to_numpy()) / spread)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
     """Learn from pairs in which a document with ``quality`` 1 is preferred to one with 0.
 
@@ -108,7 +146,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     n_pairs = _PAIRS_PER_EXAMPLE * len(features)
     differences = good[draws.permutation(n_pairs) % len(good)]
     differences -= bad[draws.permutation(n_pairs) % len(bad)]
-    spread = np.maximum(features.std(axis=0), _MIN_SPREAD)
+    spread = _spread(features)
     weights = fit_preferences(differences / spread) / spread
 
     strengths = features @ weights

@@ -80,3 +80,27 @@ def test_a_given_quantile_is_rejected_and_ties_stay_together(spark, model):
 def test_labels_of_one_kind_reject_nothing(spark):
     scored = quality.score_quality(documents(spark, ROWS), _fit(spark, [(0, 0), (4, 0)]))
     assert scored.where("NOT accepted").isEmpty()
+
+
+def _ranking(spark, judgements, **options) -> quality.QualityModel:
+    preferences = spark.createDataFrame(judgements, "winner_id bigint, loser_id bigint")
+    return quality.fit_ranking(documents(spark, ROWS + ROWS[:3]), preferences, **options)
+
+
+def test_judged_pairs_rank_documents_that_were_never_judged(spark):
+    judgements = [(bad + step, bad) for bad in range(0, 48, 4) for step in (1, 2, 3)]
+    ranking = _ranking(spark, [*judgements, (0, 1), (None, 4), (999, 4)], max_pairs=30)
+    kept = quality.drop_low_quality(documents(spark, ROWS[48:]), ranking, reject_share=0.25)
+    assert_same_rows(kept, documents(spark, [row for row in ROWS[48:] if row[0] % 4]))
+
+
+def test_opposite_votes_give_the_odds_between_two_documents(spark):
+    ranking = _ranking(spark, [(0, 1)] * 300 + [(1, 0)] * 100)
+    scored = quality.score_quality(documents(spark, ROWS[:2]), ranking).orderBy("doc_id")
+    first, second = scored.collect()
+    assert np.exp(first.strength - second.strength) == pytest.approx(3, rel=0.01)
+    assert first.accepted and second.accepted
+
+
+def test_unusable_pairs_teach_nothing(spark):
+    assert not _ranking(spark, [(1, 1), (None, 0), (1, None), (999, 0)]).weights.any()
