@@ -1,6 +1,5 @@
 """Rows that share an id, or have none, are judged by their own texts. All texts are made up."""
 
-import pyarrow as pa
 import pytest
 
 from deedmill.llm import packing, quality
@@ -74,6 +73,9 @@ def test_each_group_of_copies_keeps_one_row_whatever_its_ids(spark, drop_copies)
     assert_same_rows(drop_copies(docs).selectExpr("doc_id", r"replace(text, '\t', ' ')"), kept)
 
 
-def test_packing_keeps_documents_whose_draws_collide():
-    rows = pa.record_batch({"doc_id": [2, None, 1, 2], "draw": [5, 5, 5, 5]})
-    assert packing._distinct_rows(iter([rows, rows]))["doc_id"].to_pylist() == [1, 2, None]
+def test_packing_keeps_documents_whose_draws_collide(spark, monkeypatch):
+    monkeypatch.setattr(packing.F, "xxhash64", lambda *_: packing.F.length("text").cast("bigint"))
+    rows = [(None, "a"), (1, "a"), (2, "a"), (2, "b")]
+    pooled = packing._pooled(documents(spark, rows * 2), 2**10).orderBy("doc_id", "text").collect()
+    assert [(row.doc_id, row.text) for row in pooled] == rows
+    assert {row.draw for row in pooled} == {1}
