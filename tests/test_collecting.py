@@ -8,6 +8,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from deedmill.operators import fetches, pages
 from deedmill.operators import sql as operators_sql
@@ -19,7 +20,7 @@ from deedmill.session import session_options
 from deedmill.sources import raw_zone
 from deedmill.sources.text_files import Target
 from tests import feed
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.feed import MONTH, REGION, at, item, page, request
 
 DOCUMENT = f"apartment_trade/deal_ymd={MONTH}/lawd_cd={REGION}/apt_trade_{MONTH}_{REGION}.json"
@@ -242,3 +243,44 @@ def test_reading_a_month_opens_only_its_folder(lake):
     lake.zone.put(feed.frame(lake.spark, "raw_documents", uploads))
     files = lake.zone.read([MONTH, "203001"]).inputFiles()
     assert [name.split("/raw/")[1] for name in files] == [DOCUMENT]
+
+
+ODD_KEYS = ["007", "", " a b+c ", "%", "%2F%25", "a/b\\c:d=e", "{a,b}[1]*?#", "가\u3000😀", "a\nb"]
+
+
+def test_keys_come_from_the_folder_names_without_partition_discovery(lake):
+    keys = [*((MONTH, key) for key in ODD_KEYS), *((key, REGION) for key in ODD_KEYS)]
+    uploads = [feed.upload("{}", deal_ymd=month, lawd_cd=region) for month, region in keys]
+    lake.zone.put(feed.frame(lake.spark, "raw_documents", uploads))
+    for name in ("notes.txt", f"deal_ymd={MONTH}/lawd_cd=5%+%3F/by_hand.json"):
+        path = Path(lake.raw, "apartment_trade", name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("{}")
+    stored = lake.zone.read()
+    assert_same_rows(stored, [(*key, "{}") for key in [*keys, (MONTH, "5%+?")]])
+    one = stored.where("lawd_cd = '007'")
+    assert_same_rows(one, [(MONTH, "007", "{}")])
+    assert "PartitionFilters: []" in plan_of(one)
+
+
+def test_a_zone_with_large_files_is_listed_once(lake, monkeypatch):
+    sound = feed.document([item(), item(), item()])
+    # The middle item is corrupted on purpose.
+    broken = feed.document([item(), item(aptNm="@"), item()]).replace('"@"', "@")
+    expected = [(key, "array", 3) for key in ODD_KEYS] + [("[x]", "unreadable", 0)]
+    uploads = [feed.upload(sound if n else broken, lawd_cd=key) for key, _, n in expected]
+    small = feed.upload('{"response": {"body": {}}}', lawd_cd="small")
+    lake.zone.put(feed.frame(lake.spark, "raw_documents", [*uploads, small]))
+    load, listed = DataFrameReader.load, []
+
+    def watched(*args, **options):
+        files = load(*args, **options)
+        listed.extend(files.inputFiles())
+        return files
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    monkeypatch.setattr(raw_zone, "LARGE_FILE_BYTES", 500)
+    status = document_status(parse_documents(lake.zone.read()))
+    found = status.select("lawd_cd", "shape", "n_items")
+    assert_same_rows(found, [*expected, ("small", "empty", 0)])
+    assert sum("lawd_cd=small" in name for name in listed) == 1
