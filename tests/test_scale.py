@@ -127,6 +127,26 @@ def test_a_task_holds_only_a_few_converted_pages_at_a_time(spark, monkeypatch):
     assert_same_rows(pages.pages_as_json(requests), expected)
 
 
+def test_a_task_is_sent_only_a_few_pages_at_a_time(spark, monkeypatch):
+    converted = xml_json._converted
+
+    def watched(bodies):
+        if bodies.nbytes > 5_000_000:
+            raise MemoryError("too many pages in one batch")
+        return converted(bodies)
+
+    monkeypatch.setattr(xml_json, "_converted", watched)
+    session = spark.newSession()
+    for key in TUNING:
+        session.conf.unset(key)
+    # The pages are made up for the test.
+    texts = {n: f"가{n}" + "x" * 200_000 for n in range(80)}
+    logged = [feed.request(f"<r>{text}</r>", request_id=n) for n, text in texts.items()]
+    requests = feed.frame(session, "api_pages", logged).repartition(1)
+    expected = [(n, f'{{\n    "r": "{text}"\n}}') for n, text in texts.items()]
+    assert_same_rows(pages.pages_as_json(requests), expected)
+
+
 def test_latest_prices_sort_no_deals(spark, odd_dir):
     assert "Sort" not in plan_of(reports.complex_latest_price(spark, odd_dir))
 
