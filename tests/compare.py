@@ -2,13 +2,14 @@
 
 import datetime
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.operators.joins import BROADCAST_OPTION
 from deedmill.operators.medians import GROUP_OPTION
@@ -30,6 +31,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters for each stage that ``action`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = scala.statusTracker().getJobIdsForTag(tag)
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    kept = [stage for stage in ids if tracker.getStageInfo(stage)]
+    return [scala.statusStore().lastStageAttempt(stage) for stage in kept]
+
+
 def dying_once(rows: DataFrame) -> DataFrame:
     """The same rows from tasks whose first attempt fails after it has produced them."""
 

@@ -62,6 +62,34 @@ def test_restating_replaces_its_month_and_accounts_for_every_item(filled):
     assert_same_rows(audit, [(2, 1, 6, 2, 1, 1, 2, 0, 0, 1)] * 2)
 
 
+def test_the_audit_counts_odd_and_repeated_documents_in_their_own_months(lake):
+    gaps = [item(dealAmount="?"), item(excluUseAr=None), item(floor=""), item(aptNm=None)]
+    twice = upload(document([item(), *gaps, item(dealMonth="4"), {}]))
+    documents = _uploads(
+        lake,
+        *[twice] * 2,
+        upload(document([{**gap, "dealMonth": "6"} for gap in gaps]), deal_ymd="202506"),
+        upload(document(item(dealMonth="7")), deal_ymd="202507", lawd_cd=None),
+        upload(document(None), deal_ymd="202508"),
+        upload(None, deal_ymd="202509"),
+        upload(document([item(dealMonth="1"), item(dealDay=None)]), deal_ymd=None),
+    )
+    reload.rebuild(lake, documents)
+    assert_same_rows(
+        lake.recorded("audit").select("deal_ymd", *load.AUDIT_COUNTS),
+        [
+            (MONTH, 1, 0, 14, 2, 2, 5, 5, 1, 1, 1),
+            ("202506", 1, 0, 4, 0, 0, 0, 4, 1, 1, 1),
+            ("202507", 1, 0, 1, 0, 0, 0, 1, 0, 0, 0),
+            ("202508", 1, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+            ("202509", 1, 1, 0, 0, 0, 0, 0, 0, 0, 0),
+            (None, 1, 0, 2, 1, 0, 0, 1, 0, 0, 0),
+        ],
+    )
+    assert lake.trades.read().count() == 11
+    assert "kind" not in lake.recorded("quarantine").columns
+
+
 def test_an_empty_reload_is_refused_unless_allowed(filled):
     only_strays = _uploads(filled, upload(document([item(dealMonth="4")])))
     with pytest.raises(load.EmptyReloadError):

@@ -20,7 +20,14 @@ from deedmill.session import TUNING, session_options, tune
 from deedmill.sources.inputs import read_input, read_pages
 from deedmill.workspace import checkpoint, shared_folder
 from tests import feed
-from tests.compare import AS_IF_LARGE, assert_same_rows, assert_trades, dying_once, plan_of
+from tests.compare import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    assert_trades,
+    dying_once,
+    plan_of,
+    stages_of,
+)
 
 
 def _largest_share(rows, by) -> float:
@@ -159,6 +166,17 @@ def test_scans_read_only_the_rows_and_columns_needed(spark, odd_dir):
     assert "ReadSchema: struct<deal_amount:int,deal_date:date>" in plan
 
 
+def test_a_load_reads_its_trades_back_only_once(spark, lake):
+    sales = [feed.item(floor=str(floor)) for floor in range(1_000)]
+    strays = [feed.item(dealMonth="4")] * 20
+    # The second document is cut off on purpose.
+    uploads = [feed.upload(feed.document(sales + strays)), feed.upload("{", lawd_cd="2")]
+    documents = feed.frame(spark, "raw_documents", uploads)
+    stages = stages_of(spark, lambda: restate(lake, feed.MONTH, documents))
+    assert 1_000 <= sum(stage.inputRecords() for stage in stages) < 1_100
+    assert_same_rows(lake.recorded("audit").select("n_items", "n_written"), [(1_020, 1_000)])
+
+
 def test_repeated_tasks_neither_lose_nor_double_rows(spark, lake):
     codes = [str(code) for code in range(12)]
     stray = feed.item(dealMonth="4")
