@@ -119,17 +119,20 @@ def region_month_status(fetches: DataFrame, scope: Sequence[str] = REGION_MONTH)
     )
 
 
-def deciding_page_log(requests: DataFrame) -> DataFrame:
+def deciding_page_log(requests: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """The part of the :func:`page_log` that decides which complete fetches are the newest.
 
     A region-month's older fetches are parsed only if its newest is incomplete. That pays for its
-    extra steps on a log of many runs.
+    extra steps on a log of many runs. Given ``regions``, the others are left out.
     """
-    newest = as_lookup(latest_versions(requests, _FETCH_ORDER).select(*FETCH))
-    log = checkpoint(page_log(join_on(requests, newest, FETCH, "left_semi")))
-    undecided = fetch_status(log).where("NOT complete").select(*REGION_MONTH)
-    older = join_on(requests, newest, FETCH, "left_anti")
-    return log.union(page_log(join_lookup(older, undecided, REGION_MONTH, "left_semi")))
+    listed = requests if regions is None else join_on(requests, regions, ["lawd_cd"], "left_semi")
+    newest = latest_versions(listed, _FETCH_ORDER).select(*FETCH)
+    # Each lookup is a part of the one before, so a pass over the bodies needs only the last.
+    log = checkpoint(page_log(join_lookup(requests, newest, FETCH, "left_semi")))
+    undecided = as_lookup(fetch_status(log).where("NOT complete").select(*FETCH))
+    is_older = F.expr("deal_ymd <=> _month AND lawd_cd <=> _region AND NOT fetch_id <=> _newest")
+    older = requests.join(undecided.toDF("_month", "_region", "_newest"), is_older, "left_semi")
+    return log.union(page_log(older))
 
 
 def ready_pages(log: DataFrame) -> DataFrame:

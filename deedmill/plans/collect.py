@@ -44,8 +44,11 @@ def collect(
     """
     load = span_name(months)
     asked = requests.where(F.col("deal_ymd").isin(*months))
-    listed = join_on(asked, regions, ["lawd_cd"], "left_semi")
-    pages = as_lookup(ready_pages(deciding_page_log(listed) if many_runs else page_log(listed)))
+    if many_runs:
+        log = deciding_page_log(asked, regions)
+    else:
+        log = page_log(join_on(asked, regions, ["lawd_cd"], "left_semi"))
+    pages = as_lookup(ready_pages(log))
     landed = pages.where("page_no = 1").select(*FETCH)
     outcome = region_months(regions, months).join(landed, REGION_MONTH, "left")
     uncollected = outcome.where("fetch_id IS NULL").select(*REGION_MONTH)

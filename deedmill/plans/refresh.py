@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmill.functions.months import month_range, previous_month_key, span_name
 from deedmill.lake import Lake
-from deedmill.operators.joins import as_lookup, join_on
+from deedmill.operators.joins import join_on, measured_lookup
 from deedmill.plans.collect import collect
 from deedmill.plans.load import load_documents
 from deedmill.plans.reload import restate
@@ -49,8 +50,8 @@ def replay_runs(lake: Lake, runs: DataFrame, requests: DataFrame, regions: DataF
     A later complete fetch overwrites an earlier one, so all runs can be replayed at once.
     """
     due = runs.where("run_state = 'success' AND interval_start IS NOT NULL")
-    loads = as_lookup(due.select("run_id", previous_month_key("interval_start").alias("deal_ymd")))
-    months = [row["deal_ymd"] for row in loads.select("deal_ymd").distinct().collect()]
+    month = previous_month_key("interval_start").alias("deal_ymd")
+    loads, months = measured_lookup(due.select("run_id", month), F.collect_set("deal_ymd"))
     if months:
         scheduled = join_on(requests, loads, loads.columns, "left_semi")
         collect(lake, scheduled, regions, months, many_runs=True)

@@ -15,12 +15,14 @@ from deedmill.operators import sql as operators_sql
 from deedmill.operators.documents import document_items, document_status, parse_documents
 from deedmill.plans import queries
 from deedmill.plans.collect import collect, restore_zone
+from deedmill.plans.refresh import replay_runs
 from deedmill.plans.reload import restate
 from deedmill.session import session_options
 from deedmill.sources import raw_zone
+from deedmill.sources.inputs import read_input, read_pages
 from deedmill.sources.text_files import Target
 from tests import feed
-from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
+from tests.compare import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, run_sql, stages_of
 from tests.feed import MONTH, REGION, at, item, page, request
 
 DOCUMENT = f"apartment_trade/deal_ymd={MONTH}/lawd_cd={REGION}/apt_trade_{MONTH}_{REGION}.json"
@@ -78,6 +80,45 @@ def test_older_fetches_are_parsed_only_where_the_newest_is_incomplete(spark):
     assert_same_rows(log.select("lawd_cd", "fetch_id"), [(REGION, 2), ("2", 2), ("2", 1)])
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_older_fetches_are_found_with_null_keys_and_repeated_requests(spark, options):
+    # Per region-month, the ids of a complete fetch and of a newer, incomplete one.
+    ids = {(None, "1"): (1, 2), (MONTH, None): (1, 2), (MONTH, "1"): (None, 2), ("", ""): (1, None)}
+    rows = []
+    for (month, region), (older, newer) in ids.items():
+        key = {"deal_ymd": month, "lawd_cd": region}
+        rows += _fetch("a", fetch_id=older, **key)
+        rows += _fetch("xyz", fetch_id=newer, fetched_at=at(1), **key)[:1]
+    expected = [(*key, fetch_id) for key, both in ids.items() for fetch_id in both]
+    with session_options(spark, options):
+        log = fetches.deciding_page_log(feed.frame(spark, "api_pages", rows * 2))
+        assert_same_rows(log.select("deal_ymd", "lawd_cd", "fetch_id"), expected)
+
+
+def test_older_fetches_are_picked_by_one_join_before_bodies_are_spread(spark, tmp_path):
+    undecided = [*_fetch("a"), _fetch("xyz", fetch_id=2, fetched_at=at(1))[0]]
+    tables = feed.write_tables(tmp_path, api_pages=[*undecided, *_fetch("b" * 20, lawd_cd="2")])
+    log = fetches.deciding_page_log(read_pages(spark, tables))
+    assert plan_of(log).count("Join ") == 1
+    [scan] = [stage for stage in stages_of(spark, log.collect) if stage.inputRecords()]
+    assert scan.shuffleWriteRecords() == 1
+
+
+def test_a_replay_reads_the_regions_once_to_collect_and_once_to_report(spark, lake, tmp_path):
+    codes = [REGION, REGION, None, *map(str, range(1_000))]
+    tables = feed.write_tables(tmp_path / "tables", regions=[{"lawd_cd": code} for code in codes])
+    regions = read_input(spark, tables, "regions")
+    run = {"run_id": 1, "run_state": "success", "interval_start": at()}
+    runs = feed.frame(spark, "job_runs", [run, run, {**run, "run_id": 2, "interval_start": None}])
+    rows = [*_fetch("ab"), *_fetch("u", lawd_cd="unlisted"), *_fetch("v", fetch_id=2, run_id=2)]
+    for code in (REGION, "unlisted"):
+        rows += _fetch("xyz", lawd_cd=code, fetch_id=3, fetched_at=at(1))[:1]
+    requests = feed.frame(spark, "api_pages", rows)
+    stages = stages_of(spark, lambda: replay_runs(lake, runs, requests, regions))
+    assert [stage.inputRecords() for stage in stages].count(len(codes)) == 2
+    assert_same_rows(lake.trades.read().select("apt_name"), [("a",), ("b",)])
+
+
 def test_an_empty_page_ends_a_fetch_whose_total_is_too_high(spark):
     first, _, third = _fetch("abcdef")
     assert _assembled(spark, [first, request(page([], 6, 2), page_no=2), third]) == "ab"
