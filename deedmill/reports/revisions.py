Compare only repriced sales in amount_corrections

Symptom: amount_corrections shuffled over six times its input, because every item crossed two shuffles with all its names although few sales ever change amount.
Evidence: On 0.04 GB the aggregate and the window each shuffled 2.3 million rows (133 and 140 MB) for 8,009 results, and the list of all snapshots was broadcast (19 MB).
Fix: A pass over sale hashes finds the sales with several amounts, and only their items are compared exactly. The hashes are broadcast only below the measured lookup limit, and the snapshots are joined to the changes alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 372 s, shuffle 3.12 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.50 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 72 MB; at 6 GB of input CPU 2056 -> 1223 s, shuffle 29.96 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 3.00 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 672 -> 268 MB; with hot keys, at 1 GB of input CPU 556 -> 361 s, shuffle 5.19 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.55 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 472 -> 101 MB.

@@ -94,22 +94,42 @@ def withdrawals(items: DataFrame) -> DataFrame:
     return withdrawn.select(*sales.columns, "withdrawn_at")
 
 
+def _maybe_repriced(cleaned: DataFrame) -> DataFrame:
+    """Drop the many items whose sale was only ever listed with one amount.
+
+    Sales are told apart by a hash, so that the search shuffles no names. Two sales that share a
+    hash may be kept needlessly, but none with several amounts is lost.
+    """
+    hashed = cleaned.withColumn("sale_hash", F.xxhash64(*REGION_MONTH, *SALE))
+    repriced = (
+        hashed.groupBy("sale_hash")
+        .agg(F.min("deal_amount").alias("lowest"), F.max("deal_amount").alias("highest"))
+        .where("lowest < highest")
+    )
+    return join_lookup(hashed, repriced.select("sale_hash"), ["sale_hash"], "left_semi")
+
+
 def corrections(items: DataFrame) -> DataFrame:
     """The sales whose one amount differs between two consecutive snapshots."""
     amounts = (
-        clean(join_lookup(items, snapshot_calendar(items).drop("next_fetched_at"), SNAPSHOT))
-        .where(known("deal_date"))
-        .groupBy(*SNAPSHOT, "snapshot_no", *SALE)
+        _maybe_repriced(clean(items).where(known("deal_date")))
+        .groupBy(*SNAPSHOT, *SALE)
         .agg(F.min("deal_amount").alias("new_amount"), F.max("deal_amount").alias("highest"))
         .where("new_amount = highest")
     )
-    in_time = Window.partitionBy(*REGION_MONTH, *SALE).orderBy("snapshot_no")
-    consecutive = F.lag("snapshot_no").over(in_time) == F.col("snapshot_no") - 1
-    return (
-        amounts.withColumn("old_amount", F.when(consecutive, F.lag("new_amount").over(in_time)))
+    in_time = Window.partitionBy(*REGION_MONTH, *SALE).orderBy("fetched_at")
+    changes = (
+        amounts.withColumn("old_amount", F.lag("new_amount").over(in_time))
+        .withColumn("earlier_at", F.lag("fetched_at").over(in_time))
         .where("old_amount != new_amount")
-        .select(*SNAPSHOT, *SALE, "old_amount", "new_amount")
     )
+    consecutive = (
+        snapshot_calendar(items)
+        .where(known("next_fetched_at"))
+        .selectExpr(*REGION_MONTH, "fetched_at AS earlier_at", "next_fetched_at AS fetched_at")
+    )
+    corrected = join_on(changes, consecutive, consecutive.columns, "left_semi")
+    return corrected.select(*SNAPSHOT, *SALE, "old_amount", "new_amount")
 
 
 def lag_by_region(items: DataFrame) -> DataFrame:

@@ -44,6 +44,53 @@ def test_a_trade_that_vanishes_and_returns_has_two_periods(spark):
     )
 
 
+def test_a_correction_needs_one_amount_in_each_of_two_consecutive_snapshots(spark):
+    # Per sale, its amounts in three snapshots.
+    histories = {
+        "back again": ["1", "2", "1"],
+        "repeated": ["11", "22", "2"],
+        "unreadable twin": ["1?", "2", ""],
+        "absent between": ["1", "", "2"],
+        "unreadable between": ["1", "?", "2"],
+        "two between": ["1", "12", "2"],
+    }
+    rows = [
+        listing(day, aptNm=name, dealAmount=amount)
+        for name, history in histories.items()
+        for day, amounts in enumerate(history)
+        for amount in amounts
+    ]
+    rows += [listing(day, lawd_cd="2", dealAmount=str(day)) for day in (1, 3)]
+    rows.append(listing(2, lawd_cd="2", dealDay=None))
+    found = revisions.corrections(_items(spark, *rows))
+    assert_same_rows(
+        found.select("apt_name", "fetched_at", "old_amount", "new_amount"),
+        [
+            ("back again", at(1), 1, 2),
+            ("back again", at(2), 2, 1),
+            ("repeated", at(1), 1, 2),
+            ("unreadable twin", at(1), 1, 2),
+        ],
+    )
+
+
+def test_corrections_take_nulls_as_equal_and_keep_similar_sales_apart(spark):
+    blank = dict.fromkeys(["deal_ymd", "lawd_cd", "sggCd", "umdNm", "aptNm", "excluUseAr", "floor"])
+    rows = [
+        {**listing(dealAmount="1", **blank), "fetched_at": None},
+        listing(1, dealAmount="2", **blank),
+        listing(0, dealAmount="3", excluUseAr="0"),
+        listing(1, dealAmount="4", excluUseAr="-0.0"),
+        listing(0, dealAmount="5", excluUseAr="NaN"),
+        listing(1, dealAmount="6", excluUseAr="nan"),
+        # Spark's hashes skip nulls, so these two sales share one.
+        listing(0, dealAmount="7", umdNm="a", aptNm=None),
+        listing(1, dealAmount="8", umdNm=None, aptNm="a"),
+    ]
+    found = revisions.corrections(_items(spark, *rows * 2))
+    assert_same_rows(found.select("old_amount", "new_amount"), [(1, 2), (3, 4), (5, 6)])
+
+
 def test_direct_sales_are_compared_only_with_standing_sales_of_their_size(spark):
     items = _items(
         spark,

@@ -16,6 +16,7 @@ from deedmill.operators.joins import BROADCAST_OPTION, join_lookup
 from deedmill.operators.versions import newest_snapshots
 from deedmill.plans.reload import restate
 from deedmill.reports import queries as reports
+from deedmill.reports.revisions import corrections
 from deedmill.session import TUNING, session_options, tune
 from deedmill.sources.inputs import read_input, read_pages
 from deedmill.workspace import checkpoint, shared_folder
@@ -177,6 +178,17 @@ def test_a_load_reads_its_trades_back_only_once(spark, lake):
     assert_same_rows(lake.recorded("audit").select("n_items", "n_written"), [(1_020, 1_000)])
 
 
+@pytest.mark.parametrize(("options", "share"), [({}, 0.25), (AS_IF_LARGE, 1.25)])
+def test_corrections_shuffle_few_rows_per_item(spark, options, share):
+    listings = [feed.listing(day, floor=str(floor)) for day in range(10) for floor in range(500)]
+    listings += [feed.listing(day, aptNm="x", dealAmount=str(day)) for day in (1, 2)]
+    items = feed.frame(spark, "raw_items", listings).coalesce(2)
+    with session_options(spark, options):
+        stages = stages_of(spark, lambda: corrections(items).collect())
+        assert_same_rows(corrections(items).select("old_amount", "new_amount"), [(1, 2)])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < share * len(listings)
+
+
 def test_repeated_tasks_neither_lose_nor_double_rows(spark, lake):
     codes = [str(code) for code in range(12)]
     stray = feed.item(dealMonth="4")
